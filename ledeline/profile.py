@@ -1,0 +1,50 @@
+"""Everything that is specific to one front page and to the archive that captured it."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+from datetime import date, datetime
+
+
+@dataclass(frozen=True)
+class SiteProfile:
+    """The constants of one site. The defaults describe the example site.
+
+    Attributes:
+        site_token: Lower-case word that marks the site's own hosts and urls.
+        exempt_url_suffix: Urls ending in this may be long-term whatever their headline's case.
+        logo_file: File name of the logo image; a body that never names it is an error page.
+        stop_hosts: Advert and archive hosts whose links sit just above the early top block.
+        container_id: Id of the div that wraps top links and splash in the recent layout.
+        splash_font_size: Size attribute of the font element that holds the main headline.
+        recent_layout_from: First capture time of the recent layout.
+        min_anchors: Pages with fewer anchors than this are error pages.
+        archive_prefix: Lower-case start of every index and capture url.
+        index_page_name: Last segment of a day's index url.
+        second_listing_text: Text of the extra link that the index gives each capture.
+        first_day: The archive's first day.
+    """
+
+    site_token: str = "frontpage"
+    exempt_url_suffix: str = "sponsor"
+    logo_file: str = "logo.gif"
+    stop_hosts: tuple[str, ...] = ("ads.example.com", "archive.example.com")
+    container_id: str = "topHeadlines"
+    splash_font_size: str = "+7"
+    recent_layout_from: datetime = datetime(2009, 10, 6, 5, 57, 42)
+    min_anchors: int = 17
+    archive_prefix: str = "http://archive.example.com/data/"
+    index_page_name: str = "index.htm?s=flag"
+    second_listing_text: str = "^"
+    first_day: date = date(2001, 11, 18)
+
+    @classmethod
+    def from_json(cls, text: str) -> SiteProfile:
+        """Read a profile from a JSON object; dates and times are ISO text, absent fields keep their default."""
+        readers = {"stop_hosts": tuple, "recent_layout_from": datetime.fromisoformat, "first_day": date.fromisoformat}
+        fields = json.loads(text)
+        return cls(**{name: readers[name](value) if name in readers else value for name, value in fields.items()})
+
+
+EXAMPLE_SITE = SiteProfile()
