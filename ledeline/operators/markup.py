@@ -7,6 +7,7 @@ the markup holds; ``layout`` decides in Spark what that means.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
@@ -16,7 +17,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style)(?=[\s/>]){_TAG_REST}>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)
+        (script|style)(?=[\s/>]){_TAG_REST}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | (/?[a-z][^\s/>]*+)({_TAG_REST})>
       | !--.*?(?:--!?>|\Z)
       | [!?][^>]*+>?
@@ -37,66 +38,76 @@ def _decoded(text: str) -> str:
     return _ENTITY.sub(_character, text) if "&" in text else text
 
 
-def _attributes(source: str) -> dict[str, str]:
-    """The attributes of a start tag; of two with one name, the first counts."""
-    found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
+class _Attributes(dict):
+    """Maps the source of a start tag's attributes to their values. Most tags recur on every page, so it remembers."""
+
+    def __missing__(self, source: str) -> dict[str, str]:
+        if len(self) > 20_000:
+            self.clear()
+        first_wins = reversed(_ATTRIBUTE.findall(source))
+        self[source] = {name.lower(): _decoded(double or single or bare) for name, double, single, bare in first_wins}
+        return self[source]
+
+
+_ATTRIBUTES = _Attributes()
 
 
 class Page:
     """A page's nodes in document order.
 
     Node ``n`` is the element ``tags[n]`` with the attribute source ``values[n]``, or, where the tag is None,
-    the text ``values[n]``. Its descendants are the nodes after it and before ``ends[n]``.
+    the text ``values[n]``. An element that can have content holds the nodes after it and before ``ends[n]``.
     Scripts, styles, comments and an unfinished last tag leave no node.
     """
 
     def __init__(self, html: str):
-        self.tags: list[str | None] = []
-        self.values: list[str] = []
-        self.ends: list[int] = []
-        tags, values, ends = self.tags, self.values, self.ends
-        open_tags: list[str] = []
+        tags: list[str | None] = []
+        values: list[str] = []
+        ends: dict[int, int] = {}
         open_nodes: list[int] = []
+        times_open: dict[str, int] = defaultdict(int)
+        in_text = False
         pieces = _MARKUP.split(html)
         for tag, attribute_source, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
             if tag:
-                tag = tag.lower()
                 is_end = tag[0] == "/"
-                closed = tag[1:] if is_end else tag
-                if (is_end or tag == "a") and closed in open_tags:
-                    ends[open_nodes.pop()] = len(tags)
-                    while open_tags.pop() != closed:
-                        ends[open_nodes.pop()] = len(tags)
+                tag = tag[is_end:].lower()
+                if (is_end or tag == "a") and times_open[tag]:
+                    in_text, closed = False, None
+                    while closed != tag:
+                        node = open_nodes.pop()
+                        ends[node], closed = len(tags), tags[node]
+                        times_open[closed] -= 1
                 if not is_end:
+                    in_text = False
                     if tag not in VOID_TAGS:
-                        open_tags.append(tag)
+                        times_open[tag] += 1
                         open_nodes.append(len(tags))
                     tags.append(tag)
                     values.append(attribute_source)
-                    ends.append(len(tags))
-            if text:
+            if in_text:
+                values[-1] += _decoded(text)
+            elif text:
+                in_text = True
                 tags.append(None)
                 values.append(_decoded(text))
-                ends.append(len(tags))
-        for node in open_nodes:
-            ends[node] = len(tags)
+        self.tags, self.values, self.ends = tags, values, ends | dict.fromkeys(open_nodes, len(tags))
 
     def _inside(self, node: int) -> range:
-        return range(node + 1, self.ends[node])
+        return range(node + 1, self.ends.get(node, node + 1))
 
-    def _text(self, node: int) -> str:
-        return "".join([self.values[inner] for inner in self._inside(node) if self.tags[inner] is None])
+    def _text(self, nodes: range) -> str:
+        return "".join([self.values[node] for node in nodes if self.tags[node] is None])
 
     def _shape(self, node: int) -> object:
         if self.tags[node] is None:
             return self.values[node]
-        return self.tags[node], frozenset(_attributes(self.values[node]).items()), self.ends[node] - node
+        return self.tags[node], frozenset(_ATTRIBUTES[self.values[node]].items()), len(self._inside(node))
 
     def find(self, tag: str, attribute: str, value: str, within: int | None = None) -> int | None:
         """The first ``tag`` element whose ``attribute`` is exactly ``value``, on the page or inside a node."""
         for node in range(len(self.tags)) if within is None else self._inside(within):
-            if self.tags[node] == tag and _attributes(self.values[node]).get(attribute) == value:
+            if self.tags[node] == tag and _ATTRIBUTES[self.values[node]].get(attribute) == value:
                 return node
         return None
 
@@ -104,24 +115,22 @@ class Page:
         """Every ``a`` element, as the fields of ``anchors.ANCHOR``."""
         found: list[tuple] = []
         markup_ids: dict[tuple, int] = {}
-        for node in [node for node, tag in enumerate(self.tags) if tag == "a"]:
-            attributes, inside = _attributes(self.values[node]), self._inside(node)
-            markup = (frozenset(attributes.items()), *map(self._shape, inside))
-            has_sole_element = inside and self.tags[node + 1] and self.ends[node + 1] == inside.stop
-            child_src = _attributes(self.values[node + 1]).get("src") if has_sole_element else None
-            pos = len(found)
-            found.append((pos, attributes.get("href"), self._text(node), markup_ids.setdefault(markup, pos), child_src))
+        for pos, node in enumerate([node for node, tag in enumerate(self.tags) if tag == "a"]):
+            attributes, inside = _ATTRIBUTES[self.values[node]], self._inside(node)
+            markup_id = markup_ids.setdefault((frozenset(attributes.items()), *map(self._shape, inside)), pos)
+            has_sole_element = inside and self.tags[node + 1] and self._inside(node + 1).stop == inside.stop
+            child_src = _ATTRIBUTES[self.values[node + 1]].get("src") if has_sole_element else None
+            found.append((pos, attributes.get("href"), self._text(inside), markup_id, child_src))
         return found
 
     def landmark(self, node: int | None) -> tuple | None:
         """An element, as the fields of ``anchors.LANDMARK``."""
         if node is None:
             return None
-        content = self.tags[node + 1 : self.ends[node]]
-        follower = self.ends[node]
-        followed_by_anchor = follower < len(self.tags) and "a" in self.tags[follower + 1 : self.ends[follower]]
+        inside = self._inside(node)
+        content, next_content = ([self.tags[inner] for inner in nodes] for nodes in (inside, self._inside(inside.stop)))
         first_pos = self.tags[:node].count("a")
-        return first_pos, content.count("a"), self._text(node), "img" in content, not content, followed_by_anchor
+        return first_pos, content.count("a"), self._text(inside), "img" in content, not content, "a" in next_content
 
 
 def scan_page(body: bytes | None, container_id: str, splash_font_size: str) -> tuple | None:

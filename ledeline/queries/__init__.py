@@ -3,3 +3,22 @@
 They run the jobs and reports with the example site's settings. Whatever a job stores goes to a fresh path in the
 shared folder; call the job itself, or use the command line, to choose the place and the settings.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledeline.queries import harvest, labels, pages, steps, storage, streams, studies
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (harvest, pages, labels, storage, studies, streams, steps)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
