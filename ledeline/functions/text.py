@@ -36,10 +36,9 @@ def is_all_caps(text: Column) -> Column:
 def upper_share(text: Column) -> Column:
     """The edit distance from the text to its lower case, per character; null for empty text.
 
-    In ASCII text that distance is the number of capitals: each needs an edit, as the lower case holds none,
-    and replacing them is enough. Only other text pays for the quadratic algorithm.
+    A character that changes occurs nowhere in the lower case, so it costs one edit, as does each character that
+    lower-casing adds; and those edits suffice. Counting them is exact, and linear where ``levenshtein`` is quadratic.
     """
-    length = F.length(text)
-    capitals = length - F.length(F.regexp_replace(text, "[A-Z]+", ""))
-    distance = F.when(length == F.octet_length(text), capitals).otherwise(F.levenshtein(text, F.lower(text)))
-    return F.try_divide(distance, length)
+    lowered = F.lower(text)
+    changed = F.length(F.call_function("translate", text, lowered, F.lit("")))
+    return F.try_divide(changed + F.length(lowered) - F.length(text), F.length(text))

@@ -94,8 +94,15 @@ def days_in(start: date, end: date) -> list[date]:
     return [start + timedelta(days=offset) for offset in range((end - start).days)]
 
 
-def is_one_of_days(day: Column, days: Collection[date]) -> Column:
-    """Whether a date column holds one of ``days``. An unbroken range becomes a plain range filter."""
-    if days and (max(days) - min(days)).days + 1 == len(set(days)):
-        return day.between(min(days), max(days))
-    return day.isin(sorted(days))
+def falls_on(column: str, days: Collection[date]) -> Column:
+    """Whether the date or time in ``column`` lies on one of ``days``.
+
+    The enclosing range lets a scan skip files. The list is SQL text, because thousands of single literals are slow to build.
+    """
+    if not days:
+        return F.lit(False)
+    in_range = F.col(column).cast("date").between(min(days), max(days))
+    if len(set(days)) > (max(days) - min(days)).days:
+        return in_range
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return in_range & F.expr(f"CAST(`{column}` AS DATE) IN ({listed})")

@@ -1,15 +1,15 @@
-"""Communities of high modularity, by the moves and merges of the Louvain method (Blondel et al., 2008) made in parallel."""
+"""Communities of high modularity: the moves and merges of the Louvain method (Blondel et al., 2008), many at a time."""
 
 from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledeline.operators.skew import broadcast_if_few
-from ledeline.workspace import materialize
+from ledeline.workspace import write_out
 
 _NOISE = 1e-12
 
@@ -27,50 +27,70 @@ class _Offers:
     best_mover: object
 
 
+def _best_change(mover: str, total: int) -> list[Column]:
+    """Aggregate a mover's ties to each ``target`` community into its share of the modularity and its best change."""
+    size, home, home_mass = F.col("size"), F.col("home"), F.col("home_mass")
+    at_home = F.col("target") == home
+    attraction = F.col("weight") - size / total * F.col("target_mass")
+    best = F.max(F.when(~at_home, F.struct(attraction.alias("attraction"), "target_mass", "target")))
+    inside = F.sum(F.when(at_home, F.col("weight")).otherwise(0))
+    attachment = inside - size / total * (home_mass - size) if mover == "node" else F.lit(0.0)
+    uphill = (best["target_mass"] > home_mass) | ((best["target_mass"] == home_mass) & (best["target"] < home))
+    return [
+        ((inside - size / total * home_mass) / total).alias("modularity"),
+        F.greatest(2 * (best["attraction"] - attachment) / total, F.lit(0.0)).alias("gain"),
+        best["target"].alias("target"),
+        uphill.alias("uphill"),
+    ]
+
+
 class _Search:
-    def __init__(self, edges: DataFrame):
-        total = edges.agg(F.sum("weight")).first()[0]
-        self.edges = edges.select("a", "b", (F.col("weight") / F.lit(total)).alias("weight"))
-        strengths = edges.groupBy(F.col("a").alias("node")).agg((F.sum("weight") / F.lit(total)).alias("strength"))
-        self.singletons = materialize(strengths.withColumns({"community": F.col("node"), "mass": F.col("strength")}))
-        self.hint = broadcast_if_few(self.singletons.select("node"))
+    """Weights are summed as integers and only then scaled, so the outcome does not depend on the partitioning."""
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        self._edges = edges
+        total = nodes.agg(F.sum("strength")).first()[0]
+        self._hint = broadcast_if_few(nodes.select("node"))
+        self._best_change = {mover: _best_change(mover, total) for mover in ("node", "community")}
+        self._summary = {
+            "modularity": F.sum("modularity"),
+            "total_gain": F.sum("gain"),
+            "best_gain": F.max("gain"),
+            "best_mover": F.max(F.struct("gain", "mover"))["mover"],
+        }
 
     def offers(self, members: DataFrame, mover: str) -> _Offers:
-        """Weigh every change. ``members`` holds each node's ``strength``, its ``community`` and that one's ``mass``."""
+        """Weigh every change to ``members`` (``node``, ``strength``, ``community``)."""
+        masses = members.groupBy("community").agg(F.sum("strength").alias("mass"))
+        placed = self._hint(members.join(self._hint(masses), "community"))
         size = "strength" if mover == "node" else "mass"
-        near = members.select("node", mover, size, "community", "mass").toDF("a", "mover", "size", "home", "home_mass")
-        far = members.select("node", "community", "mass").toDF("b", "target", "target_mass")
-        about_mover = near.columns[1:]
-        ties = self.edges.join(self.hint(near), "a").join(self.hint(far), "b")
-        pulls = ties.groupBy(*about_mover, "target", "target_mass").agg(F.sum("weight").alias("weight"))
-
-        size, home_mass, at_home = F.col("size"), F.col("home_mass"), F.col("target") == F.col("home")
-        attraction = (F.col("weight") - size * F.col("target_mass")).alias("attraction")
-        best = F.max(F.when(~at_home, F.struct(attraction, "target_mass", "target")))
-        inside = F.sum(F.when(at_home, F.col("weight")).otherwise(0.0))
-        attachment = inside - size * (home_mass - size) if mover == "node" else F.lit(0.0)
-        uphill = F.when(best["target_mass"] == home_mass, best["target"] < F.col("home")).otherwise(best["target_mass"] > home_mass)
-        table = materialize(
-            pulls.groupBy(*about_mover).agg(
-                (inside - size * home_mass).alias("modularity"),
-                F.greatest(2 * (best["attraction"] - attachment), F.lit(0.0)).alias("gain"),
-                best["target"].alias("target"),
-                uphill.alias("uphill"),
-            )
+        near = placed.select("node", mover, size, "community", "mass").toDF("a", "mover", "size", "home", "home_mass")
+        far = placed.select("node", "community", "mass").toDF("b", "target", "target_mass")
+        about_mover = ["mover", "size", "home", "home_mass"]
+        summary = Observation()
+        table = write_out(
+            self._edges.join(near, "a")
+            .join(far, "b")
+            .groupBy(*about_mover, "target", "target_mass")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy(*about_mover)
+            .agg(*self._best_change[mover])
+            .observe(summary, *[value.alias(name) for name, value in self._summary.items()])
         )
-        modularity, total_gain, top = table.agg(F.sum("modularity"), F.sum("gain"), F.max(F.struct("gain", "mover"))).first()
-        return _Offers(members, mover, table, modularity, total_gain, top.gain, top.mover)
+        return _Offers(members, mover, table, **summary.get)
 
     def accept(self, offers: _Offers, taken: Column) -> _Offers:
         """Make the changes for which ``taken`` holds, and weigh the next ones of the same kind."""
-        changes = offers.table.where((F.col("gain") > _NOISE) & taken).select(F.col("mover").alias(offers.mover), "target")
-        moved = offers.members.join(self.hint(changes), offers.mover, "left")
-        moved = moved.select("node", "strength", F.coalesce("target", "community").alias("community"))
-        masses = moved.groupBy("community").agg(F.sum("strength").alias("mass"))
-        return self.offers(materialize(moved.join(self.hint(masses), "community")), offers.mover)
+        new_home = F.when((F.col("gain") > _NOISE) & taken, F.col("target")).otherwise(F.col("home"))
+        if offers.mover == "node":
+            members = offers.table.select("mover", "size", new_home)
+        else:
+            merged = offers.members.join(self._hint(offers.table), F.col("community") == F.col("mover"))
+            members = write_out(merged.select("node", "strength", new_home.alias("community")))
+        return self.offers(members.toDF("node", "strength", "community"), offers.mover)
 
     def improve(self, offers: _Offers, step: int) -> _Offers:
-        """Take many offers at once: all that lead to a heavier community, and half of a node's others, so that few
+        """Take many offers at once: all that lead to a heavier community, and half of the nodes' others, so that few
         just trade places. If they spoil each other, take the best alone, whose gain is certain."""
         lucky = (F.xxhash64(F.lit(str(step)), "mover") > 0) & F.lit(step > 0 and offers.mover == "node")
         bold = self.accept(offers, F.col("uphill") | lucky)
@@ -79,16 +99,18 @@ class _Search:
         return self.accept(offers, F.col("mover") == offers.best_mover)
 
 
-def find_communities(edges: DataFrame, tolerance: float = 9e-4) -> DataFrame:
-    """Give every ``node`` a ``community``, from both directions of ``edges`` (``a``, ``b``, ``weight``).
+def find_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 9e-4) -> DataFrame:
+    """Give each of ``nodes`` (``node``, ``strength``) that has an edge a ``community``.
 
+    ``edges`` (``a``, ``b``, whole-numbered ``weight``) holds both directions and is read at every step.
     Every step raises the modularity. In the end it is not negative, and neither moving one node nor merging two
-    communities would add more than ``tolerance``. ``edges`` is read at every step.
+    communities would add more than ``tolerance``.
     """
-    if edges.isEmpty():
-        return edges.select("a", "b").toDF("node", "community")
-    search = _Search(edges)
-    moves = search.offers(search.singletons, "node")
+    singletons = nodes.where(F.col("strength") > 0).select("node", "strength", F.col("node").alias("community"))
+    if singletons.isEmpty():
+        return singletons.drop("strength")
+    search = _Search(nodes, edges)
+    moves = search.offers(singletons, "node")
     steps = itertools.count()
     while True:
         while moves.best_gain > tolerance or moves.total_gain > 10 * tolerance:
@@ -96,8 +118,7 @@ def find_communities(edges: DataFrame, tolerance: float = 9e-4) -> DataFrame:
         merges = search.offers(moves.members, "community")
         while merges.best_gain > (tolerance if merges.modularity >= 0 else _NOISE):
             merges = search.improve(merges, next(steps))
-        if merges.members is moves.members:
-            return moves.members.select("node", "community")
-        moves = search.offers(merges.members, "node")
+        if merges.members is not moves.members:
+            moves = search.offers(merges.members, "node")
         if moves.best_gain <= tolerance:
-            return moves.members.select("node", "community")
+            return moves.members.drop("strength")

@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.workspace import materialize
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge (``a``, ``b``, ...) once in each direction."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return edges.select(F.inline(ends), *edges.drop("a", "b").columns)
+from ledeline.graphs.edges import both_ways
+from ledeline.workspace import materialize, write_out
 
 
 def _priority(node: str, level: int) -> Column:
@@ -34,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(merges)
         renamed = remaining.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
         ordered = renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        remaining = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+        remaining = write_out(ordered.where(F.col("a") != F.col("b")).distinct())
 
     components = levels.pop() if levels else remaining.toDF("node", "component")
     for merges in reversed(levels):

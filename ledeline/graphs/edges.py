@@ -1,0 +1,18 @@
+"""Edge tables, whose ends are the columns ``a`` and ``b``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge once in each direction."""
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return edges.select(F.inline(ends), *edges.drop("a", "b").columns)
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its number of ``neighbours`` and the ``strength`` of its ties, from weighted edges both ways."""
+    outgoing = edges.groupBy(F.col("a").alias("node"))
+    return outgoing.agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))

@@ -7,10 +7,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.operators.skew import broadcast_if_few
-from ledeline.workspace import materialize
+from ledeline.operators.skew import join_in_tiles
+from ledeline.workspace import materialize, write_out
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_TABLE = 6
+
+# A node with more neighbours than this has its edges shared out among tasks.
+HUB_NEIGHBOURS = 250_000
 
 
 def _step_weights(damping: float, tolerance: float) -> list[float]:
@@ -23,27 +26,31 @@ def _step_weights(damping: float, tolerance: float) -> list[float]:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-9) -> DataFrame:
-    """The ``score`` of each of ``nodes`` (``node``, ``strength``), given both directions of ``edges`` (``a``, ``b``, ``weight``).
+    """The ``score`` of each of ``nodes`` (``node``, ``neighbours``, ``strength``).
 
-    Jumps and the scores of lone nodes spread evenly, so scores are proportional to the solution of
-    ``rank = 1 + damping * inflow(rank)``, whose total is known beforehand. An undirected graph has a real spectrum,
-    which lets Chebyshev's method reach ``tolerance`` in under a third of the power method's steps, with no tests between.
+    ``edges`` (``a``, ``b``, ``weight``) holds both directions. Jumps and the scores of lone nodes spread evenly, so
+    scores are proportional to the solution of ``rank = 1 + damping * inflow(rank)``, whose total is known beforehand.
+    An undirected graph has a real spectrum, which lets Chebyshev's method reach ``tolerance`` in under a third of
+    the power method's steps, with no tests between them.
     """
-    hint = broadcast_if_few(nodes.select("node"))
     start = F.when(F.col("strength") > 0, 1 / (1 - damping)).otherwise(1.0)
-    total = nodes.agg(F.sum(start)).first()[0]
+    total, most_neighbours = nodes.agg(F.sum(start), F.max("neighbours")).first()
+    ranks = nodes.select("node", start.alias("rank"), start.alias("former"))
 
     # A loop that passes nothing on brings each node's own last two values into its aggregation.
-    shares = edges.join(hint(nodes.select(F.col("node").alias("a"), "strength")), "a")
-    shares = shares.select(F.col("a").alias("node"), "b", (F.col("weight") / F.col("strength")).alias("share"))
+    shares = edges.withColumnRenamed("a", "node").join(nodes, "node")
+    shares = shares.select("node", "b", (F.col("weight") / F.col("strength")).alias("share"))
     flows = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
     own_rank, own_former = (F.max(F.when(F.col("node") == F.col("b"), F.col(name))) for name in ("rank", "former"))
     updated = 1 + damping * F.sum(F.col("share") * F.col("rank"))
 
-    ranks = nodes.select("node", start.alias("rank"), start.alias("former"))
-    for step, weight in enumerate(_step_weights(damping, tolerance), start=1):
+    for step, weight in enumerate(_step_weights(damping, tolerance) if most_neighbours else [], start=1):
+        if most_neighbours > HUB_NEIGHBOURS:
+            passed = join_in_tiles(flows, ranks, ["node"], HUB_NEIGHBOURS)
+        else:
+            passed = flows.join(ranks.hint("shuffle_hash"), "node")
         extrapolated = own_former + weight * (updated - own_former)
-        ranks = flows.join(hint(ranks), "node").groupBy("b").agg(extrapolated, own_rank).toDF("node", "rank", "former")
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
+        ranks = passed.groupBy("b").agg(extrapolated, own_rank).toDF("node", "rank", "former")
+        if step % _STEPS_PER_TABLE == 0:
+            ranks = write_out(ranks)
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("score"))

@@ -54,7 +54,8 @@ def weighted_points(rows: DataFrame, group: Column, vector: Column, weight: str)
 
 def squared_distance(a: Sequence[Column] | Column, b: Sequence[float] | Column, dimensions: int) -> Column:
     """The squared Euclidean distance between two points, each an array column or a sequence of components."""
-    return functools.reduce(operator.add, [(a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in range(dimensions)])
+    gaps = [a[axis] - b[axis] for axis in range(dimensions)]
+    return functools.reduce(operator.add, [gap * gap for gap in gaps])
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -71,8 +72,8 @@ def assign(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     for number, fit in enumerate(fits):
         by_group[fit.group].append({"fit": number, "centres": fit.centres.tolist()})
     fits_of = constant(by_group, "map<string, array<struct<fit: int, centres: array<array<double>>>>>")
-    dimensions = fits[0].centres.shape[1]
-    distances = F.transform("centres", lambda centre: squared_distance(F.col("vector"), centre, dimensions))
+    most, dimensions = max(fit.centres.shape for fit in fits)
+    distances = F.array(*[squared_distance(F.col("vector"), F.get("centres", n), dimensions) for n in range(most)])
     return (
         points.select("vector", "weight", F.inline(F.try_element_at(fits_of, F.col("group"))))
         .withColumn("distances", distances)

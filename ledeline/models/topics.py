@@ -1,10 +1,18 @@
-"""The topics of story headlines, and each topic's share of the page over the years."""
+"""The topics of story headlines, and each topic's share of the page over the years.
+
+A headline is too short to mix topics the way LDA assumes. Here it has exactly one, and each of its words comes either
+from that topic or from the language of all headlines: a mixture of multinomials with a background model (Nigam et al.,
+2000; Zhai et al., 2004). An iteration of its EM fit is one pass in which tasks sum up their own headlines.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,30 +23,77 @@ from ledeline.models.link_types import SEED, SHORT_TERM, LinkModel
 from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.workspace import materialize
 
-# The topic of headlines whose words occur nowhere else.
+# The topic of headlines without any word of the vocabulary.
 NO_TOPIC = -1
 
+# The model has one number per topic and word, so this bounds what is collected and sent out again.
 _VOCABULARY = 2**16
+_ITERATIONS = 12
+_SMOOTHING = 0.1
 _NAMING_TERMS = 8
 
 
+def _weigher(vocabulary: pa.Array, chances: np.ndarray) -> Callable[[pa.ListArray], tuple[np.ndarray, ...]]:
+    """A function for the tasks. For a batch of word lists it gives each known word's headline and place in the
+    vocabulary, and each headline's posterior over the topics, from the ``chances`` of each word in each topic."""
+    logs = np.log(chances)
+
+    def weigh(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+        places = pc.index_in(lists.flatten(), vocabulary)
+        headlines = lists.value_parent_indices().filter(places.is_valid()).to_numpy()
+        words = places.drop_null().to_numpy()
+        scores = np.column_stack([np.bincount(headlines, topic[words], len(lists)) for topic in logs.T])
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return headlines, words, odds / odds.sum(axis=1, keepdims=True)
+
+    return weigh
+
+
+def _expected_counts(worded: DataFrame, vocabulary: pa.Array, chances: np.ndarray) -> np.ndarray:
+    """How often each word occurs in the headlines of each topic."""
+    weigh, (n_words, n_topics) = _weigher(vocabulary, chances), chances.shape
+    names = [f"topic_{number}" for number in range(n_topics)]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((n_topics, n_words))
+        for batch in batches:
+            headlines, words, posteriors = weigh(batch["words"])
+            counts += [np.bincount(words, topic[headlines], n_words) for topic in posteriors.T]
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([seen, *counts[:, seen]], ["word", *names])
+
+    tallies = worded.select("words").mapInArrow(tally, ", ".join(["word bigint", *(f"{n} double" for n in names)]))
+    return np.column_stack(tallies.groupBy("word").sum(*names).toArrow().sort_by("word").columns[1:])
+
+
 def assign_topics(headlines: DataFrame, n_topics: int, seed: int = SEED) -> DataFrame:
-    """Fit latent Dirichlet allocation on distinct headlines (``hed``), and add each one's likeliest ``topic`` and its ``top_terms``."""
-    common_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    worded = materialize(headlines.withColumn("words", F.array_except(terms(F.col("hed")), common_words)))
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, minDF=2).fit(worded)
-    words = vocabulary.vocabulary
-    if not words:
+    """Fit the topics of distinct headlines (``hed``), and add each one's likeliest ``topic`` and its ``top_terms``."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    worded = materialize(headlines.select("hed", F.array_except(terms(F.col("hed")), stop_words).alias("words")))
+    shared = worded.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
+    commonest = shared.orderBy(F.desc("count"), "word").limit(_VOCABULARY).toArrow()
+    if not commonest:
         return headlines.withColumns({"topic": F.lit(NO_TOPIC), "top_terms": F.lit("")})
 
-    documents = materialize(vocabulary.transform(worded).drop("words"))
-    model = LDA(k=n_topics, seed=seed, maxIter=20, subsamplingRate=0.25, learningOffset=1.0).fit(documents)
-    topics = model.describeTopics(_NAMING_TERMS).orderBy("topic").collect()
-    names = F.lit([" ".join(words[index] for index in topic.termIndices) for topic in topics])
-    mixed = model.transform(documents).select("hed", vector_to_array("topicDistribution").alias("mix"))
-    strongest = F.array_max("mix")
-    topic = F.when(strongest > 0, F.array_position("mix", strongest).cast("int") - 1).otherwise(NO_TOPIC)
-    return mixed.select("hed", topic.alias("topic"), F.coalesce(F.get(names, topic), F.lit("")).alias("top_terms"))
+    vocabulary, frequencies = commonest["word"].combine_chunks(), commonest["count"].to_numpy()
+    background = (frequencies / frequencies.sum())[:, None]
+    own = background * np.random.default_rng(seed).gamma(20, 1 / 20, (len(vocabulary), n_topics))
+    for _ in range(_ITERATIONS):
+        counts = _expected_counts(worded, vocabulary, own + background) * own / (own + background) + _SMOOTHING
+        own = counts / counts.sum(axis=0)
+    weigh, no_topic = _weigher(vocabulary, own + background), NO_TOPIC
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with_words, _, posteriors = weigh(batch["words"])
+            topics = np.full(len(batch), no_topic, np.int32)
+            topics[with_words] = posteriors.argmax(axis=1)[with_words]
+            yield pa.record_batch([batch["hed"], topics], ["hed", "topic"])
+
+    telling = np.argsort(own * np.log(background / own), axis=0)[:_NAMING_TERMS]
+    names = F.lit([" ".join(vocabulary.take(words).to_pylist()) for words in telling.T])
+    chosen = worded.mapInArrow(choose, "hed string, topic int")
+    return chosen.withColumn("top_terms", F.coalesce(F.get(names, "topic"), F.lit("")))
 
 
 def topic_trends(clean: DataFrame, n_topics: int = 16, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:

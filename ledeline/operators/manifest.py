@@ -37,8 +37,8 @@ def snapshot_manifest(index_pages: DataFrame, profile: SiteProfile = EXAMPLE_SIT
     sheets = materialize(_with_listed_urls(index_pages.select("index_day", "fetch_id", "html"), profile))
     block = F.floor(F.col("fetch_id") / _SHEETS_PER_BLOCK)
     counted = running_totals(sheets, ["index_day"], block, ["fetch_id"], {"so_far": F.size("listed")})
-    listed_before = (F.col("so_far") - F.size("listed")).alias("listed_before")
-    return counted.select("index_day", "fetch_id", listed_before, F.posexplode("listed").alias("place", "url")).select(
+    placed = counted.withColumn("listed_before", F.col("so_far") - F.size("listed"))
+    return placed.select("*", F.posexplode("listed").alias("place", "url")).select(
         "index_day",
         (F.col("listed_before") + F.col("place") + 1).cast("int").alias("seq"),
         "fetch_id",

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import days_in, half_of, is_one_of_days, moment, year_half
+from ledeline.functions.times import days_in, half_of, falls_on, moment, year_half
 from ledeline.operators.harvest import harvest_captures
 from ledeline.operators.layout import OK, link_rows
 from ledeline.operators.manifest import listings, snapshot_manifest, within_limit
@@ -82,7 +82,7 @@ class Harvester:
 
     def captures(self, days: list[date]) -> DataFrame:
         """The parsed captures listed on ``days``, as ``harvest_captures`` gives them. No other page is parsed."""
-        sheets = self.index_pages.where(is_one_of_days(F.col("index_day"), days))
+        sheets = self.index_pages.where(falls_on("index_day", days))
         manifest = within_limit(snapshot_manifest(sheets, self.profile), self.page_limit)
         return harvest_captures(manifest, self.snapshot_pages, self.profile)
 

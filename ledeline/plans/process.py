@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import LINK, PLACE
-from ledeline.functions.times import days_in, is_one_of_days
+from ledeline.functions.times import days_in, falls_on
 from ledeline.models.features import count_links
 from ledeline.models.link_types import LinkModel, attach_link_types, classify_links, describe_clusters
 from ledeline.operators import reruns
@@ -87,7 +87,7 @@ def process_half_year(spark: SparkSession, archive_path: str, half: str, profile
 def pages_to_link_types(harvester: Harvester, start: date, end: date, output: HarvestOutput, labelled_path: str) -> DataFrame:
     """Harvest a date range into ``output``, label its stored links, and store and return the labelled table."""
     harvester.backfill(start, end, output)
-    links = output.links.read().where(is_one_of_days(F.col("index_day"), days_in(start, end))).drop("year_half")
+    links = output.links.read().where(falls_on("index_day", days_in(start, end))).drop("year_half")
     return _stored(label_appearances(links, harvester.profile, unique_by=["index_day", *PLACE]), labelled_path)
 
 

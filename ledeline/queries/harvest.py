@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import is_one_of_days
+from ledeline.functions.times import falls_on
 from ledeline.operators import calendar, manifest
 from ledeline.plans import pages, process
 from ledeline.plans.backfill import Harvester, HarvestOutput
@@ -49,7 +49,7 @@ def archive_catch_up(spark: SparkSession, folder: str, since: datetime = datetim
 
     harvester.as_of(since).catch_up(output)
     before = materialize(links_per_day("links_before"))
-    touched = is_one_of_days(F.col("index_day"), harvester.catch_up(output))
+    touched = falls_on("index_day", harvester.catch_up(output))
     days = harvester.index_pages.select("index_day").distinct().withColumn("touched", touched)
     return days.join(before, "index_day", "left").join(links_per_day("links_after"), "index_day", "left").fillna(0)
 

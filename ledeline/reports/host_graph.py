@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.links import is_featured
 from ledeline.graphs.communities import find_communities
-from ledeline.graphs.components import both_ways
+from ledeline.graphs.edges import both_ways, degrees
 from ledeline.graphs.pagerank import pagerank
 from ledeline.operators.enrich import with_known_host
 from ledeline.operators.skew import join_in_tiles
@@ -29,9 +29,8 @@ def _graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The featured hosts (``node``, ``neighbours``, ``strength``) and both directions of the edges between them."""
     featured = _featured_hosts(clean)
     edges = materialize(both_ways(_shared_captures(featured).drop("first_together")))
-    degrees = edges.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
     hosts = featured.select(F.col("host").alias("node")).distinct()
-    return materialize(hosts.join(degrees, "node", "left").fillna(0)), edges
+    return materialize(hosts.join(degrees(edges), "node", "left").fillna(0)), edges
 
 
 def featured_host_pairs(clean: DataFrame, min_together: int = 3) -> DataFrame:
@@ -77,7 +76,7 @@ def host_centrality(clean: DataFrame) -> DataFrame:
 def host_communities(clean: DataFrame) -> DataFrame:
     """Circles of hosts that tend to be featured together, each named after its lowest member."""
     nodes, edges = _graph(clean)
-    placed = nodes.join(find_communities(edges), "node", "left")
+    placed = nodes.join(find_communities(nodes, edges), "node", "left")
     circles = placed.dropna(subset="community").groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
     return placed.join(circles, "community", "left").select(
         F.col("node").alias("host"),

@@ -14,9 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Captures repeat each other and compress about 15 to 1, so small files are still worth splitting.
+    # Captures repeat each other and compress about 15 to 1, so few bytes are still worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Iterative jobs and micro-batches meet the same hundreds of generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming counts keep one entry per distinct link, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

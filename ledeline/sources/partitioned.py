@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledeline.functions.times import half_of, is_one_of_days
+from ledeline.functions.times import half_of, falls_on
 from ledeline.sources.folders import Folder
 from ledeline.sources.tables import no_rows
 
@@ -105,7 +105,7 @@ class PartitionedFolder:
             self.replace_partitions(rows)
             return
         stored = self.read().where(F.col("year_half").isin(halves))
-        is_replaced = is_one_of_days(F.col(self._day_column), days)
+        is_replaced = falls_on(self._day_column, days)
         content = stored.where(~is_replaced).unionByName(rows.select(*self._schema.names))
         outdated = stored.where(is_replaced).select(*self._partition_by).distinct()
         refilled = content.select(*self._partition_by).distinct()

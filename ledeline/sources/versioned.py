@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledeline.functions.times import half_of, is_one_of_days, year_half
+from ledeline.functions.times import half_of, falls_on, year_half
 from ledeline.sources.folders import Folder, Journal
 from ledeline.sources.partitioned import sized_for_writing
 from ledeline.sources.tables import no_rows
@@ -106,6 +106,7 @@ class DatedTable(VersionedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "page_dt", by_day: bool = False):
         super().__init__(spark, path, schema, ["year_half", "day"] if by_day else ["year_half"])
+        self._time = time
         self._day = F.col(time).cast("date")
 
     def days_of(self, rows: DataFrame) -> list[date]:
@@ -122,7 +123,7 @@ class DatedTable(VersionedTable):
 
     def is_on(self, days: Collection[date]) -> Column:
         """Whether a row belongs to one of ``days``."""
-        return is_one_of_days(self._day, days)
+        return falls_on(self._time, days)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of ``days``."""

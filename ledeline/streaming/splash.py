@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import LINK
-from ledeline.functions.times import is_one_of_days, seconds_between
+from ledeline.functions.times import falls_on, seconds_between
 from ledeline.operators.enrich import clean_links
 from ledeline.operators.ordering import in_time_order
 from ledeline.sources.schemas import BIGINT, INT, STRING, TIME, schema_of
@@ -55,7 +55,7 @@ class SplashChanges(StreamJob):
         batch.append(leads, _leads(batch.rows))
         all_days = sorted(touched.union(map(date.fromisoformat, log.notes.get("days", []))))
         days = touched | {following for day, following in itertools.pairwise(all_days) if day in touched}
-        settled = log.read().where(~is_one_of_days(F.col("page_dt").cast("date"), days)).select("page_dt", *LINK)
+        settled = log.read().where(~falls_on("page_dt", days)).select("page_dt", *LINK)
         candidates = settled.unionByName(_leads(leads.read_days(days)).drop("pos"))
         notes = {"batch": batch.number, "days": [day.isoformat() for day in all_days]}
         log.write(_change_log(candidates), replacing=log.partitions, notes=notes)

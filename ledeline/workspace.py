@@ -39,3 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
+
+    The state of a loop needs this: a checkpoint inherits its plan's size estimate, which every join multiplies,
+    until the arithmetic on that number takes longer than the job.
+    """
+    path = scratch_path(rows.sparkSession, "state")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

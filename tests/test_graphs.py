@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledeline.graphs import pagerank
 from ledeline.graphs.communities import find_communities
-from ledeline.graphs.components import both_ways, connected_components
+from ledeline.graphs.components import connected_components
+from ledeline.graphs.edges import both_ways, degrees
 from ledeline.queries import studies
 from ledeline.reports import host_graph
 from tests.support import ask, assert_same_rows, frame, link, write_tables
@@ -38,7 +40,10 @@ def graph_tables(request):
     return request.getfixturevalue(request.param)
 
 
-def test_centrality_is_the_exact_pagerank(spark, graph_tables):
+@pytest.mark.parametrize(("folder", "hub_neighbours"), [("sample_tables", 1000), ("star_pair_and_loner", 2)])
+def test_centrality_is_the_exact_pagerank(spark, request, monkeypatch, folder, hub_neighbours):
+    monkeypatch.setattr(pagerank, "HUB_NEIGHBOURS", hub_neighbours)
+    graph_tables = request.getfixturevalue(folder)
     hosts, weights = host_weights(graph_tables)
     passed_on = np.where(weights.sum(axis=0) > 0, weights, 1)
     scores = np.linalg.solve(np.eye(len(hosts)) - 0.85 * passed_on / passed_on.sum(axis=0), np.full(len(hosts), 0.15 / len(hosts)))
@@ -73,7 +78,8 @@ def test_no_move_or_merge_improves_the_communities(spark, graph_tables):
 def test_planted_circles_are_found(spark):
     cliques = [range(start, start + 5) for start in (0, 5, 10)]
     edges = [(a, b, 3) for clique in cliques for a, b in itertools.combinations(clique, 2)] + [(0, 5, 1), (6, 10, 1)]
-    found = dict(find_communities(both_ways(spark.createDataFrame(edges, EDGES))).collect())
+    ties = both_ways(spark.createDataFrame(edges, EDGES))
+    found = dict(find_communities(degrees(ties), ties).collect())
     assert sorted(Counter((node // 5, circle) for node, circle in found.items()).values()) == [5, 5, 5]
     assert len(set(found.values())) == 3
 
