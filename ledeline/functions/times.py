@@ -97,7 +97,7 @@ def days_in(start: date, end: date) -> list[date]:
 def falls_on(column: str, days: Collection[date]) -> Column:
     """Whether the date or time in ``column`` lies on one of ``days``.
 
-    The enclosing range lets a scan skip files. The list is SQL text, because thousands of single literals are slow to build.
+    The enclosing range lets a scan skip files. The list is SQL text, as thousands of literals are slow to build.
     """
     if not days:
         return F.lit(False)

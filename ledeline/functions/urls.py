@@ -19,7 +19,13 @@ MARKUP_SLIP = "<A HREF="
 SCHEME_TYPOS = ("hhttp://", "tp://", "p://")
 
 _CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
-_WEB_AUTHORITY = r"^(?i:https?|ftp)://(?:[^/?#@]*+@)?(\[[^\]/?#@]*+\]|[^/?#:@]*+)(?::[0-9]*+)?(?:[/?#]|\z)"
+_WEB_HOST = (
+    r"^[\x00-\x20]*+(?i:https?|ftp)://"
+    r"(?:[^/?#@]*+@)?"  # user
+    r"(\[[^\]/?#@]*+\]|(?:[^/?#:@\x00-\x20]++|[\x00-\x20]++(?!\z))*+)"  # IPv6 address, or name without trailing blanks
+    r"(?::[0-9]*+)?"  # port
+    r"(?:[/?#]|[\x00-\x20]*+\z)"
+)
 _ANY_AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//([^/?#]*)"
 
 
@@ -45,15 +51,14 @@ def repair_url(url: Column) -> Column:
     return F.trim(F.when(has_scheme_typo(url), respelled).otherwise(url))
 
 
-def _stripped(url: Column) -> Column:
-    return F.btrim(url, F.lit(_CONTROLS_AND_SPACE))
+def hosts_in(url: Column) -> Column:
+    """An array with the host of an http, https or ftp url as written, without user or port; empty for any other url."""
+    return F.regexp_extract_all(url, F.lit(_WEB_HOST), 1)
 
 
 def url_host(url: Column) -> Column:
-    """The lower-cased host of an http, https or ftp url, without user or port; otherwise ``BAD_HOST``."""
-    stripped = _stripped(url)
-    host = F.regexp_extract(stripped, _WEB_AUTHORITY, 1)
-    return F.when(host != "", F.lower(host)).when(stripped.rlike(_WEB_AUTHORITY), "").otherwise(BAD_HOST)
+    """A url's lower-cased host, or ``BAD_HOST``."""
+    return F.coalesce(F.lower(F.get(hosts_in(url), 0)), F.lit(BAD_HOST))
 
 
 def url_authority(url: Column) -> Column:
@@ -63,7 +68,7 @@ def url_authority(url: Column) -> Column:
 
 def article_key(url: Column, host: Column) -> Column:
     """One spelling for an article's address: no scheme, ``www.``, port, trailing slash, fragment or tracking."""
-    address = F.substring_index(_stripped(url), "#", 1)
+    address = F.substring_index(F.btrim(url, F.lit(_CONTROLS_AND_SPACE)), "#", 1)
     path = F.rtrim(F.regexp_extract(address, r"^[^/]*//[^/?]*([^?]*)", 1), F.lit("/"))
     pieces = F.split(F.regexp_extract(address, r"(?s)\?(.*)", 1), "&")
     query = F.array_join(F.filter(pieces, lambda piece: (piece != "") & ~piece.startswith("utm_")), "&")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.operators.skew import broadcast_if_few
@@ -52,12 +52,6 @@ class _Search:
         total = nodes.agg(F.sum("strength")).first()[0]
         self._hint = broadcast_if_few(nodes.select("node"))
         self._best_change = {mover: _best_change(mover, total) for mover in ("node", "community")}
-        self._summary = {
-            "modularity": F.sum("modularity"),
-            "total_gain": F.sum("gain"),
-            "best_gain": F.max("gain"),
-            "best_mover": F.max(F.struct("gain", "mover"))["mover"],
-        }
 
     def offers(self, members: DataFrame, mover: str) -> _Offers:
         """Weigh every change to ``members`` (``node``, ``strength``, ``community``)."""
@@ -67,7 +61,6 @@ class _Search:
         near = placed.select("node", mover, size, "community", "mass").toDF("a", "mover", "size", "home", "home_mass")
         far = placed.select("node", "community", "mass").toDF("b", "target", "target_mass")
         about_mover = ["mover", "size", "home", "home_mass"]
-        summary = Observation()
         table = write_out(
             self._edges.join(near, "a")
             .join(far, "b")
@@ -75,9 +68,10 @@ class _Search:
             .agg(F.sum("weight").alias("weight"))
             .groupBy(*about_mover)
             .agg(*self._best_change[mover])
-            .observe(summary, *[value.alias(name) for name, value in self._summary.items()])
         )
-        return _Offers(members, mover, table, **summary.get)
+        best = F.max(F.struct("gain", "mover"))
+        summary = table.agg(F.sum("modularity"), F.sum("gain"), best["gain"], best["mover"])
+        return _Offers(members, mover, table, *summary.first())
 
     def accept(self, offers: _Offers, taken: Column) -> _Offers:
         """Make the changes for which ``taken`` holds, and weigh the next ones of the same kind."""

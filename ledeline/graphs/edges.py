@@ -13,6 +13,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its number of ``neighbours`` and the ``strength`` of its ties, from weighted edges both ways."""
+    """Each ``node`` with its number of ``neighbours`` and its ``strength``, from weighted edges both ways."""
     outgoing = edges.groupBy(F.col("a").alias("node"))
     return outgoing.agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))

@@ -49,4 +49,6 @@ def with_lengths(links: DataFrame) -> DataFrame:
 
 def link_features(counted: DataFrame) -> DataFrame:
     """Every feature of counted links, raw and normalised, including those that the link model leaves out."""
-    return with_lengths(counted).withColumns({"upper_share": upper_share(F.col("hed")), **dict(zip(SHARES, link_vector()))})
+    return with_lengths(counted).withColumns(
+        {"upper_share": upper_share(F.col("hed")), **dict(zip(SHARES, link_vector()))}
+    )

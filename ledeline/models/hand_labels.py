@@ -37,7 +37,9 @@ def draw_sample(lifetimes: DataFrame, link_labels: DataFrame, per_stratum: int =
     stratum = ["year_half", "band"]
     band = F.when(F.col("captures") < 10, "rare").when(F.col("captures") < 100, "middle").otherwise("frequent")
     unjudged = lifetimes.join(clean_links(link_labels).select(*LINK).distinct(), LINK, "left_anti")
-    candidates = materialize(unjudged.select(year_half(F.col("first_seen")).alias("year_half"), band.alias("band"), *LINK))
+    candidates = materialize(
+        unjudged.select(year_half(F.col("first_seen")).alias("year_half"), band.alias("band"), *LINK)
+    )
     sizes = candidates.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     drawn = top_per_group(candidates, stratum, [F.xxhash64(F.lit(seed), *LINK), *LINK], per_stratum, "draw")
     weight = F.col("stratum_size") / F.count("*").over(Window.partitionBy(*stratum))

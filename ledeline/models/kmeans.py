@@ -8,9 +8,6 @@ Only a few sums per cluster are collected.
 
 from __future__ import annotations
 
-import functools
-import json
-import operator
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledeline.functions.vectors import constant, squared_distance
 from ledeline.operators.ordering import top_per_group
 from ledeline.workspace import materialize
 
@@ -52,21 +50,10 @@ def weighted_points(rows: DataFrame, group: Column, vector: Column, weight: str)
     return materialize(rows.groupBy(group.alias("group"), vector.alias("vector")).agg(F.sum(weight).alias("weight")))
 
 
-def squared_distance(a: Sequence[Column] | Column, b: Sequence[float] | Column, dimensions: int) -> Column:
-    """The squared Euclidean distance between two points, each an array column or a sequence of components."""
-    gaps = [a[axis] - b[axis] for axis in range(dimensions)]
-    return functools.reduce(operator.add, [gap * gap for gap in gaps])
-
-
-def constant(value: object, data_type: str) -> Column:
-    """A nested literal. Spark hands it to generated code as data, so new values need no new compilation."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def assign(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """One row per point and ``fit`` (an index into ``fits``), with the nearest ``cluster`` and its ``squared_distance``.
+    """One row per point and ``fit``, with the nearest ``cluster`` and its ``squared_distance``.
 
-    Ties go to the earlier centre.
+    ``fit`` is an index into ``fits``. Ties go to the earlier centre.
     """
     by_group = defaultdict(list)
     for number, fit in enumerate(fits):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.links import LINK, link_id
 from ledeline.functions.text import has_no_lower_case
+from ledeline.functions.vectors import constant, squared_distance
 from ledeline.models import kmeans
 from ledeline.models.features import SHARES, count_links, link_vector
 from ledeline.operators.skew import look_up
@@ -45,7 +46,7 @@ def link_type(long_cluster: Column, profile: SiteProfile) -> Column:
 
 def _label(counted: DataFrame, long_centre: Column, short_centre: Column, profile: SiteProfile) -> DataFrame:
     vector = [F.col(share) for share in SHARES]
-    to_long, to_short = (kmeans.squared_distance(vector, centre, len(vector)) for centre in (long_centre, short_centre))
+    to_long, to_short = (squared_distance(vector, centre, len(vector)) for centre in (long_centre, short_centre))
     return (
         counted.withColumns(dict(zip(SHARES, link_vector())))
         .withColumns({"long_distance": F.sqrt(to_long), "short_distance": F.sqrt(to_short)})
@@ -116,13 +117,13 @@ def classify_links_within(clean: DataFrame, period: str, profile: SiteProfile =
     """``classify_links`` for each value of the text column ``period`` alone, in the same few passes for all."""
     counted = materialize(count_links(clean, period))
     models = {name: asdict(model) for name, model in _fit_each(counted, F.col(period), SEED).items()}
-    by_period = kmeans.constant(models, "map<string, struct<long_centre: array<double>, short_centre: array<double>>>")
+    by_period = constant(models, "map<string, struct<long_centre: array<double>, short_centre: array<double>>>")
     model = F.try_element_at(by_period, F.col(period))
     return _label(counted, model["long_centre"], model["short_centre"], profile).select(period, *LABELLED_LINK)
 
 
 def attach_link_types(enriched: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Give every enriched row its link's ``link_type``. Only the long-term links, which are few, take part in the join."""
+    """Give every enriched row its link's ``link_type``. Only the long-term links take part in the join."""
     fixtures = labelled.where(F.col("link_type") == LONG_TERM).select(
         link_id(F.col("url"), F.col("hed")).alias("link_id"), "appearances", "link_type"
     )

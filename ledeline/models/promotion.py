@@ -39,7 +39,9 @@ def predict_promotion(clean: DataFrame, test_from: datetime) -> Predictions:
     """Score every url with a model learnt from those first seen before ``test_from``; the later ones test it."""
     first = F.min(F.struct("page_dt", "pos", "hed"))
     urls = clean.groupBy("url").agg(
-        first["page_dt"].alias("first_seen"), first["hed"].alias("first_hed"), F.bool_or(is_featured()).alias("featured")
+        first["page_dt"].alias("first_seen"),
+        first["hed"].alias("first_hed"),
+        F.bool_or(is_featured()).alias("featured"),
     )
     split = F.when(F.col("first_seen") < moment(test_from), TRAIN).otherwise(TEST)
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledeline.functions.vectors import constant, squared_distance
 from ledeline.models import kmeans
 from ledeline.models.features import l1_normalize, link_features, raw_features
 from ledeline.models.link_types import SEED
@@ -38,11 +39,11 @@ def _describe(fit: kmeans.Fit) -> dict:
 
 
 def _with_silhouette(assigned: DataFrame) -> DataFrame:
-    """A point's mean squared distance to a cluster is that to the cluster's mean plus its spread, so no pairs are needed."""
+    """Needs no pairs: a point's mean squared distance to a cluster is that to the cluster's mean plus its spread."""
     cluster = F.col("cluster")
     distances = F.transform(
         "described.clusters",
-        lambda other: kmeans.squared_distance(F.col("vector"), other["mean"], _DIMENSIONS) + other["spread"],
+        lambda other: squared_distance(F.col("vector"), other["mean"], _DIMENSIONS) + other["spread"],
     )
     size = F.get("described.clusters", cluster)["size"]
     to_own = F.try_divide(F.get("distances", cluster) * size, size - 1)
@@ -53,13 +54,15 @@ def _with_silhouette(assigned: DataFrame) -> DataFrame:
 
 def compare_models(counted: DataFrame, sizes: Sequence[int] = (2, 3, 4), seed: int = SEED) -> DataFrame:
     """Fit every feature set with every number of clusters, and report centres, cost and exact mean silhouette."""
-    candidates = F.explode(F.create_map(*[part for name, vector in _feature_sets().items() for part in (F.lit(name), vector)]))
+    candidates = F.explode(
+        F.create_map(*[part for name, vector in _feature_sets().items() for part in (F.lit(name), vector)])
+    )
     vectors = link_features(counted).select("appearances", candidates.alias("feature_set", "vector"))
     points = kmeans.weighted_points(vectors, F.col("feature_set"), F.col("vector"), "appearances")
     fits = kmeans.fit_groups(points, sizes, seed, tolerance=2e-3)
     if not fits:
         return counted.sparkSession.createDataFrame([], _REPORT)
-    described = kmeans.constant([_describe(fit) for fit in fits], _DESCRIBED_FITS)[F.col("fit")]
+    described = constant([_describe(fit) for fit in fits], _DESCRIBED_FITS)[F.col("fit")]
     weight = F.col("weight")
     return (
         _with_silhouette(kmeans.assign(points, fits).withColumn("described", described))

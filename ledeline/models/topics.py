@@ -102,7 +102,9 @@ def topic_trends(clean: DataFrame, n_topics: int = 16, profile: SiteProfile = EX
     Stories are the links with a headline that the link model labels short-term.
     """
     shown = clean.groupBy(*LINK, half_index(F.col("page_dt")).alias("half"))
-    shown = materialize(shown.agg(F.count("*").alias("appearances"), F.count_if("is_splash").alias("splash_appearances")))
+    shown = materialize(
+        shown.agg(F.count("*").alias("appearances"), F.count_if("is_splash").alias("splash_appearances"))
+    )
     counted = shown.groupBy(*LINK).agg(F.sum("appearances").alias("appearances"))
     labelled = LinkModel.fit(counted).label(counted, profile)
     stories = materialize(labelled.where((F.col("link_type") == SHORT_TERM) & (F.col("hed") != "")).select(*LINK))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import PLACE, instance_id, link_id
-from ledeline.functions.urls import BAD_HOST, is_web_url, repair_url, url_host
+from ledeline.functions.urls import BAD_HOST, hosts_in, is_web_url, repair_url, url_host
 from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.schemas import BOOLEAN, STRING, schema_of
 
@@ -31,8 +31,8 @@ def with_host(links: DataFrame) -> DataFrame:
 
 
 def with_known_host(links: DataFrame) -> DataFrame:
-    """Add the ``host`` of cleaned urls, and keep the rows that have one."""
-    return with_host(links).where(F.col("host") != BAD_HOST)
+    """Add the ``host`` of cleaned urls, and keep the rows that have one. A filter would match each url twice."""
+    return links.withColumn("host", F.explode(hosts_in(F.col("url")))).withColumn("host", F.lower("host"))
 
 
 def enrich_links(

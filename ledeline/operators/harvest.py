@@ -38,8 +38,9 @@ def _worth_shuffling(snapshot_pages: DataFrame, captures: DataFrame) -> DataFram
 def harvest_captures(manifest: DataFrame, snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """``layout.page_links`` for each distinct capture of each day in a manifest; without a body it is ``missing``.
 
-    Bodies are shuffled once, by url, which serves both the choice of the latest and the join. Only listed ones are parsed.
+    Bodies are shuffled once, by url, for both the choice of the latest and the join. Only listed ones are parsed.
     """
     captures = materialize(distinct_captures(manifest))
-    bodies = latest_bodies(_worth_shuffling(snapshot_pages, captures)).select(F.col("url").alias("snapshot_url"), "html")
+    latest = latest_bodies(_worth_shuffling(snapshot_pages, captures))
+    bodies = latest.select(F.col("url").alias("snapshot_url"), "html")
     return page_links(captures.join(bodies.hint("merge"), "snapshot_url", "left"), profile)

@@ -30,7 +30,9 @@ def failing_rows(checked: DataFrame) -> DataFrame:
     """The checked rows that break a rule, with the names of those rules in ``failed_checks``."""
     failures = {"extra_copies": F.col("copies") > 1, **{name: F.col(name) for name in ROW_CHECKS}}
     names = F.array_compact(F.array(*[F.when(failed, name) for name, failed in failures.items()]))
-    return checked.where(F.greatest(*failures.values())).select(*LINK_ROWS.names, "copies", names.alias("failed_checks"))
+    return checked.where(F.greatest(*failures.values())).select(
+        *LINK_ROWS.names, "copies", names.alias("failed_checks")
+    )
 
 
 def summarise_checks(checked: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:

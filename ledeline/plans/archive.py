@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledeline.functions.links import PLACE
 from ledeline.functions.times import year_half
 from ledeline.operators import reruns
 from ledeline.sources.schemas import BIGINT, LINK_ROWS, TIME, schema_of
@@ -15,6 +16,8 @@ from ledeline.workspace import materialize
 _ORIGIN = schema_of(run_id=BIGINT, harvested_at=TIME)
 ARCHIVED_LINKS = schema_of(LINK_ROWS, _ORIGIN)
 
+_ROWS_PER_COMPACTED_FILE = 4_000_000
+
 
 class RowsLostError(RuntimeError):
     """A rewrite of the archive lacks rows that it must hold, and was not put into effect."""
@@ -44,9 +47,10 @@ class LinkArchive:
         Versions merged earlier compete too, so one that arrives late never displaces a newer.
         """
         days = self.table.days_of(rerun_links)
-        stored = self.table.read_days(days)
-        versions = materialize(reruns.latest_versions(rerun_links.unionByName(stored.dropna(subset="run_id"))))
-        self.table.replace_days(reruns.replace_captures(stored, versions), days)
+        merged_before = self.table.read_days(days).where(F.col("run_id").isNotNull())
+        versions = materialize(reruns.latest_versions(rerun_links.unionByName(merged_before)))
+        touched = self.table.partitions_on(days)
+        self.table.write(reruns.replace_captures(self.table.read(touched), versions), replacing=touched)
 
     def replace_days(self, rerun_links: DataFrame, harvest_runs: DataFrame, quarantine_path: str) -> None:
         """Replace each re-harvested day as a whole by what its last-started run delivered.
@@ -64,34 +68,51 @@ class LinkArchive:
         """
         partitions = self.table.partitions_in(half) if half else list(self.table.partitions)
         old = self.table.read(partitions)
-
-        def check_complete(new: DataFrame) -> None:
-            if not old.subtract(new.hint("merge")).isEmpty():
-                raise RowsLostError("The compacted files lack rows of the archive, which is unchanged.")
-
-        self.table.write(old.distinct(), replacing=partitions, check=check_complete)
-        before = _sizes(old).select("year_half", F.col("n_rows").alias("rows_before"), F.col("files").alias("files_before"))
-        return before.join(_sizes(self.table.read(partitions)), "year_half").select(
+        pieces = self.table.with_partitions(old).withColumn("file", F.xxhash64(F.input_file_name()))
+        sizes = materialize(
+            pieces.groupBy(*self.table.partition_by).agg(
+                F.count("*").alias("n_rows"), F.count_distinct("file").alias("files")
+            )
+        )
+        files_wanted = F.least("files", F.ceil(F.col("n_rows") / _ROWS_PER_COMPACTED_FILE))
+        self.table.write(
+            self.table.with_partitions(old.distinct()).join(F.broadcast(sizes), self.table.partition_by),
+            replacing=partitions,
+            check=lambda new: _check_complete(old, new),
+            file_number=F.pmod(F.xxhash64(*PLACE), files_wanted),
+        )
+        before = sizes.groupBy("year_half").agg(
+            F.sum("n_rows").alias("rows_before"), F.sum("files").alias("files_before")
+        )
+        return before.join(_describe_compacted(self.table.read(partitions)), "year_half").select(
             "year_half",
             "rows_before",
-            F.col("n_rows").alias("rows_after"),
+            "rows_after",
             "captures",
             "first_capture",
             "last_capture",
             "files_before",
-            F.col("files").alias("files_after"),
+            "files_after",
         )
 
 
-def _sizes(stored: DataFrame) -> DataFrame:
-    pieces = stored.select("page_dt", F.input_file_name().alias("file"))
+def _check_complete(old: DataFrame, new: DataFrame) -> None:
+    """Raise unless every old row has a new one at its place with the same digest of its content."""
+    digest = F.xxhash64(*old.columns, *[F.isnull(name) for name in old.columns]).alias("digest")
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    if not both.groupBy(*PLACE, digest).agg(F.bool_or("is_new").alias("kept")).where(~F.col("kept")).isEmpty():
+        raise RowsLostError("The compacted files lack rows of the archive, which is unchanged.")
+
+
+def _describe_compacted(stored: DataFrame) -> DataFrame:
     return (
-        pieces.groupBy("page_dt", "file")
+        stored.withColumn("file", F.xxhash64(F.input_file_name()))
+        .groupBy("page_dt", "file")
         .count()
         .groupBy(year_half(F.col("page_dt")).alias("year_half"))
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count_distinct("file").alias("files"),
+            F.sum("count").alias("rows_after"),
+            F.count_distinct("file").alias("files_after"),
             F.count_distinct("page_dt").alias("captures"),
             F.min("page_dt").alias("first_capture"),
             F.max("page_dt").alias("last_capture"),

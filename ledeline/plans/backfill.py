@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import days_in, half_of, falls_on, moment, year_half
+from ledeline.functions.times import days_in, falls_on, half_of, moment, year_half
 from ledeline.operators.harvest import harvest_captures
 from ledeline.operators.layout import OK, link_rows
 from ledeline.operators.manifest import listings, snapshot_manifest, within_limit
@@ -78,7 +78,9 @@ class Harvester:
         cls, spark: SparkSession, folder: str, profile: SiteProfile = EXAMPLE_SITE, page_limit: int | None = None
     ) -> Harvester:
         """Read both page tables from a folder of input tables."""
-        return cls(read_table(spark, folder, "index_pages"), read_table(spark, folder, "snapshot_pages"), profile, page_limit)
+        return cls(
+            read_table(spark, folder, "index_pages"), read_table(spark, folder, "snapshot_pages"), profile, page_limit
+        )
 
     def captures(self, days: list[date]) -> DataFrame:
         """The parsed captures listed on ``days``, as ``harvest_captures`` gives them. No other page is parsed."""
@@ -118,7 +120,9 @@ class Harvester:
         if not pending:
             return []
         attempt = output.progress.current.get("attempts", 0) + 1
-        output.note(attempts=attempt, finished={half: done for half, done in output.finished.items() if half not in pending})
+        output.note(
+            attempts=attempt, finished={half: done for half, done in output.finished.items() if half not in pending}
+        )
         for first in range(0, len(pending), halves_per_step):
             step = pending[first : first + halves_per_step]
             self.store_days([day for half in step for day in days_of[half]], output)
@@ -145,7 +149,8 @@ class Harvester:
             return []
         touched = new_sheets.select("index_day")
         if marks.get("index_pages") and reached["snapshot_pages"]:
-            new_urls = new_fetches.where(F.col("html").isNotNull()).select(F.col("url").alias("snapshot_url")).distinct()
+            new_bodies = new_fetches.where(F.col("html").isNotNull())
+            new_urls = new_bodies.select(F.col("url").alias("snapshot_url")).distinct()
             relisted = listings(self.index_pages, self.profile).join(new_urls, "snapshot_url", "left_semi")
             touched = touched.union(relisted.select("index_day"))
         days = sorted(row.index_day for row in touched.distinct().collect())

@@ -17,7 +17,9 @@ from ledeline.workspace import materialize
 def check_pages(snapshot_pages: DataFrame, quarantine_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """Give every fetch its layout, status and number of anchors, and store the rejected ones in the quarantine."""
     judged = judge_pages(with_capture_time(snapshot_pages), profile)
-    statuses = materialize(judged.select("fetch_id", "page_dt", "layout", "status", F.array_size("anchors").alias("n_anchors")))
+    statuses = materialize(
+        judged.select("fetch_id", "page_dt", "layout", "status", F.array_size("anchors").alias("n_anchors"))
+    )
     statuses.where(F.col("status") != OK).write.mode("overwrite").parquet(quarantine_path)
     return statuses
 

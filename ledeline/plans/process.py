@@ -44,7 +44,9 @@ def _stored(labelled: DataFrame, path: str) -> DataFrame:
     return labelled.sparkSession.read.schema(labelled.schema).parquet(path)
 
 
-def process_links(spark: SparkSession, input_path: str, output_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
+def process_links(
+    spark: SparkSession, input_path: str, output_path: str, profile: SiteProfile = EXAMPLE_SITE
+) -> DataFrame:
     """Label the link rows at ``input_path``, store them at ``output_path`` and return the stored table."""
     return _stored(label_appearances(read_declared(spark, input_path, LINK_ROWS), profile), output_path)
 
@@ -77,14 +79,18 @@ def load_half_year(spark: SparkSession, archive_path: str, half: str) -> DataFra
     return load_link_files(spark, f"{folder.path}/{name}")
 
 
-def process_half_year(spark: SparkSession, archive_path: str, half: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
+def process_half_year(
+    spark: SparkSession, archive_path: str, half: str, profile: SiteProfile = EXAMPLE_SITE
+) -> DataFrame:
     """Label one half-year of an archive on its own, and show the first rows."""
     labelled = label_appearances(load_half_year(spark, archive_path, half), profile)
     preview(labelled).show()
     return labelled
 
 
-def pages_to_link_types(harvester: Harvester, start: date, end: date, output: HarvestOutput, labelled_path: str) -> DataFrame:
+def pages_to_link_types(
+    harvester: Harvester, start: date, end: date, output: HarvestOutput, labelled_path: str
+) -> DataFrame:
     """Harvest a date range into ``output``, label its stored links, and store and return the labelled table."""
     harvester.backfill(start, end, output)
     links = output.links.read().where(falls_on("index_day", days_in(start, end))).drop("year_half")
@@ -99,7 +105,9 @@ def fit_link_model(links: DataFrame, model_path: str, profile: SiteProfile = EXA
     return describe_clusters(counted, model, profile)
 
 
-def score_reruns(links: DataFrame, rerun_links: DataFrame, model_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
+def score_reruns(
+    links: DataFrame, rerun_links: DataFrame, model_path: str, profile: SiteProfile = EXAMPLE_SITE
+) -> DataFrame:
     """Label the re-harvested links with a saved model, by their counts once the reruns are merged into ``links``."""
     merged = reruns.replace_captures(links.distinct(), reruns.latest_versions(rerun_links))
     delivered = clean_links(rerun_links).select(*LINK).distinct()

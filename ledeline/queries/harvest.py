@@ -25,7 +25,9 @@ def _page_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def _new_output(spark: SparkSession, folder: str, file_format: str = "parquet") -> HarvestOutput:
-    return HarvestOutput(spark, scratch_path(spark, "harvest"), file_format, fills_days(spark, folder, "snapshot_pages"))
+    return HarvestOutput(
+        spark, scratch_path(spark, "harvest"), file_format, fills_days(spark, folder, "snapshot_pages")
+    )
 
 
 def archive_backfill(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -54,7 +56,9 @@ def archive_catch_up(spark: SparkSession, folder: str, since: datetime = datetim
     return days.join(before, "index_day", "left").join(links_per_day("links_after"), "index_day", "left").fillna(0)
 
 
-def harvest_day(spark: SparkSession, folder: str, day: date = date(2009, 10, 17), page_limit: int | None = None) -> DataFrame:
+def harvest_day(
+    spark: SparkSession, folder: str, day: date = date(2009, 10, 17), page_limit: int | None = None
+) -> DataFrame:
     """All links of one index day."""
     return Harvester.from_folder(spark, folder, page_limit=page_limit).day(day)
 

@@ -52,7 +52,9 @@ def content_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def min_anchor_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The fetches with enough anchors to be a front page."""
-    sizes = anchors.parse_pages(_pages(spark, folder)).select("fetch_id", "page_dt", F.size("anchors").alias("n_anchors"))
+    sizes = anchors.parse_pages(_pages(spark, folder)).select(
+        "fetch_id", "page_dt", F.size("anchors").alias("n_anchors")
+    )
     return sizes.where(F.col("n_anchors") >= EXAMPLE_SITE.min_anchors)
 
 
@@ -64,7 +66,9 @@ def logo_boundary(spark: SparkSession, folder: str) -> DataFrame:
 def layout_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """The layout that each page's time selects, and how many top and splash links its rules find."""
     pages = layout.find_roles(_pages(spark, folder).dropna())
-    return pages.select("fetch_id", "page_dt", "layout", F.size("top").alias("top_links"), F.size("splash").alias("splash_links"))
+    return pages.select(
+        "fetch_id", "page_dt", "layout", F.size("top").alias("top_links"), F.size("splash").alias("splash_links")
+    )
 
 
 def link_records(spark: SparkSession, folder: str) -> DataFrame:

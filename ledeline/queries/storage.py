@@ -42,7 +42,9 @@ def import_legacy_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_link_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The current, old and re-harvested link rows as one table."""
-    return legacy.union_batches({batch: read_table(spark, folder, f"{batch}_links") for batch in ("raw", "legacy", "rerun")})
+    return legacy.union_batches(
+        {batch: read_table(spark, folder, f"{batch}_links") for batch in ("raw", "legacy", "rerun")}
+    )
 
 
 def merge_rerun_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +72,14 @@ def replace_rerun_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def rerun_differences(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the re-harvested captures would add, remove or change."""
-    return reruns.differences(harvested(spark, folder), reruns.latest_versions(read_table(spark, folder, "rerun_links")))
+    return reruns.differences(
+        harvested(spark, folder), reruns.latest_versions(read_table(spark, folder, "rerun_links"))
+    )
 
 
-def update_link_catalog(spark: SparkSession, folder: str, start: date = date(2010, 7, 1), end: date = date(2011, 1, 1)) -> DataFrame:
+def update_link_catalog(
+    spark: SparkSession, folder: str, start: date = date(2010, 7, 1), end: date = date(2011, 1, 1)
+) -> DataFrame:
     """The link catalog, loaded with the time before and after a period, and then with that period, offered twice."""
     links, catalog = harvested(spark, folder), LinkCatalog(spark, scratch_path(spark, "catalog"))
     for period in [(date.min, start), (end, date.max), (start, end), (start, end)]:

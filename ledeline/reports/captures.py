@@ -70,7 +70,8 @@ def odd_snapshots(links: DataFrame) -> DataFrame:
     def block_at(offset: int) -> Column:
         return F.floor((F.col("ordinal") + offset) / _CAPTURES_PER_BLOCK)
 
-    overlapping = in_time_order(sizes).withColumn("block", F.explode(F.sequence(block_at(-_NEIGHBOURS), block_at(_NEIGHBOURS))))
+    blocks = F.sequence(block_at(-_NEIGHBOURS), block_at(_NEIGHBOURS))
+    overlapping = in_time_order(sizes).withColumn("block", F.explode(blocks))
     in_block = Window.partitionBy("block").orderBy("ordinal")
     earlier = F.collect_list("n_links").over(in_block.rowsBetween(-_NEIGHBOURS, -1))
     later = F.collect_list("n_links").over(in_block.rowsBetween(1, _NEIGHBOURS))
@@ -140,6 +141,7 @@ def front_page_as_of(links: DataFrame) -> DataFrame:
     )
     return (
         links.where(is_featured())
+        .distinct()
         .join(in_force, "page_dt")
         .select(
             "as_of",
@@ -149,7 +151,6 @@ def front_page_as_of(links: DataFrame) -> DataFrame:
             role_name(prominence()).alias("role"),
             *LINK,
         )
-        .distinct()
     )
 
 

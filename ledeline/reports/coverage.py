@@ -22,7 +22,9 @@ MAX_FETCH_ATTEMPTS = 8
 _LISTINGS_PER_BLOCK = 4096
 
 
-def attach_snapshots(index_pages: DataFrame, snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
+def attach_snapshots(
+    index_pages: DataFrame, snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE
+) -> DataFrame:
     """Every listed or fetched url with its latest body's size and digest: ``attached``, ``missing`` or ``unlisted``."""
     listed = listings(index_pages, profile).groupBy(F.col("snapshot_url").alias("url"))
     listed = listed.agg(F.count("*").alias("listings"), F.min("index_day").alias("first_index_day"))
@@ -162,9 +164,12 @@ def layout_drift(snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE)
     landmarks = {"with_container": "container", "with_logo": "logo_pos", "with_splash_font": "page_font"}
     flags = [F.col(landmark).isNotNull().alias(name) for name, landmark in landmarks.items()]
     page = F.struct("fetched_at", "fetch_id", "page_dt", "layout", "status", *flags)
-    latest = judge_pages(fetches, profile).select("url", page.alias("page")).groupBy("url").agg(F.max("page").alias("page"))
     return (
-        latest.select("page.*")
+        judge_pages(fetches, profile)
+        .select("url", page.alias("page"))
+        .groupBy("url")
+        .agg(F.max("page").alias("page"))
+        .select("page.*")
         .where(F.col("status") != "no_content")
         .groupBy(month_start(F.col("page_dt")).alias("month_start"), "layout")
         .agg(

@@ -44,7 +44,8 @@ def frequent_links(clean: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     hashed = clean.withColumn("link", F.xxhash64(*LINK))
     summaries = clean.sparkSession.sparkContext.defaultParallelism
-    candidates = hashed.coalesce(summaries).freqItems(["link"], min_share / 2).select(F.explode("link_freqItems").alias("link"))
+    survivors = hashed.coalesce(summaries).freqItems(["link"], min_share / 2)
+    candidates = survivors.select(F.explode("link_freqItems").alias("link"))
     marked = hashed.join(F.broadcast(candidates.withColumn("is_candidate", F.lit(True))), "link", "left")
     counts = marked.groupBy(*[F.when(F.col("is_candidate"), F.col(name)).alias(name) for name in LINK])
     counts = counts.agg(F.count("*").alias("est_appearances"))
@@ -67,7 +68,7 @@ def lifetime_quantiles(clean: DataFrame) -> DataFrame:
 
 
 def host_overlap(clean: DataFrame) -> DataFrame:
-    """For any two half-years, the size of the union and the Jaccard index of their hosts, from one theta sketch each."""
+    """For any two half-years, the union size and Jaccard index of their hosts, from one theta sketch each."""
     halves = with_known_host(clean).groupBy(half_index(F.col("page_dt")).alias("half"))
     sketches = materialize(halves.agg(F.theta_sketch_agg(F.xxhash64("host"), _LOG_SKETCH_SIZE).alias("hosts")))
     a, b = F.col("a"), F.col("b")

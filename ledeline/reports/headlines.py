@@ -33,7 +33,7 @@ def _headlines_per_term(headlines: DataFrame, period: str) -> DataFrame:
 
 
 def headline_style_trend(links: DataFrame) -> DataFrame:
-    """The length of distinct headlines, and their shares in capitals, with dots and with a question, by half-year and role."""
+    """By half-year and role: how long distinct headlines are, and how many are in capitals, trail off or ask."""
     half, rank, hed = half_index(F.col("page_dt")).alias("half"), prominence().alias("rank"), F.col("hed")
     spelled = links.where(hed.rlike(r"[^ \t\r\n]")).select(half, rank, hed).distinct()
     return (
@@ -59,7 +59,9 @@ def distinctive_terms(links: DataFrame, n: int = 20) -> DataFrame:
     spread = counts.withColumn("half_years", F.count("*").over(Window.partitionBy("term")).cast("int"))
     scored = spread.withColumn("score", F.col("headlines") * F.ln((1 + all_halves) / F.col("half_years")))
     best = top_per_group(scored, ["half"], [F.round("score", _RANKING_DECIMALS).desc(), "term"], n, "term_rank")
-    return best.select(half_label(F.col("half")).alias("year_half"), "term_rank", "term", "headlines", "half_years", "score")
+    return best.select(
+        half_label(F.col("half")).alias("year_half"), "term_rank", "term", "headlines", "half_years", "score"
+    )
 
 
 def term_bursts(links: DataFrame, base_days: int = 7, min_headlines: int = 5, min_ratio: int = 5) -> DataFrame:
@@ -111,4 +113,6 @@ def search_headlines(links: DataFrame, query: str, n: int = 100) -> DataFrame:
 
     order = [F.round("score", _RANKING_DECIMALS).desc(), "hed"]
     hits = headlines.where(F.array_max("repeats") > 0).withColumn("score", score).orderBy(*order).limit(n)
-    return hits.select(F.row_number().over(Window.orderBy(*order)).alias("hit_rank"), "hed", "score", "first_seen", "last_seen")
+    return hits.select(
+        F.row_number().over(Window.orderBy(*order)).alias("hit_rank"), "hed", "score", "first_seen", "last_seen"
+    )

@@ -41,7 +41,8 @@ def featured_host_pairs(clean: DataFrame, min_together: int = 3) -> DataFrame:
     """
     featured = _featured_hosts(clean)
     captures = featured.groupBy("page_dt").count()
-    crowded = captures.orderBy(F.desc("count"), "page_dt").limit(min_together - 1).select("page_dt", F.col("page_dt").alias("crowded"))
+    largest = captures.orderBy(F.desc("count"), "page_dt").limit(min_together - 1)
+    crowded = largest.select("page_dt", F.col("page_dt").alias("crowded"))
     marked = materialize(featured.join(F.broadcast(crowded), "page_dt", "left"))
     hosts = marked.groupBy("host").agg(F.count("*").alias("captures"), F.collect_set("crowded").alias("crowded"))
     hosts = materialize(hosts.where(F.col("captures") >= min_together))
@@ -76,9 +77,9 @@ def host_centrality(clean: DataFrame) -> DataFrame:
 def host_communities(clean: DataFrame) -> DataFrame:
     """Circles of hosts that tend to be featured together, each named after its lowest member."""
     nodes, edges = _graph(clean)
-    placed = nodes.join(find_communities(nodes, edges), "node", "left")
-    circles = placed.dropna(subset="community").groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
-    return placed.join(circles, "community", "left").select(
+    placed = find_communities(nodes, edges)
+    circles = placed.groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
+    return nodes.join(placed.join(circles, "community"), "node", "left").select(
         F.col("node").alias("host"),
         "strength",
         F.coalesce("lowest", "node").alias("community"),

@@ -53,10 +53,10 @@ def story_source_shares(clean: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -
 def top_hosts_by_half_year(clean: DataFrame, n: int = 20, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """The ``n`` outside hosts with the most distinct urls in each half-year, and their rank in the one before.
 
-    That earlier rank may be of any size. It is found by counting the hosts ahead of each of the ``n``, not by sorting all.
+    That earlier rank may be of any size. It comes from counting the hosts ahead of each of the ``n``.
     """
     urls = clean.groupBy(half_index(F.col("page_dt")).alias("half"), "url").agg(F.bool_or("is_splash").alias("led"))
-    outside = with_known_host(materialize(urls)).where(~F.col("host").contains(profile.site_token))
+    outside = with_known_host(urls).where(~F.col("host").contains(profile.site_token))
     hosts = materialize(
         outside.groupBy("half", "host").agg(F.count("*").alias("n_urls"), F.count_if("led").alias("splash_urls"))
     )

@@ -30,7 +30,9 @@ def story_threads(clean: DataFrame) -> DataFrame:
 
     The urls of one headline are each tied to the lowest among them, so there are no more ties than links.
     """
-    links = materialize(clean.groupBy(*LINK).agg(F.min("page_dt").alias("first_seen"), F.max("page_dt").alias("last_seen")))
+    links = materialize(
+        clean.groupBy(*LINK).agg(F.min("page_dt").alias("first_seen"), F.max("page_dt").alias("last_seen"))
+    )
     tying = links.where(F.length("hed") >= MIN_TYING_LENGTH)
     hubs = tying.groupBy("hed").agg(F.min("url").alias("b"), F.count("*").alias("urls")).where(F.col("urls") > 1)
     components = connected_components(tying.join(hubs, "hed").select(F.col("url").alias("a"), "b"))
@@ -59,10 +61,13 @@ def _with_rarest_terms(headlines: DataFrame, threshold: Fraction) -> DataFrame:
 def _signatures(threshold: Fraction) -> Column:
     """Keys of which matching headlines share at least one: they have two of their ``rarest`` words in common."""
     rarest, size = F.col("rarest"), F.col("size")
-    pairs = F.flatten(F.transform(rarest, lambda b, place: F.transform(F.slice(rarest, 1, place), lambda a: F.xxhash64(a, b))))
+    pairs = F.flatten(
+        F.transform(rarest, lambda b, place: F.transform(F.slice(rarest, 1, place), lambda a: F.xxhash64(a, b)))
+    )
     singles = F.transform(F.slice(rarest, 1, F.size(rarest) - 1), lambda word: F.xxhash64(word))
     may_match_long = size * threshold.denominator > _MAX_TERMS_FOR_WORD_PAIRS * threshold.numerator
-    return F.when(size > _MAX_TERMS_FOR_WORD_PAIRS, singles).when(may_match_long, F.concat(pairs, singles)).otherwise(pairs)
+    is_long = size > _MAX_TERMS_FOR_WORD_PAIRS
+    return F.when(is_long, singles).when(may_match_long, F.concat(pairs, singles)).otherwise(pairs)
 
 
 def _candidates(headlines: DataFrame, threshold: Fraction, within_hours: int) -> DataFrame:
@@ -74,7 +79,8 @@ def _candidates(headlines: DataFrame, threshold: Fraction, within_hours: int) ->
             F.explode_outer(_signatures(threshold)).alias("signature"),
         )
     )
-    earlier = signed.withColumnRenamed("headline", "a").withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    own_and_next = F.explode(F.array("slot", F.col("slot") + 1))
+    earlier = signed.withColumnRenamed("headline", "a").withColumn("slot", own_and_next)
     a, b = F.col("a"), F.col("b")
     smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
     return (
@@ -94,9 +100,14 @@ def same_story_headlines(links: DataFrame, min_similarity: float = 0.6, within_h
     """
     threshold = Fraction(str(min_similarity))
     if not Fraction(1, MIN_TERMS) < threshold <= 1:
-        raise ValueError(f"min_similarity must be above {1 / MIN_TERMS} and at most 1, so that matches share two words.")
+        raise ValueError(
+            f"min_similarity must be above {1 / MIN_TERMS} and at most 1, so that matches share two words."
+        )
     worded = distinct_headlines(links).select(
-        F.monotonically_increasing_id().alias("id"), "hed", "first_seen", F.array_distinct(terms(F.col("hed"))).alias("terms")
+        F.monotonically_increasing_id().alias("id"),
+        "hed",
+        "first_seen",
+        F.array_distinct(terms(F.col("hed"))).alias("terms"),
     )
     headlines = materialize(worded).where(F.size("terms") >= MIN_TERMS)
     pairs = _candidates(headlines, threshold, within_hours)

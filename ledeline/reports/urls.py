@@ -13,11 +13,15 @@ from ledeline.workspace import materialize
 
 def url_cleaning_audit(links: DataFrame) -> DataFrame:
     """Every harvested url that cleaning drops, changes or finds no host for, with its number of rows and its period."""
-    seen = links.dropna(subset="url").groupBy(F.col("url").alias("raw_url"))
-    seen = seen.agg(F.count("*").alias("n_rows"), F.min("page_dt").alias("first_seen"), F.max("page_dt").alias("last_seen"))
+    seen = (
+        links.where(F.col("url").isNotNull())
+        .groupBy(F.col("url").alias("raw_url"))
+        .agg(F.count("*").alias("n_rows"), F.min("page_dt").alias("first_seen"), F.max("page_dt").alias("last_seen"))
+    )
     raw = F.col("raw_url")
     kept, repaired = is_web_url(raw), repair_url(raw)
     action = F.when(~kept, "dropped").when(has_scheme_typo(raw), "repaired").when(repaired != raw, "trimmed")
+    # Stored first, or Spark would move the final filter below the aggregation and judge every row.
     audit = materialize(seen).select(
         raw,
         action.otherwise("kept").alias("action"),
@@ -33,8 +37,8 @@ def url_cleaning_audit(links: DataFrame) -> DataFrame:
 def url_variants(clean: DataFrame) -> DataFrame:
     """Articles linked under several spellings of their address, with the spelling that most captures show."""
     sightings = materialize(clean.select("url", "page_dt").distinct())
-    urls = with_known_host(materialize(sightings.groupBy("url").count()))
-    keyed = urls.select("url", "count", article_key(F.col("url"), F.col("host")).alias("article_key"))
+    urls = with_known_host(sightings.groupBy("url").count())
+    keyed = materialize(urls.select("url", "count", article_key(F.col("url"), F.col("host")).alias("article_key")))
     most_shown = F.min(F.struct(-F.col("count"), "url"))["url"]
     articles = keyed.groupBy("article_key").agg(F.count("*").alias("variants"), most_shown.alias("main_url"))
     variants = keyed.join(articles.where(F.col("variants") > 1), "article_key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -21,8 +22,9 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def uri(self) -> str:
-        """The folder's full address, for libraries that do not know the session's default file system."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        """The folder's full address, as libraries other than Hadoop spell it."""
+        address = self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", address)
 
     def size(self) -> int:
         """The bytes stored at this path."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledeline.functions.times import half_of, falls_on
+from ledeline.functions.times import falls_on, half_of
 from ledeline.sources.folders import Folder
 from ledeline.sources.tables import no_rows
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledeline.functions.times import half_of, falls_on, year_half
+from ledeline.functions.times import falls_on, half_of, year_half
 from ledeline.sources.folders import Folder, Journal
 from ledeline.sources.partitioned import sized_for_writing
 from ledeline.sources.tables import no_rows
@@ -26,7 +26,7 @@ from ledeline.sources.tables import no_rows
 class VersionedTable:
     """A partitioned Parquet table whose changes take effect all at once. It allows one writer at a time.
 
-    ``partition_by`` applies to a new table; an existing one keeps its layout.
+    ``partition_by`` names columns beside the schema's. It applies to a new table; an existing one keeps its layout.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
@@ -57,14 +57,16 @@ class VersionedTable:
         replacing: Collection[str] = (),
         notes: dict[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        file_number: Column | None = None,
     ) -> None:
         """Add ``rows``, drop the former content of the partitions in ``replacing`` and save ``notes``, in one step.
 
         ``check`` sees the rows as they were written, before they take effect; if it raises, nothing changes.
+        ``file_number`` deals a partition's rows to its files; without it Spark sizes them.
         """
         write = f"write=w{uuid.uuid4().hex}"
-        sized = sized_for_writing(self._as_stored(rows), self.partition_by)
-        sized.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
+        arranged = self._arranged(rows, file_number)
+        arranged.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         written = self._folders_of(write)
         if check:
             check(self._read_folders(written))
@@ -80,8 +82,11 @@ class VersionedTable:
         used = {folder for folders in self.partitions.values() for folder in folders}
         return [f"{self._data.path}/{folder}" for folder in self._folders_of("write=*") if folder not in used]
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.names)
+    def _arranged(self, rows: DataFrame, file_number: Column | None) -> DataFrame:
+        columns = [*self._schema.names, *self.partition_by]
+        if file_number is None:
+            return sized_for_writing(rows.select(*columns), self.partition_by)
+        return rows.repartition(*self.partition_by, file_number).select(*columns)
 
     def _folders_of(self, write: str) -> list[str]:
         return self._data.matching("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
@@ -142,6 +147,12 @@ class DatedTable(VersionedTable):
             rows = rows.select(*self._schema.names).unionByName(self.read(touched).where(~self.is_on(days)))
         self.write(rows, replacing=touched, notes=notes)
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
+        """Add the columns named in ``partition_by``."""
         periods = {"year_half": year_half(self._day), "day": self._day}
-        return super()._as_stored(rows).withColumns({name: periods[name] for name in self.partition_by})
+        return rows.withColumns({name: periods[name] for name in self.partition_by})
+
+    def _arranged(self, rows: DataFrame, file_number: Column | None) -> DataFrame:
+        """In time order, neighbouring rows repeat each other and compress well, and a reader can skip other days."""
+        grouped = super()._arranged(self.with_partitions(rows), file_number)
+        return grouped.sortWithinPartitions(*self.partition_by, self._time)

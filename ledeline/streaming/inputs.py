@@ -18,7 +18,7 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType, files_per
 
 
 def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
-    """Play a stored table back as a stream of several batches, by copying it in its row order into files at ``path``."""
+    """Play a stored table back as a stream of several batches, by copying it in order into files at ``path``."""
     spark = table.sparkSession
     batch_rows = max(math.ceil(table.count() / batches), 1)
     file_rows = max(math.ceil(batch_rows / spark.sparkContext.defaultParallelism), min(batch_rows, _MIN_ROWS_PER_FILE))

@@ -29,7 +29,9 @@ class Batch:
         """Whether the table has yet to take this batch."""
         return table.notes.get("batch", -1) < self.number
 
-    def append(self, table: VersionedTable, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def append(
+        self, table: VersionedTable, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Add rows to a table. ``fold`` may condense the older rows of a partition when it is rewritten."""
         if not self.is_new_to(table):
             return

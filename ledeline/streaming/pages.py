@@ -69,9 +69,11 @@ def match_listings(listed: DataFrame, bodies: DataFrame) -> DataFrame:
     before its own. A url that is listed and fetched very often thus never pairs every listing with every body.
     """
     slot = time_slot(F.col("time"), FETCH_DEADLINE_HOURS)
-    arrivals = bodies.groupBy("snapshot_url", F.col("fetched_at").alias("time")).agg(F.min("fetch_id").alias("fetch_id"))
-    arrivals = arrivals.select(
-        "snapshot_url", "time", F.struct("time", "fetch_id").alias("body"), F.explode(F.array(slot, slot - 1)).alias("slot")
+    arrivals = (
+        bodies.groupBy("snapshot_url", F.col("fetched_at").alias("time"))
+        .agg(F.min("fetch_id").alias("fetch_id"))
+        .select("snapshot_url", "time", F.struct("time", "fetch_id").alias("body"))
+        .withColumn("slot", F.explode(F.array(slot, slot - 1)))
     )
     asks = listed.select("snapshot_url", F.col("listed_at").alias("time")).distinct().withColumn("slot", slot)
     from_then_on = Window.partitionBy("snapshot_url", "slot").orderBy(F.desc("time"))
@@ -86,7 +88,8 @@ def match_listings(listed: DataFrame, bodies: DataFrame) -> DataFrame:
             seconds_between(F.col("time"), F.col("first.time")).alias("wait_seconds"),
         )
     )
-    return listed.join(answers, ["snapshot_url", "listed_at"], "left").withColumn("overdue", F.col("body_fetch_id").isNull())
+    matched = listed.join(answers, ["snapshot_url", "listed_at"], "left")
+    return matched.withColumn("overdue", F.col("body_fetch_id").isNull())
 
 
 class ListingMatches(StreamJob):

@@ -34,7 +34,9 @@ STRETCHES = [
     at("2010-12-31 18:00:00"),
     at("2016-02-28 23:00:00"),
 ]
-GAPS = [timedelta(seconds=gap) for gap in (1, 1, 59, 1800, 3600, 3 * 3600, 3 * 3600 + 1, 6 * 3600, 6 * 3600 + 1, 48 * 3600)]
+GAPS = [
+    timedelta(seconds=gap) for gap in (1, 1, 59, 1800, 3600, 3 * 3600, 3 * 3600 + 1, 6 * 3600, 6 * 3600 + 1, 48 * 3600)
+]
 
 # Pieces from which pages are shuffled together.
 MARKUP = [
@@ -74,7 +76,9 @@ def _raw_links(random: Random, times: list[datetime]) -> list[tuple]:
     for time in times:
         shown = [item for item in shown if random.random() < 0.85]
         for _ in range(random.randint(0, 5)):
-            shown.append((random.choice(URLS), random.choice(HEADLINES), random.choice([None, "body", "top", "splash"])))
+            shown.append(
+                (random.choice(URLS), random.choice(HEADLINES), random.choice([None, "body", "top", "splash"]))
+            )
         only_dropped = random.random() < 0.06
         page = _capture_rows(random, time, [("mailto:x", "MAIL", "body")] if only_dropped else shown[:35] + shown[:1])
         rows += page * random.choice([1, 1, 1, 2])
@@ -100,7 +104,15 @@ def _legacy_links(random: Random, raw_links: list[tuple]) -> list[tuple]:
     rows = []
     for time, _, url, hed, is_top, is_splash in raw_links[:150]:
         text = time.isoformat(" ", "seconds")
-        spellings = [text, f" {text} ", text.replace(" ", "T"), f"{text}.0", f"{text}.25", f"{text}.1234567", f"{text}\n"]
+        spellings = [
+            text,
+            f" {text} ",
+            text.replace(" ", "T"),
+            f"{text}.0",
+            f"{text}.25",
+            f"{text}.1234567",
+            f"{text}\n",
+        ]
         spelling = random.choice(spellings if random.random() < 0.9 else unreadable)
         rows.append((spelling, url, hed, random.choice([is_top] * 9 + [None]), is_splash, random.choice([0, 1, 5000])))
     return rows + rows[:10] * 3
@@ -111,18 +123,25 @@ def _page_tables(random: Random, times: list[datetime]) -> dict[str, list[tuple]
         return random.choice([_PREFIX] * 5 + [_PREFIX.upper()]) + time.strftime("%Y/%m/%d/%Y%m%d_%H%M%S.htm")
 
     index_pages, fetches = [], []
-    strays = f'<a>x</a><a href="{_PREFIX}latest.htm">l</a><a href="{_PREFIX}20100230_000000.htm">d</a><a href=20100101_000000.htm>r</a>'
+    strays = f'<a>x</a><a href="{_PREFIX}latest.htm">l</a><a href="{_PREFIX}20100230_000000.htm">d</a>'
+    strays += "<a href=20100101_000000.htm>relative</a>"
     for fetch_id in random.sample(range(20_000), 30):
         near = random.randrange(len(times))
         urls = [url_of(time) for time in random.choices(times[max(near - 3, 0) : near + 3], k=random.randint(0, 13))]
-        html = strays + "".join(f"<a href={url}>^</a><a href='{url}'>{random.choice(['t', '^ ', '<b>^</b>', 't'])}</a>" for url in urls)
+        html = strays + "".join(
+            f"<a href={url}>^</a><a href='{url}'>{random.choice(['t', '^ ', '<b>^</b>', 't'])}</a>" for url in urls
+        )
         listed_at = datetime(2018, 3, random.randint(6, 11), random.choice([1, 2, 23]), 30)
         day = random.choice([times[near].date()] * 9 + [date(2009, 10, 17)])
         index_pages.append((fetch_id, day, f"{_PREFIX}index.htm", listed_at, html if random.random() < 0.9 else None))
         for url in urls:
             waits = random.choices([-1, 0, 1800, 3600, 3601, 4 * 86400], k=random.choice([0, 0, 0, 0, 1, 1, 2]))
             fetches += [(url, listed_at + timedelta(seconds=wait)) for wait in waits]
-    odd_urls = [f"{_PREFIX}latest.htm", f"{_PREFIX}20030101_000060.htm", "http://x.example/_a/.b//c=d e%2F*/20030101_000000.htm"]
+    odd_urls = [
+        f"{_PREFIX}latest.htm",
+        f"{_PREFIX}20030101_000060.htm",
+        "http://x.example/_a/.b//c=d e%2F*/20030101_000000.htm",
+    ]
     fetches += [(url, datetime(2018, 1, 1)) for url in odd_urls] + fetches[:1] * 8
 
     def body() -> bytes | None:
@@ -153,7 +172,12 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "legacy_links": _legacy_links(random, raw_links),
         "harvest_runs": [(n + 1, datetime(2018, 1, 5 - n // 2), *span, limits[n]) for n, span in enumerate(ranges)],
         "link_labels": [
-            (n, *random.choice(raw_links + [link(times[0], 0, "http://unknown.example")])[2:4], random.choice(labels), datetime(2018, 6, 1 + n % 2))
+            (
+                n,
+                *random.choice(raw_links + [link(times[0], 0, "http://unknown.example")])[2:4],
+                random.choice(labels),
+                datetime(2018, 6, 1 + n % 2),
+            )
             for n in range(90)
         ],
         **_page_tables(random, times),

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -33,7 +33,11 @@ class Element:
     pos: int | None = field(default=None, compare=False)
 
     def descendants(self) -> list:
-        return [node for child in self.children for node in [child, *([] if isinstance(child, str) else child.descendants())]]
+        return [
+            node
+            for child in self.children
+            for node in [child, *([] if isinstance(child, str) else child.descendants())]
+        ]
 
     def all(self, tag: str, **attributes: str) -> list[Element]:
         elements = [node for node in self.descendants() if isinstance(node, Element)]
@@ -160,7 +164,14 @@ class Fetch:
 
     def links(self) -> list[dict]:
         return [
-            dict(page_dt=self.page_dt, pos=a.pos, url=a.href, hed=a.text, is_top=a in self.top, is_splash=a in self.splash)
+            dict(
+                page_dt=self.page_dt,
+                pos=a.pos,
+                url=a.href,
+                hed=a.text,
+                is_top=a in self.top,
+                is_splash=a in self.splash,
+            )
             for a in self.anchors
             if a.href and self.status == "ok"
         ]
@@ -168,7 +179,9 @@ class Fetch:
 
 @functools.cache
 def _fetches(folder: str) -> list[Fetch]:
-    return sorted((Fetch(**row) for row in table_rows(folder, "snapshot_pages")), key=lambda f: (f.fetched_at, f.fetch_id))
+    return sorted(
+        (Fetch(**row) for row in table_rows(folder, "snapshot_pages")), key=lambda f: (f.fetched_at, f.fetch_id)
+    )
 
 
 class Crawl:
@@ -186,7 +199,13 @@ class Crawl:
                 if url.lower().startswith("http://archive.example.com/data/") and anchor.text != "^" and time_in(url):
                     listed[day] += 1
                     self.manifest.append(
-                        dict(index_day=day, seq=listed[day], fetch_id=sheet["fetch_id"], snapshot_url=url, page_dt=time_in(url))
+                        dict(
+                            index_day=day,
+                            seq=listed[day],
+                            fetch_id=sheet["fetch_id"],
+                            snapshot_url=url,
+                            page_dt=time_in(url),
+                        )
                     )
 
     def taken(self, start: date, end: date, page_limit: int | None = None) -> list[dict]:
@@ -199,7 +218,9 @@ class Crawl:
                 first.setdefault((listing["index_day"], listing["page_dt"]), listing | outcome)
         return list(first.values())
 
-    def archive(self, start: date = date(2001, 11, 18), end: date = date(2018, 1, 1), page_limit: int | None = None) -> list[dict]:
+    def archive(
+        self, start: date = date(2001, 11, 18), end: date = date(2018, 1, 1), page_limit: int | None = None
+    ) -> list[dict]:
         return [
             {"year_half": half_of(listing["index_day"]), "index_day": listing["index_day"], **link}
             for listing in self.taken(start, end, page_limit)

@@ -21,7 +21,10 @@ at = datetime.fromisoformat
 
 def link(time: str | datetime, pos: int, url: str | None, hed: str | None = "", role: str = "body") -> tuple:
     """A ``raw_links`` row."""
-    return at(time) if isinstance(time, str) else time, pos, url, hed, role in ("top", "both"), role in ("splash", "both")
+    return at(time) if isinstance(time, str) else time, pos, url, hed, role in ("top", "both"), role in (
+        "splash",
+        "both",
+    )
 
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:

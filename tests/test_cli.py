@@ -22,7 +22,15 @@ def run(spark):
 
 
 def test_backfill_takes_its_range_limit_and_format(spark, run, awkward_tables, tmp_path):
-    run("backfill", awkward_tables, tmp_path, "--start=2010-01-01", "--end=2010-12-01", "--page-limit=2", "--file-format=csv")
+    run(
+        "backfill",
+        awkward_tables,
+        tmp_path,
+        "--start=2010-01-01",
+        "--end=2010-12-01",
+        "--page-limit=2",
+        "--file-format=csv",
+    )
     expected = Crawl(awkward_tables).archive(date(2010, 1, 1), date(2010, 12, 1), page_limit=2)
     assert expected
     assert_same_rows(HarvestOutput(spark, str(tmp_path), "csv").links.read(), expected)

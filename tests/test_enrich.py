@@ -80,7 +80,11 @@ def test_urls_are_dropped_repaired_and_given_a_host(spark):
 
 
 def test_self_links_go_by_the_host_and_the_profile(spark):
-    rows = frame(spark, "raw_links", [link("2010-01-01", 0, "http://My.Gazette.example"), link("2010-01-01", 1, "http://a/gazette")])
+    rows = frame(
+        spark,
+        "raw_links",
+        [link("2010-01-01", 0, "http://My.Gazette.example"), link("2010-01-01", 1, "http://a/gazette")],
+    )
     enriched = enrich_links(rows, replace(EXAMPLE_SITE, site_token="gazette"))
     assert [row.is_self_link for row in enriched.orderBy("pos").collect()] == [True, False]
 
@@ -127,7 +131,9 @@ def test_link_features(spark, tables):
     shares = {hed: edit_distance(hed, hed.lower()) / len(hed) if hed else None for hed in {row["hed"] for row in links}}
     for row in links:
         url, hed = row["url"], row["hed"]
-        row.update(url_length=len(url), hed_length=len(hed), length_product=len(url) * len(hed), upper_share=shares[hed])
+        row.update(
+            url_length=len(url), hed_length=len(hed), length_product=len(url) * len(hed), upper_share=shares[hed]
+        )
     assert_same_rows(labels.link_features(spark, tables), links)
     assert dict(steps.uppercase_share(spark, tables).collect()) == shares
 
@@ -154,7 +160,9 @@ def test_headline_history(spark, tables):
     expected = []
     for (url, hed), group in itertools.groupby(in_order, key=lambda row: (row["url"], row["hed"])):
         seen = [row["page_dt"] for row in group]
-        version = dict(url=url, version=1, hed=hed, valid_from=seen[0], valid_to=None, captures=len(seen), edit_distance=None)
+        version = dict(
+            url=url, version=1, hed=hed, valid_from=seen[0], valid_to=None, captures=len(seen), edit_distance=None
+        )
         if expected and expected[-1]["url"] == url:
             expected[-1]["valid_to"] = seen[0]
             version.update(version=expected[-1]["version"] + 1, edit_distance=edit_distance(expected[-1]["hed"], hed))

@@ -23,7 +23,10 @@ def test_distinct_counts(spark, folder):
                count(DISTINCT host) AS hosts
         FROM (SELECT *, unnest([strftime(page_dt, '%Y-%m'), year_half, 'ALL']) AS period FROM clean_links)
         GROUP BY period"""
-    expected = {row["period"]: (row["n"], *(close_to(row[name]) for name in ("links", "urls", "hosts"))) for row in ask(folder, exact)}
+    expected = {
+        row["period"]: (row["n"], *(close_to(row[name]) for name in ("links", "urls", "hosts")))
+        for row in ask(folder, exact)
+    }
     assert {row.period: row[1:] for row in studies.approx_distinct_links(spark, folder).collect()} == expected
 
 
@@ -43,7 +46,9 @@ def test_lifetime_quantiles(spark, folder):
         GROUP BY half, best"""
     groups = {(row["half"], row["best"]): row["lifetimes"] for row in ask(folder, exact)}
     found = studies.approx_lifetime_quantiles(spark, folder).collect()
-    assert {(row.year_half, row.best_role): row.n_urls for row in found} == {key: len(group) for key, group in groups.items()}
+    assert {(row.year_half, row.best_role): row.n_urls for row in found} == {
+        key: len(group) for key, group in groups.items()
+    }
     for row, percent in itertools.product(found, (50, 90, 99)):
         lifetimes, value = groups[row.year_half, row.best_role], row[f"p{percent}"]
         assert value in lifetimes

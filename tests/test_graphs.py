@@ -46,7 +46,9 @@ def test_centrality_is_the_exact_pagerank(spark, request, monkeypatch, folder, h
     graph_tables = request.getfixturevalue(folder)
     hosts, weights = host_weights(graph_tables)
     passed_on = np.where(weights.sum(axis=0) > 0, weights, 1)
-    scores = np.linalg.solve(np.eye(len(hosts)) - 0.85 * passed_on / passed_on.sum(axis=0), np.full(len(hosts), 0.15 / len(hosts)))
+    scores = np.linalg.solve(
+        np.eye(len(hosts)) - 0.85 * passed_on / passed_on.sum(axis=0), np.full(len(hosts), 0.15 / len(hosts))
+    )
     expected = [
         dict(host=host, neighbours=int(np.count_nonzero(row)), strength=int(row.sum()), score=float(score))
         for host, row, score in zip(hosts, weights, scores)
@@ -70,7 +72,9 @@ def test_no_move_or_merge_improves_the_communities(spark, graph_tables):
     def modularity(division: np.ndarray) -> float:
         return surplus[division[:, None] == division].sum()
 
-    groups = [np.arange(len(hosts)) == host for host in range(len(hosts))] + [circles == circle for circle in set(circles)]
+    groups = [np.arange(len(hosts)) == host for host in range(len(hosts))] + [
+        circles == circle for circle in set(circles)
+    ]
     best_change = max(modularity(np.where(group, target, circles)) for group in groups for target in {*circles, -1})
     assert 0.2 < modularity(circles) >= best_change - 0.001
 
@@ -93,7 +97,11 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 def test_a_crowded_capture_counts_without_being_expanded_into_pairs(spark):
     crowd = [link("2010-01-01", pos, f"http://h{pos}", role="top") for pos in range(30_000)]
-    alone = [link(f"2011-01-0{day} {pos // 3600:02}:{pos // 60 % 60:02}:{pos % 60:02}", 0, url, role="top") for day in (1, 2) for _, pos, url, *_ in crowd]
+    alone = [
+        link(f"2011-01-0{day} {pos // 3600:02}:{pos // 60 % 60:02}:{pos % 60:02}", 0, url, role="top")
+        for day in (1, 2)
+        for _, pos, url, *_ in crowd
+    ]
     together = [link(f"2012-01-0{day}", pos, f"http://h{pos}", role="top") for day in (1, 2) for pos in (0, 1)]
     [pair] = host_graph.featured_host_pairs(frame(spark, "raw_links", crowd + alone + together)).collect()
     assert (pair.host_a, pair.host_b, pair.together, pair.first_together) == ("h0", "h1", 3, crowd[0][0])

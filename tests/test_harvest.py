@@ -31,7 +31,9 @@ def test_manifest_and_trial_plan(spark, tables, crawl):
     assert_same_rows(harvest.snapshot_manifest(spark, tables), crawl.manifest)
     sizes = Counter(listing["index_day"] for listing in crawl.manifest)
     expected = [
-        {name: value for name, value in listing.items() if name != "fetch_id"} | {"day_listings": sizes[listing["index_day"]]}
+        {name: value for name, value in listing.items() if name != "fetch_id"} | {
+            "day_listings": sizes[listing["index_day"]]
+        }
         for listing in crawl.manifest
         if listing["seq"] <= 10
     ]
@@ -69,7 +71,9 @@ def test_coverage(spark, tables, crawl):
     for sheet in crawl.sheets:
         days.get(sheet["index_day"], Counter()).update(index_fetches=1, failed_index_fetches=sheet["html"] is None)
     for listing in crawl.taken(START, END):
-        days[listing["index_day"]].update(["listed", {"ok": "parsed", "missing": "missing"}.get(listing["status"], "rejected")])
+        days[listing["index_day"]].update(
+            ["listed", {"ok": "parsed", "missing": "missing"}.get(listing["status"], "rejected")]
+        )
     expected = [
         {"index_day": day, **counts, "parsed_share": counts["parsed"] / counts["listed"] if counts["listed"] else None}
         for day, counts in days.items()
@@ -111,7 +115,9 @@ def test_refetch_queue(spark, tables, crawl, tmp_path):
             tally = dict(attempts=len(tries), last_attempt=last, exhausted=len(tries) >= 8)
             expected.append(dict(snapshot_url=url, page_dt=time_in(url), reason=reason) | tally)
     work_list = str(tmp_path / "work")
-    queue = plan_refetches(read_table(spark, tables, "index_pages"), read_table(spark, tables, "snapshot_pages"), work_list)
+    queue = plan_refetches(
+        read_table(spark, tables, "index_pages"), read_table(spark, tables, "snapshot_pages"), work_list
+    )
     assert_same_rows(queue, expected)
     assert_same_rows(spark.read.parquet(work_list), queue.where("NOT exhausted").drop("exhausted"))
 
@@ -121,7 +127,9 @@ def test_catch_up_touches_only_days_with_news(spark, tables, crawl):
     new_urls = {fetch.url for fetch in crawl.fetches if fetch.fetched_at >= since and fetch.body is not None}
     touched = {sheet["index_day"] for sheet in crawl.sheets if sheet["fetched_at"] >= since}
     touched |= {listing["index_day"] for listing in crawl.manifest if listing["snapshot_url"] in new_urls}
-    before, after = (Counter(row["index_day"] for row in c.archive(date.min, date.max)) for c in (Crawl(tables, since), crawl))
+    before, after = (
+        Counter(row["index_day"] for row in c.archive(date.min, date.max)) for c in (Crawl(tables, since), crawl)
+    )
     expected = [
         dict(index_day=day, touched=day in touched, links_before=before[day], links_after=after[day])
         for day in {sheet["index_day"] for sheet in crawl.sheets}
@@ -162,7 +170,9 @@ def test_a_rerun_replaces_its_own_days_only(spark, awkward_tables, tmp_path, by_
     Harvester.from_folder(spark, awkward_tables, page_limit=1).backfill(start, end, output)
     ranges = [(START, start, None), (start, end, 1), (end, END, None)]
     assert_same_rows(output.links.read(), [row for part in ranges for row in crawl.archive(*part)])
-    skipped = [(t["index_day"], t["seq"], t["status"]) for part in ranges for t in crawl.taken(*part) if t["status"] != "ok"]
+    skipped = [
+        (t["index_day"], t["seq"], t["status"]) for part in ranges for t in crawl.taken(*part) if t["status"] != "ok"
+    ]
     assert sorted(output.skipped.read().select("index_day", "seq", "status").collect()) == sorted(skipped)
 
 
@@ -192,7 +202,9 @@ def test_a_stopped_backfill_resumes_where_it_was(spark, sample_tables, tmp_path)
 def test_pages_to_link_types(spark, sample_tables):
     rows = rows_of(harvest.pages_to_link_types(spark, sample_tables))
     harvested = Crawl(sample_tables).archive()
-    kept = [row for row in harvested if not row["url"].startswith(("mailto:", "javascript")) and row["url"] != "<A HREF="]
+    kept = [
+        row for row in harvested if not row["url"].startswith(("mailto:", "javascript")) and row["url"] != "<A HREF="
+    ]
     columns = ("index_day", "page_dt", "pos", "hed", "is_top", "is_splash")
     assert_same_rows(*([{name: row[name] for name in columns} for row in side] for side in (rows, kept)))
     assert len({row["link_instance_id"] for row in rows}) == len(rows)

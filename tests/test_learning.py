@@ -5,6 +5,7 @@ from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledeline.models import hand_labels, topics
@@ -36,18 +37,26 @@ def test_agreement(spark, tables):
     links = [row for row in labels.classify_links(spark, tables).collect() if (row.url, row.hed) in judged]
     expected = []
     for stage in ("cluster", "corrected"):
-        outcomes = [(judged[r.url, r.hed]["label"], "sl"[r.long_cluster] if stage == "cluster" else r.link_type) for r in links]
+        outcomes = [
+            (judged[r.url, r.hed]["label"], "sl"[r.long_cluster] if stage == "cluster" else r.link_type) for r in links
+        ]
         for label in "ls":
             labelled, predicted = (sum(outcome[side] == label for outcome in outcomes) for side in (0, 1))
             agreed = outcomes.count((label, label))
-            rates = dict(precision=agreed / predicted if predicted else None, recall=agreed / labelled if labelled else None)
-            expected.append(dict(stage=stage, hand_label=label, labelled=labelled, predicted=predicted, agreed=agreed) | rates)
+            rates = dict(
+                precision=agreed / predicted if predicted else None, recall=agreed / labelled if labelled else None
+            )
+            expected.append(
+                dict(stage=stage, hand_label=label, labelled=labelled, predicted=predicted, agreed=agreed) | rates
+            )
     assert_same_rows(labels.link_type_agreement(spark, tables), expected)
 
 
 def test_sample_is_stratified_unjudged_and_repeatable(spark, tables):
     judged = {(row["url"], row["hed"]) for row in ask(tables, JUDGEMENTS)}
-    seen = "SELECT url, hed, arg_min(year_half, page_dt) AS half, count(DISTINCT page_dt) AS n FROM clean_links GROUP BY url, hed"
+    seen = """
+        SELECT url, hed, arg_min(year_half, page_dt) AS half, count(DISTINCT page_dt) AS n
+        FROM clean_links GROUP BY url, hed"""
     strata = {
         (row["url"], row["hed"]): (row["half"], "rare" if row["n"] < 10 else "middle" if row["n"] < 100 else "frequent")
         for row in ask(tables, seen)
@@ -62,11 +71,15 @@ def test_sample_is_stratified_unjudged_and_repeatable(spark, tables):
         for draw in range(min(size, 20))
     ]
     shuffled = link_lifetimes(cleaned(spark, tables)).repartition(5)
-    assert sorted(hand_labels.draw_sample(shuffled, read_table(spark, tables, "link_labels")).collect()) == sorted(sample)
+    assert sorted(
+        hand_labels.draw_sample(shuffled, read_table(spark, tables, "link_labels")).collect()
+    ) == sorted(sample)
 
 
 def test_link_types_are_learnt_from_the_training_labels_alone(spark, larger_tables):
-    lifetimes, judgements = link_lifetimes(cleaned(spark, larger_tables)), read_table(spark, larger_tables, "link_labels")
+    lifetimes, judgements = link_lifetimes(cleaned(spark, larger_tables)), read_table(
+        spark, larger_tables, "link_labels"
+    )
     learnt = hand_labels.learn_link_types(lifetimes, judgements)
     rows, judged = learnt.rows.collect(), winning_labels(larger_tables)
     assert len(rows) == lifetimes.count()
@@ -74,17 +87,24 @@ def test_link_types_are_learnt_from_the_training_labels_alone(spark, larger_tabl
         winner = judged.get((row.url, row.hed))
         split = "unlabelled" if not winner else "train" if winner["label_id"] % 5 else "test"
         assert (row.hand_label, row.split, row.link_type) == (winner and winner["label"], split, "sl"[row.score >= 0.5])
-    area = area_under_roc(*([row.score for row in rows if (row.split, row.hand_label) == ("test", label)] for label in "ls"))
+    area = area_under_roc(
+        *([row.score for row in rows if (row.split, row.hand_label) == ("test", label)] for label in "ls")
+    )
     assert area > 0.9 and learnt.quality["area_under_roc"] == pytest.approx(area)
 
     is_held_out = (F.col("label_id") % 5 == 0) & F.lower(F.trim("hand_label")).isin("l", "s")
     spoilt = judgements.withColumn("hand_label", F.when(is_held_out, "l").otherwise(F.col("hand_label")))
-    assert_same_rows(hand_labels.learn_link_types(lifetimes, spoilt).rows.drop("hand_label"), learnt.rows.drop("hand_label"))
+    assert_same_rows(
+        hand_labels.learn_link_types(lifetimes, spoilt).rows.drop("hand_label"), learnt.rows.drop("hand_label")
+    )
 
 
 def test_promotion_is_predicted_for_later_urls(spark, larger_tables):
     rows = rows_of(labels.promotion_model(spark, larger_tables))
-    scores = [[row["score"] for row in rows if (row["split"], row["featured"]) == ("test", outcome)] for outcome in (True, False)]
+    scores = [
+        [row["score"] for row in rows if (row["split"], row["featured"]) == ("test", outcome)]
+        for outcome in (True, False)
+    ]
     assert area_under_roc(*scores) > 0.7
     assert all(0 <= row.pop("score") <= 1 for row in rows)
     facts = """
@@ -101,6 +121,13 @@ def test_scores_are_zero_without_both_outcomes_to_learn_from(spark):
     assert predicted.quality["area_under_roc"] is None
 
 
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = frame(spark, "raw_links", [link("2010-01-01", 0, "a", "Calm"), link("2010-01-01", 1, "b", "ALERT", "top")])
+    scores = dict(predict_promotion(rows, datetime(2014, 1, 1)).rows.select("url", "score").collect())
+    assert scores["a"] < 0.5 < scores["b"]
+
+
 def test_topics_separate_planted_subjects(spark):
     random = Random(1)
     subjects = [[f"{subject}{number}" for number in range(12)] for subject in ("rain", "goal", "bank")]
@@ -137,7 +164,9 @@ def test_roles_are_recovered_on_pages_the_model_never_saw_whole(spark, larger_ta
     marks = {(row.fetch_id, row.pos): (row.is_top, row.is_splash) for row in recovered.rows.collect()}
 
     rejected = [fetch for fetch in (Fetch(*row) for row in rows) if fetch.status in RECOVERABLE]
-    assert marks.keys() == {(fetch.fetch_id, anchor.pos) for fetch in rejected for anchor in fetch.anchors if anchor.href}
+    assert marks.keys() == {
+        (fetch.fetch_id, anchor.pos) for fetch in rejected for anchor in fetch.anchors if anchor.href
+    }
     for role in (0, 1):
         true, said = ({key for key in marks.keys() & truth.keys() if roles[key][role]} for roles in (truth, marks))
         assert len(true) > 50 and 2 * len(true & said) / (len(true) + len(said)) > 0.9

@@ -35,7 +35,9 @@ def from_fixed_start(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def corrected(row: dict, is_long: bool) -> str:
-    may_be_long = row["hed"] == row["hed"].upper() or "frontpage" in row["url"].lower() or row["url"].endswith("sponsor")
+    may_be_long = row["hed"] == row["hed"].upper() or "frontpage" in row["url"].lower() or row["url"].endswith(
+        "sponsor"
+    )
     return "l" if is_long and may_be_long else "s"
 
 
@@ -83,7 +85,9 @@ def test_each_half_year_is_labelled_as_if_alone(spark, tables):
     for links in halves.values():
         assert_good_clustering(links)
     alone = Counter((row.url, row.hed, row.link_type) for row in labels.process_half_year(spark, tables).collect())
-    assert alone and alone == {(row["url"], row["hed"], row["link_type"]): row["appearances"] for row in halves["H2Y2010"]}
+    assert alone and alone == {
+        (row["url"], row["hed"], row["link_type"]): row["appearances"] for row in halves["H2Y2010"]
+    }
 
 
 def test_links_too_alike_to_cluster_are_all_stories(spark, tmp_path):
@@ -106,7 +110,9 @@ def test_process_links_labels_every_enriched_row(spark, tables, classified):
 
 def test_single_steps_agree_with_the_whole(spark, sample_tables):
     whole, links = labels.process_links(spark, sample_tables), labels.classify_links(spark, sample_tables)
-    assert_same_rows(steps.attach_link_types(spark, sample_tables), whole.select("page_dt", "pos", "link_id", "link_type"))
+    assert_same_rows(
+        steps.attach_link_types(spark, sample_tables), whole.select("page_dt", "pos", "link_id", "link_type")
+    )
     assert_same_rows(steps.distinct_link_types(spark, sample_tables), whole.select("link_id", "link_type").distinct())
     assert_same_rows(steps.preview_links(spark, sample_tables), whole.orderBy("page_dt", "pos").limit(5))
     assert_same_rows(steps.correct_predictions(spark, sample_tables), links.where("long_cluster AND link_type = 's'"))
@@ -130,11 +136,16 @@ def test_the_saved_model_is_described_and_scores_reruns(spark, tables, classifie
     assert_same_rows(clusters, expected)
 
     def cleaned_links_in(table: str) -> Counter:
-        rows = [tuple(row.values()) for row in ask(tables, f"SELECT page_dt, pos, url, hed, is_top, is_splash FROM {table}")]
+        rows = [
+            tuple(row.values()) for row in ask(tables, f"SELECT page_dt, pos, url, hed, is_top, is_splash FROM {table}")
+        ]
         return Counter(map(tuple, clean_links(frame(spark, "raw_links", rows)).select("url", "hed").collect()))
 
     merged = cleaned_links_in("merged_links")
-    scored = [dict(url=url, hed=hed, appearances=merged[url, hed]) for url, hed in merged.keys() & cleaned_links_in("rerun_links")]
+    scored = [
+        dict(url=url, hed=hed, appearances=merged[url, hed])
+        for url, hed in merged.keys() & cleaned_links_in("rerun_links")
+    ]
     distances = squared_distances(points(scored)[0], [model.long_centre, model.short_centre]) ** 0.5
     for row, (to_long, to_short) in zip(scored, distances.tolist()):
         row.update(long_distance=to_long, short_distance=to_short, link_type=corrected(row, to_long < to_short))
@@ -169,10 +180,14 @@ def test_story_source_shares(spark, tables, classified):
 def test_model_selection(spark, tables):
     links = rows_of(labels.link_features(spark, tables))
     fits = compare_models(counted(spark, tables)).collect()
-    assert sorted((fit.feature_set, fit.k) for fit in fits) == [(s, k) for s in ("base", "product", "upper") for k in (2, 3, 4)]
+    assert sorted((fit.feature_set, fit.k) for fit in fits) == [
+        (s, k) for s in ("base", "product", "upper") for k in (2, 3, 4)
+    ]
     for fit in fits:
         fourth = {"base": [], "product": ["length_product"], "upper": ["upper_share"]}[fit.feature_set]
-        raw = np.array([[row[name] or 0 for name in ["appearances", "url_length", "hed_length", *fourth]] for row in links], float)
+        raw = np.array(
+            [[row[name] or 0 for name in ["appearances", "url_length", "hed_length", *fourth]] for row in links], float
+        )
         vectors, weights = raw / raw.sum(axis=1, keepdims=True), raw[:, 0]
         distances = squared_distances(vectors, fit.centres)
         own = np.eye(fit.k, dtype=bool)[distances.argmin(axis=1)]

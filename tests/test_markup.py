@@ -28,7 +28,10 @@ def anchors(source: str | bytes) -> list[tuple]:
         ("<!-- <a href=x> --!><a href=y>1</a><!doctype <a href=z></html><a href=w>2</a>", [("y", "1"), ("w", "2")]),
         ('<a href=x>One</a><a href="cut > off', [("x", "One")]),
         ("<a href=x>One<!-- never closed <a href=y>", [("x", "One")]),
-        ("<a href='?a&copy=2&amp;b'>&lt;&copy &notit;&#x41;&#66;&amp;lt;</a>", [("?a&copy=2&b", "<&copy &notit;AB&lt;")]),
+        (
+            "<a href='?a&copy=2&amp;b'>&lt;&copy &notit;&#x41;&#66;&amp;lt;</a>",
+            [("?a&copy=2&b", "<&copy &notit;AB&lt;")],
+        ),
         ("<a href=/x/?a=b>1 < 2 <3</a>", [("/x/?a=b", "1 < 2 <3")]),
         ("<abbr href=x>no</abbr><scripted><a href=it's>y</a>", [("it's", "y")]),
         (b"<a href=\xff>caf\xe9</a>", [("\ufffd", "caf\ufffd")]),
@@ -55,7 +58,10 @@ def test_anchors_agree_with_a_tree_builder(pieces):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/!-=\"' &#;aA9x", "<a ", "&#xD800;", "&#99999999999;", "<font size=+7>"])), st.binary())
+@given(
+    st.lists(st.sampled_from([*"<>/!-=\"' &#;aA9x", "<a ", "&#xD800;", "&#99999999999;", "<font size=+7>"])),
+    st.binary(),
+)
 def test_no_input_stops_the_scanner(pieces, noise):
     for _, _, text, *_ in anchors("".join(pieces).encode() + noise):
         text.encode()

@@ -66,10 +66,14 @@ def test_roles_in_both_layouts(spark):
         (EARLY, f"{HOME}{ADVERT}{TOP}{LOGO}{TOP}<a href=top class=again>Top</a>", [2, 4], []),
         (RECENT, f"{SPLASH}<div id=topHeadlines>{TOP}</div><div id=topHeadlines>{HOME}</div>{LOGO}", [1], []),
     ]
-    parsed = layout.page_links(layout.with_capture_time(fetches(spark, *[(url, html + COLUMNS) for url, html, *_ in cases])))
+    parsed = layout.page_links(
+        layout.with_capture_time(fetches(spark, *[(url, html + COLUMNS) for url, html, *_ in cases]))
+    )
     links = rows_of(layout.link_rows(parsed, "fetch_id").orderBy("pos"))
     for number, (*_, top, splash) in enumerate(cases):
-        found = [[row["pos"] for row in links if row["fetch_id"] == number and row[flag]] for flag in ("is_top", "is_splash")]
+        found = [
+            [row["pos"] for row in links if row["fetch_id"] == number and row[flag]] for flag in ("is_top", "is_splash")
+        ]
         assert found == [top, splash], number
 
 
@@ -107,7 +111,9 @@ def test_page_status(spark, tables, crawl):
 
 @pytest.mark.parametrize("query", [pages.snapshots_to_links, steps.link_records])
 def test_link_rows(spark, tables, crawl, query):
-    assert_same_rows(query(spark, tables), [{"fetch_id": f.fetch_id, **link} for f in crawl.fetches for link in f.links()])
+    assert_same_rows(
+        query(spark, tables), [{"fetch_id": f.fetch_id, **link} for f in crawl.fetches for link in f.links()]
+    )
 
 
 def test_splash_and_top_links(spark, tables, crawl):
@@ -128,7 +134,9 @@ def test_single_steps(spark, tables, crawl):
     bodies = [(dict(fetch_id=f.fetch_id, page_dt=f.page_dt), f) for f in crawl.fetches if f.body is not None]
     gated = [key | {"n_anchors": len(f.anchors)} for key, f in bodies if len(f.anchors) > 16]
     bounds = [key | dict(stop_pos=f.stop_pos, logo_pos=f.logo_pos) for key, f in bodies]
-    roles = [key | dict(layout=f.layout, top_links=len(f.top), splash_links=len(f.splash)) for key, f in bodies if f.layout]
+    roles = [
+        key | dict(layout=f.layout, top_links=len(f.top), splash_links=len(f.splash)) for key, f in bodies if f.layout
+    ]
     assert_same_rows(steps.min_anchor_gate(spark, tables), gated)
     assert_same_rows(steps.logo_boundary(spark, tables), bounds)
     assert_same_rows(steps.layout_dispatch(spark, tables), roles)

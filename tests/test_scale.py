@@ -86,7 +86,9 @@ def test_a_harvest_too_large_for_the_url_broadcast_gives_the_same(spark, awkward
     assert_same_rows(harvest.archive_backfill(spark, awkward_tables), Crawl(awkward_tables).archive())
 
 
-@pytest.mark.parametrize("name", ["odd_snapshots", "top_hosts_by_half_year", "headline_term_bursts", "same_story_headlines"])
+@pytest.mark.parametrize(
+    "name", ["odd_snapshots", "top_hosts_by_half_year", "headline_term_bursts", "same_story_headlines"]
+)
 def test_reports_whose_blocks_and_cut_offs_need_more_data(spark, larger_tables, name):
     assert_same_rows(getattr(studies, name)(spark, larger_tables), sql_rows(larger_tables, sql_for(name)))
 

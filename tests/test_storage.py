@@ -17,7 +17,12 @@ from ledeline.sources.versioned import DatedTable
 from tests.support import arrow_table, assert_same_rows, at, frame, link
 
 SPRING, SUMMER = "2010-03-14 02:30:00", "2010-07-01 00:00:00"
-TWO_HALVES = [link(SPRING, 0, "a", "A"), link(SPRING, 1, "b", "B"), link(SUMMER, 0, "c", "C"), link(SUMMER, 1, "a", "A")]
+TWO_HALVES = [
+    link(SPRING, 0, "a", "A"),
+    link(SPRING, 1, "b", "B"),
+    link(SUMMER, 0, "c", "C"),
+    link(SUMMER, 1, "a", "A"),
+]
 
 
 @pytest.fixture
@@ -47,9 +52,29 @@ def urls_in(rows) -> list[str]:
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_any_text_survives_storage(spark, tmp_path, file_format):
     # Made-up values that tend to break CSV.
-    texts = [None, "", " ", '"', '""', '"a"', 'a"', "\\", '\\"', ",", "\r", "\n", "\r\n", "a\r\n\n\rb", "\t", "\x00", "a\x00,"]
+    texts = [
+        None,
+        "",
+        " ",
+        '"',
+        '""',
+        '"a"',
+        'a"',
+        "\\",
+        '\\"',
+        ",",
+        "\r",
+        "\n",
+        "\r\n",
+        "a\r\n\n\rb",
+        "\t",
+        "\x00",
+        "a\x00,",
+    ]
     texts += ["\\N", "null", "#", "\ufeff", "\u2028é🌋", '",\n"', "x" * 100_000, "page_dt"]
-    rows = frame(spark, "raw_links", [link(f"{SPRING}.000001", n, url, hed) for n, url in enumerate(texts) for hed in texts])
+    rows = frame(
+        spark, "raw_links", [link(f"{SPRING}.000001", n, url, hed) for n, url in enumerate(texts) for hed in texts]
+    )
     export_links(rows, str(tmp_path), file_format)
     assert_same_rows(read_link_files(spark, str(tmp_path), file_format).drop("year_half"), rows)
 
@@ -57,7 +82,9 @@ def test_any_text_survives_storage(spark, tmp_path, file_format):
 def test_csv_has_a_header_doubled_quotes_and_no_row_number(spark, tmp_path):
     export_links(frame(spark, "raw_links", [link(SPRING, 3, None, 'Say "é"', "top")]), str(tmp_path))
     [file] = tmp_path.glob("year_half=H1Y2010/*.csv")
-    assert file.read_text("utf-8") == f'page_dt,pos,url,hed,is_top,is_splash\n{SPRING}.000000,3,,"Say ""é""",true,false\n'
+    assert file.read_text(
+        "utf-8"
+    ) == f'page_dt,pos,url,hed,is_top,is_splash\n{SPRING}.000000,3,,"Say ""é""",true,false\n'
 
 
 def test_writing_a_half_year_keeps_the_others_and_an_export_does_not(spark, links, tmp_path):
@@ -76,7 +103,11 @@ def test_a_half_year_loads_from_every_kind_of_archive(spark, links, tmp_path):
     for name in ("text", "instants"):
         (tmp_path / name).mkdir()
     pq.write_table(old, tmp_path / "text" / "H2Y2010.parquet")
-    pq.write_table(old.set_column(0, "page_dt", pa.array([at(SUMMER)] * 2)), tmp_path / "instants" / "H2Y2010.parquet", flavor="spark")
+    pq.write_table(
+        old.set_column(0, "page_dt", pa.array([at(SUMMER)] * 2)),
+        tmp_path / "instants" / "H2Y2010.parquet",
+        flavor="spark",
+    )
 
     for archive in tmp_path.iterdir():
         loaded = process.load_half_year(spark, str(archive), "H2Y2010")
@@ -104,7 +135,11 @@ def test_missing_and_mistyped_fields_are_named(spark, links, tmp_path):
 
 @pytest.mark.parametrize(("dropped", "order"), [([], ["z", "a"]), ([INDEX_COLUMN], ["a", "z"])])
 def test_legacy_import_stores_good_rows_and_quarantines_the_rest(spark, tmp_path, dropped, order):
-    rows = [(SPRING, "z", None, True, False, 1), (SPRING, "a", "A", False, False, 2), ("soon", "b", None, None, False, 3)]
+    rows = [
+        (SPRING, "z", None, True, False, 1),
+        (SPRING, "a", "A", False, False, 2),
+        ("soon", "b", None, None, False, 3),
+    ]
     legacy = frame(spark, "legacy_links", rows).drop(*dropped)
     intake.import_legacy_links(legacy, str(tmp_path / "links"), str(tmp_path / "quarantine"))
     stored = spark.read.parquet(str(tmp_path / "links"))
@@ -122,7 +157,9 @@ def test_validation_stores_the_failing_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("by_day", [False, True])
-def test_a_merge_is_atomic_repeatable_and_leaves_other_partitions_alone(spark, links, tmp_path, stop_before_commit, by_day):
+def test_a_merge_is_atomic_repeatable_and_leaves_other_partitions_alone(
+    spark, links, tmp_path, stop_before_commit, by_day
+):
     def archive():
         return LinkArchive(spark, str(tmp_path))
 
@@ -147,9 +184,13 @@ def test_replacing_a_day_twice_equals_once_and_unknown_runs_are_set_aside(spark,
     archive = LinkArchive(spark, str(tmp_path / "archive"), by_day)
     archive.append(frame(spark, "raw_links", [*TWO_HALVES, link("2010-07-02", 0, "next day")]))
     now = datetime(2018, 1, 1)
-    reruns = frame(spark, "rerun_links", [(1, now, *link("2010-07-01 09:00", 0, "new")), (7, now, *link(SPRING, 0, "stray"))])
+    reruns = frame(
+        spark, "rerun_links", [(1, now, *link("2010-07-01 09:00", 0, "new")), (7, now, *link(SPRING, 0, "stray"))]
+    )
     for _ in range(2):
-        archive.replace_days(reruns, frame(spark, "harvest_runs", [(1, now, None, None, None)]), str(tmp_path / "quarantine"))
+        archive.replace_days(
+            reruns, frame(spark, "harvest_runs", [(1, now, None, None, None)]), str(tmp_path / "quarantine")
+        )
         assert urls_in(archive.read()) == ["a", "b", "new", "next day"]
     assert urls_in(spark.read.parquet(str(tmp_path / "quarantine"))) == ["stray"]
 
@@ -160,9 +201,9 @@ def test_compaction_drops_copies_only_and_can_fail_safely(spark, links, tmp_path
         archive.append(rows)
 
     stop_before_commit(archive.compact)
-    as_stored = DatedTable._as_stored
+    arranged = DatedTable._arranged
     with monkeypatch.context() as patch, pytest.raises(RowsLostError):
-        patch.setattr(DatedTable, "_as_stored", lambda table, rows: as_stored(table, rows.where("pos != 7")))
+        patch.setattr(DatedTable, "_arranged", lambda table, rows, file: arranged(table, rows.where("pos != 7"), file))
         archive.compact()
     assert LinkArchive(spark, str(tmp_path)).read().count() == 9
 

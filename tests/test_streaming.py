@@ -26,14 +26,18 @@ from tests.support import arrow_table, ask, assert_same_rows, link, sql_rows
 
 
 def capture_links(folder: str) -> list[dict]:
-    return [dict(snapshot_url=f.url, fetch_id=f.fetch_id, **row) for f in Crawl(folder).bodies.values() for row in f.links()]
+    return [
+        dict(snapshot_url=f.url, fetch_id=f.fetch_id, **row) for f in Crawl(folder).bodies.values() for row in f.links()
+    ]
 
 
 def listing_matches(folder: str) -> list[dict]:
     crawl, expected = Crawl(folder), []
     times = {sheet["fetch_id"]: sheet["fetched_at"] for sheet in crawl.sheets}
     for sheet, url in {(listing["fetch_id"], listing["snapshot_url"]) for listing in crawl.manifest}:
-        waits = [(f.fetched_at - times[sheet], f.fetch_id) for f in crawl.fetches if f.url == url and f.body is not None]
+        waits = [
+            (f.fetched_at - times[sheet], f.fetch_id) for f in crawl.fetches if f.url == url and f.body is not None
+        ]
         timely = [(wait.seconds, fetch_id) for wait, fetch_id in waits if timedelta() <= wait <= timedelta(hours=1)]
         wait, fetch_id = min(timely, default=(None, None))
         listing = dict(index_fetch_id=sheet, snapshot_url=url, listed_at=times[sheet])
@@ -89,18 +93,24 @@ def run_with_stops(spark, awkward_tables, tmp_path, monkeypatch):
     ],
 )
 def test_stops_lose_and_double_nothing(spark, awkward_tables, tmp_path, run_with_stops, job, query):
-    assert_same_rows(run_with_stops(job(spark, str(tmp_path / "job"), by_day=True)), sql_rows(awkward_tables, sql_for(query)))
+    assert_same_rows(
+        run_with_stops(job(spark, str(tmp_path / "job"), by_day=True)), sql_rows(awkward_tables, sql_for(query))
+    )
 
 
 def test_enriched_links_across_stops(spark, awkward_tables, tmp_path, run_with_stops):
     job = EnrichedLinks(spark, str(tmp_path / "job"), by_day=True)
     assert_same_rows(run_with_stops(job), sql_rows(awkward_tables, sql_for("stream_enrich_links")))
-    assert_same_rows(job.read_dropped(), ask(awkward_tables, "SELECT * FROM raw_links ANTI JOIN web_urls ON url = raw_url"))
+    assert_same_rows(
+        job.read_dropped(), ask(awkward_tables, "SELECT * FROM raw_links ANTI JOIN web_urls ON url = raw_url")
+    )
 
 
 def test_rerun_upsert_across_stops(spark, awkward_tables, tmp_path, run_with_stops):
     job = RerunUpsert(spark, str(tmp_path / "job"), archive_path=first_harvest_archive(spark, awkward_tables))
-    assert_same_rows(run_with_stops(job).drop("harvested_at"), sql_rows(awkward_tables, sql_for("merge_rerun_snapshots")))
+    assert_same_rows(
+        run_with_stops(job).drop("harvested_at"), sql_rows(awkward_tables, sql_for("merge_rerun_snapshots"))
+    )
 
 
 def test_capture_links_across_stops(spark, awkward_tables, tmp_path, run_with_stops):
@@ -111,7 +121,9 @@ def test_capture_links_across_stops(spark, awkward_tables, tmp_path, run_with_st
 
 
 def test_listing_matches_across_stops(spark, awkward_tables, tmp_path, run_with_stops):
-    assert_same_rows(run_with_stops(ListingMatches(spark, str(tmp_path / "job"), by_day=True)), listing_matches(awkward_tables))
+    assert_same_rows(
+        run_with_stops(ListingMatches(spark, str(tmp_path / "job"), by_day=True)), listing_matches(awkward_tables)
+    )
 
 
 def test_replayed_page_tables(spark, sample_tables):
@@ -122,8 +134,12 @@ def test_replayed_page_tables(spark, sample_tables):
 def test_a_replay_has_several_batches_and_every_row(spark, sample_tables, tmp_path):
     for name in ("index_pages", "raw_links"):
         table, sizes = read_table(spark, sample_tables, name), []
-        writer = replay(table, str(tmp_path / name)).writeStream.foreachBatch(lambda rows, _, to=sizes: to.append(rows.count()))
-        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / f"{name}-checkpoint")).awaitTermination()
+        writer = replay(table, str(tmp_path / name)).writeStream.foreachBatch(
+            lambda rows, _, to=sizes: to.append(rows.count())
+        )
+        writer.trigger(availableNow=True).start(
+            checkpointLocation=str(tmp_path / f"{name}-checkpoint")
+        ).awaitTermination()
         assert len(sizes) >= 3 and sum(sizes) == table.count()
 
 
@@ -144,7 +160,13 @@ def test_a_late_sighting_joins_two_sessions_across_a_half_year(spark, tmp_path):
 
 def test_a_late_lead_reveals_a_change_years_after_it(spark, tmp_path):
     job, inbox = SplashChanges(spark, str(tmp_path / "job")), tmp_path / "inbox"
-    assert deliver(spark, job, inbox, [link(f"{year}-01-01", 5, "a", role="splash") for year in (2003, 2009, 2012)]).count() == 1
+    assert deliver(
+        spark, job, inbox, [link(f"{year}-01-01", 5, "a", role="splash") for year in (2003, 2009, 2012)]
+    ).count() == 1
     log = deliver(spark, job, inbox, [link("2005-01-01", 5, "b", role="splash")])
-    assert sorted((row.page_dt.year, row.previous_url) for row in log.collect()) == [(2003, None), (2005, "a"), (2009, "b")]
+    assert sorted((row.page_dt.year, row.previous_url) for row in log.collect()) == [
+        (2003, None),
+        (2005, "a"),
+        (2009, "b"),
+    ]
     assert deliver(spark, job, inbox, [link("2005-01-01", 1, "a", role="splash")]).count() == 1
