@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledeline.plans import intake, pages, process
+from ledeline.plans import intake, pages, process, training
 from ledeline.plans.archive import LinkArchive
 from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.plans.catalog import LinkCatalog
@@ -22,7 +22,7 @@ from ledeline.queries import named_queries
 from ledeline.session import build_session
 from ledeline.sources.link_files import export_links, write_half_years
 from ledeline.sources.schemas import LINK_ROWS, TABLES
-from ledeline.sources.tables import read_declared, read_table
+from ledeline.sources.tables import read_declared, read_table, write_result
 from ledeline.streaming.counts import LinkCounts, LinkTypes
 from ledeline.streaming.inputs import arriving_files
 from ledeline.streaming.links import EnrichedLinks, HourlyHostCounts
@@ -46,7 +46,7 @@ STREAM_JOBS = {
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        result.write.mode("overwrite").parquet(output)
+        write_result(result, output)
     else:
         result.show()
 
@@ -122,12 +122,12 @@ class Commands:
 
     def fit(self, links: str, model: str) -> None:
         """Fit and save the link model."""
-        process.fit_link_model(self._links(links), model, self.profile).show()
+        training.fit_link_model(self._links(links), model, self.profile).show()
 
     def score(self, tables: str, model: str, output: str | None = None) -> None:
         """Label re-harvested links with a saved model."""
         links, rerun_links = (read_table(self.spark, tables, name) for name in ("raw_links", "rerun_links"))
-        _deliver(process.score_reruns(links, rerun_links, model, self.profile), output)
+        _deliver(training.score_reruns(links, rerun_links, model, self.profile), output)
 
     def export(self, links: str, output: str, file_format: str = "parquet", keep_other_halves: bool = False) -> None:
         """Store link rows as plain Parquet or CSV files by half-year."""

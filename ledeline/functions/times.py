@@ -6,6 +6,8 @@ Capture times have no zone, and some do not exist in zones with clock changes. S
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 _CAPTURE_NAME = r"^(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.htm\z"
 _TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+_MAX_RANGES = 8
 
 
 def moment(value: date | datetime | str) -> Column:
@@ -95,14 +98,12 @@ def days_in(start: date, end: date) -> list[date]:
 
 
 def falls_on(column: str, days: Collection[date]) -> Column:
-    """Whether the date or time in ``column`` lies on one of ``days``.
-
-    The enclosing range lets a scan skip files. The list is SQL text, as thousands of literals are slow to build.
-    """
-    if not days:
-        return F.lit(False)
-    in_range = F.col(column).cast("date").between(min(days), max(days))
-    if len(set(days)) > (max(days) - min(days)).days:
-        return in_range
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return in_range & F.expr(f"CAST(`{column}` AS DATE) IN ({listed})")
+    """Whether the date or time in ``column`` lies on one of ``days``, put as ranges by which a scan can skip files."""
+    day, one_day, wanted = F.col(column).cast("date"), timedelta(days=1), set(days)
+    firsts = sorted(wanted - {other + one_day for other in wanted})
+    lasts = sorted(wanted - {other - one_day for other in wanted})
+    if len(firsts) <= _MAX_RANGES:
+        return functools.reduce(operator.or_, map(day.between, firsts, lasts), F.lit(False))
+    # As SQL text, because thousands of literals are slow to build one by one.
+    listed = ", ".join(f"DATE '{other}'" for other in sorted(wanted))
+    return day.between(firsts[0], lasts[-1]) & F.expr(f"CAST(`{column}` AS DATE) IN ({listed})")

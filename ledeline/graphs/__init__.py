@@ -1,4 +1,4 @@
-"""Algorithms on undirected graphs given as edge tables.
+"""Algorithms on undirected graphs held in tables.
 
 Each iteration is joins and aggregations that combine before they shuffle, so no task gathers a node's neighbours.
 Lineage is cut with reliable checkpoints.

@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.operators.skew import broadcast_if_few
+from ledeline.graphs.cooccurrence import Graph
+from ledeline.operators.skew import broadcast_if_few, join_in_tiles
 from ledeline.workspace import write_out
 
 _NOISE = 1e-12
+_MOVER = ["mover", "size", "home", "home_mass"]
+_TARGET = ["target", "target_mass"]
 
 
 @dataclass(frozen=True)
@@ -47,28 +50,37 @@ def _best_change(mover: str, total: int) -> list[Column]:
 class _Search:
     """Weights are summed as integers and only then scaled, so the outcome does not depend on the partitioning."""
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame):
-        self._edges = edges
-        total = nodes.agg(F.sum("strength")).first()[0]
-        self._hint = broadcast_if_few(nodes.select("node"))
+    def __init__(self, graph: Graph, tolerance: float):
+        total = graph.nodes.agg(F.sum("strength")).first()[0]
+        self._graph = graph
+        self._hint = broadcast_if_few(graph.nodes.select("node"))
         self._best_change = {mover: _best_change(mover, total) for mover in ("node", "community")}
+        self._can_matter = 4 * F.col("size") / total > tolerance
+
+    def _clique_ties(self, near: DataFrame, far: DataFrame) -> DataFrame:
+        """Every mover's ties through cliques to its home, and to other communities if it is large enough to gain
+        the tolerance. At most ``4 / tolerance`` movers are, and the others' gains are merely understated."""
+        movers = self._graph.cliques.toDF("group", "a").join(near, "a").groupBy("group", *_MOVER).count()
+        targets = self._graph.cliques.toDF("group", "b").join(far, "b").groupBy("group", *_TARGET)
+        targets = targets.agg(F.count("*").alias("present"))
+        at_home = F.col("target") == F.col("home")
+        inward = movers.withColumn("target", F.col("home")).join(targets, ["group", "target"])
+        outward = join_in_tiles(targets, movers.where(self._can_matter), ["group"]).where(~at_home)
+        weight = F.col("count") * (F.col("present") - at_home.cast("int"))
+        return inward.unionByName(outward).select(*_MOVER, *_TARGET, weight.alias("weight"))
 
     def offers(self, members: DataFrame, mover: str) -> _Offers:
         """Weigh every change to ``members`` (``node``, ``strength``, ``community``)."""
         masses = members.groupBy("community").agg(F.sum("strength").alias("mass"))
         placed = self._hint(members.join(self._hint(masses), "community"))
         size = "strength" if mover == "node" else "mass"
-        near = placed.select("node", mover, size, "community", "mass").toDF("a", "mover", "size", "home", "home_mass")
-        far = placed.select("node", "community", "mass").toDF("b", "target", "target_mass")
-        about_mover = ["mover", "size", "home", "home_mass"]
-        table = write_out(
-            self._edges.join(near, "a")
-            .join(far, "b")
-            .groupBy(*about_mover, "target", "target_mass")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy(*about_mover)
-            .agg(*self._best_change[mover])
-        )
+        near = placed.select("node", mover, size, "community", "mass").toDF("a", *_MOVER)
+        far = placed.select("node", "community", "mass").toDF("b", *_TARGET)
+        ties = self._graph.edges.join(near, "a").join(far, "b").select(*_MOVER, *_TARGET, "weight")
+        if self._graph.cliques is not None:
+            ties = ties.union(self._clique_ties(near, far))
+        summed = ties.groupBy(*_MOVER, *_TARGET).agg(F.sum("weight").alias("weight"))
+        table = write_out(summed.groupBy(*_MOVER).agg(*self._best_change[mover]))
         best = F.max(F.struct("gain", "mover"))
         summary = table.agg(F.sum("modularity"), F.sum("gain"), best["gain"], best["mover"])
         return _Offers(members, mover, table, *summary.first())
@@ -93,18 +105,27 @@ class _Search:
         return self.accept(offers, F.col("mover") == offers.best_mover)
 
 
-def find_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 9e-4) -> DataFrame:
-    """Give each of ``nodes`` (``node``, ``strength``) that has an edge a ``community``.
+def _starting_division(graph: Graph) -> DataFrame:
+    """Each node with ties starts alone, or together with the largest clique it is in."""
+    tied = graph.nodes.where(F.col("strength") > 0)
+    if graph.cliques is None:
+        return tied.withColumn("community", F.col("node"))
+    named = graph.cliques.groupBy("group").agg(F.struct(F.count("*"), F.min("node").alias("name")).alias("clique"))
+    largest = graph.cliques.join(named, "group").groupBy("node").agg(F.max("clique")["name"].alias("community"))
+    return write_out(tied.join(largest, "node", "left").withColumn("community", F.coalesce("community", "node")))
+
+
+def find_communities(graph: Graph, tolerance: float = 9e-4) -> DataFrame:
+    """Give each ``node`` that has ties a ``community``.
 
-    ``edges`` (``a``, ``b``, whole-numbered ``weight``) holds both directions and is read at every step.
     Every step raises the modularity. In the end it is not negative, and neither moving one node nor merging two
     communities would add more than ``tolerance``.
     """
-    singletons = nodes.where(F.col("strength") > 0).select("node", "strength", F.col("node").alias("community"))
-    if singletons.isEmpty():
-        return singletons.drop("strength")
-    search = _Search(nodes, edges)
-    moves = search.offers(singletons, "node")
+    start = _starting_division(graph)
+    if start.isEmpty():
+        return start.drop("strength")
+    search = _Search(graph, tolerance)
+    moves = search.offers(start, "node")
     steps = itertools.count()
     while True:
         while moves.best_gain > tolerance or moves.total_gain > 10 * tolerance:

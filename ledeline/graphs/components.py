@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.graphs.edges import both_ways
 from ledeline.workspace import materialize, write_out
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+
+
 def _priority(node: str, level: int) -> Column:
     """The order in which nodes absorb each other. At first it is their own, which folds stars around their lowest
     node at once. Later it is drawn anew for each level, so that no chain can resist."""
@@ -25,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.where(F.col("a") != F.col("b")))
     while not remaining.isEmpty():
         first = F.min(F.least(_priority("a", len(levels)), _priority("b", len(levels))))["node"]
-        merges = materialize(both_ways(remaining).groupBy(F.col("a").alias("node")).agg(first.alias("component")))
+        merges = materialize(_both_ways(remaining).groupBy(F.col("a").alias("node")).agg(first.alias("component")))
         levels.append(merges)
         renamed = remaining.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
         ordered = renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

@@ -7,13 +7,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledeline.graphs.cooccurrence import Graph
 from ledeline.operators.skew import join_in_tiles
 from ledeline.workspace import materialize, write_out
 
 _STEPS_PER_TABLE = 6
 
-# A node with more neighbours than this has its edges shared out among tasks.
-HUB_NEIGHBOURS = 250_000
+# A node with more edges than this has them shared out among tasks.
+HUB_EDGES = 250_000
 
 
 def _step_weights(damping: float, tolerance: float) -> list[float]:
@@ -25,32 +26,42 @@ def _step_weights(damping: float, tolerance: float) -> list[float]:
     return weights
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-9) -> DataFrame:
-    """The ``score`` of each of ``nodes`` (``node``, ``neighbours``, ``strength``).
+def _through_cliques(graph: Graph, ranks: DataFrame) -> DataFrame:
+    """What each member ``b`` of a clique gets from the others: all that the members put in, less its own part."""
+    parts = graph.cliques.join(graph.nodes.join(ranks, "node"), "node")
+    parts = parts.select("group", F.col("node").alias("b"), (F.col("rank") / F.col("strength")).alias("part"))
+    pooled = parts.join(parts.groupBy("group").agg(F.sum("part").alias("pool")), "group")
+    return pooled.select("b", F.lit(1.0).alias("share"), (F.col("pool") - F.col("part")).alias("rank"))
 
-    ``edges`` (``a``, ``b``, ``weight``) holds both directions. Jumps and the scores of lone nodes spread evenly, so
-    scores are proportional to the solution of ``rank = 1 + damping * inflow(rank)``, whose total is known beforehand.
-    An undirected graph has a real spectrum, which lets Chebyshev's method reach ``tolerance`` in under a third of
-    the power method's steps, with no tests between them.
+
+def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 2e-9) -> DataFrame:
+    """The ``score`` of each ``node``.
+
+    Jumps and the scores of lone nodes spread evenly, so scores are proportional to the solution of
+    ``rank = 1 + damping * inflow(rank)``, whose total is known beforehand. An undirected graph has a real spectrum,
+    which lets Chebyshev's method reach ``tolerance`` in under a third of the power method's steps.
     """
     start = F.when(F.col("strength") > 0, 1 / (1 - damping)).otherwise(1.0)
-    total, most_neighbours = nodes.agg(F.sum(start), F.max("neighbours")).first()
-    ranks = nodes.select("node", start.alias("rank"), start.alias("former"))
+    total, has_ties = graph.nodes.agg(F.sum(start), F.max("strength") > 0).first()
+    has_hubs = not graph.edges.groupBy("a").count().where(F.col("count") > HUB_EDGES).isEmpty()
+    ranks = graph.nodes.select("node", start.alias("rank"), start.alias("former"))
 
     # A loop that passes nothing on brings each node's own last two values into its aggregation.
-    shares = edges.withColumnRenamed("a", "node").join(nodes, "node")
+    shares = graph.edges.withColumnRenamed("a", "node").join(graph.nodes, "node")
     shares = shares.select("node", "b", (F.col("weight") / F.col("strength")).alias("share"))
-    flows = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    flows = materialize(shares.union(graph.nodes.select("node", "node", F.lit(0.0))))
     own_rank, own_former = (F.max(F.when(F.col("node") == F.col("b"), F.col(name))) for name in ("rank", "former"))
     updated = 1 + damping * F.sum(F.col("share") * F.col("rank"))
 
-    for step, weight in enumerate(_step_weights(damping, tolerance) if most_neighbours else [], start=1):
-        if most_neighbours > HUB_NEIGHBOURS:
-            passed = join_in_tiles(flows, ranks, ["node"], HUB_NEIGHBOURS)
+    for step, weight in enumerate(_step_weights(damping, tolerance) if has_ties else [], start=1):
+        if has_hubs:
+            passed = join_in_tiles(flows, ranks, ["node"], HUB_EDGES)
         else:
             passed = flows.join(ranks.hint("shuffle_hash"), "node")
+        if graph.cliques is not None:
+            passed = passed.unionByName(_through_cliques(graph, ranks), allowMissingColumns=True)
         extrapolated = own_former + weight * (updated - own_former)
         ranks = passed.groupBy("b").agg(extrapolated, own_rank).toDF("node", "rank", "former")
-        if step % _STEPS_PER_TABLE == 0:
+        if graph.cliques is not None or step % _STEPS_PER_TABLE == 0:
             ranks = write_out(ranks)
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("score"))

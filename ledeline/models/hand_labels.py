@@ -21,10 +21,22 @@ from ledeline.workspace import materialize
 _TEST_EVERY = 5
 
 
+def _usable_label() -> Column:
+    label = F.lower(F.trim("hand_label"))
+    return F.when(label.isin(LONG_TERM, SHORT_TERM), label)
+
+
+def unusable_labels(links: DataFrame, link_labels: DataFrame) -> DataFrame:
+    """The judgements that say neither l nor s or concern none of the cleaned ``links``, with that ``reason``."""
+    known = clean_links(link_labels).join(links, LINK, "left_semi").select("label_id", F.lit(True).alias("known"))
+    reason = F.when(_usable_label().isNull(), "bad_label").when(F.col("known").isNull(), "unknown_link")
+    judged = link_labels.join(known, "label_id", "left").select(*link_labels.columns, reason.alias("reason"))
+    return judged.dropna(subset="reason")
+
+
 def current_labels(link_labels: DataFrame) -> DataFrame:
-    """Each link's latest usable judgement, with its ``label_id``. Labels other than l and s are set aside."""
-    judged = clean_links(link_labels).withColumn("hand_label", F.lower(F.trim("hand_label")))
-    usable = judged.where(F.col("hand_label").isin(LONG_TERM, SHORT_TERM))
+    """Each link's latest usable judgement, with its ``label_id``."""
+    usable = clean_links(link_labels).withColumn("hand_label", _usable_label()).dropna(subset="hand_label")
     latest = usable.groupBy(*LINK).agg(F.max(F.struct("labelled_at", "label_id", "hand_label")).alias("latest"))
     return latest.select(*LINK, "latest.hand_label", "latest.label_id")
 
@@ -92,10 +104,7 @@ def _features() -> Column:
 
 
 def learn_link_types(lifetimes: DataFrame, link_labels: DataFrame) -> Predictions:
-    """Train on the judged links, and give every link its chance of being long-term.
-
-    Judgements of links that the archive lacks are set aside, as there is nothing to learn them from.
-    """
+    """Train on the judged links, and give every link its chance of being long-term."""
     split = F.when(F.col("label_id").isNull(), "unlabelled").when(F.col("label_id") % _TEST_EVERY == 0, TEST)
     rows = lifetimes.join(current_labels(link_labels), LINK, "left").select(
         *LINK, "hand_label", split.otherwise(TRAIN).alias("split"), _features().alias("features")

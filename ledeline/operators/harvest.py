@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledeline.functions.times import falls_on
 from ledeline.operators.layout import page_links
 from ledeline.operators.manifest import distinct_captures
 from ledeline.operators.ordering import top_per_group
@@ -12,6 +13,8 @@ from ledeline.operators.skew import BROADCAST_ROWS
 from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.workspace import materialize
 
+_FEW_DAYS = 31
+
 
 def latest_bodies(snapshot_pages: DataFrame) -> DataFrame:
     """Each url's latest fetch that has a body; of two at the same time, the one with the higher id."""
@@ -28,11 +31,19 @@ def body_facts(*facts: Column) -> Column:
 
 
 def _worth_shuffling(snapshot_pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """When few captures are wanted, drop the other urls' fetches in the scan, by a broadcast of 8 bytes per capture."""
-    if captures.count() > BROADCAST_ROWS:
+    """When few captures are wanted, drop the other urls' fetches in the scan, by a broadcast of 8 bytes per capture.
+
+    For a few days, a look at the urls alone first finds when they were fetched, so most bodies are not even read.
+    """
+    n_captures, n_days = captures.agg(F.count("*"), F.datediff(F.max("index_day"), F.min("index_day")) + 1).first()
+    if n_captures > BROADCAST_ROWS:
         return snapshot_pages
     wanted = F.broadcast(captures.select(F.xxhash64("snapshot_url").alias("wanted")))
-    return snapshot_pages.join(wanted, F.xxhash64("url") == F.col("wanted"), "left_semi")
+    fetches = snapshot_pages.join(wanted, F.xxhash64("url") == F.col("wanted"), "left_semi")
+    if n_captures and n_days <= _FEW_DAYS:
+        fetch_days = [day for (day,) in fetches.select(F.col("fetched_at").cast("date")).distinct().collect()]
+        return fetches.where(falls_on("fetched_at", fetch_days))
+    return fetches
 
 
 def harvest_captures(manifest: DataFrame, snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:

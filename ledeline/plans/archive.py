@@ -9,6 +9,7 @@ from ledeline.functions.links import PLACE
 from ledeline.functions.times import year_half
 from ledeline.operators import reruns
 from ledeline.sources.schemas import BIGINT, LINK_ROWS, TIME, schema_of
+from ledeline.sources.tables import write_result
 from ledeline.sources.versioned import DatedTable
 from ledeline.workspace import materialize
 
@@ -57,7 +58,7 @@ class LinkArchive:
 
         Rows of runs that ``harvest_runs`` does not know go to the quarantine instead.
         """
-        rerun_links.join(harvest_runs, "run_id", "left_anti").write.mode("overwrite").parquet(quarantine_path)
+        write_result(rerun_links.join(harvest_runs, "run_id", "left_anti"), quarantine_path)
         versions = materialize(reruns.latest_days(rerun_links, harvest_runs))
         self.table.replace_days(versions, self.table.days_of(versions))
 

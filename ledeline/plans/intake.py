@@ -10,6 +10,7 @@ from ledeline.operators.legacy import judge_legacy_rows, with_positions
 from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.link_files import write_half_years
 from ledeline.sources.schemas import LINK_CONTENT
+from ledeline.sources.tables import write_result
 from ledeline.workspace import materialize
 
 
@@ -21,7 +22,7 @@ def import_legacy_links(legacy: DataFrame, links_path: str, quarantine_path: str
     judged = judge_legacy_rows(legacy)
     is_rejected = F.col("reject_reason").isNotNull()
     as_stored = judged.withColumn("page_dt", F.col("stored_page_dt")).drop("stored_page_dt")
-    as_stored.where(is_rejected).write.mode("overwrite").parquet(quarantine_path)
+    write_result(as_stored.where(is_rejected), quarantine_path)
 
     current = judged.fillna({"hed": ""})
     accepted = materialize(with_positions(current.where(~is_rejected)))
@@ -33,5 +34,5 @@ def import_legacy_links(legacy: DataFrame, links_path: str, quarantine_path: str
 def validate_links(links: DataFrame, failures_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """Store the rows that break the harvest's rules, and report for each half-year whether it passed."""
     checked = materialize(validation.check_rows(links, profile))
-    validation.failing_rows(checked).write.mode("overwrite").parquet(failures_path)
+    write_result(validation.failing_rows(checked), failures_path)
     return validation.summarise_checks(checked, profile)

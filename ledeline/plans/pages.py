@@ -10,7 +10,8 @@ from ledeline.operators.harvest import latest_bodies
 from ledeline.operators.layout import OK, judge_pages, link_rows, page_links, with_capture_time
 from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.reports.coverage import refetch_queue
-from ledeline.sources.page_tree import SAVED_PAGES, load_page_tree, save_page_tree
+from ledeline.sources.page_tree import load_page_tree, save_page_tree
+from ledeline.sources.tables import write_result
 from ledeline.workspace import materialize
 
 
@@ -20,7 +21,7 @@ def check_pages(snapshot_pages: DataFrame, quarantine_path: str, profile: SitePr
     statuses = materialize(
         judged.select("fetch_id", "page_dt", "layout", "status", F.array_size("anchors").alias("n_anchors"))
     )
-    statuses.where(F.col("status") != OK).write.mode("overwrite").parquet(quarantine_path)
+    write_result(statuses.where(F.col("status") != OK), quarantine_path)
     return statuses
 
 
@@ -28,7 +29,7 @@ def extract_links(snapshot_pages: DataFrame, quarantine_path: str, profile: Site
     """The link rows of every accepted fetch. The others go to the quarantine with their status, from the same parse."""
     pages = materialize(page_links(with_capture_time(snapshot_pages), profile))
     rejected = pages.where(F.col("status") != OK).select("fetch_id", "page_dt", "status")
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    write_result(rejected, quarantine_path)
     return link_rows(pages, "fetch_id", "page_dt")
 
 
@@ -37,7 +38,7 @@ def plan_refetches(
 ) -> DataFrame:
     """The ``refetch_queue``; those of its urls that have tries left are stored as the crawler's work list."""
     queue = materialize(refetch_queue(index_pages, snapshot_pages, profile))
-    queue.where(~F.col("exhausted")).drop("exhausted").write.mode("overwrite").parquet(work_list_path)
+    write_result(queue.where(~F.col("exhausted")).drop("exhausted"), work_list_path)
     return queue
 
 
@@ -49,5 +50,4 @@ def export_page_tree(snapshot_pages: DataFrame, tree_path: str) -> int:
 
 def import_page_tree(spark: SparkSession, tree_path: str, table_path: str) -> DataFrame:
     """Load a tree of saved pages into a Parquet table. It is unique on ``url``, because a url has one path."""
-    load_page_tree(spark, tree_path).hint("rebalance").write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(SAVED_PAGES).parquet(table_path)
+    return write_result(load_page_tree(spark, tree_path).hint("rebalance"), table_path)

@@ -9,11 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.functions.links import LINK, PLACE
+from ledeline.functions.links import PLACE
 from ledeline.functions.times import days_in, falls_on
-from ledeline.models.features import count_links
-from ledeline.models.link_types import LinkModel, attach_link_types, classify_links, describe_clusters
-from ledeline.operators import reruns
+from ledeline.models.link_types import attach_link_types, classify_links
 from ledeline.operators.enrich import clean_links, enrich_links
 from ledeline.operators.legacy import with_parsed_times, with_positions
 from ledeline.plans.archive import LinkArchive
@@ -21,8 +19,7 @@ from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Folder
 from ledeline.sources.schemas import LINK_ROWS
-from ledeline.sources.tables import read_declared
-from ledeline.workspace import materialize
+from ledeline.sources.tables import read_declared, write_result
 
 PREVIEW_ROWS = 5
 
@@ -39,16 +36,11 @@ def preview(labelled: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return labelled.orderBy(*PLACE).limit(rows)
 
 
-def _stored(labelled: DataFrame, path: str) -> DataFrame:
-    labelled.write.mode("overwrite").parquet(path)
-    return labelled.sparkSession.read.schema(labelled.schema).parquet(path)
-
-
 def process_links(
     spark: SparkSession, input_path: str, output_path: str, profile: SiteProfile = EXAMPLE_SITE
 ) -> DataFrame:
     """Label the link rows at ``input_path``, store them at ``output_path`` and return the stored table."""
-    return _stored(label_appearances(read_declared(spark, input_path, LINK_ROWS), profile), output_path)
+    return write_result(label_appearances(read_declared(spark, input_path, LINK_ROWS), profile), output_path)
 
 
 def load_link_files(spark: SparkSession, path: str) -> DataFrame:
@@ -94,24 +86,4 @@ def pages_to_link_types(
     """Harvest a date range into ``output``, label its stored links, and store and return the labelled table."""
     harvester.backfill(start, end, output)
     links = output.links.read().where(falls_on("index_day", days_in(start, end))).drop("year_half")
-    return _stored(label_appearances(links, harvester.profile, unique_by=["index_day", *PLACE]), labelled_path)
-
-
-def fit_link_model(links: DataFrame, model_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
-    """Fit the link model on link rows, save it, and describe its clusters."""
-    counted = materialize(count_links(clean_links(links)))
-    model = LinkModel.fit(counted)
-    model.save(links.sparkSession, model_path)
-    return describe_clusters(counted, model, profile)
-
-
-def score_reruns(
-    links: DataFrame, rerun_links: DataFrame, model_path: str, profile: SiteProfile = EXAMPLE_SITE
-) -> DataFrame:
-    """Label the re-harvested links with a saved model, by their counts once the reruns are merged into ``links``."""
-    merged = reruns.replace_captures(links.distinct(), reruns.latest_versions(rerun_links))
-    delivered = clean_links(rerun_links).select(*LINK).distinct()
-    known = clean_links(links).select(*LINK).distinct().withColumn("is_new", F.lit(False))
-    counted = count_links(clean_links(merged)).join(delivered, LINK, "left_semi").join(known, LINK, "left")
-    labelled = LinkModel.load(links.sparkSession, model_path).label(counted.fillna({"is_new": True}), profile)
-    return labelled.drop("long_cluster")
+    return write_result(label_appearances(links, harvester.profile, unique_by=["index_day", *PLACE]), labelled_path)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import LINK
-from ledeline.models import features, hand_labels, link_types, promotion, role_recovery, selection, topics
+from ledeline.models import features, hand_labels, link_types, role_recovery, selection, topics
 from ledeline.models.link_types import LinkModel
 from ledeline.operators import enrich
-from ledeline.plans import process
+from ledeline.plans import process, training
 from ledeline.queries.inputs import cleaned, counted, harvested
 from ledeline.reports.stays import link_lifetimes
 from ledeline.sources.link_files import with_year_half, write_half_years
@@ -61,7 +61,7 @@ def link_clusters_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the link model, and describe its two clusters."""
-    return process.fit_link_model(harvested(spark, folder), scratch_path(spark, "model"))
+    return training.fit_link_model(harvested(spark, folder), scratch_path(spark, "model"))
 
 
 def cluster_model_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the model of the first harvest, and label the re-harvested links with it."""
     model_path = scratch_path(spark, "model")
     LinkModel.fit(counted(spark, folder)).save(spark, model_path)
-    return process.score_reruns(harvested(spark, folder), read_table(spark, folder, "rerun_links"), model_path)
+    return training.score_reruns(harvested(spark, folder), read_table(spark, folder, "rerun_links"), model_path)
 
 
 def label_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,13 +88,13 @@ def link_type_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_type_from_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each link's chance of being long-term, learnt from the hand labels."""
-    lifetimes = link_lifetimes(cleaned(spark, folder))
-    return hand_labels.learn_link_types(lifetimes, read_table(spark, folder, "link_labels")).rows
+    link_labels = read_table(spark, folder, "link_labels")
+    return training.train_on_hand_labels(harvested(spark, folder), link_labels, scratch_path(spark, "report"))
 
 
 def promotion_model(spark: SparkSession, folder: str, test_from: datetime = datetime(2014, 1, 1)) -> DataFrame:
     """Each url's chance of ever being featured, judged at first sight."""
-    return promotion.predict_promotion(cleaned(spark, folder), test_from).rows
+    return training.train_promotion_model(harvested(spark, folder), test_from, scratch_path(spark, "report"))
 
 
 def headline_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledeline.queries.inputs import cleaned, harvested
 from ledeline.reports import captures, estimates, headlines, host_graph, hosts, stays, stories, urls
+from ledeline.sources.tables import write_result
 from ledeline.workspace import scratch_path
 
 
@@ -171,6 +172,5 @@ def approx_host_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_links(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small summary of each month, and estimate every period's distinct links, urls and hosts from those."""
-    summaries, path = estimates.monthly_summaries(cleaned(spark, folder)), scratch_path(spark, "summaries")
-    summaries.write.parquet(path)
-    return estimates.distinct_counts(spark.read.schema(summaries.schema).parquet(path))
+    summaries = write_result(estimates.monthly_summaries(cleaned(spark, folder)), scratch_path(spark, "summaries"))
+    return estimates.distinct_counts(summaries)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.links import is_featured
 from ledeline.graphs.communities import find_communities
-from ledeline.graphs.edges import both_ways, degrees
+from ledeline.graphs.cooccurrence import Graph
 from ledeline.graphs.pagerank import pagerank
 from ledeline.operators.enrich import with_known_host
 from ledeline.operators.skew import join_in_tiles
@@ -25,12 +25,8 @@ def _shared_captures(featured: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("weight"), F.min("page_dt").alias("first_together"))
 
 
-def _graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The featured hosts (``node``, ``neighbours``, ``strength``) and both directions of the edges between them."""
-    featured = _featured_hosts(clean)
-    edges = materialize(both_ways(_shared_captures(featured).drop("first_together")))
-    hosts = featured.select(F.col("host").alias("node")).distinct()
-    return materialize(hosts.join(degrees(edges), "node", "left").fillna(0)), edges
+def _host_graph(clean: DataFrame) -> Graph:
+    return Graph.of_groups(_featured_hosts(clean).toDF("group", "node"))
 
 
 def featured_host_pairs(clean: DataFrame, min_together: int = 3) -> DataFrame:
@@ -70,16 +66,17 @@ def featured_host_pairs(clean: DataFrame, min_together: int = 3) -> DataFrame:
 
 def host_centrality(clean: DataFrame) -> DataFrame:
     """Each featured host's PageRank, where two hosts are tied by the number of captures that feature both."""
-    nodes, edges = _graph(clean)
-    return nodes.join(pagerank(nodes, edges), "node").withColumnRenamed("node", "host")
+    graph = _host_graph(clean)
+    ranked = graph.nodes.join(pagerank(graph), "node").join(graph.neighbours(), "node", "left")
+    return ranked.fillna({"neighbours": 0}).select(F.col("node").alias("host"), "neighbours", "strength", "score")
 
 
 def host_communities(clean: DataFrame) -> DataFrame:
     """Circles of hosts that tend to be featured together, each named after its lowest member."""
-    nodes, edges = _graph(clean)
-    placed = find_communities(nodes, edges)
+    graph = _host_graph(clean)
+    placed = find_communities(graph)
     circles = placed.groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
-    return nodes.join(placed.join(circles, "community"), "node", "left").select(
+    return graph.nodes.join(placed.join(circles, "community"), "node", "left").select(
         F.col("node").alias("host"),
         "strength",
         F.coalesce("lowest", "node").alias("community"),

@@ -16,7 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Captures repeat each other and compress about 15 to 1, so few bytes are still worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Iterative jobs and micro-batches meet the same hundreds of generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",

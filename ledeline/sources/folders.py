@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 import re
 import uuid
@@ -30,6 +31,10 @@ class Folder:
         """The bytes stored at this path."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def is_file(self) -> bool:
+        """Whether the path names a file instead."""
+        return self._files.isFile(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether the file or folder ``name`` exists."""
         return self._files.exists(self._child(name))
@@ -60,6 +65,10 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job.")
 
 
+def _entry(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Journal:
     """A JSON record kept as numbered files, of which the highest is current.
 
@@ -69,12 +78,18 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        entries = self._folder.matching("*.json")
-        self._number = int(entries[-1].removesuffix(".json")) if entries else 0
-        self.current: dict[str, Any] = json.loads(self._folder.read_text(entries[-1])) if entries else {}
+        self._number = self._last_number()
+        self.current: dict[str, Any] = json.loads(self._folder.read_text(_entry(self._number))) if self._number else {}
+
+    def _last_number(self) -> int:
+        """Found by bisection, as a stream leaves far too many entries to list."""
+        bound = 1
+        while self._folder.has(_entry(bound)):
+            bound *= 2
+        return bisect.bisect_left(range(1, bound), True, key=lambda number: not self._folder.has(_entry(number)))
 
     def save(self, record: dict[str, Any]) -> None:
         """Make ``record`` current."""
-        self._folder.create_text(f"{self._number + 1:012d}.json", json.dumps(record, sort_keys=True))
+        self._folder.create_text(_entry(self._number + 1), json.dumps(record, sort_keys=True))
         self._number += 1
         self.current = record

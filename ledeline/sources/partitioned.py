@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -31,6 +32,16 @@ _CSV_DIALECT = {
 _CSV_ROWS_PER_FILE = 2_000_000
 
 
+def partition_name(columns: Sequence[str], values: Iterable[object]) -> str:
+    """A partition's folder, such as ``year_half=H1Y2010``."""
+    return "/".join(f"{column}={value}" for column, value in zip(columns, values))
+
+
+def partitions_on(days: Collection[date], partition_by: Sequence[str]) -> set[str]:
+    """The folders for ``days`` in a table divided by half-year and, if there is a second column, by day."""
+    return {partition_name(partition_by, (half_of(day), day)) for day in days}
+
+
 def sized_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by folder for few, well-sized files; Spark splits a folder that is too large for one task."""
     return rows.hint("rebalance", *partition_by)
@@ -62,12 +73,12 @@ class PartitionedFolder:
         self._schema = schema
         self._format = file_format
         self._day_column = day_column
-        if halves := self._stored_halves():
-            by_day = bool(self._folder.matching(f"year_half={min(halves)}/{day_column}=*"))
+        if halves := self._folder.matching("year_half=*"):
+            by_day = bool(self._folder.matching(f"{halves[0]}/{day_column}=*"))
         self._partition_by = ["year_half", day_column] if by_day else ["year_half"]
 
-    def _stored_halves(self) -> set[str]:
-        return {name.removeprefix("year_half=") for name in self._folder.matching("year_half=*")}
+    def _stored_partitions(self) -> set[str]:
+        return set(self._folder.matching(partition_name(self._partition_by, itertools.repeat("*"))))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self._format).mode("overwrite")
@@ -75,13 +86,13 @@ class PartitionedFolder:
             return writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
         return writer
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._writer(sized_for_writing(rows.select(*self._schema.names), self._partition_by))
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*self._partition_by).save(self._folder.path)
+    def _empty(self, partition: str) -> None:
+        nothing = no_rows(self._spark, self._schema).drop(*self._partition_by)
+        self._writer(nothing).save(f"{self._folder.path}/{partition}")
 
     def read(self) -> DataFrame:
         """All rows, with the declared schema. Filters on the half-year or day skip the other folders."""
-        if not self._stored_halves():
+        if not self._folder.matching("year_half=*"):
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.format(self._format).schema(self._schema)
         if self._format == "csv":
@@ -90,28 +101,27 @@ class PartitionedFolder:
             reader = reader.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
         return reader.load(self._folder.path).select(*self._schema.names)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._write(rows, "static")
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into and leave the others' files alone."""
-        self._write(rows, "dynamic")
+        writer = self._writer(sized_for_writing(rows.select(*self._schema.names), self._partition_by))
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self._partition_by).save(self._folder.path)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
+        self._replace(rows, self._stored_partitions())
 
     def replace_days(self, rows: DataFrame, days: list[date]) -> None:
         """Make ``rows`` the content of ``days``, emptying those without rows, and keep every other day."""
-        halves = self._stored_halves() & {half_of(day) for day in days}
-        if not halves:
-            self.replace_partitions(rows)
-            return
-        stored = self.read().where(F.col("year_half").isin(halves))
-        is_replaced = falls_on(self._day_column, days)
-        content = stored.where(~is_replaced).unionByName(rows.select(*self._schema.names))
-        outdated = stored.where(is_replaced).select(*self._partition_by).distinct()
-        refilled = content.select(*self._partition_by).distinct()
-        emptied = outdated.subtract(refilled).collect()
-        self.replace_partitions(content)
-        for partition in emptied:
-            name = "/".join(f"{column}={value}" for column, value in partition.asDict().items())
-            nothing = no_rows(self._spark, self._schema).drop(*self._partition_by)
-            self._writer(nothing).save(f"{self._folder.path}/{name}")
+        outdated = self._stored_partitions() & partitions_on(days, self._partition_by)
+        rows = rows.select(*self._schema.names)
+        if outdated and self._day_column not in self._partition_by:
+            same_halves = self.read().where(F.col("year_half").isin({half_of(day) for day in days}))
+            rows = rows.unionByName(same_halves.where(~falls_on(self._day_column, days)))
+        self._replace(rows, outdated)
+
+    def _replace(self, rows: DataFrame, outdated: set[str]) -> None:
+        """Spark leaves a folder alone when it gets no rows, so such of the ``outdated`` ones are emptied here."""
+        filled = rows.select(*self._partition_by).distinct().collect() if outdated else []
+        self.replace_partitions(rows)
+        for partition in outdated - {partition_name(self._partition_by, values) for values in filled}:
+            self._empty(partition)

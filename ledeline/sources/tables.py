@@ -1,4 +1,4 @@
-"""Reading the input tables."""
+"""Reading the input tables, and writing plain results."""
 
 from __future__ import annotations
 
@@ -31,6 +31,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(folder, name), TABLES[name])
 
 
+def write_result(rows: DataFrame, path: str) -> DataFrame:
+    """Store a job's result as Parquet and return the stored table.
+
+    It replaces an earlier result with the same columns. Anything else at ``path`` is refused, not overwritten.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, path)
+    data = [name for name in folder.matching("*") if name not in ("_SUCCESS", "_temporary")]
+    is_foreign = folder.is_file() or not all(name.startswith("part-") for name in data)
+    if is_foreign or (data and spark.read.parquet(path).columns != rows.columns):
+        raise FileExistsError(f"{path} holds something other than an earlier result of this job.")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def fills_days(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether a table is so large that what is made from it should be stored by day rather than by half-year."""
     return Folder(spark, table_path(folder, name)).size() >= _BYTES_TO_FILL_DAYS

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledeline.functions.times import falls_on, half_of, year_half
+from ledeline.functions.times import falls_on, year_half
 from ledeline.sources.folders import Folder, Journal
-from ledeline.sources.partitioned import sized_for_writing
+from ledeline.sources.partitioned import partitions_on, sized_for_writing
 from ledeline.sources.tables import no_rows
 
 
@@ -116,11 +116,11 @@ class DatedTable(VersionedTable):
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that ``rows`` would be filed under, in order. The calendar bounds their number."""
-        return sorted(day for day, in rows.select(self._day).distinct().collect())
+        return sorted(day for (day,) in rows.select(self._day).distinct().collect())
 
     def partitions_on(self, days: Collection[date]) -> set[str]:
         """The names of the partitions that hold, or would hold, ``days``."""
-        return {"/".join([f"year_half={half_of(day)}", f"day={day}"][: len(self.partition_by)]) for day in days}
+        return partitions_on(days, self.partition_by)
 
     def partitions_in(self, half: str) -> set[str]:
         """The names of the stored partitions of a half-year."""

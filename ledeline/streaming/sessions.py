@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import hours, time_slot
+from ledeline.functions.times import falls_on, hours, time_slot
 from ledeline.operators.enrich import clean_links
 from ledeline.sources.schemas import BIGINT, BOOLEAN, STRING, TIME, schema_of
 from ledeline.sources.versioned import DatedTable
@@ -33,6 +33,13 @@ def _joined(spells: DataFrame, group: Column | str) -> DataFrame:
     return joined.select(*SESSIONS.names)
 
 
+def _within_reach(sessions: DatedTable, days: list[date]) -> DataFrame:
+    """The stored spells that sightings on ``days`` may join: those that start or end near one, or could span one."""
+    near = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
+    is_long = F.col("session_end") > F.col("session_start") + hours(48)
+    return sessions.read_since(min(near)).where(falls_on("session_start", near) | sessions.is_on(near) | is_long)
+
+
 def _chained(spells: DataFrame) -> DataFrame:
     """Number each url's ``chain`` of spells that lie close enough to be one, and keep the chains with a new spell."""
     in_order = Window.partitionBy("url").orderBy("session_start", "is_new")
@@ -69,9 +76,8 @@ class LinkSessions(StreamJob):
         moments = sightings.withColumns({"session_start": F.col("page_dt"), "session_end": F.col("page_dt")})
         new = _joined(moments, time_slot(F.col("page_dt"), SESSION_GAP_HOURS)).withColumn("is_new", F.lit(True))
 
-        within_reach = sessions.read_since(days[0] - timedelta(days=1)).withColumn("is_new", F.lit(False))
-        within_reach = within_reach.where(F.col("session_start").cast("date") <= days[-1] + timedelta(days=1))
-        chains = materialize(_chained(within_reach.unionByName(new)))
+        stored = _within_reach(sessions, days).withColumn("is_new", F.lit(False))
+        chains = materialize(_chained(stored.unionByName(new)))
         absorbed = chains.where(~F.col("is_new"))
         outdated_days = sessions.days_of(absorbed)
         unchanged = sessions.read_days(outdated_days).join(absorbed, ["url", "session_start"], "left_anti")

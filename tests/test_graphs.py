@@ -1,107 +1,122 @@
 """Graph algorithms against dense linear algebra."""
 
-import itertools
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
-import pytest
+from pyspark.sql import functions as F
 
 from ledeline.graphs import pagerank
 from ledeline.graphs.communities import find_communities
 from ledeline.graphs.components import connected_components
-from ledeline.graphs.edges import both_ways, degrees
+from ledeline.graphs.cooccurrence import Graph
 from ledeline.queries import studies
 from ledeline.reports import host_graph
-from tests.support import ask, assert_same_rows, frame, link, write_tables
+from tests.support import ask, assert_same_rows, at, frame, link
 
-EDGES = "a int, b int, weight int"
+# A star, a pair, a loner, and three overlapping crowds with ties inside and beyond them.
+GROUPS = ["ha", "hb", "hc", "hc", "xy", "z", "klmn", "klmn", "mnopq", "kl", "kq", "oa", "oa", "oa", "oa", "oa"]
 
 
-def host_weights(folder: str) -> tuple[list[str], np.ndarray]:
-    line_ups = [row["hosts"] for row in ask(folder, "SELECT list(host) AS hosts FROM featured_hosts GROUP BY page_dt")]
-    hosts = sorted({host for line_up in line_ups for host in line_up})
-    shown = np.array([[host in line_up for host in hosts] for line_up in line_ups], int)
-    return hosts, (shown.T @ shown) * (1 - np.eye(len(hosts), dtype=int))
+def weights_of(groups: list) -> tuple[list[str], np.ndarray]:
+    nodes = sorted({node for group in groups for node in group})
+    holds = np.array([[node in group for node in nodes] for group in groups], int)
+    return nodes, (holds.T @ holds) * (1 - np.eye(len(nodes), dtype=int))
 
 
-@pytest.fixture(scope="module")
-def star_pair_and_loner(tmp_path_factory):
-    line_ups = [("hub", "a"), ("hub", "b"), ("hub", "c"), ("hub", "c"), ("x", "y"), ("alone",)]
-    rows = [
-        link(f"2010-01-0{day + 1}", pos, f"http://{host}", role="top")
-        for day, line_up in enumerate(line_ups)
-        for pos, host in enumerate(line_up)
-    ]
-    return write_tables(tmp_path_factory.mktemp("graph"), raw_links=rows)
+def line_ups(folder: str) -> list[list[str]]:
+    return [row["hosts"] for row in ask(folder, "SELECT list(host) AS hosts FROM featured_hosts GROUP BY page_dt")]
 
 
-@pytest.fixture(params=["sample_tables", "star_pair_and_loner"])
-def graph_tables(request):
-    return request.getfixturevalue(request.param)
+def graph_of(spark, groups: list, max_paired: int) -> Graph:
+    members = [(number, node) for number, group in enumerate(groups) for node in group]
+    return Graph.of_groups(spark.createDataFrame(members, ["group", "node"]), max_paired)
 
 
-@pytest.mark.parametrize(("folder", "hub_neighbours"), [("sample_tables", 1000), ("star_pair_and_loner", 2)])
-def test_centrality_is_the_exact_pagerank(spark, request, monkeypatch, folder, hub_neighbours):
-    monkeypatch.setattr(pagerank, "HUB_NEIGHBOURS", hub_neighbours)
-    graph_tables = request.getfixturevalue(folder)
-    hosts, weights = host_weights(graph_tables)
+def exact_centrality(groups: list, key: str) -> list[dict]:
+    nodes, weights = weights_of(groups)
     passed_on = np.where(weights.sum(axis=0) > 0, weights, 1)
-    scores = np.linalg.solve(
-        np.eye(len(hosts)) - 0.85 * passed_on / passed_on.sum(axis=0), np.full(len(hosts), 0.15 / len(hosts))
-    )
-    expected = [
-        dict(host=host, neighbours=int(np.count_nonzero(row)), strength=int(row.sum()), score=float(score))
-        for host, row, score in zip(hosts, weights, scores)
+    system = np.eye(len(nodes)) - 0.85 * passed_on / passed_on.sum(axis=0)
+    scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
+    return [
+        {key: node, "neighbours": int(np.count_nonzero(row)), "strength": int(row.sum()), "score": float(score)}
+        for node, row, score in zip(nodes, weights, scores)
     ]
-    assert_same_rows(studies.host_centrality(spark, graph_tables), expected)
 
 
-def test_no_move_or_merge_improves_the_communities(spark, graph_tables):
-    hosts, weights = host_weights(graph_tables)
-    found = sorted(studies.host_communities(spark, graph_tables).collect())
-    circles = np.array([hosts.index(row.community) for row in found])
-    assert [(row.host, row.strength) for row in found] == list(zip(hosts, weights.sum(axis=1)))
-    assert [(circle, row.members) for circle, row in zip(circles, found)] == [
-        (np.argmax(circles == circle), np.sum(circles == circle)) for circle in circles
-    ]
-    assert all(row.members == 1 for row in found if row.strength == 0)
-
+def assert_no_move_or_merge_helps(groups: list, communities: dict[str, str]) -> None:
+    nodes, weights = weights_of(groups)
+    circles = np.array([nodes.index(communities.get(node, node)) for node in nodes])
     shares = weights / weights.sum()
     surplus = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
 
     def modularity(division: np.ndarray) -> float:
         return surplus[division[:, None] == division].sum()
 
-    groups = [np.arange(len(hosts)) == host for host in range(len(hosts))] + [
-        circles == circle for circle in set(circles)
-    ]
-    best_change = max(modularity(np.where(group, target, circles)) for group in groups for target in {*circles, -1})
+    movers = [*np.eye(len(nodes), dtype=bool), *(circles == circle for circle in set(circles))]
+    best_change = max(modularity(np.where(mover, target, circles)) for mover in movers for target in {*circles, -1})
     assert 0.2 < modularity(circles) >= best_change - 0.001
 
 
+def test_host_centrality_is_the_exact_pagerank(spark, sample_tables):
+    assert_same_rows(studies.host_centrality(spark, sample_tables), exact_centrality(line_ups(sample_tables), "host"))
+
+
+def test_cliques_and_hubs_change_nothing_about_centrality(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "HUB_EDGES", 2)
+    graph = graph_of(spark, GROUPS, max_paired=3)
+    found = graph.nodes.join(pagerank.pagerank(graph), "node").join(graph.neighbours(), "node", "left").fillna(0)
+    assert_same_rows(found, exact_centrality(GROUPS, "node"))
+
+
+def test_host_communities(spark, sample_tables):
+    groups = [*line_ups(sample_tables), ["alone"]]
+    rows = [
+        link(at("2010-01-01") + timedelta(hours=number), pos, f"http://{host}", role="top")
+        for number, hosts in enumerate(groups)
+        for pos, host in enumerate(hosts)
+    ]
+    found = sorted(host_graph.host_communities(frame(spark, "raw_links", rows)).collect())
+    hosts, weights = weights_of(groups)
+    assert [(row.host, row.strength) for row in found] == list(zip(hosts, weights.sum(axis=1)))
+    for row in found:
+        members = [other.host for other in found if other.community == row.community]
+        assert (row.community, row.members) == (min(members), len(members))
+    assert ("alone", 0, "alone", 1) in found
+    assert_no_move_or_merge_helps(groups, {row.host: row.community for row in found})
+
+
+def test_communities_of_a_graph_with_cliques(spark):
+    found = dict(find_communities(graph_of(spark, GROUPS, max_paired=3)).collect())
+    assert found["o"] == found["a"] != found["k"]
+    assert_no_move_or_merge_helps(GROUPS, found)
+
+
 def test_planted_circles_are_found(spark):
-    cliques = [range(start, start + 5) for start in (0, 5, 10)]
-    edges = [(a, b, 3) for clique in cliques for a, b in itertools.combinations(clique, 2)] + [(0, 5, 1), (6, 10, 1)]
-    ties = both_ways(spark.createDataFrame(edges, EDGES))
-    found = dict(find_communities(degrees(ties), ties).collect())
-    assert sorted(Counter((node // 5, circle) for node, circle in found.items()).values()) == [5, 5, 5]
+    circles = ["abcde", "fghij", "klmno"]
+    found = dict(find_communities(graph_of(spark, [*circles * 3, "af", "gk"], max_paired=5)).collect())
+    assert [len({found[node] for node in circle}) for circle in circles] == [1, 1, 1]
     assert len(set(found.values())) == 3
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
-    edges = [(node, node + 1) for node in range(300)] + [(2000, leaf) for leaf in range(1000, 1200)] + [(500, 501)] * 3
-    found = dict(connected_components(spark.createDataFrame(edges, "a int, b int")).collect())
-    assert sorted(Counter(found.values()).values()) == [2, 201, 301]
-    assert all(found[a] == found[b] for a, b in edges)
+def test_a_huge_group_is_never_written_out_as_edges(spark):
+    graph = Graph.of_groups(spark.range(200_000).select(F.lit(1).alias("group"), F.col("id").alias("node")))
+    assert graph.edges.isEmpty()
+    assert graph.neighbours().groupBy("neighbours").count().collect() == [(199_999, 200_000)]
+    assert find_communities(graph).groupBy("community").count().collect() == [(0, 200_000)]
 
 
 def test_a_crowded_capture_counts_without_being_expanded_into_pairs(spark):
     crowd = [link("2010-01-01", pos, f"http://h{pos}", role="top") for pos in range(30_000)]
-    alone = [
-        link(f"2011-01-0{day} {pos // 3600:02}:{pos // 60 % 60:02}:{pos % 60:02}", 0, url, role="top")
-        for day in (1, 2)
-        for _, pos, url, *_ in crowd
-    ]
+    alone = [link(at("2011-01-01") + timedelta(seconds=n), 0, row[2], role="top") for n, row in enumerate(crowd * 2)]
     together = [link(f"2012-01-0{day}", pos, f"http://h{pos}", role="top") for day in (1, 2) for pos in (0, 1)]
     [pair] = host_graph.featured_host_pairs(frame(spark, "raw_links", crowd + alone + together)).collect()
     assert (pair.host_a, pair.host_b, pair.together, pair.first_together) == ("h0", "h1", 3, crowd[0][0])
+
+
+def test_components_of_a_long_chain_and_a_large_star(spark):
+    chain, star = [(node, node + 1) for node in range(300)], [(2000, leaf) for leaf in range(1000, 1200)]
+    edges = chain + star + [(500, 501)] * 3
+    found = dict(connected_components(spark.createDataFrame(edges, "a int, b int")).collect())
+    assert sorted(Counter(found.values()).values()) == [2, 201, 301]
+    assert all(found[a] == found[b] for a, b in edges)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from ledeline.models import hand_labels, topics
 from ledeline.models.promotion import predict_promotion
 from ledeline.models.role_recovery import RECOVERABLE, recover_roles
+from ledeline.plans.training import train_on_hand_labels
 from ledeline.queries import labels
 from ledeline.queries.inputs import cleaned
 from ledeline.reports.stays import link_lifetimes
+from ledeline.sources.folders import Journal
 from ledeline.sources.tables import read_table
 from tests.page_model import Crawl, Fetch
 from tests.support import ask, assert_same_rows, frame, link, rows_of
@@ -99,6 +101,16 @@ def test_link_types_are_learnt_from_the_training_labels_alone(spark, larger_tabl
     )
 
 
+def test_unusable_labels_and_the_quality_are_reported(spark, tmp_path):
+    links, now = frame(spark, "raw_links", [link("2010-01-01", 0, "http://a", "A")]), datetime(2018, 1, 1)
+    judgements = [(1, "http://a", "A", "?"), (2, "http://b", "B", "s"), (3, None, "A", "l"), (5, "p://a ", "A", " L")]
+    scored = train_on_hand_labels(links, frame(spark, "link_labels", [(*j, now) for j in judgements]), str(tmp_path))
+    assert scored.collect() == [("http://a", "A", "l", "test", 0.0, "s")]
+    reasons = dict(spark.read.parquet(str(tmp_path / "set_aside")).select("label_id", "reason").collect())
+    assert reasons == {1: "bad_label", 2: "unknown_link", 3: "unknown_link"}
+    assert Journal(spark, str(tmp_path / "quality")).current["accuracy"] == 0
+
+
 def test_promotion_is_predicted_for_later_urls(spark, larger_tables):
     rows = rows_of(labels.promotion_model(spark, larger_tables))
     scores = [

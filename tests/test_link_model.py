@@ -9,7 +9,7 @@ from ledeline.models.features import SHARES, count_links
 from ledeline.models.link_types import LinkModel, classify_links
 from ledeline.models.selection import compare_models
 from ledeline.operators.enrich import clean_links
-from ledeline.plans import process
+from ledeline.plans import training
 from ledeline.queries import labels, steps, streams, studies
 from ledeline.queries.inputs import cleaned, counted, harvested
 from tests.support import ask, assert_same_rows, frame, link, rows_of
@@ -93,7 +93,7 @@ def test_each_half_year_is_labelled_as_if_alone(spark, tables):
 def test_links_too_alike_to_cluster_are_all_stories(spark, tmp_path):
     rows = frame(spark, "raw_links", [link("2010-01-01", 0, "a", "B"), *[link("2010-01-01", 1, "aa", "BB")] * 2])
     assert set(classify_links(rows).select("long_cluster", "link_type").collect()) == {(False, "s")}
-    [cluster] = process.fit_link_model(rows, str(tmp_path)).collect()
+    [cluster] = training.fit_link_model(rows, str(tmp_path)).collect()
     assert cluster == ("short", 1 / 3, 1 / 3, 1 / 3, 2, 3, 0.0, 0)
     assert LinkModel.load(spark, str(tmp_path)) == LinkModel()
     fits = compare_models(count_links(rows)).select("feature_set", "k")
@@ -121,7 +121,7 @@ def test_single_steps_agree_with_the_whole(spark, sample_tables):
 
 
 def test_the_saved_model_is_described_and_scores_reruns(spark, tables, classified, tmp_path):
-    clusters = process.fit_link_model(harvested(spark, tables), str(tmp_path))
+    clusters = training.fit_link_model(harvested(spark, tables), str(tmp_path))
     model = LinkModel.load(spark, str(tmp_path))
     expected = []
     for name, centre in (("long", model.long_centre), ("short", model.short_centre)):

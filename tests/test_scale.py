@@ -2,6 +2,7 @@
 
 import itertools
 from collections import Counter
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from ledeline import workspace
 from ledeline.operators import harvest as harvest_operators
 from ledeline.operators.ordering import in_time_order, running_totals
 from ledeline.operators.skew import broadcast_if_few, join_in_tiles, look_up, repeat_rows
+from ledeline.plans.backfill import Harvester
 from ledeline.queries import harvest, labels, steps, studies
 from ledeline.queries.definitions import sql_for
 from ledeline.queries.inputs import cleaned
@@ -109,6 +111,11 @@ def test_refetched_bodies_are_thinned_before_the_shuffle(spark, sample_tables, p
     assert "row_number(), 1, Partial" in plan
 
 
+def test_one_day_reads_only_the_bodies_fetched_on_the_right_days(spark, sample_tables, plan_of):
+    plan = plan_of(Harvester.from_folder(spark, sample_tables).captures([date(2009, 10, 17)]))
+    assert "GreaterThanOrEqual(fetched_at" in plan
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert workspace.scratch_path(spark, "x").startswith(spark.conf.get(workspace.CHECKPOINT_SETTING))
 

@@ -13,6 +13,7 @@ from ledeline.plans.catalog import LinkCatalog
 from ledeline.sources.folders import Journal
 from ledeline.sources.link_files import export_links, read_link_files, write_half_years
 from ledeline.sources.schemas import INDEX_COLUMN, LINK_ROWS, SchemaError
+from ledeline.sources.tables import write_result
 from ledeline.sources.versioned import DatedTable
 from tests.support import arrow_table, assert_same_rows, at, frame, link
 
@@ -230,6 +231,25 @@ def test_catalog_skips_repeats_refuses_overlaps_and_survives_a_stop(spark, links
     assert counts() == {"a": 2, "b": 1, "c": 1}
 
 
+def test_a_result_replaces_only_an_earlier_result(spark, links, tmp_path):
+    path = str(tmp_path / "result")
+    write_result(links, path)
+    assert write_result(links.limit(1), path).count() == 1
+    (tmp_path / "notes.txt").write_text("keep me")
+    for rows, target in ((links.drop("pos"), path), (links, tmp_path), (links, tmp_path / "notes.txt")):
+        with pytest.raises(FileExistsError):
+            write_result(rows, str(target))
+    export_links(links, str(tmp_path))
+    assert spark.read.parquet(path).count() == 1 and (tmp_path / "notes.txt").exists()
+
+
+def test_a_journal_reopens_at_its_last_entry(spark, tmp_path):
+    for number in range(10):
+        journal = Journal(spark, str(tmp_path))
+        assert journal.current.get("saves", 0) == number
+        journal.save({"saves": number + 1})
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     first.save({"by": "first"})
