@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ LINK = ["url", "hed"]
 # An appearance is one place on one capture. Rows that agree on these columns are copies.
 PLACE = ["page_dt", "pos"]
 
+FINGERPRINT = ["high", "low"]
+
 # Roles from least to most prominent.
 ROLES = ("body", "top", "splash")
 
@@ -21,6 +25,14 @@ def link_id(url: Column, hed: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, 32)
 
 
+def fingerprint(*columns: str, names: Sequence[str] = FINGERPRINT) -> list[Column]:
+    """128 bits that stand for the non-null ``columns``, as two numbers called ``names``.
+
+    Shuffling, sorting and grouping them costs about half as much as the text does.
+    """
+    return [F.xxhash64(F.lit(name), *columns).alias(name) for name in names]
+
+
 def legacy_link_id(url: Column, hed: Column) -> Column:
     """The 32-bit id found in older results: Murmur3 of the headline followed directly by the url."""
     return F.hash(F.concat(hed, url))

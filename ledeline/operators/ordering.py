@@ -2,6 +2,7 @@
 
 A plain window sends a whole group to one task, and here one group may be every capture ever taken. These
 operators order rows inside short blocks, and carry values across blocks through one summary row per block.
+The join with those summaries shares its shuffle with the window, so nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ def in_time_order(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str
     at most one day of a key, or one row per calendar day. ``rows`` is read twice.
     """
     dated = rows.withColumns({"_day": F.col("page_dt").cast("date"), "_row": F.struct("page_dt", *carry)})
+    # Spark would add this filter to one side of the join only, and then could not share the sides' last shuffle.
+    dated = dated.where(F.col("page_dt").isNotNull() & F.col("_day").isNotNull())
     whole_key = Window.partitionBy(*keys)
     across_days = whole_key.orderBy("_day")
     days = (
@@ -35,7 +38,7 @@ def in_time_order(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str
         )
     )
     within_day = Window.partitionBy(*keys, "_day").orderBy("page_dt")
-    return dated.join(days, [*keys, "_day"]).select(
+    return dated.join(days.hint("merge"), [*keys, "_day"]).select(
         *rows.columns,
         (F.col("_offset") + F.row_number().over(within_day)).alias("ordinal"),
         "last_ordinal",
@@ -59,7 +62,7 @@ def running_totals(
         .withColumns({f"_{name}": F.coalesce(F.sum(f"_{name}").over(earlier_blocks), F.lit(0)) for name in totals})
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return blocked.join(offsets, [*keys, "_block"]).select(
+    return blocked.join(offsets.hint("merge"), [*keys, "_block"]).select(
         *rows.columns, *[(F.col(f"_{name}") + F.sum(value).over(so_far)).alias(name) for name, value in totals.items()]
     )
 

@@ -24,6 +24,11 @@ def broadcast_if_few(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return F.broadcast if size <= BROADCAST_ROWS * _ROW_BYTES else lambda table: table
 
 
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width columns, and have joins broadcast it if it is small, else shuffle it."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
+
+
 def look_up(
     facts: DataFrame, dimension: DataFrame, key: str, weight: str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:

@@ -14,25 +14,27 @@ ROW_CHECKS = ("no_url", "no_hed", "both_roles", "too_early")
 
 
 def check_rows(links: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
-    """One row per place with its ``copies`` and a flag for each of ``ROW_CHECKS``. A wrong schema raises."""
+    """One row per place with its ``copies`` and a flag for each of ``ROW_CHECKS``. A wrong schema raises.
+
+    A row that breaks a rule is also given whole as ``failure``, with the names of its ``failed_checks``.
+    """
     check_schema(links.schema, LINK_ROWS, "The link table")
-    return count_copies(links.select(*LINK_ROWS.names)).withColumns(
-        {
-            "no_url": F.coalesce("url", F.lit("")) == "",
-            "no_hed": F.col("hed").isNull(),
-            "both_roles": F.col("is_top") & F.col("is_splash"),
-            "too_early": F.col("page_dt").cast("date") < profile.first_day,
-        }
-    )
+    checks = {
+        "extra_copies": F.col("copies") > 1,
+        "no_url": F.coalesce("url", F.lit("")) == "",
+        "no_hed": F.col("hed").isNull(),
+        "both_roles": F.col("is_top") & F.col("is_splash"),
+        "too_early": F.col("page_dt").cast("date") < profile.first_day,
+    }
+    failed_checks = F.array_compact(F.array(*[F.when(F.col(name), name) for name in checks])).alias("failed_checks")
+    failure = F.when(F.greatest(*checks), F.struct(*LINK_ROWS.names, "copies", failed_checks))
+    checked = count_copies(links.select(*LINK_ROWS.names)).withColumns(checks)
+    return checked.select("page_dt", "is_splash", "copies", *ROW_CHECKS, failure.alias("failure"))
 
 
 def failing_rows(checked: DataFrame) -> DataFrame:
-    """The checked rows that break a rule, with the names of those rules in ``failed_checks``."""
-    failures = {"extra_copies": F.col("copies") > 1, **{name: F.col(name) for name in ROW_CHECKS}}
-    names = F.array_compact(F.array(*[F.when(failed, name) for name, failed in failures.items()]))
-    return checked.where(F.greatest(*failures.values())).select(
-        *LINK_ROWS.names, "copies", names.alias("failed_checks")
-    )
+    """The checked rows that break a rule."""
+    return checked.dropna(subset="failure").select("failure.*")
 
 
 def summarise_checks(checked: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:

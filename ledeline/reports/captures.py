@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledeline.functions.links import LINK, is_featured, prominence, role_name
+from ledeline.functions.links import FINGERPRINT, LINK, PLACE, fingerprint, is_featured, prominence, role_name
 from ledeline.functions.times import hour_start, hours, seconds_between
 from ledeline.operators.captures import MAX_GAP_HOURS, capture_sequence, compare_captures
 from ledeline.operators.copies import count_copies
@@ -20,7 +20,7 @@ _CAPTURES_PER_BLOCK = 1024
 def links_per_snapshot(links: DataFrame) -> DataFrame:
     """Each capture's rows, places, top and splash links, distinct urls and blank headlines."""
     return (
-        count_copies(links)
+        count_copies(links.withColumn("is_blank", F.coalesce("hed", F.lit("")) == "").drop("hed"))
         .groupBy("page_dt")
         .agg(
             F.sum("copies").alias("n_rows"),
@@ -28,7 +28,7 @@ def links_per_snapshot(links: DataFrame) -> DataFrame:
             F.count_if("is_top").alias("top_links"),
             F.count_if("is_splash").alias("splash_links"),
             F.count_distinct("url").alias("distinct_urls"),
-            F.count_if(F.coalesce("hed", F.lit("")) == "").alias("blank_heds"),
+            F.count_if("is_blank").alias("blank_heds"),
         )
     )
 
@@ -87,10 +87,11 @@ def odd_snapshots(links: DataFrame) -> DataFrame:
 
 def snapshot_changes(links: DataFrame) -> DataFrame:
     """How many links each capture added, removed, kept and moved, compared with the capture before it."""
-    sequence = materialize(capture_sequence(links))
+    sequence = capture_sequence(links)
     now, before = F.col("now"), F.col("before")
+    shown = clean_links(links).select(*PLACE, *fingerprint(*LINK))
     changes = (
-        compare_captures(clean_links(links), sequence, LINK, F.col("pos"))
+        compare_captures(shown, sequence, FINGERPRINT, F.col("pos"))
         .groupBy("page_dt")
         .agg(
             F.count_if(before.isNull()).alias("added"),
@@ -104,7 +105,7 @@ def snapshot_changes(links: DataFrame) -> DataFrame:
 
 def splash_timeline(links: DataFrame) -> DataFrame:
     """Each stretch of captures with the same set of splash links, stretches without a splash included."""
-    sequence = materialize(capture_sequence(links))
+    sequence = capture_sequence(links)
     splash = links.where(F.col("is_splash") & F.col("url").isNotNull()).fillna({"hed": ""})
     now, before = F.col("now"), F.col("before")
     sets = (

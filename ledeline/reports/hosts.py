@@ -12,6 +12,7 @@ from ledeline.models.link_types import LONG_TERM, SHORT_TERM, LinkModel
 from ledeline.operators.captures import MAX_GAP_HOURS, capture_sequence
 from ledeline.operators.enrich import clean_links, with_host, with_known_host
 from ledeline.operators.ordering import top_per_group
+from ledeline.operators.skew import sized_for_join
 from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.workspace import materialize
 
@@ -89,18 +90,16 @@ def top_hosts_by_half_year(clean: DataFrame, n: int = 20, profile: SiteProfile =
 def host_exposure_time(links: DataFrame) -> DataFrame:
     """Each host's monthly seconds on the page, in the top block and in the splash. A capture lasts until the next."""
     until_next = F.coalesce(seconds_between(F.col("page_dt"), F.col("next_dt")), F.lit(0))
-    durations = materialize(
-        capture_sequence(links).select(
-            "page_dt",
-            month_start(F.col("page_dt")).alias("month_start"),
-            F.least(until_next, F.lit(MAX_GAP_HOURS * 3600)).alias("seconds"),
-        )
+    durations = capture_sequence(links).select(
+        "page_dt",
+        month_start(F.col("page_dt")).alias("month_start"),
+        F.least(until_next, F.lit(MAX_GAP_HOURS * 3600)).alias("seconds"),
     )
     months = durations.groupBy("month_start").agg(F.sum("seconds").alias("month_seconds"))
     shown = with_known_host(clean_links(links)).groupBy("page_dt", "host")
     shown = shown.agg(F.bool_or("is_top").alias("is_top"), F.bool_or("is_splash").alias("is_splash"))
     return (
-        shown.join(durations, "page_dt")
+        shown.join(sized_for_join(durations), "page_dt")
         .groupBy("month_start", "host")
         .agg(
             F.sum("seconds").alias("page_seconds"),

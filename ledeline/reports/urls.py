@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledeline.functions.links import LINK, legacy_link_id
 from ledeline.functions.urls import BAD_HOST, article_key, has_scheme_typo, is_web_url, repair_url, url_host
 from ledeline.operators.enrich import with_known_host
-from ledeline.workspace import materialize
+from ledeline.workspace import materialize, write_out
 
 
 def url_cleaning_audit(links: DataFrame) -> DataFrame:
@@ -35,17 +35,23 @@ def url_cleaning_audit(links: DataFrame) -> DataFrame:
 
 
 def url_variants(clean: DataFrame) -> DataFrame:
-    """Articles linked under several spellings of their address, with the spelling that most captures show."""
-    sightings = materialize(clean.select("url", "page_dt").distinct())
-    urls = with_known_host(sightings.groupBy("url").count())
-    keyed = materialize(urls.select("url", "count", article_key(F.col("url"), F.col("host")).alias("article_key")))
+    """Articles linked under several spellings of their address, with the spelling that most captures show.
+
+    The spellings are found among the distinct urls first, so only their own sightings have to be counted.
+    """
+    urls = with_known_host(clean.select("url").distinct())
+    keyed = materialize(urls.select("url", article_key(F.col("url"), F.col("host")).alias("article_key")))
+    spelled_twice = keyed.groupBy("article_key").count().where(F.col("count") > 1)
+    variants = write_out(keyed.join(spelled_twice, "article_key", "left_semi"))
+    sightings = materialize(clean.join(variants, "url").select("article_key", "url", "page_dt").distinct())
     most_shown = F.min(F.struct(-F.col("count"), "url"))["url"]
-    articles = keyed.groupBy("article_key").agg(F.count("*").alias("variants"), most_shown.alias("main_url"))
-    variants = keyed.join(articles.where(F.col("variants") > 1), "article_key")
+    captures = sightings.groupBy("article_key").agg(F.count_distinct("page_dt").alias("captures"))
     return (
-        sightings.join(variants, "url")
-        .groupBy("article_key", "variants", "main_url")
-        .agg(F.count_distinct("page_dt").alias("captures"))
+        sightings.groupBy("article_key", "url")
+        .count()
+        .groupBy("article_key")
+        .agg(F.count("*").alias("variants"), most_shown.alias("main_url"))
+        .join(captures, "article_key")
         .select("article_key", "variants", "captures", "main_url")
     )
 

@@ -23,7 +23,8 @@ HOURLY_HOSTS = schema_of(
 
 
 def _not_yet_in(table: DatedTable, rows: DataFrame, days: list[date]) -> DataFrame:
-    return rows.distinct().join(table.read_days(days).select(*PLACE), PLACE, "left_anti")
+    """The rows whose place is new. Stored places compress so well that Spark must be told not to broadcast them."""
+    return rows.dropDuplicates(PLACE).join(table.read_days(days).select(*PLACE).hint("merge"), PLACE, "left_anti")
 
 
 class EnrichedLinks(StreamJob):

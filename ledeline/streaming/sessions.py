@@ -71,7 +71,7 @@ class LinkSessions(StreamJob):
         if not days:
             return
         sightings = batch.rows.groupBy(*_SIGHTINGS.names).agg(F.bool_or("is_splash").alias("reached_splash"))
-        repeats = counted.read_days(days).withColumn("captures", F.lit(0))
+        repeats = counted.read_days(days).withColumn("captures", F.lit(0)).hint("merge")
         sightings = materialize(sightings.join(repeats, _SIGHTINGS.names, "left").fillna({"captures": 1}))
         moments = sightings.withColumns({"session_start": F.col("page_dt"), "session_end": F.col("page_dt")})
         new = _joined(moments, time_slot(F.col("page_dt"), SESSION_GAP_HOURS)).withColumn("is_new", F.lit(True))
