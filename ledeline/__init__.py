@@ -1,6 +1,6 @@
 """Harvest, clean, label and study the links of an archived news front page on Spark."""
 
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.session import build_session
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 
 __all__ = ["EXAMPLE_SITE", "SiteProfile", "build_session"]

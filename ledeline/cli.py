@@ -17,12 +17,12 @@ from ledeline.plans import intake, pages, process, training
 from ledeline.plans.archive import LinkArchive
 from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.plans.catalog import LinkCatalog
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.queries import named_queries
 from ledeline.session import build_session
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.link_files import export_links, write_half_years
 from ledeline.sources.schemas import LINK_ROWS, TABLES
-from ledeline.sources.tables import read_declared, read_table, write_result
+from ledeline.sources.tables import PROFILE_FILE, read_declared, read_table, site_of, write_result
 from ledeline.streaming.counts import LinkCounts, LinkTypes
 from ledeline.streaming.inputs import arriving_files
 from ledeline.streaming.links import EnrichedLinks, HourlyHostCounts
@@ -189,8 +189,8 @@ class Commands:
 
     def query(self, name: str, tables: str, output: str | None = None) -> None:
         """Run a ready-made query."""
-        if self.profile != EXAMPLE_SITE:
-            raise SystemExit("The ready-made queries use the example site; call their reports with your profile.")
+        if self.profile != site_of(self.spark, tables):
+            raise SystemExit(f"The ready-made queries take the site from {tables}/{PROFILE_FILE}, not from --profile.")
         _deliver(named_queries()[name](self.spark, tables), output)
 
 
@@ -211,7 +211,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledeline", description=Commands.__doc__)
-    parser.add_argument("--profile", type=Path, help="JSON file with the site's constants")
+    parser.add_argument("--profile", type=Path, help=f"the site's constants as JSON; default: TABLES/{PROFILE_FILE}")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():
         if inspect.isfunction(command) and not name.startswith("_"):
@@ -225,7 +225,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in ``spark`` or in a session of its own."""
     arguments = vars(_parser().parse_args(argv))
     profile_file, command = arguments.pop("profile"), arguments.pop("command")
-    profile = SiteProfile.from_json(profile_file.read_text(encoding="utf-8")) if profile_file else EXAMPLE_SITE
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledeline").setLevel(logging.INFO)
-    command(Commands(spark or build_session(), profile), **arguments)
+    spark = spark or build_session()
+    if profile_file:
+        profile = SiteProfile.from_json(profile_file.read_text(encoding="utf-8"))
+    else:
+        profile = site_of(spark, arguments["tables"]) if "tables" in arguments else EXAMPLE_SITE
+    command(Commands(spark, profile), **arguments)

@@ -97,12 +97,15 @@ class _Search:
 
     def improve(self, offers: _Offers, step: int) -> _Offers:
         """Take many offers at once: all that lead to a heavier community, and half of the nodes' others, so that few
-        just trade places. If they spoil each other, take the best alone, whose gain is certain."""
-        lucky = (F.xxhash64(F.lit(str(step)), "mover") > 0) & F.lit(step > 0 and offers.mover == "node")
-        bold = self.accept(offers, F.col("uphill") | lucky)
-        if bold.modularity >= offers.modularity + offers.best_gain / 2:
-            return bold
-        return self.accept(offers, F.col("mover") == offers.best_mover)
+        just trade places. If they spoil each other, take fewer, and at last the best alone, whose gain is certain."""
+        lot = F.xxhash64(F.lit(str(step)), "mover")
+        is_best = F.col("mover") == offers.best_mover
+        bold = F.col("uphill") | ((lot > 0) & F.lit(step > 0 and offers.mover == "node"))
+        for taken in (bold, is_best | (lot % 8 == 0)):
+            outcome = self.accept(offers, taken)
+            if outcome.modularity >= offers.modularity + offers.best_gain / 2:
+                return outcome
+        return self.accept(offers, is_best)
 
 
 def _starting_division(graph: Graph) -> DataFrame:
@@ -128,8 +131,10 @@ def find_communities(graph: Graph, tolerance: float = 9e-4) -> DataFrame:
     moves = search.offers(start, "node")
     steps = itertools.count()
     while True:
-        while moves.best_gain > tolerance or moves.total_gain > 10 * tolerance:
-            moves = search.improve(moves, next(steps))
+        progress = 1.0
+        while moves.best_gain > tolerance or min(progress, moves.total_gain / 10) > tolerance:
+            before, moves = moves, search.improve(moves, next(steps))
+            progress = moves.modularity - before.modularity
         merges = search.offers(moves.members, "community")
         while merges.best_gain > (tolerance if merges.modularity >= 0 else _NOISE):
             merges = search.improve(merges, next(steps))

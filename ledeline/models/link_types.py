@@ -19,7 +19,7 @@ from ledeline.functions.vectors import constant, squared_distance
 from ledeline.models import kmeans
 from ledeline.models.features import SHARES, count_links, link_vector
 from ledeline.operators.skew import look_up
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Journal
 from ledeline.workspace import materialize
 

@@ -20,7 +20,7 @@ from ledeline.functions.links import LINK
 from ledeline.functions.text import terms
 from ledeline.functions.times import half_index, half_label
 from ledeline.models.link_types import SEED, SHORT_TERM, LinkModel
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.workspace import materialize
 
 # The topic of headlines without any word of the vocabulary.

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from ledeline.operators import markup
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.schemas import BOOLEAN, INT, STRING, schema_of
 
 # The scanner travels with each task, so executors need not have this package installed.

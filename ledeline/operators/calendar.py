@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import half_index, half_label, half_start, year_half
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 
 
 def index_days(spark: SparkSession, start: date, end: date) -> DataFrame:

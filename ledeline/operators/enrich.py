@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.links import PLACE, instance_id, link_id
 from ledeline.functions.urls import BAD_HOST, hosts_in, is_web_url, repair_url, url_host
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.schemas import BOOLEAN, STRING, schema_of
 
 ENRICHMENT = schema_of(host=STRING, is_self_link=BOOLEAN, bad_url=BOOLEAN, link_id=STRING, link_instance_id=STRING)

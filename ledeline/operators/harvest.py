@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import falls_on
+from ledeline.functions.times import capture_time, falls_on
 from ledeline.operators.layout import page_links
 from ledeline.operators.manifest import distinct_captures
 from ledeline.operators.ordering import top_per_group
-from ledeline.operators.skew import BROADCAST_ROWS
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
+from ledeline.sources.tables import distinct_days
 from ledeline.workspace import materialize
 
 _FEW_DAYS = 31
@@ -30,19 +30,15 @@ def body_facts(*facts: Column) -> Column:
     return F.when(F.col("html").isNotNull(), F.struct("fetched_at", "fetch_id", *facts))
 
 
-def _worth_shuffling(snapshot_pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """When few captures are wanted, drop the other urls' fetches in the scan, by a broadcast of 8 bytes per capture.
+def _fetches_for(snapshot_pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """Drop, in the scan, the fetches whose url names a day on which none of ``captures`` was taken.
 
     For a few days, a look at the urls alone first finds when they were fetched, so most bodies are not even read.
     """
-    n_captures, n_days = captures.agg(F.count("*"), F.datediff(F.max("index_day"), F.min("index_day")) + 1).first()
-    if n_captures > BROADCAST_ROWS:
-        return snapshot_pages
-    wanted = F.broadcast(captures.select(F.xxhash64("snapshot_url").alias("wanted")))
-    fetches = snapshot_pages.join(wanted, F.xxhash64("url") == F.col("wanted"), "left_semi")
-    if n_captures and n_days <= _FEW_DAYS:
-        fetch_days = [day for (day,) in fetches.select(F.col("fetched_at").cast("date")).distinct().collect()]
-        return fetches.where(falls_on("fetched_at", fetch_days))
+    days = distinct_days(captures, "page_dt")
+    fetches = snapshot_pages.withColumn("page_dt", capture_time(F.col("url"))).where(falls_on("page_dt", days))
+    if len(days) <= _FEW_DAYS:
+        return fetches.where(falls_on("fetched_at", distinct_days(fetches, "fetched_at")))
     return fetches
 
 
@@ -52,6 +48,6 @@ def harvest_captures(manifest: DataFrame, snapshot_pages: DataFrame, profile: Si
     Bodies are shuffled once, by url, for both the choice of the latest and the join. Only listed ones are parsed.
     """
     captures = materialize(distinct_captures(manifest))
-    latest = latest_bodies(_worth_shuffling(snapshot_pages, captures))
+    latest = latest_bodies(_fetches_for(snapshot_pages, captures))
     bodies = latest.select(F.col("url").alias("snapshot_url"), "html")
     return page_links(captures.join(bodies.hint("merge"), "snapshot_url", "left"), profile)

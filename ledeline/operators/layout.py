@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledeline.functions.times import capture_time, moment
 from ledeline.functions.urls import url_authority
 from ledeline.operators.anchors import parse_pages
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 
 OK = "ok"
 EARLY = "early"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledeline.functions.times import capture_time
 from ledeline.operators.anchors import parse_pages
 from ledeline.operators.ordering import running_totals
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.workspace import materialize
 
 _SHEETS_PER_BLOCK = 4096

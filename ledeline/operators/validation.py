@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.times import year_half
 from ledeline.operators.copies import count_copies
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.schemas import LINK_ROWS, check_schema
 
 ROW_CHECKS = ("no_url", "no_hed", "both_roles", "too_early")

@@ -13,11 +13,11 @@ from ledeline.functions.times import days_in, falls_on, half_of, moment, year_ha
 from ledeline.operators.harvest import harvest_captures
 from ledeline.operators.layout import OK, link_rows
 from ledeline.operators.manifest import listings, snapshot_manifest, within_limit
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Journal
 from ledeline.sources.partitioned import PartitionedFolder
 from ledeline.sources.schemas import DATE, INT, LINK_ROWS, STRING, TIME, schema_of
-from ledeline.sources.tables import read_table
+from ledeline.sources.tables import distinct_days, read_table, site_of
 from ledeline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -75,12 +75,11 @@ class Harvester:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, profile: SiteProfile = EXAMPLE_SITE, page_limit: int | None = None
+        cls, spark: SparkSession, folder: str, profile: SiteProfile | None = None, page_limit: int | None = None
     ) -> Harvester:
-        """Read both page tables from a folder of input tables."""
-        return cls(
-            read_table(spark, folder, "index_pages"), read_table(spark, folder, "snapshot_pages"), profile, page_limit
-        )
+        """Read both page tables from a folder of input tables, and also the profile unless one is given."""
+        pages = (read_table(spark, folder, name) for name in ("index_pages", "snapshot_pages"))
+        return cls(*pages, profile or site_of(spark, folder), page_limit)
 
     def captures(self, days: list[date]) -> DataFrame:
         """The parsed captures listed on ``days``, as ``harvest_captures`` gives them. No other page is parsed."""
@@ -153,7 +152,7 @@ class Harvester:
             new_urls = new_bodies.select(F.col("url").alias("snapshot_url")).distinct()
             relisted = listings(self.index_pages, self.profile).join(new_urls, "snapshot_url", "left_semi")
             touched = touched.union(relisted.select("index_day"))
-        days = sorted(row.index_day for row in touched.distinct().collect())
+        days = distinct_days(touched, "index_day")
         self.store_days(days, output)
         output.note(caught_up=marks | {table: mark for table, mark in reached.items() if mark})
         return days

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledeline.operators import validation
 from ledeline.operators.legacy import judge_legacy_rows, with_positions
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.link_files import write_half_years
 from ledeline.sources.schemas import LINK_CONTENT
 from ledeline.sources.tables import write_result

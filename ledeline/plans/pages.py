@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledeline.functions.times import capture_time
 from ledeline.operators.harvest import latest_bodies
 from ledeline.operators.layout import OK, judge_pages, link_rows, page_links, with_capture_time
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.reports.coverage import refetch_queue
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.page_tree import load_page_tree, save_page_tree
 from ledeline.sources.tables import write_result
 from ledeline.workspace import materialize

@@ -16,7 +16,7 @@ from ledeline.operators.enrich import clean_links, enrich_links
 from ledeline.operators.legacy import with_parsed_times, with_positions
 from ledeline.plans.archive import LinkArchive
 from ledeline.plans.backfill import Harvester, HarvestOutput
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Folder
 from ledeline.sources.schemas import LINK_ROWS
 from ledeline.sources.tables import read_declared, write_result

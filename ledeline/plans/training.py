@@ -15,8 +15,8 @@ from ledeline.models.logistic import Predictions
 from ledeline.models.promotion import predict_promotion
 from ledeline.operators import reruns
 from ledeline.operators.enrich import clean_links
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
 from ledeline.reports.stays import link_lifetimes
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Journal
 from ledeline.sources.tables import write_result
 from ledeline.workspace import materialize

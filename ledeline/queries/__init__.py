@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-They run the jobs and reports with the example site's settings. Whatever a job stores goes to a fresh path in the
-shared folder; call the job itself, or use the command line, to choose the place and the settings.
+They take the site's constants from the folder's ``site.json``, if it has one. Whatever a job stores goes to a fresh
+path in the shared folder; call the job itself, or use the command line, to choose the place.
 """
 
 from __future__ import annotations

@@ -11,12 +11,11 @@ from ledeline.functions.times import falls_on
 from ledeline.operators import calendar, manifest
 from ledeline.plans import pages, process
 from ledeline.plans.backfill import Harvester, HarvestOutput
-from ledeline.profile import EXAMPLE_SITE
 from ledeline.reports import coverage
-from ledeline.sources.tables import fills_days, read_table
+from ledeline.sources.tables import fills_days, read_table, site_of
 from ledeline.workspace import materialize, scratch_path
 
-START = EXAMPLE_SITE.first_day
+# The day before which "the whole archive" ends, unless a query is given another.
 END = date(2018, 1, 1)
 
 
@@ -30,16 +29,16 @@ def _new_output(spark: SparkSession, folder: str, file_format: str = "parquet")
     )
 
 
-def archive_backfill(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+def archive_backfill(spark: SparkSession, folder: str, end: date = END, file_format: str = "parquet") -> DataFrame:
     """Harvest the whole archive into files by half-year, and read them back."""
-    output = _new_output(spark, folder, file_format)
-    Harvester.from_folder(spark, folder).backfill(START, END, output)
+    harvester, output = Harvester.from_folder(spark, folder), _new_output(spark, folder, file_format)
+    harvester.backfill(harvester.profile.first_day, end, output)
     return output.links.read()
 
 
-def archive_backfill_csv(spark: SparkSession, folder: str) -> DataFrame:
+def archive_backfill_csv(spark: SparkSession, folder: str, end: date = END) -> DataFrame:
     """Harvest the whole archive into CSV, for readers without Parquet, and read it back."""
-    return archive_backfill(spark, folder, "csv")
+    return archive_backfill(spark, folder, end, "csv")
 
 
 def archive_catch_up(spark: SparkSession, folder: str, since: datetime = datetime(2018, 3, 8)) -> DataFrame:
@@ -65,23 +64,25 @@ def harvest_day(
 
 def harvest_requested_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The days, captures and links of every harvest request, by half-year."""
-    return coverage.requested_runs(read_table(spark, folder, "harvest_runs"), *_page_tables(spark, folder))
+    runs = read_table(spark, folder, "harvest_runs")
+    return coverage.requested_runs(runs, *_page_tables(spark, folder), site_of(spark, folder))
 
 
-def pages_to_link_types(spark: SparkSession, folder: str) -> DataFrame:
+def pages_to_link_types(spark: SparkSession, folder: str, end: date = END) -> DataFrame:
     """Harvest the whole archive, then clean and label the harvested links."""
     harvester, output = Harvester.from_folder(spark, folder), _new_output(spark, folder)
-    return process.pages_to_link_types(harvester, START, END, output, scratch_path(spark, "labelled"))
+    start = harvester.profile.first_day
+    return process.pages_to_link_types(harvester, start, end, output, scratch_path(spark, "labelled"))
 
 
 def day_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every day of every harvest request, with its index url and half-year."""
-    return calendar.day_calendar(read_table(spark, folder, "harvest_runs"))
+    return calendar.day_calendar(read_table(spark, folder, "harvest_runs"), site_of(spark, folder))
 
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The captures that the index pages list, in each day's order."""
-    return manifest.snapshot_manifest(read_table(spark, folder, "index_pages"))
+    return manifest.snapshot_manifest(read_table(spark, folder, "index_pages"), site_of(spark, folder))
 
 
 def first_n_snapshots(spark: SparkSession, folder: str, page_limit: int | None = 10) -> DataFrame:
@@ -91,14 +92,15 @@ def first_n_snapshots(spark: SparkSession, folder: str, page_limit: int | None =
 
 def attach_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Listed captures matched with stored bodies, and those of either kind without a match."""
-    return coverage.attach_snapshots(*_page_tables(spark, folder))
+    return coverage.attach_snapshots(*_page_tables(spark, folder), site_of(spark, folder))
 
 
-def harvest_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def harvest_coverage(spark: SparkSession, folder: str, end: date = END) -> DataFrame:
     """How many of each day's listed captures were fetched and parsed."""
-    return coverage.harvest_coverage(*_page_tables(spark, folder), START, END)
+    site = site_of(spark, folder)
+    return coverage.harvest_coverage(*_page_tables(spark, folder), site.first_day, end, site)
 
 
 def refetch_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The listed captures that still lack a usable body."""
-    return pages.plan_refetches(*_page_tables(spark, folder), scratch_path(spark, "work-list"))
+    return pages.plan_refetches(*_page_tables(spark, folder), scratch_path(spark, "work-list"), site_of(spark, folder))

@@ -15,25 +15,26 @@ from ledeline.plans import process, training
 from ledeline.queries.inputs import cleaned, counted, harvested
 from ledeline.reports.stays import link_lifetimes
 from ledeline.sources.link_files import with_year_half, write_half_years
-from ledeline.sources.tables import read_table, table_path
+from ledeline.sources.tables import read_table, site_of, table_path
 from ledeline.workspace import materialize, scratch_path
 
 
 def process_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every link appearance, cleaned, enriched and labelled as fixture or story."""
-    return process.process_links(spark, table_path(folder, "raw_links"), scratch_path(spark, "labelled"))
+    output = scratch_path(spark, "labelled")
+    return process.process_links(spark, table_path(folder, "raw_links"), output, site_of(spark, folder))
 
 
 def process_half_year(spark: SparkSession, folder: str, half: str = "H2Y2010") -> DataFrame:
     """Store the links by half-year, then load and label one half-year alone."""
     archive = scratch_path(spark, "links")
     write_half_years(harvested(spark, folder), archive)
-    return process.process_half_year(spark, archive, half)
+    return process.process_half_year(spark, archive, half, site_of(spark, folder))
 
 
 def enrich_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every web link's appearances with repaired url, host, flags and ids."""
-    return enrich.enrich_links(harvested(spark, folder))
+    return enrich.enrich_links(harvested(spark, folder), site_of(spark, folder))
 
 
 def link_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +44,12 @@ def link_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct link's cluster and final label."""
-    return link_types.classify_links(cleaned(spark, folder))
+    return link_types.classify_links(cleaned(spark, folder), site_of(spark, folder))
 
 
 def classify_links_by_half_year(spark: SparkSession, folder: str) -> DataFrame:
     """The links of every half-year, labelled by that half-year's own model."""
-    return link_types.classify_links_within(with_year_half(cleaned(spark, folder)), "year_half")
+    return link_types.classify_links_within(with_year_half(cleaned(spark, folder)), "year_half", site_of(spark, folder))
 
 
 def link_clusters_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def link_clusters_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the link model, and describe its two clusters."""
-    return training.fit_link_model(harvested(spark, folder), scratch_path(spark, "model"))
+    return training.fit_link_model(harvested(spark, folder), scratch_path(spark, "model"), site_of(spark, folder))
 
 
 def cluster_model_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,8 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the model of the first harvest, and label the re-harvested links with it."""
     model_path = scratch_path(spark, "model")
     LinkModel.fit(counted(spark, folder)).save(spark, model_path)
-    return training.score_reruns(harvested(spark, folder), read_table(spark, folder, "rerun_links"), model_path)
+    rerun_links = read_table(spark, folder, "rerun_links")
+    return training.score_reruns(harvested(spark, folder), rerun_links, model_path, site_of(spark, folder))
 
 
 def label_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,9 +101,9 @@ def promotion_model(spark: SparkSession, folder: str, test_from: datetime = date
 
 def headline_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The topics of story headlines, with their shares of the page and of the splash by half-year."""
-    return topics.topic_trends(cleaned(spark, folder))
+    return topics.topic_trends(cleaned(spark, folder), profile=site_of(spark, folder))
 
 
 def recover_rejected_page_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The links of pages that lack a landmark, with the roles that a model of the other pages gives them."""
-    return role_recovery.recover_roles(read_table(spark, folder, "snapshot_pages")).rows
+    return role_recovery.recover_roles(read_table(spark, folder, "snapshot_pages"), site_of(spark, folder)).rows

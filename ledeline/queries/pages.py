@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ledeline.functions.times import capture_time
 from ledeline.operators import anchors, layout
 from ledeline.plans import pages
-from ledeline.profile import EXAMPLE_SITE
 from ledeline.reports import coverage
-from ledeline.sources.tables import read_table
+from ledeline.sources.tables import read_table, site_of
 from ledeline.workspace import scratch_path
 
 
@@ -20,43 +19,44 @@ def _fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """Every anchor of every fetched page, in document order."""
-    return anchors.extract_anchors(_fetches(spark, folder))
+    return anchors.extract_anchors(_fetches(spark, folder), site_of(spark, folder))
 
 
 def page_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each fetched page can give links, and if not, why."""
-    return pages.check_pages(_fetches(spark, folder), scratch_path(spark, "quarantine"))
+    return pages.check_pages(_fetches(spark, folder), scratch_path(spark, "quarantine"), site_of(spark, folder))
 
 
 def snapshots_to_links(spark: SparkSession, folder: str) -> DataFrame:
     """The link rows of every accepted page, marked as top or splash."""
-    return pages.extract_links(_fetches(spark, folder), scratch_path(spark, "quarantine"))
+    return pages.extract_links(_fetches(spark, folder), scratch_path(spark, "quarantine"), site_of(spark, folder))
 
 
 def splash_links(spark: SparkSession, folder: str) -> DataFrame:
     """The links of each page's main headline."""
-    return layout.splash_links(_fetches(spark, folder))
+    return layout.splash_links(_fetches(spark, folder), site_of(spark, folder))
 
 
 def top_links_early(spark: SparkSession, folder: str) -> DataFrame:
     """The small headlines of old-layout pages, between the last advert and the logo."""
-    found = layout.top_links(_fetches(spark, folder), layout.EARLY)
+    found = layout.top_links(_fetches(spark, folder), layout.EARLY, site_of(spark, folder))
     return found.select("fetch_id", "pos", "href", "text", "stop_pos", "logo_pos")
 
 
 def top_links_recent(spark: SparkSession, folder: str) -> DataFrame:
     """The small headlines of new-layout pages, inside the headline container."""
-    return layout.top_links(_fetches(spark, folder), layout.RECENT).select("fetch_id", "pos", "page_dt", "href", "text")
+    found = layout.top_links(_fetches(spark, folder), layout.RECENT, site_of(spark, folder))
+    return found.select("fetch_id", "pos", "page_dt", "href", "text")
 
 
 def layout_drift(spark: SparkSession, folder: str) -> DataFrame:
     """By month, whether the markup matches the layout that the capture time selects."""
-    return coverage.layout_drift(_fetches(spark, folder))
+    return coverage.layout_drift(_fetches(spark, folder), site_of(spark, folder))
 
 
 def unlinked_splash_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """The main headlines that carry no link."""
-    return coverage.unlinked_splash_headlines(_fetches(spark, folder))
+    return coverage.unlinked_splash_headlines(_fetches(spark, folder), site_of(spark, folder))
 
 
 def page_store_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,5 +68,5 @@ def page_store_scan(spark: SparkSession, folder: str) -> DataFrame:
         capture_time(F.col("url")).alias("page_dt"),
         F.length("html").cast("bigint").alias("n_bytes"),
         F.sha2("html", 256).alias("sha256"),
-        layout.has_content(F.col("html"), EXAMPLE_SITE).alias("has_content"),
+        layout.has_content(F.col("html"), site_of(spark, folder)).alias("has_content"),
     )

@@ -11,9 +11,9 @@ from ledeline.models import features, link_types
 from ledeline.operators import anchors, calendar, enrich, layout, manifest
 from ledeline.operators.skew import look_up
 from ledeline.plans import process
-from ledeline.profile import EXAMPLE_SITE
 from ledeline.queries.inputs import cleaned, counted, harvested
-from ledeline.sources.tables import read_table, table_path
+from ledeline.queries.labels import classify_links, enrich_links
+from ledeline.sources.tables import read_table, site_of, table_path
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last day of each half-year batch of every harvest request."""
-    return calendar.run_batches(read_table(spark, folder, "harvest_runs"))
+    return calendar.run_batches(read_table(spark, folder, "harvest_runs"), site_of(spark, folder))
 
 
 def year_half(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def year_half(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_link_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The index anchors that point into the archive, before their names are read as times."""
     sheets = anchors.parse_pages(read_table(spark, folder, "index_pages").select("fetch_id", "html"))
-    kept = F.filter("anchors", lambda anchor: manifest.links_into_archive(anchor, EXAMPLE_SITE))
+    kept = F.filter("anchors", lambda anchor: manifest.links_into_archive(anchor, site_of(spark, folder)))
     return sheets.select("fetch_id", F.inline(kept)).select("fetch_id", "pos", "href", "text")
 
 
@@ -46,7 +46,7 @@ def snapshot_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The fetches whose bytes look like a front page, with their size."""
-    kept = _pages(spark, folder).where(layout.has_content(F.col("html"), EXAMPLE_SITE))
+    kept = _pages(spark, folder).where(layout.has_content(F.col("html"), site_of(spark, folder)))
     return kept.select("fetch_id", "page_dt", F.length("html").alias("n_bytes"))
 
 
@@ -55,17 +55,18 @@ def min_anchor_gate(spark: SparkSession, folder: str) -> DataFrame:
     sizes = anchors.parse_pages(_pages(spark, folder)).select(
         "fetch_id", "page_dt", F.size("anchors").alias("n_anchors")
     )
-    return sizes.where(F.col("n_anchors") >= EXAMPLE_SITE.min_anchors)
+    return sizes.where(F.col("n_anchors") >= site_of(spark, folder).min_anchors)
 
 
 def logo_boundary(spark: SparkSession, folder: str) -> DataFrame:
     """Where each page has its logo and the last advert above it; null where it has none."""
-    return layout.find_roles(_pages(spark, folder)).select("fetch_id", "page_dt", "stop_pos", "logo_pos")
+    pages = layout.find_roles(_pages(spark, folder), site_of(spark, folder))
+    return pages.select("fetch_id", "page_dt", "stop_pos", "logo_pos")
 
 
 def layout_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """The layout that each page's time selects, and how many top and splash links its rules find."""
-    pages = layout.find_roles(_pages(spark, folder).dropna())
+    pages = layout.find_roles(_pages(spark, folder).dropna(), site_of(spark, folder))
     return pages.select(
         "fetch_id", "page_dt", "layout", F.size("top").alias("top_links"), F.size("splash").alias("splash_links")
     )
@@ -73,7 +74,7 @@ def layout_dispatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_records(spark: SparkSession, folder: str) -> DataFrame:
     """The link rows of the accepted pages, straight from the scan and with nothing stored."""
-    return layout.link_rows(layout.page_links(_pages(spark, folder)), "fetch_id", "page_dt")
+    return layout.link_rows(layout.page_links(_pages(spark, folder), site_of(spark, folder)), "fetch_id", "page_dt")
 
 
 def read_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +106,12 @@ def url_host(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_url_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each appearance's url lacks a host."""
-    return enrich.enrich_links(harvested(spark, folder)).select(*PLACE, "url", "bad_url")
+    return enrich_links(spark, folder).select(*PLACE, "url", "bad_url")
 
 
 def self_link_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each appearance links to one of the site's own hosts."""
-    return enrich.enrich_links(harvested(spark, folder)).select(*PLACE, "host", "is_self_link")
+    return enrich_links(spark, folder).select(*PLACE, "host", "is_self_link")
 
 
 def link_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,27 +158,28 @@ def l1_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def correct_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The links of the long-term cluster that the letter-case rule turns into stories."""
-    labelled = link_types.classify_links(cleaned(spark, folder))
+    labelled = classify_links(spark, folder)
     return labelled.where(F.col("long_cluster") & (F.col("link_type") == link_types.SHORT_TERM))
 
 
 def link_type_labels(spark: SparkSession, folder: str) -> DataFrame:
     """How many links and appearances of each cluster get each label."""
-    outcomes = link_types.classify_links(cleaned(spark, folder)).groupBy("long_cluster", "link_type")
+    outcomes = classify_links(spark, folder).groupBy("long_cluster", "link_type")
     return outcomes.agg(F.count("*").alias("n_links"), F.sum("appearances").alias("appearances"))
 
 
 def distinct_link_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each link id's label."""
-    labelled = link_types.classify_links(cleaned(spark, folder))
+    labelled = classify_links(spark, folder)
     return labelled.select(links.link_id(F.col("url"), F.col("hed")).alias("link_id"), "link_type")
 
 
 def attach_link_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each appearance with the label of its link, with nothing stored."""
-    return process.label_appearances(harvested(spark, folder)).select(*PLACE, "link_id", "link_type")
+    labelled = process.label_appearances(harvested(spark, folder), site_of(spark, folder))
+    return labelled.select(*PLACE, "link_id", "link_type")
 
 
 def preview_links(spark: SparkSession, folder: str) -> DataFrame:
     """The first five rows of the labelled table."""
-    return process.preview(process.label_appearances(harvested(spark, folder)))
+    return process.preview(process.label_appearances(harvested(spark, folder), site_of(spark, folder)))

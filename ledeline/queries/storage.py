@@ -14,7 +14,7 @@ from ledeline.plans.archive import LinkArchive
 from ledeline.plans.catalog import LinkCatalog
 from ledeline.queries.inputs import first_harvest_archive, harvested
 from ledeline.sources.link_files import export_links, read_link_files, with_year_half, write_half_years
-from ledeline.sources.tables import read_table, table_path
+from ledeline.sources.tables import read_table, site_of, table_path
 from ledeline.workspace import scratch_path
 
 
@@ -89,4 +89,4 @@ def update_link_catalog(
 
 def validate_link_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each half-year of links keeps the harvest's rules."""
-    return intake.validate_links(harvested(spark, folder), scratch_path(spark, "failures"))
+    return intake.validate_links(harvested(spark, folder), scratch_path(spark, "failures"), site_of(spark, folder))

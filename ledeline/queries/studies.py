@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledeline.queries.inputs import cleaned, harvested
 from ledeline.reports import captures, estimates, headlines, host_graph, hosts, stays, stories, urls
-from ledeline.sources.tables import write_result
+from ledeline.sources.tables import site_of, write_result
 from ledeline.workspace import scratch_path
 
 
@@ -92,12 +92,12 @@ def legacy_link_id_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def story_source_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The outlets that supply each half-year's stories, permanent links set aside."""
-    return hosts.story_source_shares(cleaned(spark, folder))
+    return hosts.story_source_shares(cleaned(spark, folder), site_of(spark, folder))
 
 
 def top_hosts_by_half_year(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most linked outside hosts of each half-year, and how they moved."""
-    return hosts.top_hosts_by_half_year(cleaned(spark, folder))
+    return hosts.top_hosts_by_half_year(cleaned(spark, folder), profile=site_of(spark, folder))
 
 
 def host_exposure_time(spark: SparkSession, folder: str) -> DataFrame:

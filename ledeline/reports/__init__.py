@@ -2,5 +2,5 @@
 
 An argument named ``links`` holds link rows as harvested; one named ``clean`` holds them after ``clean_links``.
 Where a window has no partition columns, or a table is broadcast without being counted, it has one row per day,
-month or half-year, so the calendar bounds it.
+month or half-year, or is a top list of fixed length.
 """

@@ -14,7 +14,7 @@ from ledeline.operators.harvest import body_facts, harvest_captures
 from ledeline.operators.layout import OK, RECENT, has_content, judge_pages, with_capture_time
 from ledeline.operators.manifest import listings, snapshot_manifest
 from ledeline.operators.ordering import running_totals
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.workspace import materialize
 
 MAX_FETCH_ATTEMPTS = 8

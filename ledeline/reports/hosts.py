@@ -13,7 +13,7 @@ from ledeline.operators.captures import MAX_GAP_HOURS, capture_sequence
 from ledeline.operators.enrich import clean_links, with_host, with_known_host
 from ledeline.operators.ordering import top_per_group
 from ledeline.operators.skew import sized_for_join
-from ledeline.profile import EXAMPLE_SITE, SiteProfile
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.workspace import materialize
 
 # The value of a column that is summed over. No host can equal it, as hosts are lower-case.

@@ -48,46 +48,56 @@ def story_threads(clean: DataFrame) -> DataFrame:
     return threaded.select(*LINK, "thread").join(threads, "thread").drop("thread")
 
 
-def _with_rarest_terms(headlines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each headline's ``rarest`` words, as many as it can lose and still match, and two more."""
+def _rarest_first(headlines: DataFrame) -> DataFrame:
+    """Each ``headline`` (``size``, ``id``, ``first_seen``) with its ``terms`` from the rarest to the commonest."""
     words = headlines.select("id", "first_seen", F.explode("terms").alias("term"))
-    ranked = words.join(words.groupBy("term").count(), "term").groupBy("id", "first_seen")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("terms"))
-    size = F.size("terms")
-    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
-    return ranked.select("id", "first_seen", size.alias("size"), F.slice("terms", 1, spare + 2).alias("rarest"))
+    return (
+        words.join(words.groupBy("term").count(), "term")
+        .groupBy("id", "first_seen")
+        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("terms"))
+        .select(F.struct("size", "id", "first_seen").alias("headline"), "terms")
+    )
 
 
-def _signatures(threshold: Fraction) -> Column:
-    """Keys of which matching headlines share at least one: they have two of their ``rarest`` words in common."""
-    rarest, size = F.col("rarest"), F.col("size")
+def _signatures(shared_part: Fraction, threshold: Fraction) -> Column:
+    """Keys such that, if a match holds ``shared_part`` of the words, the rarest shared ones make one of them."""
+    size, lost_part = F.size("terms"), 1 - shared_part
+    spare = F.floor(size * lost_part.numerator / lost_part.denominator).cast("int")
+    singles = F.transform(F.slice("terms", 1, spare + 1), lambda word: F.xxhash64(word))
     pairs = F.flatten(
-        F.transform(rarest, lambda b, place: F.transform(F.slice(rarest, 1, place), lambda a: F.xxhash64(a, b)))
+        F.transform(
+            F.slice("terms", 1, spare + 2),
+            lambda second, place: F.transform(F.slice("terms", 1, place), lambda first: F.xxhash64(first, second)),
+        )
     )
-    singles = F.transform(F.slice(rarest, 1, F.size(rarest) - 1), lambda word: F.xxhash64(word))
     may_match_long = size * threshold.denominator > _MAX_TERMS_FOR_WORD_PAIRS * threshold.numerator
     is_long = size > _MAX_TERMS_FOR_WORD_PAIRS
     return F.when(is_long, singles).when(may_match_long, F.concat(pairs, singles)).otherwise(pairs)
 
 
 def _candidates(headlines: DataFrame, threshold: Fraction, within_hours: int) -> DataFrame:
-    """The ids of headlines that share a signature, have compatible sizes, and of which ``b`` soon follows ``a``."""
-    signed = materialize(
-        _with_rarest_terms(headlines, threshold).select(
-            F.struct("id", "first_seen", "size").alias("headline"),
-            time_slot(F.col("first_seen"), within_hours).alias("slot"),
-            F.explode_outer(_signatures(threshold)).alias("signature"),
+    """The ids of a ``shorter`` and a ``longer`` headline that share a signature and are close in size and time.
+
+    The shorter must share a larger part of its words, so it has fewer signatures and is the one filed in two slots.
+    """
+    ranked = materialize(_rarest_first(headlines))
+    time, reach = F.col("headline.first_seen"), hours(within_hours)
+
+    def filed(side: str, shared_part: Fraction, *times: Column) -> DataFrame:
+        return (
+            ranked.select("headline", F.explode_outer(_signatures(shared_part, threshold)).alias("signature"))
+            .withColumn("slot", F.explode(F.array(*[time_slot(when, 2 * within_hours) for when in times])))
+            .withColumnRenamed("headline", side)
         )
-    )
-    own_and_next = F.explode(F.array("slot", F.col("slot") + 1))
-    earlier = signed.withColumnRenamed("headline", "a").withColumn("slot", own_and_next)
-    a, b = F.col("a"), F.col("b")
-    smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+
+    as_longer = filed("longer", threshold, time)
+    as_shorter = filed("shorter", 2 * threshold / (1 + threshold), time - reach, time + reach)
+    shorter, longer = F.col("shorter"), F.col("longer")
     return (
-        join_in_tiles(earlier, signed.withColumnRenamed("headline", "b"), ["slot", "signature"])
-        .where((a["id"] != b["id"]) & b["first_seen"].between(a["first_seen"], a["first_seen"] + hours(within_hours)))
-        .where(smaller * threshold.denominator >= larger * threshold.numerator)
-        .select(a["id"].alias("id_a"), b["id"].alias("id_b"))
+        join_in_tiles(as_longer, as_shorter, ["slot", "signature"])
+        .where((shorter < longer) & (F.abs(longer["first_seen"] - shorter["first_seen"]) <= reach))
+        .where(shorter["size"] * threshold.denominator >= longer["size"] * threshold.numerator)
+        .select(shorter["id"].alias("shorter"), longer["id"].alias("longer"))
         .distinct()
     )
 
@@ -111,15 +121,16 @@ def same_story_headlines(links: DataFrame, min_similarity: float = 0.6, within_h
     )
     headlines = materialize(worded).where(F.size("terms") >= MIN_TERMS)
     pairs = _candidates(headlines, threshold, within_hours)
-    for side in "ab":
-        pairs = pairs.join(headlines.toDF(*[f"{name}_{side}" for name in headlines.columns]), f"id_{side}")
-
-    shared = F.size(F.array_intersect("terms_a", "terms_b"))
-    either = F.size("terms_a") + F.size("terms_b") - shared
-    in_order = (F.col("first_seen_a") < F.col("first_seen_b")) | (F.col("hed_a") < F.col("hed_b"))
-    return pairs.where(in_order & (shared * threshold.denominator >= either * threshold.numerator)).select(
-        "hed_a",
-        "hed_b",
+    for side in pairs.columns:
+        described = headlines.select(F.col("id").alias(side), F.struct("first_seen", "hed", "terms").alias("headline"))
+        pairs = pairs.join(described, side).withColumn(side, F.col("headline")).drop("headline")
+
+    shared = F.size(F.array_intersect("shorter.terms", "longer.terms"))
+    either = F.size("shorter.terms") + F.size("longer.terms") - shared
+    earlier, later = F.least("shorter", "longer"), F.greatest("shorter", "longer")
+    return pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(
+        earlier["hed"].alias("hed_a"),
+        later["hed"].alias("hed_b"),
         (shared / either).alias("similarity"),
-        seconds_between(F.col("first_seen_a"), F.col("first_seen_b")).alias("seconds_apart"),
+        seconds_between(earlier["first_seen"], later["first_seen"]).alias("seconds_apart"),
     )

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Folder
 from ledeline.sources.schemas import TABLES, check_schema
 
+PROFILE_FILE = "site.json"
+
 # From about this size on, each of an archive's several thousand days is enough for a file of its own.
 _BYTES_TO_FILL_DAYS = 32 * 2**30
 
@@ -31,6 +36,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(folder, name), TABLES[name])
 
 
+def site_of(spark: SparkSession, folder: str) -> SiteProfile:
+    """The profile that a folder of input tables keeps in ``site.json``; without one, the example site."""
+    tables = Folder(spark, folder)
+    return SiteProfile.from_json(tables.read_text(PROFILE_FILE)) if tables.has(PROFILE_FILE) else EXAMPLE_SITE
+
+
 def write_result(rows: DataFrame, path: str) -> DataFrame:
     """Store a job's result as Parquet and return the stored table.
 
@@ -51,6 +62,11 @@ def fills_days(spark: SparkSession, folder: str, name: str) -> bool:
     return Folder(spark, table_path(folder, name)).size() >= _BYTES_TO_FILL_DAYS
 
 
+def distinct_days(rows: DataFrame, column: str) -> list[date]:
+    """The days on which a date or time column falls, in order. The calendar bounds their number."""
+    return sorted(day for (day,) in rows.select(rows[column].cast("date")).distinct().collect())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

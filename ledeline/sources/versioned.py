@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ledeline.functions.times import falls_on, year_half
 from ledeline.sources.folders import Folder, Journal
 from ledeline.sources.partitioned import partitions_on, sized_for_writing
-from ledeline.sources.tables import no_rows
+from ledeline.sources.tables import distinct_days, no_rows
 
 
 class VersionedTable:
@@ -115,8 +115,8 @@ class DatedTable(VersionedTable):
         self._day = F.col(time).cast("date")
 
     def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that ``rows`` would be filed under, in order. The calendar bounds their number."""
-        return sorted(day for (day,) in rows.select(self._day).distinct().collect())
+        """The days that ``rows`` would be filed under, in order."""
+        return distinct_days(rows, self._time)
 
     def partitions_on(self, days: Collection[date]) -> set[str]:
         """The names of the partitions that hold, or would hold, ``days``."""

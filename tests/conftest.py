@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-Xmn400m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -43,6 +43,14 @@ def test_process_takes_the_site_from_a_profile_file(spark, run, sample_tables, t
     assert own_hosts.collect() == [("legal.example.org",)]
 
 
+def test_queries_take_the_site_from_the_folder_of_tables(spark, run, sample_tables, tmp_path):
+    shutil.copy(f"{sample_tables}/raw_links.parquet", tmp_path)
+    (tmp_path / "site.json").write_text(json.dumps({"site_token": "legal"}))
+    run("query", "self_link_flag", tmp_path, "--output", tmp_path / "out")
+    own_hosts = spark.read.parquet(str(tmp_path / "out")).where("is_self_link").select("host").distinct()
+    assert own_hosts.collect() == [("legal.example.org",)]
+
+
 def test_profile_fields_get_their_types():
     fields = {"stop_hosts": ["a"], "first_day": "2000-01-02", "recent_layout_from": "2005-01-01 10:00:00"}
     expected = SiteProfile(stop_hosts=("a",), first_day=date(2000, 1, 2), recent_layout_from=at("2005-01-01 10:00"))

@@ -12,11 +12,12 @@ from ledeline.functions.times import days_in
 from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.plans.pages import plan_refetches
 from ledeline.queries import harvest
-from ledeline.queries.harvest import END, START
 from ledeline.sources.tables import read_table
 from tests.page_model import Crawl, half_of, time_in
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
+START, END = date(2001, 11, 18), date(2018, 1, 1)
+
 
 @pytest.fixture(scope="module")
 def crawl(tables):

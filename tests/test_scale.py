@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledeline import workspace
+from ledeline.functions.times import moment
 from ledeline.operators import harvest as harvest_operators
 from ledeline.operators.ordering import in_time_order, running_totals
 from ledeline.operators.skew import broadcast_if_few, join_in_tiles, look_up, repeat_rows
@@ -17,6 +18,7 @@ from ledeline.plans.backfill import Harvester
 from ledeline.queries import harvest, labels, steps, studies
 from ledeline.queries.definitions import sql_for
 from ledeline.queries.inputs import cleaned
+from ledeline.reports.stories import same_story_headlines
 from ledeline.sources.tables import read_table
 from tests.page_model import Crawl
 from tests.support import assert_same_rows, sql_rows
@@ -83,11 +85,17 @@ def test_repeat_rows_numbers_every_copy(spark):
     assert sorted(copies.collect()) == [*(("often", number) for number in range(25)), ("once", 0)]
 
 
-def test_a_harvest_too_large_for_the_url_broadcast_gives_the_same(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(harvest_operators, "BROADCAST_ROWS", 0)
+def test_a_harvest_of_many_days_gives_the_same_without_looking_up_fetch_days(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(harvest_operators, "_FEW_DAYS", 0)
     assert_same_rows(harvest.archive_backfill(spark, awkward_tables), Crawl(awkward_tables).archive())
 
 
+def test_headlines_from_one_template_are_not_all_compared(spark):
+    headline = F.format_string("Storm warning issued for a%d b%d", "id", "id")
+    links = spark.range(60_000).select(moment("2010-01-01").alias("page_dt"), headline.alias("hed"))
+    assert same_story_headlines(links).isEmpty()
+
+
 @pytest.mark.parametrize(
     "name", ["odd_snapshots", "top_hosts_by_half_year", "headline_term_bursts", "same_story_headlines"]
 )
