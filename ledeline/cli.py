@@ -21,8 +21,9 @@ from ledeline.queries import named_queries
 from ledeline.session import build_session
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.link_files import export_links, write_half_years
-from ledeline.sources.schemas import LINK_ROWS, TABLES
+from ledeline.sources.schemas import LINK_ROWS, TABLES, schema_of
 from ledeline.sources.tables import PROFILE_FILE, read_declared, read_table, site_of, write_result
+from ledeline.sources.versioned import VersionedTable
 from ledeline.streaming.counts import LinkCounts, LinkTypes
 from ledeline.streaming.inputs import arriving_files
 from ledeline.streaming.links import EnrichedLinks, HourlyHostCounts
@@ -162,9 +163,9 @@ class Commands:
         """Rewrite a maintained archive into fewer files without copies."""
         LinkArchive(self.spark, archive).compact(half).show(100)
 
-    def unused_folders(self, archive: str) -> None:
-        """List the folders of a maintained archive that hold only replaced data."""
-        print(*LinkArchive(self.spark, archive).table.unused_folders(), sep="\n")
+    def unused_folders(self, table: str) -> None:
+        """List the folders of a maintained archive, a catalog or a stream's table that hold only replaced data."""
+        print(*VersionedTable(self.spark, table, schema_of()).unused_folders(), sep="\n")
 
     def load_catalog(self, links: str, catalog: str, start: date = date.min, end: date = date.max) -> None:
         """Add a period of link rows to the catalog of distinct links."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.graphs.cooccurrence import Graph
-from ledeline.operators.skew import broadcast_if_few, join_in_tiles
+from ledeline.operators.skew import broadcast_if_few, join_in_tiles, join_summary
 from ledeline.workspace import write_out
 
 _NOISE = 1e-12
@@ -114,7 +114,8 @@ def _starting_division(graph: Graph) -> DataFrame:
     if graph.cliques is None:
         return tied.withColumn("community", F.col("node"))
     named = graph.cliques.groupBy("group").agg(F.struct(F.count("*"), F.min("node").alias("name")).alias("clique"))
-    largest = graph.cliques.join(named, "group").groupBy("node").agg(F.max("clique")["name"].alias("community"))
+    largest = join_summary(graph.cliques, named, "group").groupBy("node")
+    largest = largest.agg(F.max("clique")["name"].alias("community"))
     return write_out(tied.join(largest, "node", "left").withColumn("community", F.coalesce("community", "node")))
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.operators.skew import join_in_tiles
+from ledeline.operators.skew import join_in_tiles, join_summary
 from ledeline.workspace import materialize
 
 # Groups of up to this many nodes are written out as edges.
@@ -31,7 +31,7 @@ class Graph:
     @classmethod
     def of_groups(cls, members: DataFrame, max_paired: int = MAX_PAIRED_GROUP) -> Graph:
         """Build the graph from distinct (``group``, ``node``) rows."""
-        sized = materialize(members.join(members.groupBy("group").count(), "group"))
+        sized = materialize(join_summary(members, members.groupBy("group").count(), "group"))
         nodes = sized.groupBy("node").agg(F.sum(F.col("count") - 1).alias("strength"))
         small = sized.where(F.col("count") <= max_paired).drop("count")
         large = sized.where(F.col("count") > max_paired).drop("count")
@@ -51,7 +51,7 @@ class Graph:
         present = self.cliques.join(kinds, "node").groupBy("group", "kind").count()
         meetings = join_in_tiles(present.drop("count"), present.withColumnRenamed("kind", "other_kind"), ["group"])
         touching = materialize(meetings.drop("group").distinct())
-        in_cliques = kinds.join(touching.groupBy("kind").agg((F.sum("count") - 1).alias("count")), "kind")
+        in_cliques = join_summary(kinds, touching.groupBy("kind").agg((F.sum("count") - 1).alias("count")), "kind")
         elsewhere = (
             self.edges.join(kinds.toDF("a", "kind"), "a", "left")
             .join(kinds.toDF("b", "other_kind"), "b", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.graphs.cooccurrence import Graph
-from ledeline.operators.skew import join_in_tiles
+from ledeline.operators.skew import join_in_tiles, join_summary
 from ledeline.workspace import materialize, write_out
 
 _STEPS_PER_TABLE = 6
@@ -30,7 +30,7 @@ def _through_cliques(graph: Graph, ranks: DataFrame) -> DataFrame:
     """What each member ``b`` of a clique gets from the others: all that the members put in, less its own part."""
     parts = graph.cliques.join(graph.nodes.join(ranks, "node"), "node")
     parts = parts.select("group", F.col("node").alias("b"), (F.col("rank") / F.col("strength")).alias("part"))
-    pooled = parts.join(parts.groupBy("group").agg(F.sum("part").alias("pool")), "group")
+    pooled = join_summary(parts, parts.groupBy("group").agg(F.sum("part").alias("pool")), "group")
     return pooled.select("b", F.lit(1.0).alias("share"), (F.col("pool") - F.col("part")).alias("rank"))
 
 

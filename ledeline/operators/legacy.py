@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledeline.functions.times import parse_time, utc_clock
 from ledeline.operators.copies import count_copies
 from ledeline.operators.ordering import running_totals
-from ledeline.operators.skew import repeat_rows
+from ledeline.operators.skew import join_summary, repeat_rows
 from ledeline.sources.schemas import INDEX_COLUMN, LINK_CONTENT, LINK_ROWS, TIME, check_schema, schema_of
 
 _ROWS_PER_BLOCK = 4096
@@ -46,6 +46,7 @@ def with_positions(rows: DataFrame) -> DataFrame:
     if INDEX_COLUMN in rows.columns:
         order, block = [INDEX_COLUMN, *LINK_CONTENT.names], F.floor(F.col(INDEX_COLUMN) / _ROWS_PER_BLOCK)
     else:
+        # Rows are still ordered by their whole content; the url's start only decides which task sorts them.
         order, block = LINK_CONTENT.names, F.left(F.coalesce("url", F.lit("")), F.lit(16))
     distinct = count_copies(rows.select("page_dt", *order))
     counted = running_totals(distinct, ["page_dt"], block, order, {"rows_so_far": F.col("copies")})
@@ -69,4 +70,4 @@ def union_batches(batches: Mapping[str, DataFrame]) -> DataFrame:
     holders = links.select("page_dt", "batch").distinct().groupBy("page_dt").count()
     shared = holders.where(F.col("count") > 1)
     in_other_batch = F.col("count").isNotNull().alias("in_other_batch")
-    return links.join(shared, "page_dt", "left").select(*links.columns, in_other_batch)
+    return join_summary(links, shared, "page_dt", "left").select(*links.columns, in_other_batch)

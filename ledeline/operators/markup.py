@@ -7,7 +7,7 @@ the markup holds; ``layout`` decides in Spark what that means.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from html.entities import html5
 
@@ -56,14 +56,15 @@ class Page:
     """A page's nodes in document order.
 
     Node ``n`` is the element ``tags[n]`` with the attribute source ``values[n]``, or, where the tag is None,
-    the text ``values[n]``. An element that can have content holds the nodes after it and before ``ends[n]``.
-    Scripts, styles, comments and an unfinished last tag leave no node.
+    the text ``values[n]``. An element that can have content is listed in ``elements`` under its tag, and holds the
+    nodes after it and before ``ends[n]``. Scripts, styles, comments and an unfinished last tag leave no node.
     """
 
     def __init__(self, html: str):
         tags: list[str | None] = []
         values: list[str] = []
         ends: dict[int, int] = {}
+        elements: dict[str, list[int]] = defaultdict(list)
         open_nodes: list[int] = []
         times_open: dict[str, int] = defaultdict(int)
         in_text = False
@@ -83,6 +84,7 @@ class Page:
                     if tag not in VOID_TAGS:
                         times_open[tag] += 1
                         open_nodes.append(len(tags))
+                        elements[tag].append(len(tags))
                     tags.append(tag)
                     values.append(attribute_source)
             if in_text:
@@ -91,7 +93,8 @@ class Page:
                 in_text = True
                 tags.append(None)
                 values.append(_decoded(text))
-        self.tags, self.values, self.ends = tags, values, ends | dict.fromkeys(open_nodes, len(tags))
+        self.tags, self.values, self.elements = tags, values, elements
+        self.ends = ends | dict.fromkeys(open_nodes, len(tags))
 
     def _inside(self, node: int) -> range:
         return range(node + 1, self.ends.get(node, node + 1))
@@ -99,28 +102,35 @@ class Page:
     def _text(self, nodes: range) -> str:
         return "".join([self.values[node] for node in nodes if self.tags[node] is None])
 
-    def _shape(self, node: int) -> object:
-        if self.tags[node] is None:
-            return self.values[node]
-        return self.tags[node], frozenset(_ATTRIBUTES[self.values[node]].items()), len(self._inside(node))
+    def _markup(self, node: int) -> tuple:
+        """An element with all it holds, in a form that ignores how tags and attributes are spelled."""
+        return tuple(
+            (self.tags[inner], frozenset(_ATTRIBUTES[self.values[inner]].items()), len(self._inside(inner)))
+            if self.tags[inner]
+            else self.values[inner]
+            for inner in range(node, self.ends[node])
+        )
 
     def find(self, tag: str, attribute: str, value: str, within: int | None = None) -> int | None:
         """The first ``tag`` element whose ``attribute`` is exactly ``value``, on the page or inside a node."""
-        for node in range(len(self.tags)) if within is None else self._inside(within):
-            if self.tags[node] == tag and _ATTRIBUTES[self.values[node]].get(attribute) == value:
+        scope = range(len(self.tags)) if within is None else self._inside(within)
+        for node in self.elements[tag]:
+            if node in scope and _ATTRIBUTES[self.values[node]].get(attribute) == value:
                 return node
         return None
 
     def anchors(self) -> list[tuple]:
         """Every ``a`` element, as the fields of ``anchors.ANCHOR``."""
-        found: list[tuple] = []
+        hrefs = [_ATTRIBUTES[self.values[node]].get("href") for node in self.elements["a"]]
+        uses = Counter(hrefs)
         markup_ids: dict[tuple, int] = {}
-        for pos, node in enumerate([node for node, tag in enumerate(self.tags) if tag == "a"]):
-            attributes, inside = _ATTRIBUTES[self.values[node]], self._inside(node)
-            markup_id = markup_ids.setdefault((frozenset(attributes.items()), *map(self._shape, inside)), pos)
-            has_sole_element = inside and self.tags[node + 1] and self._inside(node + 1).stop == inside.stop
-            child_src = _ATTRIBUTES[self.values[node + 1]].get("src") if has_sole_element else None
-            found.append((pos, attributes.get("href"), self._text(inside), markup_id, child_src))
+        found = []
+        for pos, (node, href) in enumerate(zip(self.elements["a"], hrefs)):
+            child, end = node + 1, self.ends[node]
+            markup_id = pos if uses[href] == 1 else markup_ids.setdefault(self._markup(node), pos)
+            has_sole_element = child < end and self.tags[child] and self._inside(child).stop == end
+            child_src = _ATTRIBUTES[self.values[child]].get("src") if has_sole_element else None
+            found.append((pos, href, self._text(range(child, end)), markup_id, child_src))
         return found
 
     def landmark(self, node: int | None) -> tuple | None:

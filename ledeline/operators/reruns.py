@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import PLACE
+from ledeline.operators.skew import join_summary
 from ledeline.sources.schemas import LINK_CONTENT, TABLES
 
 
 def _of_winning_run(rows: DataFrame, unit: str, time: str) -> DataFrame:
     """The distinct rows of the run with the latest ``time`` in each ``unit``; ties go to the higher run id."""
     winners = rows.groupBy(unit).agg(F.max(F.struct(time, "run_id"))["run_id"].alias("run_id"))
-    return rows.join(winners, [unit, "run_id"], "left_semi").select(*TABLES["rerun_links"].names).distinct()
+    return join_summary(rows, winners, [unit, "run_id"], "left_semi").select(*TABLES["rerun_links"].names).distinct()
 
 
 def latest_versions(rerun_links: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def latest_days(rerun_links: DataFrame, harvest_runs: DataFrame) -> DataFrame:
 
 def replace_captures(links: DataFrame, versions: DataFrame) -> DataFrame:
     """Swap whole captures for their ``versions``; captures that ``links`` lacks are added."""
-    untouched = links.join(versions.select("page_dt").distinct(), "page_dt", "left_anti")
+    untouched = join_summary(links, versions.select("page_dt").distinct(), "page_dt", "left_anti")
     return untouched.unionByName(versions, allowMissingColumns=True)
 
 
@@ -36,7 +37,7 @@ def differences(links: DataFrame, versions: DataFrame) -> DataFrame:
     """The places that ``replace_captures`` would add, remove or change, with their old and new values."""
     content = F.struct(*LINK_CONTENT.names)
     winners = versions.select("page_dt", "run_id").distinct()
-    before = links.join(winners, "page_dt").distinct().select(*PLACE, "run_id", content.alias("old"))
+    before = links.select(*PLACE, content.alias("old")).join(winners, "page_dt").distinct()
     after = versions.select(*PLACE, "run_id", content.alias("new"))
     old, new = F.col("old"), F.col("new")
     difference = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

@@ -19,9 +19,9 @@ HOT_KEYS = 20_000
 
 def broadcast_if_few(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Measure a one-column table of distinct keys, and give the hint for tables with a few values per key:
-    ``broadcast`` if those are small, and otherwise none."""
+    ``broadcast`` if those are small, and otherwise that of ``join_summary``."""
     size = keys.agg(F.sum(F.octet_length(keys[0].cast("string")) + _ROW_BYTES)).first()[0] or 0
-    return F.broadcast if size <= BROADCAST_ROWS * _ROW_BYTES else lambda table: table
+    return F.broadcast if size <= BROADCAST_ROWS * _ROW_BYTES else lambda table: table.hint("rebalance")
 
 
 def sized_for_join(stored: DataFrame) -> DataFrame:
@@ -29,6 +29,15 @@ def sized_for_join(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that was aggregated to one row per key, such that Spark can split a hot key's rows.
+
+    It does that only when both sides come straight from the join's own shuffle. An aggregation on the same keys
+    would be joined where it lies, so the summary, which is the small side, is dealt out anew.
+    """
+    return rows.join(summary.hint("rebalance"), keys, how)
+
+
 def look_up(
     facts: DataFrame, dimension: DataFrame, key: str, weight: str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
@@ -54,8 +63,8 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_r
     keys = list(keys)
     large = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where(F.col("_tiles") > 1)
     tiles = F.coalesce("_tiles", F.lit(1))
-    salted = left.join(large, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    copied = right.join(large, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    salted = join_summary(left, large, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
+    copied = join_summary(right, large, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return salted.drop("_tiles").hint("merge").join(copied.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
 
 

@@ -13,6 +13,7 @@ from ledeline.functions.times import days_in, falls_on, half_of, moment, year_ha
 from ledeline.operators.harvest import harvest_captures
 from ledeline.operators.layout import OK, link_rows
 from ledeline.operators.manifest import listings, snapshot_manifest, within_limit
+from ledeline.operators.skew import join_summary
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Journal
 from ledeline.sources.partitioned import PartitionedFolder
@@ -150,7 +151,7 @@ class Harvester:
         if marks.get("index_pages") and reached["snapshot_pages"]:
             new_bodies = new_fetches.where(F.col("html").isNotNull())
             new_urls = new_bodies.select(F.col("url").alias("snapshot_url")).distinct()
-            relisted = listings(self.index_pages, self.profile).join(new_urls, "snapshot_url", "left_semi")
+            relisted = join_summary(listings(self.index_pages, self.profile), new_urls, "snapshot_url", "left_semi")
             touched = touched.union(relisted.select("index_day"))
         days = distinct_days(touched, "index_day")
         self.store_days(days, output)

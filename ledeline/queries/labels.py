@@ -56,7 +56,7 @@ def link_clusters_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     """Each link's label by k-means from fixed starting centres, with its distance to the nearer final one."""
     links = materialize(counted(spark, folder))
     distance = F.least("long_distance", "short_distance").alias("distance")
-    labelled = LinkModel.fit_from_fixed_start(links).label(links)
+    labelled = LinkModel.fit_from_fixed_start(links).label(links, site_of(spark, folder))
     return labelled.select(*LINK, "appearances", "long_cluster", distance, "link_type")
 
 

@@ -19,8 +19,9 @@ _CAPTURES_PER_BLOCK = 1024
 
 def links_per_snapshot(links: DataFrame) -> DataFrame:
     """Each capture's rows, places, top and splash links, distinct urls and blank headlines."""
+    is_blank = (F.coalesce("hed", F.lit("")) == "").alias("is_blank")
     return (
-        count_copies(links.withColumn("is_blank", F.coalesce("hed", F.lit("")) == "").drop("hed"))
+        count_copies(links.select(*PLACE, "url", "is_top", "is_splash", is_blank))
         .groupBy("page_dt")
         .agg(
             F.sum("copies").alias("n_rows"),
@@ -63,7 +64,7 @@ def _median(values: Column) -> Column:
 def odd_snapshots(links: DataFrame) -> DataFrame:
     """Captures under two thirds or over one and a half times the median size of their twenty neighbours.
 
-    The captures are cut into blocks that overlap by ten, so every block can judge its own without the others.
+    The captures are cut into blocks that overlap by ten, so every block can assess its own without the others.
     """
     sizes = materialize(links.groupBy("page_dt").agg(F.count_distinct("pos").alias("n_links")))
 
@@ -142,16 +143,10 @@ def front_page_as_of(links: DataFrame) -> DataFrame:
     )
     return (
         links.where(is_featured())
+        .select(*PLACE, *LINK, role_name(prominence()).alias("role"))
         .distinct()
         .join(in_force, "page_dt")
-        .select(
-            "as_of",
-            "pos",
-            "page_dt",
-            seconds_between(taken, as_of).alias("age_seconds"),
-            role_name(prominence()).alias("role"),
-            *LINK,
-        )
+        .select("as_of", "pos", "page_dt", seconds_between(taken, as_of).alias("age_seconds"), "role", *LINK)
     )
 
 

@@ -14,6 +14,9 @@ from ledeline.workspace import materialize
 _LOG_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 2000
 
+# Each task's counters are merged in one place, so there must not be too many tasks.
+_MAX_COUNTER_SETS = 8192
+
 _COUNTED = {"links": LINK, "urls": ["url"], "hosts": ["host"]}
 
 
@@ -43,8 +46,7 @@ def frequent_links(clean: DataFrame, min_share: float = 0.001) -> DataFrame:
     link. A second counts just those candidates and lumps the other rows together, so neither shuffles the long tail.
     """
     hashed = clean.withColumn("link", F.xxhash64(*LINK))
-    summaries = clean.sparkSession.sparkContext.defaultParallelism
-    survivors = hashed.coalesce(summaries).freqItems(["link"], min_share / 2)
+    survivors = hashed.coalesce(_MAX_COUNTER_SETS).freqItems(["link"], min_share / 2)
     candidates = survivors.select(F.explode("link_freqItems").alias("link"))
     marked = hashed.join(F.broadcast(candidates.withColumn("is_candidate", F.lit(True))), "link", "left")
     counts = marked.groupBy(*[F.when(F.col("is_candidate"), F.col(name)).alias(name) for name in LINK])

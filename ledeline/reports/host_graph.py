@@ -10,7 +10,7 @@ from ledeline.graphs.communities import find_communities
 from ledeline.graphs.cooccurrence import Graph
 from ledeline.graphs.pagerank import pagerank
 from ledeline.operators.enrich import with_known_host
-from ledeline.operators.skew import join_in_tiles
+from ledeline.operators.skew import join_in_tiles, join_summary
 from ledeline.workspace import materialize
 
 
@@ -76,7 +76,7 @@ def host_communities(clean: DataFrame) -> DataFrame:
     graph = _host_graph(clean)
     placed = find_communities(graph)
     circles = placed.groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
-    return graph.nodes.join(placed.join(circles, "community"), "node", "left").select(
+    return graph.nodes.join(join_summary(placed, circles, "community"), "node", "left").select(
         F.col("node").alias("host"),
         "strength",
         F.coalesce("lowest", "node").alias("community"),

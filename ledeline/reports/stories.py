@@ -11,7 +11,7 @@ from ledeline.functions.links import LINK
 from ledeline.functions.text import terms
 from ledeline.functions.times import hours, seconds_between, time_slot
 from ledeline.graphs.components import connected_components
-from ledeline.operators.skew import join_in_tiles
+from ledeline.operators.skew import join_in_tiles, join_summary
 from ledeline.reports.headlines import distinct_headlines
 from ledeline.workspace import materialize
 
@@ -35,7 +35,7 @@ def story_threads(clean: DataFrame) -> DataFrame:
     )
     tying = links.where(F.length("hed") >= MIN_TYING_LENGTH)
     hubs = tying.groupBy("hed").agg(F.min("url").alias("b"), F.count("*").alias("urls")).where(F.col("urls") > 1)
-    components = connected_components(tying.join(hubs, "hed").select(F.col("url").alias("a"), "b"))
+    components = connected_components(join_summary(tying, hubs, "hed").select(F.col("url").alias("a"), "b"))
     threaded = links.join(components.toDF("url", "thread"), "url", "left")
     threaded = materialize(threaded.withColumn("thread", F.coalesce("thread", "url")))
     threads = threaded.groupBy("thread").agg(
@@ -45,14 +45,14 @@ def story_threads(clean: DataFrame) -> DataFrame:
         F.min("first_seen").alias("thread_start"),
         F.max("last_seen").alias("thread_end"),
     )
-    return threaded.select(*LINK, "thread").join(threads, "thread").drop("thread")
+    return join_summary(threaded.select(*LINK, "thread"), threads, "thread").drop("thread")
 
 
 def _rarest_first(headlines: DataFrame) -> DataFrame:
     """Each ``headline`` (``size``, ``id``, ``first_seen``) with its ``terms`` from the rarest to the commonest."""
     words = headlines.select("id", "first_seen", F.explode("terms").alias("term"))
     return (
-        words.join(words.groupBy("term").count(), "term")
+        join_summary(words, words.groupBy("term").count(), "term")
         .groupBy("id", "first_seen")
         .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("terms"))
         .select(F.struct("size", "id", "first_seen").alias("headline"), "terms")

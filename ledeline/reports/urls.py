@@ -21,7 +21,7 @@ def url_cleaning_audit(links: DataFrame) -> DataFrame:
     raw = F.col("raw_url")
     kept, repaired = is_web_url(raw), repair_url(raw)
     action = F.when(~kept, "dropped").when(has_scheme_typo(raw), "repaired").when(repaired != raw, "trimmed")
-    # Stored first, or Spark would move the final filter below the aggregation and judge every row.
+    # Stored first, or Spark would move the final filter below the aggregation and test every row.
     audit = materialize(seen).select(
         raw,
         action.otherwise("kept").alias("action"),

@@ -39,6 +39,10 @@ class Folder:
         """Whether the file or folder ``name`` exists."""
         return self._files.exists(self._child(name))
 
+    def count(self, pattern: str) -> int:
+        """How many names match a glob."""
+        return len(self._files.globStatus(self._child(pattern)) or [])
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted names that match a glob such as ``year_half=*/page_day=*``."""
         depth = pattern.count("/") + 1

@@ -7,6 +7,7 @@ which would hide a file from Spark. A name too long for a file system goes on in
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,7 +44,7 @@ def url_of_path(path: Column) -> Column:
 def save_page_tree(pages: DataFrame, path: str) -> int:
     """Save each page (``url``, ``html``; one row per url) as a file, from the executors, and count the files.
 
-    A repeated task writes the same bytes to the same names again.
+    A file gets its name only once it is whole, so lost and repeated tasks do no harm.
     """
     top = f"{Folder(pages.sparkSession, path).uri()}/{_TOP}"
 
@@ -54,8 +55,10 @@ def save_page_tree(pages: DataFrame, path: str) -> int:
             for parent in {name.rpartition("/")[0] for name in names}:
                 files.create_dir(parent)
             for name, body in zip(names, batch["html"]):
-                with files.open_output_stream(name, compression=None) as file:
+                draft = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+                with files.open_output_stream(draft) as file:
                     file.write(body.as_buffer())
+                files.move(draft, name)
             yield pa.record_batch({"saved": [len(names)]})
 
     named = pages.select(path_of_url(F.col("url")).alias("name"), "html")

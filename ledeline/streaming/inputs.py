@@ -23,5 +23,5 @@ def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
     batch_rows = max(math.ceil(table.count() / batches), 1)
     file_rows = max(math.ceil(batch_rows / spark.sparkContext.defaultParallelism), min(batch_rows, _MIN_ROWS_PER_FILE))
     table.write.option("maxRecordsPerFile", file_rows).parquet(path)
-    files = len(Folder(spark, path).matching("part-*"))
+    files = Folder(spark, path).count("part-*")
     return arriving_files(spark, path, table.schema, max(math.ceil(files / batches), 1))

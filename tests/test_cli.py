@@ -76,6 +76,30 @@ def test_fit_then_stream_then_query(spark, run, sample_tables, tmp_path):
     assert_same_rows(streamed, spark.read.parquet(str(tmp_path / "batch")))
 
 
+def test_harvest_commands(spark, run, sample_tables, tmp_path, capsys):
+    harvested = Crawl(sample_tables).archive(date(2009, 10, 17), date(2009, 10, 18))
+    run("harvest-day", sample_tables, "2009-10-17", "--output", tmp_path / "day")
+    assert spark.read.parquet(str(tmp_path / "day")).count() == len(harvested)
+
+    run("harvest-and-label", sample_tables, tmp_path / "harvest", "--start=2009-10-17", "--end=2009-10-18")
+    run("process-half-year", tmp_path / "harvest" / "links", "H2Y2009", "--output", tmp_path / "half")
+    labelled = [spark.read.parquet(str(tmp_path / name)) for name in ("harvest/labelled", "half")]
+    assert_same_rows(*[table.select("page_dt", "pos", "link_id", "link_type") for table in labelled])
+
+    for _ in range(2):
+        run("catch-up", sample_tables, tmp_path / "harvest")
+    assert capsys.readouterr().out.endswith("Harvested 0 days.\n")
+    assert_same_rows(HarvestOutput(spark, str(tmp_path / "harvest")).links.read(), Crawl(sample_tables).archive())
+
+
+def test_a_second_catalog_load_leaves_one_unused_folder(run, sample_tables, tmp_path, capsys):
+    for period in ("--end=2010-01-01", "--start=2010-01-01"):
+        run("load-catalog", f"{sample_tables}/raw_links.parquet", tmp_path, period)
+    run("unused-folders", tmp_path)
+    [folder] = capsys.readouterr().out.split()
+    assert folder.startswith(str(tmp_path / "data"))
+
+
 def test_validate_fails_on_bad_rows(run, awkward_tables, tmp_path):
     with pytest.raises(SystemExit, match="break the harvest's rules"):
         run("validate", f"{awkward_tables}/raw_links.parquet", tmp_path)

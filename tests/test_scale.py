@@ -13,7 +13,7 @@ from ledeline import workspace
 from ledeline.functions.times import moment
 from ledeline.operators import harvest as harvest_operators
 from ledeline.operators.ordering import in_time_order, running_totals
-from ledeline.operators.skew import broadcast_if_few, join_in_tiles, look_up, repeat_rows
+from ledeline.operators.skew import broadcast_if_few, join_in_tiles, join_summary, look_up, repeat_rows
 from ledeline.plans.backfill import Harvester
 from ledeline.queries import harvest, labels, steps, studies
 from ledeline.queries.definitions import sql_for
@@ -33,6 +33,17 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def configure(spark, request):
+    """Change a ``spark.sql`` setting for one test."""
+
+    def change(name, value):
+        spark.conf.set(f"spark.sql.{name}", value)
+        request.addfinalizer(lambda: spark.conf.unset(f"spark.sql.{name}"))
+
+    return change
+
+
 def test_in_time_order_equals_one_window_per_key(spark, awkward_tables):
     rows = cleaned(spark, awkward_tables).groupBy("url", "page_dt").agg(F.min("pos").alias("pos"))
     window, row = Window.partitionBy("url").orderBy("page_dt"), F.struct("page_dt", "pos")
@@ -65,15 +76,20 @@ def test_only_measured_small_tables_get_the_broadcast_hint(spark):
     assert broadcast_if_few(spark.range(1000).select(F.repeat(F.col("id").cast("string"), 50_000))) is not F.broadcast
 
 
-def test_a_hot_group_is_joined_completely_by_several_tasks(spark):
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure):
+    configure("autoBroadcastJoinThreshold", "-1")
+    configure("adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(20_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(19_000)))
+    joined = join_summary(rows, rows.groupBy("key").count(), "key").withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 20_000 and max(Counter(row.task for row in joined).values()) < 5000
+
+
+def test_a_hot_group_is_joined_completely_by_several_tasks(spark, configure):
+    configure("adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(90).select((F.col("id") < 80).alias("key"), "id")
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        joined = join_in_tiles(rows.toDF("key", "a"), rows.toDF("key", "b"), ["key"], tile_rows=5)
-        pairs = joined.withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset(setting)
+    joined = join_in_tiles(rows.toDF("key", "a"), rows.toDF("key", "b"), ["key"], tile_rows=5)
+    pairs = joined.withColumn("task", F.spark_partition_id()).collect()
     expected = [pair for group in (range(80), range(80, 90)) for pair in itertools.product(group, repeat=2)]
     assert sorted((pair.a, pair.b) for pair in pairs) == expected
     assert max(Counter(pair.task for pair in pairs).values()) < 0.6 * len(pairs)

@@ -213,6 +213,15 @@ def test_compaction_drops_copies_only_and_can_fail_safely(spark, links, tmp_path
     assert sorted(archive.compact().select(sizes).collect()) == [("H1Y2010", 3, 3, 1, 1), ("H2Y2010", 4, 2, 2, 1)]
 
 
+def test_compacting_a_large_day_never_adds_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledeline.plans.archive._ROWS_PER_COMPACTED_FILE", 5)
+    archive = LinkArchive(spark, str(tmp_path), by_day=True)
+    for _ in range(2):
+        archive.append(frame(spark, "raw_links", [link(SPRING, pos, "a") for pos in range(50)]))
+    [half] = archive.compact().collect()
+    assert (half.rows_before, half.rows_after, half.files_before) == (100, 50, 2) and half.files_after <= 2
+
+
 def test_catalog_skips_repeats_refuses_overlaps_and_survives_a_stop(spark, links, tmp_path, stop_before_commit):
     def catalog():
         return LinkCatalog(spark, str(tmp_path))
