@@ -65,9 +65,11 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def every_other(places: np.ndarray) -> np.ndarray:
     """Thin out the ascending starts of pairs so that none overlap: of consecutive ones the first, third and so on."""
-    if not (np.diff(places) == 1).any():
+    followers = np.flatnonzero(np.diff(places) == 1) + 1
+    if not len(followers):
         return places
-    return places[ranges(0, np.diff(run_bounds(places - np.arange(len(places))))) & 1 == 0]
+    behind_first = ranges(1, np.diff(run_bounds(followers - np.arange(len(followers)))))
+    return np.delete(places, followers[behind_first & 1 == 1])
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

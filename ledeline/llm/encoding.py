@@ -5,25 +5,28 @@ Texts are cut into chunks at places that no token can span, so the ids are exact
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ledeline.llm.arrays import Ragged, bounds_of
-from ledeline.llm.words import text_portions
+from ledeline.llm.arrays import Ragged, bounds_of, ranges
+from ledeline.llm.words import span_hashes, text_portions
 
 END_ID = 1
 
-# The text to give an encoder at a time; every call reads through the remembered chunks once.
+# The text to give an encoder at a time.
 ENCODING_BYTES = 4 << 20
-_REMEMBERED_BYTES = 48 << 20
+_SLOT_BITS = 22
+_REMEMBERED_IDS = 8 << 20
 
 ChunkEncoder = Callable[[list[str]], Ragged]
 
@@ -40,6 +43,7 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _SPACES, _STOPS = b" \n", b".,"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,25 +51,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def allows_cuts(config: dict) -> bool:
-    """Whether a tokenizer is of a kind known to give a text the ids of its chunks. Others get whole texts."""
+def _steps(step: dict | None, nested: str) -> list[dict]:
+    return step.get(nested, [step]) if step else []
 
-    def steps(step: dict | None, nested: str) -> list[dict]:
-        return step.get(nested, [step]) if step else []
 
-    normalizers, splitters = steps(config["normalizer"], "normalizers"), steps(config["pre_tokenizer"], "pretokenizers")
+def allows_cuts(config: dict) -> bool:
+    """Whether a tokenizer is of a kind known to give a text the ids of its chunks. Others get whole texts."""
+    *splits, last = _steps(config["pre_tokenizer"], "pretokenizers") or [{}]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and all(step == _WORD_SPLIT or step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters)
-        and any(step == _WORD_SPLIT or step.get("use_regex") for step in splitters[:1])
-        and all(is_plain_token(token) for token in config["added_tokens"])
+        last.get("type") == "ByteLevel"
+        and not last["add_prefix_space"]
+        and splits == ([] if last["use_regex"] else [_WORD_SPLIT])
+        and all(step in _LOCAL_NORMALIZERS for step in _steps(config["normalizer"], "normalizers"))
+        and all(map(_is_plain_marker, config["added_tokens"]))
     )
 
 
-def is_plain_token(token: dict) -> bool:
-    """Whether an added token matches just its own characters, wherever they stand, and no cut falls inside it."""
+def _is_plain_marker(token: dict) -> bool:
+    """Whether an added token matches just its own characters wherever they stand, is no word and holds no cut."""
     has_options = token["single_word"] or token["lstrip"] or token["rstrip"]
-    return not has_options and not set(token["content"].encode()) & set(_SPACES + _STOPS)
+    holds_cut = set(token["content"].encode()) & set(_SPACES + _STOPS)
+    return not (has_options or holds_cut or _PLAIN_WORD.fullmatch(token["content"]))
 
 
 def cut_into_chunks(text: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -86,64 +92,95 @@ def cut_into_chunks(text: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(data, bounds), np.searchsorted(bounds, text.bounds)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter by which byte-level tokenizers spell each byte: itself if it is visible, else one from 256 on."""
+    letters = set(map(ord, ByteLevel.alphabet()))
+    stand_ins = itertools.count(256)
+    return {byte: byte if byte in letters else next(stand_ins) for byte in range(256)}
+
+
 def library_encoder(definition: str) -> ChunkEncoder:
-    """Encode chunks with the tokenizers library, adding no special tokens and neither truncating nor padding."""
-    tokenizer = Tokenizer.from_str(definition)
+    """Encode chunks with the tokenizers library, adding no special tokens and neither truncating nor padding.
+
+    A plain word is one pre-token, so it goes straight to the library's model, which is three times as fast.
+    """
+    tokenizer, config, letters = Tokenizer.from_str(definition), json.loads(definition), _byte_letters()
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    knows_words, tokenize = allows_cuts(config), tokenizer.model.tokenize
+    lowers = {"type": "Lowercase"} in _steps(config["normalizer"], "normalizers")
+    dropped = " " if _WORD_SPLIT in _steps(config["pre_tokenizer"], "pretokenizers") else ""
 
     def encode(chunks: list[str]) -> Ragged:
-        encoded = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoded.word_ids, np.int64)
-        return Ragged(np.array(encoded.ids, "<u4"), np.searchsorted(owners, np.arange(len(chunks) + 1)))
+        ids, bounds = [], [0]
+        for chunk in chunks:
+            if knows_words and _PLAIN_WORD.fullmatch(chunk):
+                word = (chunk.lower() if lowers else chunk).lstrip(dropped)
+                ids += [token.id for token in tokenize(word.encode().decode("latin-1").translate(letters))]
+            else:
+                ids += tokenizer.encode(chunk, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, "<u4"), np.array(bounds))
 
     return encode
 
 
 class TextEncoder:
-    """Encodes batches of texts, and remembers the ids of a bounded number of chunks."""
+    """Encodes batches of texts. It remembers the ids of a bounded number of chunks under their 64-bit hashes."""
 
     def __init__(self, definition: str, method: Callable[[str], ChunkEncoder] = library_encoder):
         self._encode_chunks = method(definition)
         self._cuts = allows_cuts(json.loads(definition))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids = Ragged(np.empty(0, "<u4"), bounds_of([]))
-
-    def _learn(self, chunks: pa.Array) -> None:
-        parts = (chunks[rows].to_pylist() for rows in text_portions(chunks))
-        encoded = [self._encode_chunks([chunk.decode(errors="replace") for chunk in part]) for part in parts]
-        self._known = pa.concat_arrays([self._known, chunks])
-        self._ids = Ragged.concatenate([self._ids, *encoded])
-
-    def _look_up(self, texts: pa.Array) -> Ragged:
-        """Each text as the places of its chunks among the remembered ones."""
-        if self._known.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        self._forget(_SLOT_BITS)
+
+    def _forget(self, bits: int) -> None:
+        self._hashes = np.zeros(1 << bits, np.uint64)
+        self._spans = np.zeros((1 << bits, 2), np.uint32)
+        self._ids = np.empty(0, "<u4")
+        self._n_known = 0
+
+    def _claim_slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each non-zero hash, by linear probing, and one place of each hash that is new."""
+        last = len(self._hashes) - 1
+        slots = hashes.view(np.int64) >> 8 & last
+        pending = np.flatnonzero(self._hashes.take(slots) != hashes)
+        new = [pending[:0]]
+        while len(pending):
+            free = pending[self._hashes[slots[pending]] == 0]
+            new.append(free[np.unique(slots[free], return_index=True)[1]])
+            self._hashes[slots[new[-1]]] = hashes[new[-1]]
+            pending = pending[self._hashes[slots[pending]] != hashes[pending]]
+            slots[pending] = slots[pending] + 1 & last
+        return slots, np.concatenate(new)
+
+    def _learn(self, chunks: pa.Array, slots: np.ndarray) -> None:
+        parts = (chunks[rows].to_numpy(zero_copy_only=False) for rows in text_portions(chunks))
+        encoded = Ragged.concatenate([self._encode_chunks([c.decode(errors="replace") for c in part]) for part in parts])
+        self._spans[slots] = np.stack([len(self._ids) + encoded.bounds[:-1], encoded.lengths], axis=1)
+        self._ids = np.concatenate([self._ids, encoded.values])
+        self._n_known += len(slots)
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+        """Where the ids of every chunk start among the remembered ones, and how many they are, by text."""
         text = Ragged.of_bytes(texts)
         chunks, bounds = cut_into_chunks(text) if self._cuts else (text, np.arange(text.n_rows + 1))
-        coded = pc.dictionary_encode(chunks.to_binary())
-        met = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
-        return Ragged(places[coded.indices.to_numpy()], bounds)
+        if self._n_known + chunks.n_rows > 0.7 * len(self._hashes) or len(self._ids) > _REMEMBERED_IDS:
+            self._forget(max(_SLOT_BITS, chunks.n_rows.bit_length() + 1))
+        slots, new = self._claim_slots(span_hashes(text.values, chunks.bounds[:-1], chunks.bounds[1:]) | np.uint64(1))
+        if len(new):
+            self._learn(chunks.to_binary().take(new), slots[new])
+        starts, lengths = self._spans.take(slots, axis=0).T
+        return starts, Ragged(lengths.astype(np.int64), bounds)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text; null is empty."""
-        places = self._look_up(texts)
-        return Ragged(self._ids.lengths[places.values], places.bounds).reduce()
+        return self._look_up(texts)[1].reduce()
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``; null is empty."""
-        places = self._look_up(texts)
-        ids = self._ids.take(places.values)
-        bounds = ids.bounds[places.bounds]
-        return Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+        starts, lengths = self._look_up(texts)
+        ids, bounds = self._ids.take(ranges(starts, lengths.values)), bounds_of(lengths.reduce())
+        return Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
 
 def shared_encoder(

@@ -16,6 +16,7 @@ from ledeline.llm.arrays import bounds_of, every_other
 MIN_USES = 4
 
 SAMPLE_STEP = 256
+_SLOT_BITS = 17
 
 
 class Grammar(NamedTuple):
@@ -58,44 +59,51 @@ class Grammar(NamedTuple):
 
 
 def _winning_pairs(symbols: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places to replace in one pass, the number of the new rule for each, and one place of each rule.
+    """The places to replace in one pass, the number of the new rule for each, and the pair of each rule.
 
     Pairs are counted in a hash table. Of those that share a slot one gets its turn, and the others wait for the
     next pass, which hashes anew.
     """
-    bits = min(len(symbols).bit_length() + 6, 19)
+    bits = min(len(symbols).bit_length() + 6, _SLOT_BITS)
     a, b = random.integers(1 << 32, size=2, dtype=np.uint32) | np.uint32(1)
     slots = ((symbols[:-1] * a + symbols[1:] * b) >> np.uint32(32 - bits)).astype(np.int64)
-    counts = np.bincount(slots)
-    # The slot breaks ties, so that all copies of a passage are paired up alike.
-    priority = (np.minimum(counts, (1 << 24) - 1) << 8 | np.arange(len(counts)) & 0xFF).astype(np.uint32)[slots]
-    wins = priority >= MIN_USES << 8
+    # The slot's low bits break ties, so that all copies of a passage are paired up alike.
+    counts = np.arange(1 << bits, dtype=np.int32) & 0xF
+    np.add.at(counts, slots, np.int32(1 << 4))
+    priority = counts.take(slots)
+    wins = priority >= MIN_USES << 4
     wins[1:] &= priority[1:] >= priority[:-1]
     wins[:-1] &= priority[:-1] >= priority[1:]
     places = every_other(np.flatnonzero(wins))
-    slots = slots[places]
+    slots = slots.take(places)
 
-    example = np.empty(len(counts), np.int64)
-    example[slots] = places
-    pair_at = np.ndarray(len(symbols) - 1, np.uint64, symbols, strides=symbols.itemsize)
-    is_example = pair_at[places] == pair_at[example[slots]]
-    pays = np.bincount(slots[is_example], minlength=len(counts)) >= MIN_USES
-    chosen = is_example & pays[slots]
-    return places[chosen], np.cumsum(pays, dtype=np.uint32)[slots[chosen]] - 1, example[pays]
+    pairs = np.stack([symbols.take(places), symbols[1:].take(places)], axis=1).view(np.uint64).ravel()
+    holders = np.empty(len(counts), np.uint64)
+    holders[slots] = pairs
+    holding = np.flatnonzero(holders.take(slots) == pairs)
+    slots = slots.take(holding)
+    paying = np.flatnonzero(np.bincount(slots) >= MIN_USES)
+    numbers = np.full(len(counts), -1, np.int32)
+    numbers[paying] = np.arange(len(paying))
+    rules = numbers.take(slots)
+    chosen = np.flatnonzero(rules >= 0)
+    return places.take(holding.take(chosen)), rules.take(chosen), holders[paying].view(np.uint32).reshape(-1, 2)
 
 
 def compress(ids: np.ndarray, min_gain: float = 0.02) -> Grammar:
     """The grammar of a stream of ids. It ends with the first pass that saves less than ``min_gain`` of the symbols."""
     is_used = np.bincount(ids) > 0
     terminals = np.flatnonzero(is_used)
-    symbols = (np.cumsum(is_used, dtype=np.uint32) - 1)[ids]
+    symbols = (np.cumsum(is_used, dtype=np.uint32) - 1).take(ids)
     left, right, lengths = symbols[:0], symbols[:0], np.ones(len(terminals), np.int64)
     random = np.random.default_rng(0)
     while len(symbols) >= 2 * MIN_USES:
-        places, rules, examples = _winning_pairs(symbols, random)
-        firsts, seconds = symbols[examples], symbols[examples + 1]
+        places, rules, pairs = _winning_pairs(symbols, random)
         symbols[places] = rules + len(lengths)
-        symbols = np.delete(symbols, places + 1)
+        stays = np.ones(len(symbols), bool)
+        stays[1:][places] = False
+        symbols = symbols.compress(stays)
+        firsts, seconds = pairs.T
         left, right = np.concatenate([left, firsts]), np.concatenate([right, seconds])
         lengths = np.concatenate([lengths, lengths[firsts] + lengths[seconds]])
         if len(places) <= min_gain * len(symbols):

@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledeline.llm.arrays import Ragged, bounds_of, every_other
-from ledeline.llm.encoding import ENCODING_BYTES, is_plain_token, shared_encoder
+from ledeline.llm.encoding import ENCODING_BYTES, allows_cuts, shared_encoder
 from ledeline.llm.words import text_function
 
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def _check_byte_level(config: dict) -> None:
-    model, splitter = config["model"], config["pre_tokenizer"] or {}
-    is_plain_model = model["type"] == "BPE" and not any(model.get(option) for option in _MODEL_OPTIONS)
-    is_plain_split = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    if config["normalizer"] or not (is_plain_model and is_plain_split and all(map(is_plain_token, config["added_tokens"]))):
+    model = config["model"]
+    is_plain = model["type"] == "BPE" and not config["normalizer"] and not any(map(model.get, _MODEL_OPTIONS))
+    if not (is_plain and allows_cuts(config) and config["pre_tokenizer"]["type"] == "ByteLevel"):
         raise ValueError("Array merging needs a plain byte-level BPE tokenizer.")
 
 

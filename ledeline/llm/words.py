@@ -48,6 +48,27 @@ def text_function(
     return F.arrow_udf(by_portion, returns)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty stretch of bytes, which is read eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+    def read(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        chunk = eight_from[places]
+        chunk &= _LOW_BYTES.take(left, mode="clip")
+        chunk += left.view(np.uint64) * GOLDEN
+        return scramble(chunk)
+
+    lengths = ends - starts
+    hashes = read(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    owners = np.repeat(long, further)
+    places = starts[owners] + 8 * ranges(1, further)
+    np.add.at(hashes, owners, read(places, ends[owners] - places))
+    return hashes
+
+
 class Words:
     """Word ``i`` is ``text.values[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]`` to ``bounds[t + 1]``."""
 
@@ -64,22 +85,8 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which is read eight bytes at a time."""
-        padded = np.concatenate([self.text.values, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-
-        def read(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            chunk = scramble(eight_from[starts] & _LOW_BYTES[np.minimum(left, 8)])
-            return scramble(chunk + left.astype(np.uint64) * GOLDEN)
-
-        lengths = self.ends - self.starts
-        hashes = read(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        starts = np.repeat(self.starts[long], further) + 8 * ranges(1, further)
-        tails = Ragged(read(starts, np.repeat(self.ends[long], further) - starts), bounds_of(further))
-        hashes[long] += tails.reduce(dtype=np.uint64)
-        return hashes
+        """A 64-bit hash of each word."""
+        return span_hashes(self.text.values, self.starts, self.ends)
 
     def windows(self, width: int) -> Ragged:
         """For each text, the words from which on it has at least ``width`` words."""
