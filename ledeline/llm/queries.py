@@ -6,15 +6,21 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledeline.llm.embeddings import link_embeddings
 from ledeline.llm.encoding import tokenizer_file
+from ledeline.llm.mixing import mix_sources
+from ledeline.llm.near_duplicates import near_duplicate_classes
 from ledeline.llm.packing import pack_documents
+from ledeline.llm.quality import score_quality
+from ledeline.llm.substrings import remove_repeated_passages
 from ledeline.llm.token_counts import count_tokens
 from ledeline.llm.token_shards import read_token_shards, write_token_shards
+from ledeline.llm.words import WHITE_SPACE, word_count
 from ledeline.sources.tables import table_path
-from ledeline.workspace import scratch_path
+from ledeline.workspace import scratch_path, write_out
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -30,6 +36,16 @@ def with_id_checksums(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is among the fifth whose labels are kept for measuring the classifier."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
+
+
 def grammar_token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the corpus as Re-Pair shards, and report each document's place, length and checksum from the files."""
     path = scratch_path(spark, "token-shards")
@@ -46,3 +62,33 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     counted = count_tokens(read_corpus_table(spark, sf_dir), tokenizer_file(BYTE_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's calibrated quality score, and whether its label was held out from the fit."""
+    scored = score_quality(read_corpus_table(spark, sf_dir), training_labels(spark, sf_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The passages of 13 words or more that each document loses to earlier ones, and a digest of its other words."""
+    cut = remove_repeated_passages(read_corpus_table(spark, sf_dir).select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace("text", WHITE_SPACE, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, on five-word shingles from a similarity of 0.8 on."""
+    return near_duplicate_classes(read_corpus_table(spark, sf_dir))
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and component among those of its label, from a cosine of 0.93 on."""
+    return link_embeddings(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words taken of each document when sources weighted 3, 1, 2 in turn share 150% of the corpus, in 2 epochs."""
+    sizes = read_corpus_table(spark, sf_dir).select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(write_out(sizes), size=F.col("size"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")

@@ -37,13 +37,12 @@ def in_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -
     return (batch[rows] for batch in batches for rows in text_portions(batch["text"], limit))
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = PORTION_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function that gives ``compute`` about ``limit`` bytes of texts at a time."""
+def text_function(compute: Callable[..., pa.Array], returns: str, limit: int = PORTION_BYTES) -> Callable[..., Column]:
+    """A column function that gives ``compute`` about ``limit`` bytes of texts, its first argument, at a time."""
 
-    def by_portion(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_portions(texts, limit)])
+    def by_portion(*columns: pa.Array) -> pa.Array:
+        parts = ([column[rows] for column in columns] for rows in text_portions(columns[0], limit))
+        return pa.concat_arrays([compute(*part) for part in parts])
 
     return F.arrow_udf(by_portion, returns)
 
@@ -88,6 +87,11 @@ class Words:
         """A 64-bit hash of each word."""
         return span_hashes(self.text.values, self.starts, self.ends)
 
+    def passages(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The bytes of ``counts`` words from each of the words ``firsts`` on."""
+        lengths = self.ends[firsts + counts - 1] - self.starts[firsts]
+        return Ragged(self.text.values[ranges(self.starts[firsts], lengths)], bounds_of(lengths)).to_binary()
+
     def windows(self, width: int) -> Ragged:
         """For each text, the words from which on it has at least ``width`` words."""
         counts = np.maximum(self.counts - width + 1, 0)
