@@ -1,6 +1,13 @@
 """Harvest, clean, label and study the links of an archived news front page on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from ledeline.session import build_session
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 
 __all__ = ["EXAMPLE_SITE", "SiteProfile", "build_session"]
+
+# The code that a task needs travels with it, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

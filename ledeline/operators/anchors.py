@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -15,9 +14,6 @@ from ledeline.operators import markup
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.schemas import BOOLEAN, INT, STRING, schema_of
 
-# The scanner travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(markup)
-
 # markup_id is shared by the anchors of a page that agree in attributes and inner markup.
 # child_src is the src of the anchor's only child, if that is an element.
 ANCHOR = schema_of(pos=INT, href=STRING, text=STRING, markup_id=INT, child_src=STRING)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import functools
+import atexit
 import re
 import tempfile
 import uuid
@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="ledeline-", ignore_cleanup_errors=True)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -25,7 +20,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return _single_machine_folder().name
+    folder = tempfile.TemporaryDirectory(prefix="ledeline-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    context.setCheckpointDir(folder.name)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
