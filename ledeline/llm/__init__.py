@@ -3,10 +3,3 @@
 Unless an operator says otherwise, it reads the columns ``doc_id`` (an integer) and ``text``, and a word is a run of
 anything but ASCII white space. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The array code travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
