@@ -29,7 +29,7 @@ from ledeline.operators.ordering import running_totals
 from ledeline.workspace import write_out
 
 MAGIC = b"REPAIR01"
-_ARRAY_HEADER = struct.Struct("<QQ")
+_ARRAY_HEADER, _HEADER_BYTES = "<QQ", 16
 _SHARDS_PER_TASK = 8
 
 
@@ -47,7 +47,7 @@ class Shard(NamedTuple):
         for array in (*self.grammar, self.doc_ids.view(np.uint64), self.no_id, self.bounds):
             size = np.min_scalar_type(int(array.max(initial=0))).itemsize
             items = array.astype(f"<u{size}").tobytes()
-            parts += [_ARRAY_HEADER.pack(size, len(array)), items, bytes(-len(items) % 8)]
+            parts += [struct.pack(_ARRAY_HEADER, size, len(array)), items, bytes(-len(items) % 8)]
         return b"".join(parts)
 
     @classmethod
@@ -57,9 +57,9 @@ class Shard(NamedTuple):
             raise ValueError("This is not a token shard.")
         arrays, offset = [], len(MAGIC)
         while offset < len(content):
-            size, length = _ARRAY_HEADER.unpack_from(content, offset)
-            arrays.append(np.frombuffer(content, f"<u{size}", length, offset + _ARRAY_HEADER.size))
-            offset += _ARRAY_HEADER.size + size * length + -size * length % 8
+            size, length = struct.unpack_from(_ARRAY_HEADER, content, offset)
+            arrays.append(np.frombuffer(content, f"<u{size}", length, offset + _HEADER_BYTES))
+            offset += _HEADER_BYTES + size * length + -size * length % 8
         *grammar, doc_ids, no_id, bounds = arrays
         return cls(Grammar(*grammar), doc_ids.astype(np.int64), no_id.astype(bool), bounds.astype(np.int64))
 
