@@ -262,7 +262,8 @@ def remove_repeated_passages(documents: DataFrame, search: RepeatSearch = Repeat
     runs = _by_text(search.repeats(documents), "doc_id", "text_key")
     keyed = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     returns = "text string, n_words long, n_removed long, removed array<struct<start long, length long>>"
-    cut_out = text_function(lambda texts, found: _cut_out(texts, found, search.width), returns)
+    # Marked so that a caller's filter on the result is not pushed below it, which would cut every text twice.
+    cut_out = text_function(lambda texts, found: _cut_out(texts, found, search.width), returns).asNondeterministic()
     cut = join_summary(keyed, runs, ["doc_id", "text_key"], "left").withColumn("cut", cut_out("row.text", "runs"))
     row = F.col("row")
     for name in ("text", "n_words", "n_removed", "removed"):

@@ -100,12 +100,12 @@ def _gzip_record(file: BinaryIO) -> tuple[int, bytes] | None:
 
 
 def _plain_record(file: BinaryIO, size: int) -> tuple[int, bytes] | None:
-    """The end and the header of the uncompressed record here, if it ends where its header says."""
+    """The end and the header of the uncompressed record here, if the header is whole and tells where it ends."""
     head = b""
     while not head.endswith(_BLANK_LINE) and (line := file.readline(_HEADER_BYTES - len(head))):
         head += line
     length = _fields(head).get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or file.tell() + int(length) > size:
+    if _RECORD_START.search(head, 1) or not re.fullmatch("[0-9]{1,18}", length) or file.tell() + int(length) > size:
         return None
     file.seek(int(length), io.SEEK_CUR)
     return (file.tell(), head) if file.read(len(_BLANK_LINE)) == _BLANK_LINE else None
