@@ -46,12 +46,13 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document that loses all its words goes, and one that loses some gets its new ``n_chars``. Rows with a null id
     or text stay as they are, and rows that share an id take nothing from each other.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", without_text.alias("document")))
     is_untouched = F.col("n_removed") == 0
     n_chars = F.when(is_untouched, F.col("document.n_chars")).otherwise(F.length("text"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    # A filter would be pushed below the cutting, which would then run twice.
-    return cut.select(F.inline(F.when(is_untouched | (F.col("n_removed") < F.col("n_words")), F.array(document))))
+    kept = cut.where(is_untouched | (F.col("n_removed") < F.col("n_words")))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
