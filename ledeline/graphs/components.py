@@ -1,41 +1,61 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction inside tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledeline.workspace import materialize, write_out
+from ledeline.workspace import write_out
 
+EDGES_PER_TASK = 500_000
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
 
+def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Union-find in place: ``labels`` names the lowest member of each item's set, and ``a[i]`` joins ``b[i]``."""
+    while (apart := labels[a] != labels[b]).any():
+        a, b = labels[a[apart]], labels[b[apart]]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while ((above := labels[labels]) != labels).any():
+            labels[:] = above
 
-def _priority(node: str, level: int) -> Column:
-    """The order in which nodes absorb each other. At first it is their own, which folds stars around their lowest
-    node at once. Later it is drawn anew for each level, so that no chain can resist."""
-    return F.struct((F.xxhash64(F.lit(level), node) if level else F.lit(0)).alias("draw"), F.col(node).alias("node"))
 
+def _contract(edges: pa.Table) -> pa.Table:
+    """Name each component of these edges after its node with the lowest draw."""
+    ends, draws = (pa.chunked_array(edges[a].chunks + edges[b].chunks) for a, b in ("ab", ("draw_a", "draw_b")))
+    nodes = ends.take(np.argsort(draws)).unique()
+    labels = np.arange(len(nodes))
+    merge_labels(labels, *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
+    return pa.table({"node": nodes, "component": nodes.take(labels)})
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every ``node`` on an edge (``a``, ``b``) between two different nodes a ``component``, named after a member.
 
-    At each level every node merges into the first of its neighbourhood, and components that have become one node
-    drop out. The graph shrinks by a constant factor each time, so chains of any length take few levels.
+    The edges, those of a hub too, are dealt at random into groups that fit a task, and each group is contracted on
+    its own. A node in several groups ties their parts together, and those ties are the smaller graph of the next
+    level. Names are drawn anew for each level, so that chains of any length take few levels.
+
+    ``edges`` is read twice, and the copies of a repeated edge share a group.
     """
     levels: list[DataFrame] = []
-    remaining = materialize(edges.where(F.col("a") != F.col("b")))
-    while not remaining.isEmpty():
-        first = F.min(F.least(_priority("a", len(levels)), _priority("b", len(levels))))["node"]
-        merges = materialize(_both_ways(remaining).groupBy(F.col("a").alias("node")).agg(first.alias("component")))
-        levels.append(merges)
-        renamed = remaining.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
-        ordered = renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        remaining = write_out(ordered.where(F.col("a") != F.col("b")).distinct())
-
-    components = levels.pop() if levels else remaining.toDF("node", "component")
+    remaining = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    schema = remaining.toDF("node", "component").schema.toNullable()
+    while True:
+        level, n_groups = F.lit(len(levels)), remaining.count() // edges_per_task + 1
+        draws = {f"draw_{end}": F.xxhash64(level, end) for end in "ab"}
+        dealt = remaining.withColumns(draws | {"group": F.pmod(F.xxhash64(level, "a", "b"), F.lit(n_groups))})
+        components = write_out(dealt.groupBy("group").applyInArrow(lambda group: _contract(group), schema))
+        if n_groups == 1:
+            break
+        first = F.min(F.struct(F.xxhash64(level, "component"), "component")).over(Window.partitionBy("node"))
+        ties = write_out(components.distinct().withColumn("first", first["component"]))
+        levels.append(ties.where(F.col("component") == F.col("first")).drop("first"))
+        remaining = ties.select("component", "first").toDF("a", "b").where(F.col("a") != F.col("b")).distinct()
+
     for merges in reversed(levels):
         followed = merges.join(components.toDF("component", "merged_into"), "component", "left")
-        components = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
+        components = write_out(followed.select("node", F.coalesce("merged_into", "component").alias("component")))
     return components

@@ -13,7 +13,7 @@ from ledeline.functions.times import hours, seconds_between, time_slot
 from ledeline.graphs.components import connected_components
 from ledeline.operators.skew import join_in_tiles, join_summary
 from ledeline.reports.headlines import distinct_headlines
-from ledeline.workspace import materialize
+from ledeline.workspace import materialize, write_out
 
 # Shorter headlines, such as "More...", are shared by unrelated links.
 MIN_TYING_LENGTH = 20
@@ -35,7 +35,8 @@ def story_threads(clean: DataFrame) -> DataFrame:
     )
     tying = links.where(F.length("hed") >= MIN_TYING_LENGTH)
     hubs = tying.groupBy("hed").agg(F.min("url").alias("b"), F.count("*").alias("urls")).where(F.col("urls") > 1)
-    components = connected_components(join_summary(tying, hubs, "hed").select(F.col("url").alias("a"), "b"))
+    ties = join_summary(tying, hubs, "hed").select(F.col("url").alias("a"), "b").distinct()
+    components = connected_components(write_out(ties))
     threaded = links.join(components.toDF("url", "thread"), "url", "left")
     threaded = materialize(threaded.withColumn("thread", F.coalesce("thread", "url")))
     threads = threaded.groupBy("thread").agg(
@@ -90,7 +91,7 @@ def _candidates(headlines: DataFrame, threshold: Fraction, within_hours: int) ->
             .withColumnRenamed("headline", side)
         )
 
-    as_longer = filed("longer", threshold, time)
+    as_longer = write_out(filed("longer", threshold, time))
     as_shorter = filed("shorter", 2 * threshold / (1 + threshold), time - reach, time + reach)
     shorter, longer = F.col("shorter"), F.col("longer")
     return (
