@@ -8,22 +8,19 @@ Only a few sums per cluster are collected.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledeline.functions.vectors import constant, squared_distance
-from ledeline.operators.ordering import top_per_group
 from ledeline.workspace import materialize
 
-# Starting centres are tried out on this many points per group before any pass over all of them.
-SKETCH_POINTS = 500
-_TRIALS = 8
-_TRIAL_ITERATIONS = 100
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,13 +33,9 @@ class Fit:
     means: np.ndarray | None = None
     costs: np.ndarray | None = None
 
-
-@dataclass(frozen=True)
-class Sketch:
-    """At most ``SKETCH_POINTS`` distinct vectors of a group, weighted to stand for all of them."""
-
-    vectors: np.ndarray
-    weights: np.ndarray
+    def is_settled(self, tolerance: float) -> bool:
+        """Whether every centre is within ``tolerance`` of its cluster's mean."""
+        return np.linalg.norm(self.means - self.centres, axis=1).max() <= tolerance
 
 
 def weighted_points(rows: DataFrame, group: Column, vector: Column, weight: str) -> DataFrame:
@@ -97,72 +90,54 @@ def lloyd(points: DataFrame, starts: Sequence[Fit], max_moves: int, tolerance: f
         trials = [Fit(fits[number].group, fits[number].means) if move else fits[number] for number in moving]
         for number, fit in zip(moving, _measure(points, trials)):
             fits[number] = fit
-        moving = [n for n in moving if np.linalg.norm(fits[n].means - fits[n].centres, axis=1).max() > tolerance]
+        moving = [number for number in moving if not fits[number].is_settled(tolerance)]
     return fits
 
 
-def sketch_groups(points: DataFrame, seed: int) -> dict[str, Sketch]:
-    """A priority sample (Duffield, Lund and Thorup, 2007) of each group's points.
+def spread_out(points: DataFrame, k: int, trials: int, seed: int) -> list[Fit]:
+    """For each group, ``trials`` weighted k-means++ seedings (Arthur and Vassilvitskii, 2007) of up to ``k`` centres.
 
-    Heavy points are always in it, and its weights are unbiased. It depends on the seed but not on the row order.
+    Each centre is one aggregation over all points: the winner of a race whose waiting times come from the seed and
+    the point, so the row order does not matter.
     """
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vector"), 11) + 1) / float(2**53)
-    prioritised = points.withColumn("priority", F.col("weight") / chance)
-    drawn = top_per_group(prioritised, ["group"], [F.desc("priority"), "vector"], SKETCH_POINTS + 1, "draw")
-    sketches = {}
-    for group, sample in drawn.toArrow().to_pandas().sort_values("draw").groupby("group"):
-        threshold = sample["priority"].iloc[SKETCH_POINTS:].sum()
-        kept = sample.iloc[:SKETCH_POINTS]
-        sketches[group] = Sketch(np.stack(kept["vector"].to_list()), np.maximum(kept["weight"].to_numpy(), threshold))
-    return sketches
-
-
-def _distances(sketch: Sketch, centres: np.ndarray) -> np.ndarray:
-    return ((sketch.vectors[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _spread_out(sketch: Sketch, k: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
-    chosen: list[int] = []
-    for _ in range(k):
-        odds = sketch.weights * (_distances(sketch, sketch.vectors[chosen]).min(axis=1) if chosen else 1)
-        chosen.append(random.choice(len(odds), p=odds / odds.sum()))
-    return sketch.vectors[chosen]
-
-
-def _try_out(sketch: Sketch, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """The cost and centres that a start settles at on the sketch."""
-    for _ in range(_TRIAL_ITERATIONS):
-        members = np.eye(len(centres))[_distances(sketch, centres).argmin(axis=1)].T * sketch.weights
-        totals = members.sum(axis=1, keepdims=True)
-        before, centres = centres, np.divide(members @ sketch.vectors, totals, out=centres.copy(), where=totals > 0)
-        if np.array_equal(before, centres):
-            break
-    return float(sketch.weights @ _distances(sketch, centres).min(axis=1)), centres
 
-
-def _promising_starts(sketch: Sketch, k: int, seed: int, hints: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The two best distinct outcomes of seeded trials, as the sketch alone may misjudge a close call."""
-    random = np.random.default_rng(seed)
-    trials = [*hints, *(_spread_out(sketch, k, random) for _ in range(_TRIALS))]
-    outcomes = dict(_try_out(sketch, centres) for centres in trials)
-    return [outcomes[cost] for cost in sorted(outcomes)[:2] if cost <= 1.25 * min(outcomes)]
+    def winners(rows: DataFrame, keys: list[str], odds: Column, draw: int) -> list[Row]:
+        lot = F.xxhash64(F.lit(f"{seed}/{draw}"), F.col("fit") % trials, "vector")
+        wait = -F.log((F.shiftrightunsigned(lot, 11) + 1) / float(2**53)) / odds
+        return sorted(rows.where(odds > 0).groupBy(*keys).agg(F.min(F.struct(wait, "vector"))["vector"]).collect())
+
+    repeated = points.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
+    firsts = winners(repeated, ["group", "fit"], F.col("weight"), 0)
+    fits = [Fit(group, np.array([vector])) for group, _, vector in firsts]
+    for draw in range(1, k if fits else 0):
+        for number, vector in winners(assign(points, fits), ["fit"], F.col("weight") * F.col("squared_distance"), draw):
+            fits[number] = Fit(fits[number].group, np.vstack([fits[number].centres, vector]))
+    return fits
 
 
 def fit_groups(
-    points: DataFrame, sizes: Sequence[int], seed: int, hints: Sequence[np.ndarray] = (), tolerance: float = 1e-4
+    points: DataFrame,
+    sizes: Sequence[int],
+    seed: int,
+    hints: Sequence[np.ndarray] = (),
+    tolerance: float = 1e-4,
+    trials: int = 8,
+    max_moves: int = 100,
 ) -> list[Fit]:
-    """The best fit found for each group and each number of clusters in ``sizes``.
+    """The best fit found for each group and each number of clusters in ``sizes``. Every start runs on all points.
 
     ``hints`` are starting centres to try beside the seeded ones. A group gets no fit with more clusters than it has
-    distinct vectors.
+    distinct vectors. A best fit that has not settled after ``max_moves`` is returned with a warning.
     """
-    starts = [
-        Fit(group, centres)
-        for group, sketch in sketch_groups(points, seed).items()
+    starts = {
+        (seeded.group, centres.tobytes()): Fit(seeded.group, centres)
+        for seeded in spread_out(points, max(sizes), trials, seed)
         for k in sizes
-        if k <= len(sketch.vectors)
-        for centres in _promising_starts(sketch, k, seed, [hint for hint in hints if len(hint) == k])
-    ]
-    costliest_first = sorted(lloyd(points, starts, 100, tolerance), key=lambda fit: -fit.costs.sum())
-    return list({(fit.group, len(fit.centres)): fit for fit in costliest_first}.values())
+        if k <= len(seeded.centres)
+        for centres in (seeded.centres[:k], *(hint for hint in hints if len(hint) == k))
+    }
+    costliest_first = sorted(lloyd(points, [*starts.values()], max_moves, tolerance), key=lambda fit: -fit.costs.sum())
+    best = {(fit.group, len(fit.centres)): fit for fit in costliest_first}
+    if unsettled := [name for name, fit in best.items() if not fit.is_settled(tolerance)]:
+        log.warning("k-means has not settled after %d moves for (group, k) %s", max_moves, unsettled)
+    return list(best.values())

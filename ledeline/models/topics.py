@@ -7,13 +7,14 @@ from that topic or from the language of all headlines: a mixture of multinomials
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import LINK
@@ -21,78 +22,109 @@ from ledeline.functions.text import terms
 from ledeline.functions.times import half_index, half_label
 from ledeline.models.link_types import SEED, SHORT_TERM, LinkModel
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
-from ledeline.workspace import materialize
+from ledeline.workspace import materialize, write_out
 
-# The topic of headlines without any word of the vocabulary.
+log = logging.getLogger(__name__)
+
+# The topic of headlines that have no words but stop words.
 NO_TOPIC = -1
 
-# The model has one number per topic and word, so this bounds what is collected and sent out again.
-_VOCABULARY = 2**16
-_ITERATIONS = 12
 _SMOOTHING = 0.1
 _NAMING_TERMS = 8
 
 
-def _weigher(vocabulary: pa.Array, chances: np.ndarray) -> Callable[[pa.ListArray], tuple[np.ndarray, ...]]:
-    """A function for the tasks. For a batch of word lists it gives each known word's headline and place in the
-    vocabulary, and each headline's posterior over the topics, from the ``chances`` of each word in each topic."""
-    logs = np.log(chances)
-
-    def weigh(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
-        places = pc.index_in(lists.flatten(), vocabulary)
-        headlines = lists.value_parent_indices().filter(places.is_valid()).to_numpy()
-        words = places.drop_null().to_numpy()
-        scores = np.column_stack([np.bincount(headlines, topic[words], len(lists)) for topic in logs.T])
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return headlines, words, odds / odds.sum(axis=1, keepdims=True)
-
-    return weigh
-
-
-def _expected_counts(worded: DataFrame, vocabulary: pa.Array, chances: np.ndarray) -> np.ndarray:
-    """How often each word occurs in the headlines of each topic."""
-    weigh, (n_words, n_topics) = _weigher(vocabulary, chances), chances.shape
-    names = [f"topic_{number}" for number in range(n_topics)]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_topics, n_words))
-        for batch in batches:
-            headlines, words, posteriors = weigh(batch["words"])
-            counts += [np.bincount(words, topic[headlines], n_words) for topic in posteriors.T]
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], ["word", *names])
-
-    tallies = worded.select("words").mapInArrow(tally, ", ".join(["word bigint", *(f"{n} double" for n in names)]))
-    return np.column_stack(tallies.groupBy("word").sum(*names).toArrow().sort_by("word").columns[1:])
+@dataclass(frozen=True)
+class _Mixture:
+    """The chance of each hash slot in use: in the ``background``, and in each topic's ``own`` language."""
+
+    slots: np.ndarray
+    background: np.ndarray
+    own: np.ndarray
+
+    def weigh(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a batch of slot lists: each word's headline and place in ``slots``, and for each headline and topic the
+        log of how much likelier the headline is there than in the background."""
+        headlines, words = lists.value_parent_indices().to_numpy(), np.searchsorted(self.slots, lists.flatten())
+        lifts = np.log((self.own[words] / self.background[words] + 1) / 2)
+        return headlines, words, np.column_stack([np.bincount(headlines, topic, len(lists)) for topic in lifts.T])
+
+    def improved(self, worded: DataFrame) -> tuple[_Mixture, float]:
+        """The mixture after one pass of EM, and this one's log-likelihood above that of the background."""
+        n_slots, n_topics = self.own.shape
+        names = ["lift", *(f"topic_{number}" for number in range(n_topics))]
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(names), n_slots))
+            for batch in batches:
+                headlines, words, scores = self.weigh(batch["slots"])
+                evidence = np.logaddexp.reduce(scores, axis=1)
+                lift_per_word = (evidence - np.log(n_topics)) / np.maximum(batch["slots"].value_lengths(), 1)
+                posteriors = np.exp(scores.T - evidence)
+                sums += [np.bincount(words, row[headlines], n_slots) for row in (lift_per_word, *posteriors)]
+            seen = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([seen, *sums[:, seen]], ["word", *names])
+
+        tallies = worded.select("slots").mapInArrow(tally, ", ".join(["word bigint", *(f"{n} double" for n in names)]))
+        _, lifts, *in_topics = tallies.groupBy("word").sum(*names).toArrow().sort_by("word").columns
+        counts = np.column_stack(in_topics) * self.own / (self.own + self.background) + _SMOOTHING
+        return replace(self, own=counts / counts.sum(axis=0)), float(lifts.to_numpy().sum())
+
+
+def _converge(mixture: _Mixture, worded: DataFrame, tolerance: float, max_passes: int) -> _Mixture:
+    before = -np.inf
+    for passes in range(1, max_passes + 1):
+        mixture, lift = mixture.improved(worded)
+        if abs(lift - before) <= tolerance * abs(lift) + 1e-9:
+            log.info("The topics converged in %d passes", passes)
+            return mixture
+        before = lift
+    log.warning("The topics have not converged in %d passes", max_passes)
+    return mixture
+
+
+def assign_topics(
+    headlines: DataFrame,
+    n_topics: int,
+    seed: int = SEED,
+    n_slots: int = 2**18,
+    tolerance: float = 2e-4,
+    max_passes: int = 300,
+) -> DataFrame:
+    """Fit the topics of distinct headlines (``hed``), and add each one's likeliest ``topic`` and its ``top_terms``.
+
+    Every word counts: words are hashed into ``n_slots`` slots, which bounds the model. The fit ends once a pass
+    changes its gain in log-likelihood over the background by less than the share ``tolerance``, or else with a warning
+    after ``max_passes``.
+    """
 
+    def slot_of(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(n_slots))
 
-def assign_topics(headlines: DataFrame, n_topics: int, seed: int = SEED) -> DataFrame:
-    """Fit the topics of distinct headlines (``hed``), and add each one's likeliest ``topic`` and its ``top_terms``."""
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    worded = materialize(headlines.select("hed", F.array_except(terms(F.col("hed")), stop_words).alias("words")))
-    shared = worded.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    commonest = shared.orderBy(F.desc("count"), "word").limit(_VOCABULARY).toArrow()
-    if not commonest:
+    worded = headlines.select("hed", F.array_except(terms(F.col("hed")), stop_words).alias("words"))
+    worded = write_out(worded.withColumn("slots", F.transform("words", slot_of)))
+    used = worded.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow().sort_by("slot")
+    if not used:
         return headlines.withColumns({"topic": F.lit(NO_TOPIC), "top_terms": F.lit("")})
 
-    vocabulary, frequencies = commonest["word"].combine_chunks(), commonest["count"].to_numpy()
+    slots, frequencies = used["slot"].to_numpy(), used["count"].to_numpy()
     background = (frequencies / frequencies.sum())[:, None]
-    own = background * np.random.default_rng(seed).gamma(20, 1 / 20, (len(vocabulary), n_topics))
-    for _ in range(_ITERATIONS):
-        counts = _expected_counts(worded, vocabulary, own + background) * own / (own + background) + _SMOOTHING
-        own = counts / counts.sum(axis=0)
-    weigh, no_topic = _weigher(vocabulary, own + background), NO_TOPIC
+    own = background * np.random.default_rng(seed).gamma(20, 1 / 20, (len(slots), n_topics))
+    mixture = _converge(_Mixture(slots, background, own), worded, tolerance, max_passes)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            with_words, _, posteriors = weigh(batch["words"])
-            topics = np.full(len(batch), no_topic, np.int32)
-            topics[with_words] = posteriors.argmax(axis=1)[with_words]
+            with_words, _, scores = mixture.weigh(batch["slots"])
+            topics = np.full(len(batch), NO_TOPIC, np.int32)
+            topics[with_words] = scores.argmax(axis=1)[with_words]
             yield pa.record_batch([batch["hed"], topics], ["hed", "topic"])
 
-    telling = np.argsort(own * np.log(background / own), axis=0)[:_NAMING_TERMS]
-    names = F.lit([" ".join(vocabulary.take(words).to_pylist()) for words in telling.T])
-    chosen = worded.mapInArrow(choose, "hed string, topic int")
+    telling = slots[np.argsort(mixture.own * np.log(background / mixture.own), axis=0)[:_NAMING_TERMS]]
+    words = worded.select(F.explode("words").alias("word")).withColumn("slot", slot_of(F.col("word")))
+    spellings = words.where(F.col("slot").isin(np.unique(telling).tolist())).groupBy("slot", "word").count()
+    commonest = dict(spellings.groupBy("slot").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    names = F.lit([" ".join(commonest[slot] for slot in topic) for topic in telling.T])
+    chosen = worded.select("hed", "slots").mapInArrow(choose, "hed string, topic int")
     return chosen.withColumn("top_terms", F.coalesce(F.get(names, "topic"), F.lit("")))
 
 

@@ -140,18 +140,26 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(spark):
     assert scores["a"] < 0.5 < scores["b"]
 
 
-def test_topics_separate_planted_subjects(spark):
+def test_topics_separate_planted_subjects(spark, caplog):
+    caplog.set_level("INFO", "ledeline")
     random = Random(1)
     subjects = [[f"{subject}{number}" for number in range(12)] for subject in ("rain", "goal", "bank")]
     headlines = {" ".join(["The", *random.sample(words, 5)]): n for n, words in enumerate(subjects) for _ in range(150)}
-    table = spark.createDataFrame([(hed,) for hed in [*headlines, "Unheard of"]], "hed string")
+    table = spark.createDataFrame([(hed,) for hed in [*headlines, "Of the"]], "hed string")
     found = {row.hed: row.topic for row in topics.assign_topics(table, n_topics=3).collect()}
-    assert found.pop("Unheard of") == topics.NO_TOPIC
+    assert found.pop("Of the") == topics.NO_TOPIC and "topics converged" in caplog.text
     best = Counter((subject, found[hed]) for hed, subject in headlines.items()).most_common(3)
     assert len({topic for (_, topic), _ in best}) == 3
     assert sum(count for _, count in best) > 0.95 * len(headlines)
 
 
+def test_no_word_is_left_out_of_a_large_vocabulary(spark, caplog):
+    table = spark.range(140_001).select(F.format_string("word%d of the", F.shiftright("id", 1)).alias("hed"))
+    found = topics.assign_topics(table, n_topics=2, tolerance=0, max_passes=2)
+    assert found.where(F.col("topic") != topics.NO_TOPIC).count() == 140_001
+    assert "have not converged" in caplog.text
+
+
 def test_topic_shares_cover_all_stories(spark, sample_tables):
     trends = labels.headline_topics(spark, sample_tables).groupBy("year_half")
     totals = trends.agg(*[F.sum(name).alias(name) for name in ("appearances", "page_share", "splash_share")]).collect()

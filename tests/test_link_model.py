@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledeline.models import kmeans
 from ledeline.models.features import SHARES, count_links
 from ledeline.models.link_types import LinkModel, classify_links
 from ledeline.models.selection import compare_models
@@ -64,12 +66,25 @@ def test_classify_links(tables, classified):
     assert_good_clustering(list(classified.values()))
 
 
-def test_the_fit_is_good_and_the_same_for_any_partitioning_when_only_a_sketch_picks_the_start(spark, larger_tables):
+def test_the_fit_is_good_and_the_same_for_any_partitioning(spark, larger_tables):
     links = rows_of(labels.classify_links(spark, larger_tables))
     assert_good_clustering(links)
     assert_same_rows(classify_links(cleaned(spark, larger_tables).repartition(7)), links)
 
 
+def test_a_lone_far_point_among_thousands_gets_its_own_centre(spark):
+    near = spark.range(3000).select(F.array(F.col("id") / 3e6).alias("vector"), F.lit(1).alias("weight"))
+    rows = near.union(spark.createDataFrame([([100.0], 1)], near.schema))
+    [fit] = kmeans.fit_groups(kmeans.weighted_points(rows, F.lit("all"), F.col("vector"), "weight"), [2], seed=1)
+    assert sorted(fit.weights) == [1, 3000]
+
+
+def test_a_fit_that_has_not_settled_is_reported(spark, caplog):
+    rows = spark.range(100).select(F.array(F.col("id") ** 2).alias("vector"), F.lit(1).alias("weight"))
+    kmeans.fit_groups(kmeans.weighted_points(rows, F.lit("all"), F.col("vector"), "weight"), [2], seed=1, max_moves=0)
+    assert "has not settled" in caplog.text
+
+
 def test_fixed_start(spark, tables):
     links = ask(tables, "SELECT url, hed, appearances FROM counted_links")
     for row, (to_short, to_long) in zip(links, from_fixed_start(*points(links)).tolist()):
