@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.graphs.cooccurrence import Graph
+from ledeline.graphs.cooccurrence import Graph, node_kinds
+from ledeline.operators.ordering import top_per_group
 from ledeline.operators.skew import broadcast_if_few, join_in_tiles, join_summary
 from ledeline.workspace import write_out
 
@@ -52,20 +53,26 @@ class _Search:
 
     def __init__(self, graph: Graph, tolerance: float):
         total = graph.nodes.agg(F.sum("strength")).first()[0]
-        self._graph = graph
+        self._members = _tying_members(graph)
         self._hint = broadcast_if_few(graph.nodes.select("node"))
         self._best_change = {mover: _best_change(mover, total) for mover in ("node", "community")}
         self._can_matter = 4 * F.col("size") / total > tolerance
 
-    def _clique_ties(self, near: DataFrame, far: DataFrame) -> DataFrame:
-        """Every mover's ties through cliques to its home, and to other communities if it is large enough to gain
-        the tolerance. At most ``4 / tolerance`` movers are, and the others' gains are merely understated."""
-        movers = self._graph.cliques.toDF("group", "a").join(near, "a").groupBy("group", *_MOVER).count()
-        targets = self._graph.cliques.toDF("group", "b").join(far, "b").groupBy("group", *_TARGET)
-        targets = targets.agg(F.count("*").alias("present"))
+    def _ties(self, near: DataFrame, far: DataFrame) -> DataFrame:
+        """Every mover's ties, group by group, to its home and to the communities that it might join.
+
+        One that is large enough to gain the tolerance weighs them all; at most ``4 / tolerance`` movers are. The others
+        weigh just the community that leads each of their groups, so no group of any size is quadratic in its members.
+        """
+        movers = self._members.toDF("group", "a").join(near, "a").groupBy("group", *_MOVER).count()
+        targets = self._members.toDF("group", "b").join(far, "b").groupBy("group", *_TARGET)
+        targets = write_out(targets.agg(F.count("*").alias("present")))
+        most_present = [F.desc("present"), "target_mass", "target"]
+        leaders = top_per_group(targets, ["group"], most_present, 1, "rank").drop("rank")
         at_home = F.col("target") == F.col("home")
         inward = movers.withColumn("target", F.col("home")).join(targets, ["group", "target"])
-        outward = join_in_tiles(targets, movers.where(self._can_matter), ["group"]).where(~at_home)
+        anywhere = join_in_tiles(targets, movers.where(self._can_matter), ["group"])
+        outward = anywhere.unionByName(join_summary(movers.where(~self._can_matter), leaders, "group")).where(~at_home)
         weight = F.col("count") * (F.col("present") - at_home.cast("int"))
         return inward.unionByName(outward).select(*_MOVER, *_TARGET, weight.alias("weight"))
 
@@ -76,10 +83,7 @@ class _Search:
         size = "strength" if mover == "node" else "mass"
         near = placed.select("node", mover, size, "community", "mass").toDF("a", *_MOVER)
         far = placed.select("node", "community", "mass").toDF("b", *_TARGET)
-        ties = self._graph.edges.join(near, "a").join(far, "b").select(*_MOVER, *_TARGET, "weight")
-        if self._graph.cliques is not None:
-            ties = ties.union(self._clique_ties(near, far))
-        summed = ties.groupBy(*_MOVER, *_TARGET).agg(F.sum("weight").alias("weight"))
+        summed = self._ties(near, far).groupBy(*_MOVER, *_TARGET).agg(F.sum("weight").alias("weight"))
         table = write_out(summed.groupBy(*_MOVER).agg(*self._best_change[mover]))
         best = F.max(F.struct("gain", "mover"))
         summary = table.agg(F.sum("modularity"), F.sum("gain"), best["gain"], best["mover"])
@@ -108,15 +112,15 @@ class _Search:
         return self.accept(offers, is_best)
 
 
+def _tying_members(graph: Graph) -> DataFrame:
+    return graph.members.where(F.col("count") > 1).select("group", "node")
+
+
 def _starting_division(graph: Graph) -> DataFrame:
-    """Each node with ties starts alone, or together with the largest clique it is in."""
-    tied = graph.nodes.where(F.col("strength") > 0)
-    if graph.cliques is None:
-        return tied.withColumn("community", F.col("node"))
-    named = graph.cliques.groupBy("group").agg(F.struct(F.count("*"), F.min("node").alias("name")).alias("clique"))
-    largest = join_summary(graph.cliques, named, "group").groupBy("node")
-    largest = largest.agg(F.max("clique")["name"].alias("community"))
-    return write_out(tied.join(largest, "node", "left").withColumn("community", F.coalesce("community", "node")))
+    """Each node with ties starts together with those that are in exactly the same groups."""
+    kinds = graph.nodes.join(node_kinds(_tying_members(graph)), "node")
+    names = kinds.groupBy("kind").agg(F.min("node").alias("community"))
+    return write_out(join_summary(kinds, names, "kind").select("node", "strength", "community"))
 
 
 def find_communities(graph: Graph, tolerance: float = 9e-4) -> DataFrame:
@@ -142,4 +146,8 @@ def find_communities(graph: Graph, tolerance: float = 9e-4) -> DataFrame:
         if merges.members is not moves.members:
             moves = search.offers(merges.members, "node")
         if moves.best_gain <= tolerance:
-            return moves.members.drop("strength")
+            break
+    if moves.modularity < -_NOISE:
+        # Countless tiny gains were left, and one community for all, whose modularity is 0, is better than that.
+        return start.select("node", start.select(F.min("node")).scalar().alias("community"))
+    return moves.members.drop("strength")

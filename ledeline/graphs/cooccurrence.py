@@ -2,42 +2,58 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.operators.skew import join_in_tiles, join_summary
-from ledeline.workspace import materialize
+from ledeline.workspace import materialize, write_out
 
 # Groups of up to this many nodes are written out as edges.
 MAX_PAIRED_GROUP = 128
 
 
+def node_kinds(members: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``kind``, which it shares with the nodes that are in exactly the same groups."""
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")])
+    return members.groupBy("node").agg(fingerprint.alias("kind"))
+
+
 @dataclass(frozen=True)
 class Graph:
     """The ties of small groups add up to few edges. A large group would be quadratic, so it stays a list of members.
 
     Attributes:
+        members: Each ``node`` of each ``group``, with the group's ``count`` of them.
         nodes: Each ``node`` and its ``strength``, the summed weight of all its ties.
-        edges: The ties (``a``, ``b``, ``weight``) that come from small groups, in both directions.
-        cliques: The members (``group``, ``node``) of the large groups; None if there are none.
+        max_paired: The size of the largest small group. It changes how results are computed, not what they are.
     """
 
+    members: DataFrame
     nodes: DataFrame
-    edges: DataFrame
-    cliques: DataFrame | None
+    max_paired: int
 
     @classmethod
     def of_groups(cls, members: DataFrame, max_paired: int = MAX_PAIRED_GROUP) -> Graph:
         """Build the graph from distinct (``group``, ``node``) rows."""
-        sized = materialize(join_summary(members, members.groupBy("group").count(), "group"))
+        sized = write_out(join_summary(members, members.groupBy("group").count(), "group"))
         nodes = sized.groupBy("node").agg(F.sum(F.col("count") - 1).alias("strength"))
-        small = sized.where(F.col("count") <= max_paired).drop("count")
-        large = sized.where(F.col("count") > max_paired).drop("count")
+        return cls(sized, materialize(nodes), max_paired)
+
+    @functools.cached_property
+    def edges(self) -> DataFrame:
+        """The ties (``a``, ``b``, ``weight``) that come from small groups, in both directions."""
+        small = self.members.where(F.col("count") <= self.max_paired).drop("count")
         ties = small.toDF("group", "a").join(small.toDF("group", "b"), "group").where(F.col("a") != F.col("b"))
-        edges = ties.groupBy("a", "b").agg(F.count("*").alias("weight"))
-        return cls(materialize(nodes), materialize(edges), None if large.isEmpty() else materialize(large))
+        return materialize(ties.groupBy("a", "b").agg(F.count("*").alias("weight")))
+
+    @functools.cached_property
+    def cliques(self) -> DataFrame | None:
+        """The members (``group``, ``node``) of the large groups; None if there are none."""
+        large = self.members.where(F.col("count") > self.max_paired).drop("count")
+        return None if large.isEmpty() else materialize(large)
 
     def neighbours(self) -> DataFrame:
         """The number of distinct ``neighbours`` of each ``node`` that has any.
@@ -46,8 +62,7 @@ class Graph:
         """
         if self.cliques is None:
             return self.edges.groupBy("a").count().toDF("node", "neighbours")
-        fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")])
-        kinds = materialize(self.cliques.groupBy("node").agg(fingerprint.alias("kind")))
+        kinds = materialize(node_kinds(self.cliques))
         present = self.cliques.join(kinds, "node").groupBy("group", "kind").count()
         meetings = join_in_tiles(present.drop("count"), present.withColumnRenamed("kind", "other_kind"), ["group"])
         touching = materialize(meetings.drop("group").distinct())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import is_featured
@@ -10,19 +10,31 @@ from ledeline.graphs.communities import find_communities
 from ledeline.graphs.cooccurrence import Graph
 from ledeline.graphs.pagerank import pagerank
 from ledeline.operators.enrich import with_known_host
+from ledeline.operators.ordering import top_per_group
 from ledeline.operators.skew import join_in_tiles, join_summary
-from ledeline.workspace import materialize
+from ledeline.workspace import materialize, write_out
 
 
 def _featured_hosts(clean: DataFrame) -> DataFrame:
     return materialize(with_known_host(clean.where(is_featured())).select("page_dt", "host").distinct())
 
 
-def _shared_captures(featured: DataFrame) -> DataFrame:
-    """For hosts ``a`` before ``b``, the number of captures that feature both as ``weight``, and the first of them."""
-    a, b = (featured.select("page_dt", F.col("host").alias(end)) for end in "ab")
-    pairs = join_in_tiles(a, b, ["page_dt"]).where(F.col("a") < F.col("b"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("weight"), F.min("page_dt").alias("first_together"))
+def _most_crowded(featured: DataFrame, n: int) -> DataFrame:
+    """Each host's number of ``captures``, and the ``n`` most ``crowded`` of them, for the hosts that have more."""
+    sized = join_summary(featured, featured.groupBy("page_dt").count(), "page_dt")
+    largest = top_per_group(sized, ["host"], [F.desc("count"), "page_dt"], n, "rank")
+    crowded = largest.groupBy("host").agg(F.collect_list("page_dt").alias("crowded"))
+    hosts = featured.groupBy("host").agg(F.count("*").alias("captures")).where(F.col("captures") > n)
+    return write_out(hosts.join(crowded, "host", "left").withColumn("crowded", F.coalesce("crowded", F.array())))
+
+
+def _candidate_pairs(featured: DataFrame, hosts: DataFrame) -> DataFrame:
+    """For hosts ``a`` before ``b``, how many captures hold them ``together`` that neither counts as crowded."""
+    ordinary = featured.join(hosts, "host").where(~F.array_contains("crowded", F.col("page_dt")))
+    ordinary = write_out(ordinary.select("page_dt", "host"))
+    pairs = join_in_tiles(ordinary.toDF("page_dt", "a"), ordinary.toDF("page_dt", "b"), ["page_dt"])
+    ordered = pairs.where(F.col("a") < F.col("b")).groupBy("a", "b")
+    return ordered.agg(F.count("*").alias("together"), F.min("page_dt").alias("page_dt"))
 
 
 def _host_graph(clean: DataFrame) -> Graph:
@@ -32,34 +44,37 @@ def _host_graph(clean: DataFrame) -> Graph:
 def featured_host_pairs(clean: DataFrame, min_together: int = 3) -> DataFrame:
     """The pairs of hosts featured together in at least ``min_together`` captures, and their lift over chance.
 
-    Such a pair must share a capture besides the ``min_together - 1`` most crowded. Those are therefore never
-    expanded into pairs, and only add to the counts of pairs found elsewhere. Hosts too rare to qualify are skipped.
+    The least crowded capture of such a pair cannot be among the ``min_together - 1`` most crowded of either host.
+    Those are therefore never expanded into pairs, and are only looked up for the pairs found elsewhere.
     """
     featured = _featured_hosts(clean)
-    captures = featured.groupBy("page_dt").count()
-    largest = captures.orderBy(F.desc("count"), "page_dt").limit(min_together - 1)
-    crowded = largest.select("page_dt", F.col("page_dt").alias("crowded"))
-    marked = materialize(featured.join(F.broadcast(crowded), "page_dt", "left"))
-    hosts = marked.groupBy("host").agg(F.count("*").alias("captures"), F.collect_set("crowded").alias("crowded"))
-    hosts = materialize(hosts.where(F.col("captures") >= min_together))
-    ordinary = marked.where(F.col("crowded").isNull()).join(hosts, "host", "left_semi")
-
-    also_shared = F.array_intersect("crowded_a", "crowded_b")
-    together = F.col("weight") + F.size(also_shared)
-    all_captures = captures.select(F.count("*")).scalar()
-    return (
-        _shared_captures(ordinary)
+    hosts = _most_crowded(featured, min_together - 1)
+    pairs = write_out(
+        _candidate_pairs(featured, hosts)
         .join(hosts.toDF("a", "captures_a", "crowded_a"), "a")
         .join(hosts.toDF("b", "captures_b", "crowded_b"), "b")
+    )
+
+    def questions(captures: Column, host: str) -> Column:
+        return F.transform(captures, lambda capture: F.struct(capture.alias("page_dt"), F.col(host).alias("host")))
+
+    pair = ["a", "b", "captures_a", "captures_b"]
+    asked = F.concat(questions(F.col("crowded_a"), "b"), questions(F.array_except("crowded_b", "crowded_a"), "a"))
+    in_crowds = pairs.select(*pair, F.lit(1).alias("together"), F.inline(asked))
+    shared = pairs.unionByName(in_crowds.join(featured, ["page_dt", "host"], "left_semi"), allowMissingColumns=True)
+    together, all_captures = F.col("together"), featured.select(F.count_distinct("page_dt")).scalar()
+    return (
+        shared.groupBy(*pair)
+        .agg(F.sum(together).alias("together"), F.min("page_dt").alias("first_together"))
         .where(together >= min_together)
         .select(
             F.col("a").alias("host_a"),
             F.col("b").alias("host_b"),
-            together.alias("together"),
+            "together",
             "captures_a",
             "captures_b",
             (together / F.col("captures_a") * all_captures / F.col("captures_b")).alias("lift"),
-            F.least("first_together", F.array_min(also_shared)).alias("first_together"),
+            "first_together",
         )
     )
 

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledeline.graphs import pagerank
@@ -90,6 +91,7 @@ def test_communities_of_a_graph_with_cliques(spark):
     found = dict(find_communities(graph_of(spark, GROUPS, max_paired=3)).collect())
     assert found["o"] == found["a"] != found["k"]
     assert_no_move_or_merge_helps(GROUPS, found)
+    assert dict(find_communities(graph_of(spark, GROUPS, max_paired=100)).collect()) == found
 
 
 def test_planted_circles_are_found(spark):
@@ -114,9 +116,20 @@ def test_a_crowded_capture_counts_without_being_expanded_into_pairs(spark):
     assert (pair.host_a, pair.host_b, pair.together, pair.first_together) == ("h0", "h1", 3, crowd[0][0])
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+def test_five_crowded_captures_give_few_candidate_pairs(spark):
+    crowds = [(f"2010-01-0{1 + (host + turn) % 5}", f"h{host}") for host in range(5000) for turn in (0, 1)]
+    small = [(at("2011-01-01") + timedelta(seconds=host // 10 * 5 + host % 5), f"h{host}") for host in range(5000)]
+    rows = [link(time, pos, f"http://{host}", role="top") for pos, (time, host) in enumerate(crowds + small)]
+    links = frame(spark, "raw_links", rows)
+    featured = host_graph._featured_hosts(links)
+    assert host_graph._candidate_pairs(featured, host_graph._most_crowded(featured, 2)).count() == 2500
+    assert host_graph.featured_host_pairs(links).groupBy("together").count().collect() == [(3, 2500)]
+
+
+@pytest.mark.parametrize("edges_per_task", [100, 1000])
+def test_components_of_a_long_chain_and_a_large_star(spark, edges_per_task):
     chain, star = [(node, node + 1) for node in range(300)], [(2000, leaf) for leaf in range(1000, 1200)]
     edges = chain + star + [(500, 501)] * 3
-    found = dict(connected_components(spark.createDataFrame(edges, "a int, b int")).collect())
+    found = dict(connected_components(spark.createDataFrame(edges, "a int, b int"), edges_per_task).collect())
     assert sorted(Counter(found.values()).values()) == [2, 201, 301]
     assert all(found[a] == found[b] for a, b in edges)
