@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +18,6 @@ from ledeline.workspace import materialize
 _LOG_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 2000
 
-# Each task's counters are merged in one place, so there must not be too many tasks.
-_MAX_COUNTER_SETS = 8192
-
 _COUNTED = {"links": LINK, "urls": ["url"], "hosts": ["host"]}
 
 
@@ -39,15 +40,32 @@ def distinct_counts(summaries: DataFrame) -> DataFrame:
     return by_period.agg(F.sum("appearances").alias("appearances"), *estimates)
 
 
+def _likely_frequent(hashes: DataFrame, n_counters: int) -> DataFrame:
+    """At most ``n_counters`` values of the column ``link``, among them all that hold ``2 / n_counters`` of the rows.
+
+    Each task keeps that many counters (Misra and Gries, 1982), and Spark adds them up by value.
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(index=pd.Index([], "int64"), dtype="int64")
+        for batch in batches:
+            counters = pd.concat([counters, batch["link"].value_counts()]).groupby(level=0).sum()
+            counters -= counters.nlargest(n_counters + 1).iloc[n_counters:].sum()
+            counters = counters[counters > 0]
+        yield pd.DataFrame({"link": counters.index, "n": counters.to_numpy()})
+
+    totals = hashes.mapInPandas(summarise, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
+    return totals.orderBy(F.desc("n"), "link").limit(n_counters).select("link")
+
+
 def frequent_links(clean: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The links that hold at least ``min_share`` of all rows.
 
-    A first pass keeps ``2 / min_share`` counters (Karp, Shenker and Papadimitriou, 2003), which cannot miss such a
-    link. A second counts just those candidates and lumps the other rows together, so neither shuffles the long tail.
+    A first pass keeps ``2 / min_share`` counters, which cannot miss such a link. A second counts just those candidates
+    and lumps the other rows together, so neither shuffles the long tail.
     """
     hashed = clean.withColumn("link", F.xxhash64(*LINK))
-    survivors = hashed.coalesce(_MAX_COUNTER_SETS).freqItems(["link"], min_share / 2)
-    candidates = survivors.select(F.explode("link_freqItems").alias("link"))
+    candidates = _likely_frequent(hashed.select("link"), math.ceil(2 / min_share))
     marked = hashed.join(F.broadcast(candidates.withColumn("is_candidate", F.lit(True))), "link", "left")
     counts = marked.groupBy(*[F.when(F.col("is_candidate"), F.col(name)).alias(name) for name in LINK])
     counts = counts.agg(F.count("*").alias("est_appearances"))
