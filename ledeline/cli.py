@@ -76,44 +76,34 @@ class Commands:
         end: date | None = None,
         page_limit: int | None = None,
         file_format: str = "parquet",
-        by_day: bool = False,
         resumable: bool = False,
     ) -> None:
         """Harvest the days from --start up to but excluding --end, by default all before today."""
         harvester = self._harvester(tables, page_limit)
         harvest = harvester.resume if resumable else harvester.backfill
-        harvest(*self._range(start, end), HarvestOutput(self.spark, output, file_format, by_day))
+        harvest(*self._range(start, end), HarvestOutput(self.spark, output, file_format))
 
-    def catch_up(
-        self,
-        tables: str,
-        output: str,
-        page_limit: int | None = None,
-        file_format: str = "parquet",
-        by_day: bool = False,
-    ) -> None:
+    def catch_up(self, tables: str, output: str, page_limit: int | None = None, file_format: str = "parquet") -> None:
         """Harvest again the days touched by fetches since the last catch-up."""
-        days = self._harvester(tables, page_limit).catch_up(HarvestOutput(self.spark, output, file_format, by_day))
+        days = self._harvester(tables, page_limit).catch_up(HarvestOutput(self.spark, output, file_format))
         print(f"Harvested {len(days)} days.")
 
     def harvest_day(self, tables: str, day: date, page_limit: int | None = None, output: str | None = None) -> None:
         """Harvest the links of one day."""
         _deliver(self._harvester(tables, page_limit).day(day), output)
 
-    def harvest_and_label(
-        self, tables: str, output: str, start: date | None = None, end: date | None = None, by_day: bool = False
-    ) -> None:
+    def harvest_and_label(self, tables: str, output: str, start: date | None = None, end: date | None = None) -> None:
         """Harvest a range of days, and store its labelled links beside the harvest."""
-        harvester, harvest = self._harvester(tables, None), HarvestOutput(self.spark, output, by_day=by_day)
+        harvester, harvest = self._harvester(tables, None), HarvestOutput(self.spark, output)
         process.pages_to_link_types(harvester, *self._range(start, end), harvest, f"{output}/labelled")
 
     def import_pages(self, tree: str, output: str) -> None:
         """Load a tree of saved capture files into a table."""
         pages.import_page_tree(self.spark, tree, output)
 
-    def process(self, links: str, output: str) -> None:
-        """Clean, enrich and label link rows."""
-        process.process_links(self.spark, links, output, self.profile)
+    def process(self, links: str, output: str, stable_ids: bool = False) -> None:
+        """Clean, enrich and label link rows. With --stable-ids every run gives each row the same instance id."""
+        process.process_links(self.spark, links, output, self.profile, stable_ids)
 
     def process_half_year(self, archive: str, half: str, output: str | None = None) -> None:
         """Clean, enrich and label one stored half-year, such as H2Y2010."""
@@ -146,9 +136,9 @@ class Commands:
         if not report.where("NOT passed").isEmpty():
             raise SystemExit(f"Some rows break the harvest's rules; see {failures}.")
 
-    def append(self, links: str, archive: str, by_day: bool = False) -> None:
+    def append(self, links: str, archive: str) -> None:
         """Add link rows to a maintained archive."""
-        LinkArchive(self.spark, archive, by_day).append(self._links(links))
+        LinkArchive(self.spark, archive).append(self._links(links))
 
     def merge_reruns(self, tables: str, archive: str) -> None:
         """Replace re-harvested captures in a maintained archive."""
@@ -178,13 +168,12 @@ class Commands:
         inbox: str,
         state: str,
         every: str | None = None,
-        by_day: bool = False,
         model: str | None = None,
         archive: str | None = None,
     ) -> None:
         """Run a streaming job on the files that arrive in INBOX/TABLE/, until all are read or --every interval."""
         paths = {name: path for name, path in (("model_path", model), ("archive_path", archive)) if path}
-        runner = STREAM_JOBS[job](self.spark, state, self.profile, by_day, **paths)
+        runner = STREAM_JOBS[job](self.spark, state, self.profile, **paths)
         streams = [arriving_files(self.spark, f"{inbox}/{name}", TABLES[name]) for name in runner.inputs]
         runner.start(*streams, every=every).awaitTermination()
 

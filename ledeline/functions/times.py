@@ -6,15 +6,17 @@ Capture times have no zone, and some do not exist in zones with clock changes. S
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CAPTURE_NAME = r"^(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.htm\z"
+from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
+
+_FIELD = re.compile("%([YmdHMS])")
+_ISO_FORMAT = "%Y-%m-%d %H:%M:%S"
 _TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _MAX_RANGES = 8
 
@@ -49,11 +51,20 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def capture_time(url: Column) -> Column:
-    """The time in a capture url's last segment, ``yyyyMMdd_HHmmss.htm``; null for any other name."""
+def capture_time(url: Column, profile: SiteProfile = EXAMPLE_SITE) -> Column:
+    """The time in a capture url's last segment, read strictly by the profile's format; null for any other name."""
+    fields = _FIELD.findall(profile.capture_name_format)
+    literal = re.escape(profile.capture_name_format)
+    pattern = "^" + _FIELD.sub(lambda field: r"(?!0000)(\d{4})" if field[1] == "Y" else r"(\d\d)", literal) + r"\z"
+    in_order = _FIELD.sub(lambda field: f"${fields.index(field[1]) + 1}" if field[1] in fields else "00", _ISO_FORMAT)
     name = F.substring_index(url, "/", -1)
-    spelled = F.regexp_replace(name, _CAPTURE_NAME, "$1-$2-$3 $4:$5:$6")
-    return F.when(name.rlike(_CAPTURE_NAME), spelled.try_cast("timestamp_ntz"))
+    return F.when(name.rlike(pattern), F.regexp_replace(name, pattern, in_order).try_cast("timestamp_ntz"))
+
+
+def spell_day(day: Column, day_format: str) -> Column:
+    """A date in a format made of ``%Y``, ``%m``, ``%d`` and plain text."""
+    fields = dict(zip("Ymd", (F.split_part(day.cast("string"), F.lit("-"), F.lit(n)) for n in (1, 2, 3))))
+    return F.concat(*(fields[part] if n % 2 else F.lit(part) for n, part in enumerate(_FIELD.split(day_format))))
 
 
 def parse_time(text: Column) -> Column:
@@ -97,13 +108,22 @@ def days_in(start: date, end: date) -> list[date]:
     return [start + timedelta(days=offset) for offset in range((end - start).days)]
 
 
+def days_around(days: Iterable[date], *offsets: int) -> set[date]:
+    """Each of ``days`` moved by each of the offsets, as far as the calendar goes."""
+    numbers = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
 def falls_on(column: str, days: Collection[date]) -> Column:
     """Whether the date or time in ``column`` lies on one of ``days``, put as ranges by which a scan can skip files."""
-    day, one_day, wanted = F.col(column).cast("date"), timedelta(days=1), set(days)
-    firsts = sorted(wanted - {other + one_day for other in wanted})
-    lasts = sorted(wanted - {other - one_day for other in wanted})
-    if len(firsts) <= _MAX_RANGES:
-        return functools.reduce(operator.or_, map(day.between, firsts, lasts), F.lit(False))
     # As SQL text, because thousands of literals are slow to build one by one.
+    day, wanted = f"CAST(`{column}` AS DATE)", set(days)
+    firsts, lasts = (sorted(wanted - days_around(wanted, offset)) for offset in (1, -1))
+
+    def between(first: date, last: date) -> str:
+        return f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'"
+
+    if len(firsts) <= _MAX_RANGES:
+        return F.expr(" OR ".join(map(between, firsts, lasts)) or "false")
     listed = ", ".join(f"DATE '{other}'" for other in sorted(wanted))
-    return day.between(firsts[0], lasts[-1]) & F.expr(f"CAST(`{column}` AS DATE) IN ({listed})")
+    return F.expr(f"{between(firsts[0], lasts[-1])} AND {day} IN ({listed})")

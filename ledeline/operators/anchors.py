@@ -34,11 +34,12 @@ def parse_pages(pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFr
     Spark prunes no columns and pushes no filters through this step, so select and filter first.
     """
     markup_type = to_arrow_type(MARKUP)
-    container_id, splash_font_size = profile.container_id, profile.splash_font_size
+    encoding = "utf-8" if dict(pages.dtypes)["html"] == "string" else profile.encoding
+    settings = profile.container_id, profile.splash_font_size, encoding
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scanned = [markup.scan_page(body.as_py(), container_id, splash_font_size) for body in batch["html"]]
+            scanned = [markup.scan_page(body.as_py(), *settings) for body in batch["html"]]
             yield batch.append_column("markup", pa.array(scanned, markup_type)).drop_columns("html")
 
     passed_on = pages.drop("html").schema

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import half_index, half_label, half_start, year_half
+from ledeline.functions.times import half_index, half_label, half_start, spell_day, year_half
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 
 
@@ -19,7 +19,7 @@ def index_days(spark: SparkSession, start: date, end: date) -> DataFrame:
 
 def index_url(day: Column, profile: SiteProfile) -> Column:
     """The address of the archive's index page for a day."""
-    path = F.replace(day.cast("string"), F.lit("-"), F.lit("/"))
+    path = spell_day(day, profile.index_path_format)
     return F.concat(F.lit(profile.archive_prefix), path, F.lit(f"/{profile.index_page_name}"))
 
 

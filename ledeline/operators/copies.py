@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledeline.operators.skew import repeat_rows
+
 
 def count_copies(links: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``.
@@ -12,3 +14,8 @@ def count_copies(links: DataFrame) -> DataFrame:
     Rows that share a place on a capture are equal throughout, so this also leaves one row per place.
     """
     return links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
+
+
+def number_copies(links: DataFrame) -> DataFrame:
+    """The same rows, with the copies of each numbered from 0 as ``copy``."""
+    return repeat_rows(count_copies(links), "copies", "copy").drop("copies")

@@ -9,17 +9,19 @@ from ledeline.functions.times import capture_time, falls_on
 from ledeline.operators.layout import page_links
 from ledeline.operators.manifest import distinct_captures
 from ledeline.operators.ordering import top_per_group
+from ledeline.operators.skew import BROADCAST_ROWS
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.tables import distinct_days
 from ledeline.workspace import materialize
 
-_FEW_DAYS = 31
+
+def _latest(fetches: DataFrame) -> DataFrame:
+    return top_per_group(fetches, ["url"], [F.desc("fetched_at"), F.desc("fetch_id")], 1, "_rank").drop("_rank")
 
 
 def latest_bodies(snapshot_pages: DataFrame) -> DataFrame:
     """Each url's latest fetch that has a body; of two at the same time, the one with the higher id."""
-    fetched = snapshot_pages.where(F.col("html").isNotNull())
-    return top_per_group(fetched, ["url"], [F.desc("fetched_at"), F.desc("fetch_id")], 1, "_rank").drop("_rank")
+    return _latest(snapshot_pages.where(F.col("html").isNotNull()))
 
 
 def body_facts(*facts: Column) -> Column:
@@ -30,24 +32,26 @@ def body_facts(*facts: Column) -> Column:
     return F.when(F.col("html").isNotNull(), F.struct("fetched_at", "fetch_id", *facts))
 
 
-def _fetches_for(snapshot_pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """Drop, in the scan, the fetches whose url names a day on which none of ``captures`` was taken.
+def _bodies_for(snapshot_pages: DataFrame, captures: DataFrame, profile: SiteProfile) -> DataFrame:
+    """The fetched bodies that ``captures`` may need, with their ``page_dt``. All of the choosing is done in the scan.
 
-    For a few days, a look at the urls alone first finds when they were fetched, so most bodies are not even read.
+    A look at the urls alone first finds the days on which those bodies were fetched, so the others are not even read.
     """
-    days = distinct_days(captures, "page_dt")
-    fetches = snapshot_pages.withColumn("page_dt", capture_time(F.col("url"))).where(falls_on("page_dt", days))
-    if len(days) <= _FEW_DAYS:
-        return fetches.where(falls_on("fetched_at", distinct_days(fetches, "fetched_at")))
-    return fetches
+    days = dict(captures.groupBy(F.col("page_dt").cast("date")).count().collect())
+    fetches = snapshot_pages.withColumn("page_dt", capture_time(F.col("url"), profile)).where(falls_on("page_dt", days))
+    if sum(days.values()) <= BROADCAST_ROWS:
+        listed = F.broadcast(captures.select(F.xxhash64("snapshot_url").alias("listed")))
+        fetches = fetches.join(listed, F.xxhash64("url") == F.col("listed"), "left_semi")
+    return fetches.where(falls_on("fetched_at", distinct_days(fetches, "fetched_at")) & F.col("html").isNotNull())
 
 
 def harvest_captures(manifest: DataFrame, snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """``layout.page_links`` for each distinct capture of each day in a manifest; without a body it is ``missing``.
 
-    Bodies are shuffled once, by url, for both the choice of the latest and the join. Only listed ones are parsed.
+    Bodies are parsed where they are read. Only their links are shuffled, once, for both the choice of the latest
+    fetch and the join.
     """
     captures = materialize(distinct_captures(manifest))
-    latest = latest_bodies(_fetches_for(snapshot_pages, captures))
-    bodies = latest.select(F.col("url").alias("snapshot_url"), "html")
-    return page_links(captures.join(bodies.hint("merge"), "snapshot_url", "left"), profile)
+    parsed = _latest(page_links(_bodies_for(snapshot_pages, captures, profile), profile))
+    pages = parsed.drop("fetch_id", "fetched_at", "page_dt").withColumnRenamed("url", "snapshot_url")
+    return captures.join(pages.hint("merge"), "snapshot_url", "left").fillna({"status": "missing"})

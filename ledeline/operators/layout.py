@@ -19,9 +19,9 @@ EARLY = "early"
 RECENT = "recent"
 
 
-def with_capture_time(snapshot_pages: DataFrame) -> DataFrame:
+def with_capture_time(snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """Each fetch's id and body, with the time in its url as ``page_dt``."""
-    return snapshot_pages.select("fetch_id", capture_time(F.col("url")).alias("page_dt"), "html")
+    return snapshot_pages.select("fetch_id", capture_time(F.col("url"), profile).alias("page_dt"), "html")
 
 
 def has_content(html: Column, profile: SiteProfile) -> Column:
@@ -136,12 +136,12 @@ def link_rows(pages: DataFrame, *page_columns: str) -> DataFrame:
 
 def splash_links(snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """The anchors of each fetch's main headline, whether or not the page passes the checks."""
-    pages = find_roles(with_capture_time(snapshot_pages).dropna(), profile)
+    pages = find_roles(with_capture_time(snapshot_pages, profile).dropna(), profile)
     return pages.select("fetch_id", "page_dt", F.inline("splash")).select("fetch_id", "pos", "page_dt", "href", "text")
 
 
 def top_links(snapshot_pages: DataFrame, layout: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """The small headlines above the logo on the fetches of one layout, whether or not they pass the checks."""
-    pages = with_capture_time(snapshot_pages).dropna().where(layout_at(F.col("page_dt"), profile) == layout)
+    pages = with_capture_time(snapshot_pages, profile).dropna().where(layout_at(F.col("page_dt"), profile) == layout)
     anchors = find_roles(pages, profile).select("fetch_id", "page_dt", "stop_pos", "logo_pos", F.inline("top"))
     return anchors.drop("markup_id", "child_src")

@@ -54,6 +54,13 @@ def with_positions(rows: DataFrame) -> DataFrame:
     return repeat_rows(counted, "copies", "copy").withColumn("pos", pos.cast("int")).select(*LINK_ROWS.names)
 
 
+def in_current_schema(judged: DataFrame) -> DataFrame:
+    """Judged rows as link rows with their ``reject_reason``. Null headlines are empty, and only good rows get a pos."""
+    current, is_good = judged.fillna({"hed": ""}), F.col("reject_reason").isNull()
+    rejected = current.where(~is_good).select("page_dt", *LINK_CONTENT.names, "reject_reason")
+    return with_positions(current.where(is_good)).unionByName(rejected, allowMissingColumns=True)
+
+
 def union_batches(batches: Mapping[str, DataFrame]) -> DataFrame:
     """Read named link tables of any vintage as one, keeping every row.
 

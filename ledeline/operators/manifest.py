@@ -22,8 +22,9 @@ def links_into_archive(anchor: Column, profile: SiteProfile) -> Column:
 def _with_listed_urls(sheets: DataFrame, profile: SiteProfile) -> DataFrame:
     """Replace each sheet's ``html`` by ``listed``, the capture urls it links, in document order."""
     parsed = parse_pages(sheets.where(F.col("html").isNotNull()), profile)
-    listings = F.filter("anchors", lambda a: links_into_archive(a, profile) & capture_time(a["href"]).isNotNull())
-    return parsed.select(*sheets.drop("html").columns, listings["href"].alias("listed"))
+    urls = F.filter("anchors", lambda anchor: links_into_archive(anchor, profile))["href"]
+    listed = F.filter(urls, lambda url: capture_time(url, profile).isNotNull())
+    return parsed.select(*sheets.drop("html").columns, listed.alias("listed"))
 
 
 def listings(index_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
@@ -43,7 +44,7 @@ def snapshot_manifest(index_pages: DataFrame, profile: SiteProfile = EXAMPLE_SIT
         (F.col("listed_before") + F.col("place") + 1).cast("int").alias("seq"),
         "fetch_id",
         F.col("url").alias("snapshot_url"),
-        capture_time(F.col("url")).alias("page_dt"),
+        capture_time(F.col("url"), profile).alias("page_dt"),
     )
 
 

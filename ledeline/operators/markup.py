@@ -143,11 +143,11 @@ class Page:
         return first_pos, content.count("a"), self._text(inside), "img" in content, not content, "a" in next_content
 
 
-def scan_page(body: bytes | None, container_id: str, splash_font_size: str) -> tuple | None:
+def scan_page(body: bytes | None, container_id: str, splash_font_size: str, encoding: str = "utf-8") -> tuple | None:
     """A page's anchors and landmarks, as the fields of ``anchors.MARKUP``; None without a body."""
     if body is None:
         return None
-    page = Page(body.decode("utf-8", "replace"))
+    page = Page(body.decode(encoding, "replace"))
     container = page.find("div", "id", container_id)
     page_font = page.find("font", "size", splash_font_size)
     container_font = None if container is None else page.find("font", "size", splash_font_size, within=container)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import PLACE
 from ledeline.functions.times import year_half
 from ledeline.operators import reruns
+from ledeline.operators.skew import join_summary
 from ledeline.sources.schemas import BIGINT, LINK_ROWS, TIME, schema_of
 from ledeline.sources.tables import write_result
 from ledeline.sources.versioned import DatedTable
@@ -25,14 +28,11 @@ class RowsLostError(RuntimeError):
 
 
 class LinkArchive:
-    """Link rows by half-year. Each change rewrites only the partitions it touches and takes effect all at once,
-    so a stopped change leaves the archive as it was and can be run again.
-
-    ``by_day`` makes the days of a new archive its partitions, which pays once a day fills a file.
-    """
+    """Link rows by half-year and day. Each change rewrites only the days it touches and takes effect all at once,
+    so a stopped change leaves the archive as it was and can be run again."""
 
-    def __init__(self, spark: SparkSession, path: str, by_day: bool = False):
-        self.table = DatedTable(spark, path, ARCHIVED_LINKS, by_day=by_day)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = DatedTable(spark, path, ARCHIVED_LINKS)
 
     def read(self, half: str | None = None) -> DataFrame:
         """All rows, or those of one half-year such as ``H2Y2010``."""
@@ -40,7 +40,33 @@ class LinkArchive:
 
     def append(self, links: DataFrame) -> None:
         """Add link rows as they are."""
-        self.table.write(links.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _ORIGIN}))
+        self.table.write(_as_first_harvest(links))
+
+    def append_distinct(self, links: DataFrame) -> None:
+        """Add link rows without their copies."""
+        sizes = self.table.with_partitions(links).groupBy(*self.table.partition_by).agg(_files_needed().alias("files"))
+        self.table.write(_as_first_harvest(self._deal_out_distinct(links, sizes)), is_dealt=True)
+
+    def _deal_out_distinct(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Deal each day's rows to its number of ``files`` by their place. That one shuffle also removes the copies."""
+        sized = self.table.with_partitions(rows).join(F.broadcast(sizes), self.table.partition_by)
+        numbered = sized.withColumn("file", F.pmod(F.xxhash64(*PLACE), F.col("files"))).drop("files")
+        return numbered.repartition(*self.table.partition_by, "file").distinct()
+
+    def store_harvest(self, days: list[date], links: DataFrame, skipped: DataFrame) -> None:
+        """Take a harvest. Each capture in it replaces the stored one, and skipped captures change nothing.
+
+        A capture that several days list is taken from the first of them.
+        """
+        firsts = links.groupBy("page_dt").agg(F.min("index_day").alias("index_day"))
+        versions = join_summary(links, firsts, ["page_dt", "index_day"], "left_semi").select(*LINK_ROWS.names)
+        self._replace_captures(versions, self.table.days_of(links))
+
+    def _replace_captures(self, versions: DataFrame, days: list[date]) -> None:
+        self.table.replace_days(reruns.replace_captures(self.table.read_days(days), versions), days)
+
+    def _with_earlier_reruns(self, rerun_links: DataFrame, days: list[date]) -> DataFrame:
+        return rerun_links.unionByName(self.table.read_days(days).where(F.col("run_id").isNotNull()))
 
     def merge_reruns(self, rerun_links: DataFrame) -> None:
         """Replace each re-harvested capture as a whole by its latest version, and insert the new ones.
@@ -48,19 +74,21 @@ class LinkArchive:
         Versions merged earlier compete too, so one that arrives late never displaces a newer.
         """
         days = self.table.days_of(rerun_links)
-        merged_before = self.table.read_days(days).where(F.col("run_id").isNotNull())
-        versions = materialize(reruns.latest_versions(rerun_links.unionByName(merged_before)))
-        touched = self.table.partitions_on(days)
-        self.table.write(reruns.replace_captures(self.table.read(touched), versions), replacing=touched)
+        self._replace_captures(materialize(reruns.latest_versions(self._with_earlier_reruns(rerun_links, days))), days)
 
     def replace_days(self, rerun_links: DataFrame, harvest_runs: DataFrame, quarantine_path: str) -> None:
         """Replace each re-harvested day as a whole by what its last-started run delivered.
 
-        Rows of runs that ``harvest_runs`` does not know go to the quarantine instead.
+        The runs that are already stored compete too, so deliveries may be applied in any order. Rows of runs that
+        ``harvest_runs`` does not know go to the quarantine instead.
         """
         write_result(rerun_links.join(harvest_runs, "run_id", "left_anti"), quarantine_path)
-        versions = materialize(reruns.latest_days(rerun_links, harvest_runs))
-        self.table.replace_days(versions, self.table.days_of(versions))
+        contenders = self._with_earlier_reruns(rerun_links, self.table.days_of(rerun_links))
+        versions = materialize(reruns.latest_days(contenders, harvest_runs))
+        run_day = ["run_id", F.col("page_dt").cast("date")]
+        delivered, winning = (rows.select(*run_day).distinct() for rows in (rerun_links, versions))
+        won = self.table.days_of(delivered.intersect(winning))
+        self.table.replace_days(versions.where(self.table.is_on(won)), won)
 
     def compact(self, half: str | None = None) -> DataFrame:
         """Rewrite the archive, or one half-year, into fewer files without copies, and report each half-year's sizes.
@@ -72,15 +100,17 @@ class LinkArchive:
         pieces = self.table.with_partitions(old).withColumn("file", F.xxhash64(F.input_file_name()))
         sizes = materialize(
             pieces.groupBy(*self.table.partition_by).agg(
-                F.count("*").alias("n_rows"), F.count_distinct("file").alias("files")
+                F.count("*").alias("n_rows"),
+                F.count_distinct("file").alias("files"),
+                _files_needed().alias("files_needed"),
             )
         )
-        files_wanted = F.least("files", F.ceil(F.col("n_rows") / _ROWS_PER_COMPACTED_FILE))
+        wanted = sizes.select(*self.table.partition_by, F.least("files", "files_needed").alias("files"))
         self.table.write(
-            self.table.with_partitions(old.distinct()).join(F.broadcast(sizes), self.table.partition_by),
+            self._deal_out_distinct(old, wanted),
             replacing=partitions,
             check=lambda new: _check_complete(old, new),
-            file_number=F.pmod(F.xxhash64(*PLACE), files_wanted),
+            is_dealt=True,
         )
         before = sizes.groupBy("year_half").agg(
             F.sum("n_rows").alias("rows_before"), F.sum("files").alias("files_before")
@@ -97,6 +127,14 @@ class LinkArchive:
         )
 
 
+def _as_first_harvest(links: DataFrame) -> DataFrame:
+    return links.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _ORIGIN})
+
+
+def _files_needed() -> Column:
+    return F.ceil(F.count("*") / _ROWS_PER_COMPACTED_FILE)
+
+
 def _check_complete(old: DataFrame, new: DataFrame) -> None:
     """Raise unless every old row has a new one at its place with the same digest of its content."""
     digest = F.xxhash64(*old.columns, *[F.isnull(name) for name in old.columns]).alias("digest")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import days_in, falls_on, half_of, moment, year_half
@@ -16,29 +17,42 @@ from ledeline.operators.manifest import listings, snapshot_manifest, within_limi
 from ledeline.operators.skew import join_summary
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Journal
+from ledeline.sources.ledger import FetchLedger
 from ledeline.sources.partitioned import PartitionedFolder
 from ledeline.sources.schemas import DATE, INT, LINK_ROWS, STRING, TIME, schema_of
 from ledeline.sources.tables import distinct_days, read_table, site_of
-from ledeline.workspace import materialize
+from ledeline.sources.versioned import VersionedTable
+from ledeline.workspace import materialize, write_out
 
 log = logging.getLogger(__name__)
 
 _INDEX_DAY = schema_of(year_half=STRING, index_day=DATE)
 HARVESTED_LINKS = schema_of(_INDEX_DAY, LINK_ROWS)
 SKIPPED_CAPTURES = schema_of(_INDEX_DAY, seq=INT, page_dt=TIME, snapshot_url=STRING, status=STRING)
+_LISTINGS = schema_of(index_day=DATE, snapshot_url=STRING)
 
 
-class HarvestOutput:
-    """A harvest's folder: its ``links``, the ``skipped`` captures with their reasons, and its ``progress``.
+class HarvestSink(Protocol):
+    """Where a harvest goes: a ``HarvestOutput``, a ``LinkArchive``, or anything else with this method."""
+
+    def store_harvest(self, days: list[date], links: DataFrame, skipped: DataFrame) -> None:
+        """Take the ``HARVESTED_LINKS`` and ``SKIPPED_CAPTURES`` of some index days, which may have come before."""
 
-    ``by_day`` is as in ``PartitionedFolder``.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", by_day: bool = False):
-        self.links = PartitionedFolder(spark, f"{path}/links", HARVESTED_LINKS, file_format, "index_day", by_day)
-        self.skipped = PartitionedFolder(spark, f"{path}/skipped", SKIPPED_CAPTURES, file_format, "index_day", by_day)
+class HarvestOutput:
+    """A harvest's folder: its ``links``, the ``skipped`` captures with their reasons, and its ``progress``."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.path = path
+        self.links = PartitionedFolder(spark, f"{path}/links", HARVESTED_LINKS, file_format, "index_day")
+        self.skipped = PartitionedFolder(spark, f"{path}/skipped", SKIPPED_CAPTURES, file_format, "index_day")
         self.progress = Journal(spark, f"{path}/progress")
 
+    def store_harvest(self, days: list[date], links: DataFrame, skipped: DataFrame) -> None:
+        """Replace what was stored for ``days``. The files of all other days are left alone."""
+        self.links.replace_days(links, days)
+        self.skipped.replace_days(skipped, days)
+
     @property
     def finished(self) -> dict[str, dict]:
         """For each finished half-year, the ``scope`` that was harvested and the ``attempt`` that stored it."""
@@ -53,18 +67,6 @@ class HarvestOutput:
         self.note(finished=self.finished | {half: {"scope": scope, "attempt": attempt}})
 
 
-def _last_fetch(pages: DataFrame) -> list | None:
-    last = pages.agg(F.max(F.struct("fetched_at", "fetch_id"))).first()[0]
-    return last and [last.fetched_at.isoformat(timespec="microseconds"), last.fetch_id]
-
-
-def _fetched_after(mark: list | None) -> Column:
-    if mark is None:
-        return F.lit(True)
-    time, fetch_id = moment(mark[0]), mark[1]
-    return (F.col("fetched_at") > time) | ((F.col("fetched_at") == time) & (F.col("fetch_id") > fetch_id))
-
-
 @dataclass(frozen=True)
 class Harvester:
     """Harvests one site from its tables of fetched pages. ``page_limit`` takes only each day's first listings."""
@@ -94,15 +96,15 @@ class Harvester:
         log.info("%s: %d captures gave links", day, links.select("page_dt").distinct().count())
         return links
 
-    def store_days(self, days: list[date], output: HarvestOutput) -> None:
-        """Harvest ``days`` in one pass. They replace what was stored for them, and all other days stay."""
+    def store_days(self, days: list[date], output: HarvestSink) -> None:
+        """Harvest ``days`` in one pass, and hand them to ``output``."""
         if not days:
             return
-        captures = materialize(self.captures(days).withColumn("year_half", year_half(F.col("index_day"))))
-        output.links.replace_days(link_rows(captures, "year_half", "index_day", "page_dt"), days)
-        output.skipped.replace_days(captures.where(F.col("status") != OK), days)
+        captures = write_out(self.captures(days).withColumn("year_half", year_half(F.col("index_day"))))
+        skipped = captures.where(F.col("status") != OK).select(*SKIPPED_CAPTURES.names)
+        output.store_harvest(days, link_rows(captures, "year_half", "index_day", "page_dt"), skipped)
 
-    def backfill(self, start: date, end: date, output: HarvestOutput) -> None:
+    def backfill(self, start: date, end: date, output: HarvestSink) -> None:
         """Harvest and store the days from ``start`` up to but excluding ``end``."""
         self.store_days(days_in(start, end), output)
 
@@ -110,7 +112,7 @@ class Harvester:
         """``backfill`` in steps, skipping the half-years that an earlier attempt finished, and name those harvested.
 
         A half-year is recorded only once it is stored, so whatever a stopped attempt left of it is replaced.
-        Each step scans the captures once: larger steps are cheaper, and smaller ones lose less to a stop.
+        Each step reads all urls but only its own bodies; smaller steps lose less to a stop.
         """
         days_of: dict[str, list[date]] = {}
         for day in days_in(start, end):
@@ -138,22 +140,26 @@ class Harvester:
     def catch_up(self, output: HarvestOutput) -> list[date]:
         """Harvest again the days touched by fetches since the last catch-up, and name them. The first takes all days.
 
-        A day is touched by a new index sheet, or by a new body for a url that it lists. Each table's last fetch is
-        recorded after the days are stored, so a stopped catch-up is simply run again.
+        A day is touched by a new index sheet, or by a new body for a url that it lists. A fetch is new if it has not
+        been seen, however old its time. Fetches are recorded last, so a stopped catch-up is simply run again.
         """
-        marks = output.progress.current.get("caught_up", {})
-        new_sheets = self.index_pages.where(_fetched_after(marks.get("index_pages")))
-        new_fetches = self.snapshot_pages.where(_fetched_after(marks.get("snapshot_pages")))
-        reached = {"index_pages": _last_fetch(new_sheets), "snapshot_pages": _last_fetch(new_fetches)}
-        if not any(reached.values()):
-            return []
-        touched = new_sheets.select("index_day")
-        if marks.get("index_pages") and reached["snapshot_pages"]:
-            new_bodies = new_fetches.where(F.col("html").isNotNull())
-            new_urls = new_bodies.select(F.col("url").alias("snapshot_url")).distinct()
-            relisted = join_summary(listings(self.index_pages, self.profile), new_urls, "snapshot_url", "left_semi")
-            touched = touched.union(relisted.select("index_day"))
-        days = distinct_days(touched, "index_day")
-        self.store_days(days, output)
-        output.note(caught_up=marks | {table: mark for table, mark in reached.items() if mark})
-        return days
+        spark, records = self.index_pages.sparkSession, f"{output.path}/caught-up"
+        listed = VersionedTable(spark, f"{records}/listings", _LISTINGS)
+        sheet_ledger, body_ledger = (FetchLedger(spark, f"{records}/{name}") for name in ("sheets", "bodies"))
+        has_body = F.col("html").isNotNull()
+        new_sheets = sheet_ledger.arrivals(self.index_pages.drop("html"))
+        new_bodies = body_ledger.arrivals(self.snapshot_pages.withColumn("has_body", has_body).drop("html"))
+
+        relisted_days = distinct_days(new_sheets.fetches, "index_day") if new_sheets else []
+        days = set(relisted_days)
+        if new_bodies and listed.partitions:
+            urls = new_bodies.fetches.where("has_body").select(F.col("url").alias("snapshot_url")).distinct()
+            days.update(distinct_days(join_summary(listed.read(), urls, "snapshot_url", "left_semi"), "index_day"))
+        self.store_days(sorted(days), output)
+
+        if new_sheets:
+            listed.write(listings(self.index_pages.where(falls_on("index_day", relisted_days)), self.profile))
+            sheet_ledger.record(new_sheets)
+        if new_bodies:
+            body_ledger.record(new_bodies)
+        return sorted(days)

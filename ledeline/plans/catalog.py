@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.functions.links import LINK
 from ledeline.functions.times import moment
 from ledeline.operators.enrich import clean_links
 from ledeline.reports.stays import link_lifetimes
+from ledeline.sources.link_table import LinkTable
 from ledeline.sources.schemas import BIGINT, BOOLEAN, INT, STRING, TIME, schema_of
-from ledeline.sources.versioned import VersionedTable
 
 CATALOG = schema_of(
     url=STRING,
@@ -26,11 +25,22 @@ CATALOG = schema_of(
 )
 
 
+def _merge_entries(links: GroupedData) -> DataFrame:
+    return links.agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("appearances").alias("appearances"),
+        F.sum("captures").alias("captures"),
+        F.bool_or("ever_splash").alias("ever_splash"),
+        F.sum("n_loads").cast("int").alias("n_loads"),
+    )
+
+
 class LinkCatalog:
     """One row per link. A load's rows and the record of that load take effect together or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, CATALOG)
+        self._table = LinkTable(spark, path, CATALOG)
 
     def read(self) -> DataFrame:
         """The catalog after its last complete load."""
@@ -52,18 +62,5 @@ class LinkCatalog:
         in_period = links.where((F.col("page_dt") >= moment(start)) & (F.col("page_dt") < moment(end)))
         summary = link_lifetimes(clean_links(in_period))
         entries = summary.withColumns({"ever_splash": F.col("splash_captures") > 0, "n_loads": F.lit(1)})
-        merged = (
-            self.read()
-            .unionByName(entries.select(*CATALOG.names))
-            .groupBy(*LINK)
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("appearances").alias("appearances"),
-                F.sum("captures").alias("captures"),
-                F.bool_or("ever_splash").alias("ever_splash"),
-                F.sum("n_loads").cast("int").alias("n_loads"),
-            )
-        )
-        self._table.write(merged, replacing=self._table.partitions, notes={"periods": [*loaded, period]})
+        self._table.upsert(entries.select(*CATALOG.names), _merge_entries, notes={"periods": [*loaded, period]})
         return True

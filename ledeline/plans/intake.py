@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.operators import validation
-from ledeline.operators.legacy import judge_legacy_rows, with_positions
+from ledeline.operators.legacy import in_current_schema, judge_legacy_rows
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.link_files import write_half_years
-from ledeline.sources.schemas import LINK_CONTENT
 from ledeline.sources.tables import write_result
-from ledeline.workspace import materialize
+from ledeline.workspace import materialize, write_out
 
 
 def import_legacy_links(legacy: DataFrame, links_path: str, quarantine_path: str) -> DataFrame:
@@ -24,11 +23,9 @@ def import_legacy_links(legacy: DataFrame, links_path: str, quarantine_path: str
     as_stored = judged.withColumn("page_dt", F.col("stored_page_dt")).drop("stored_page_dt")
     write_result(as_stored.where(is_rejected), quarantine_path)
 
-    current = judged.fillna({"hed": ""})
-    accepted = materialize(with_positions(current.where(~is_rejected)))
-    write_half_years(accepted, links_path)
-    rejected = current.where(is_rejected).select("page_dt", *LINK_CONTENT.names, "reject_reason")
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+    current = write_out(in_current_schema(judged))
+    write_half_years(current.where(~is_rejected), links_path)
+    return current
 
 
 def validate_links(links: DataFrame, failures_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:

@@ -12,12 +12,12 @@ from ledeline.reports.coverage import refetch_queue
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.page_tree import load_page_tree, save_page_tree
 from ledeline.sources.tables import write_result
-from ledeline.workspace import materialize
+from ledeline.workspace import materialize, write_out
 
 
 def check_pages(snapshot_pages: DataFrame, quarantine_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """Give every fetch its layout, status and number of anchors, and store the rejected ones in the quarantine."""
-    judged = judge_pages(with_capture_time(snapshot_pages), profile)
+    judged = judge_pages(with_capture_time(snapshot_pages, profile), profile)
     statuses = materialize(
         judged.select("fetch_id", "page_dt", "layout", "status", F.array_size("anchors").alias("n_anchors"))
     )
@@ -27,7 +27,7 @@ def check_pages(snapshot_pages: DataFrame, quarantine_path: str, profile: SitePr
 
 def extract_links(snapshot_pages: DataFrame, quarantine_path: str, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """The link rows of every accepted fetch. The others go to the quarantine with their status, from the same parse."""
-    pages = materialize(page_links(with_capture_time(snapshot_pages), profile))
+    pages = write_out(page_links(with_capture_time(snapshot_pages, profile), profile))
     rejected = pages.where(F.col("status") != OK).select("fetch_id", "page_dt", "status")
     write_result(rejected, quarantine_path)
     return link_rows(pages, "fetch_id", "page_dt")
@@ -42,9 +42,9 @@ def plan_refetches(
     return queue
 
 
-def export_page_tree(snapshot_pages: DataFrame, tree_path: str) -> int:
+def export_page_tree(snapshot_pages: DataFrame, tree_path: str, profile: SiteProfile = EXAMPLE_SITE) -> int:
     """Save the latest non-empty body of every well-named capture as a file of its own, and count the files."""
-    usable = snapshot_pages.where((F.length("html") > 0) & capture_time(F.col("url")).isNotNull())
+    usable = snapshot_pages.where((F.length("html") > 0) & capture_time(F.col("url"), profile).isNotNull())
     return save_page_tree(latest_bodies(usable), tree_path)
 
 

@@ -7,19 +7,20 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledeline.functions.links import PLACE
 from ledeline.functions.times import days_in, falls_on
 from ledeline.models.link_types import attach_link_types, classify_links
+from ledeline.operators.copies import number_copies
 from ledeline.operators.enrich import clean_links, enrich_links
-from ledeline.operators.legacy import with_parsed_times, with_positions
+from ledeline.operators.legacy import in_current_schema, judge_legacy_rows, with_parsed_times
 from ledeline.plans.archive import LinkArchive
 from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.folders import Folder
 from ledeline.sources.schemas import LINK_ROWS
 from ledeline.sources.tables import read_declared, write_result
+from ledeline.workspace import write_out
 
 PREVIEW_ROWS = 5
 
@@ -37,21 +38,31 @@ def preview(labelled: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def process_links(
-    spark: SparkSession, input_path: str, output_path: str, profile: SiteProfile = EXAMPLE_SITE
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    profile: SiteProfile = EXAMPLE_SITE,
+    stable_ids: bool = False,
 ) -> DataFrame:
-    """Label the link rows at ``input_path``, store them at ``output_path`` and return the stored table."""
-    return write_result(label_appearances(read_declared(spark, input_path, LINK_ROWS), profile), output_path)
+    """Label the link rows at ``input_path``, store them at ``output_path`` and return the stored table.
+
+    With ``stable_ids`` the ``link_instance_id`` is ``page_dt/pos/copy``, the same in every run; that takes shuffles.
+    """
+    links = read_declared(spark, input_path, LINK_ROWS)
+    if stable_ids:
+        labelled = label_appearances(write_out(number_copies(links)), profile, unique_by=[*PLACE, "copy"])
+        return write_result(labelled.drop("copy"), output_path)
+    return write_result(label_appearances(links, profile), output_path)
 
 
 def load_link_files(spark: SparkSession, path: str) -> DataFrame:
     """Parquet link files of any vintage as current link rows. The five link fields are required.
 
-    Times may be text. Rows without positions are numbered, except those whose time cannot be read.
+    Times may be text. Rows without positions get those that importing the files would give them.
     """
     rows = with_parsed_times(spark.read.parquet(path), path)
     if "pos" not in rows.columns:
-        undated = F.col("page_dt").isNull()
-        rows = with_positions(rows.where(~undated)).unionByName(rows.where(undated), allowMissingColumns=True)
+        rows = in_current_schema(judge_legacy_rows(rows))
     return rows.select(*LINK_ROWS.names)
 
 

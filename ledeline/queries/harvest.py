@@ -12,7 +12,7 @@ from ledeline.operators import calendar, manifest
 from ledeline.plans import pages, process
 from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.reports import coverage
-from ledeline.sources.tables import fills_days, read_table, site_of
+from ledeline.sources.tables import read_table, site_of
 from ledeline.workspace import materialize, scratch_path
 
 # The day before which "the whole archive" ends, unless a query is given another.
@@ -23,15 +23,13 @@ def _page_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, folder, "index_pages"), read_table(spark, folder, "snapshot_pages")
 
 
-def _new_output(spark: SparkSession, folder: str, file_format: str = "parquet") -> HarvestOutput:
-    return HarvestOutput(
-        spark, scratch_path(spark, "harvest"), file_format, fills_days(spark, folder, "snapshot_pages")
-    )
+def _new_output(spark: SparkSession, file_format: str = "parquet") -> HarvestOutput:
+    return HarvestOutput(spark, scratch_path(spark, "harvest"), file_format)
 
 
 def archive_backfill(spark: SparkSession, folder: str, end: date = END, file_format: str = "parquet") -> DataFrame:
-    """Harvest the whole archive into files by half-year, and read them back."""
-    harvester, output = Harvester.from_folder(spark, folder), _new_output(spark, folder, file_format)
+    """Harvest the whole archive into files by half-year and day, and read them back."""
+    harvester, output = Harvester.from_folder(spark, folder), _new_output(spark, file_format)
     harvester.backfill(harvester.profile.first_day, end, output)
     return output.links.read()
 
@@ -43,7 +41,7 @@ def archive_backfill_csv(spark: SparkSession, folder: str, end: date = END) -> D
 
 def archive_catch_up(spark: SparkSession, folder: str, since: datetime = datetime(2018, 3, 8)) -> DataFrame:
     """Harvest what was fetched before ``since``, catch up with the rest, and show each day's links before and after."""
-    harvester, output = Harvester.from_folder(spark, folder), _new_output(spark, folder)
+    harvester, output = Harvester.from_folder(spark, folder), _new_output(spark)
 
     def links_per_day(name: str) -> DataFrame:
         return output.links.read().groupBy("index_day").agg(F.count("*").alias(name))
@@ -70,7 +68,7 @@ def harvest_requested_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_to_link_types(spark: SparkSession, folder: str, end: date = END) -> DataFrame:
     """Harvest the whole archive, then clean and label the harvested links."""
-    harvester, output = Harvester.from_folder(spark, folder), _new_output(spark, folder)
+    harvester, output = Harvester.from_folder(spark, folder), _new_output(spark)
     start = harvester.profile.first_day
     return process.pages_to_link_types(harvester, start, end, output, scratch_path(spark, "labelled"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledeline.models.features import count_links
 from ledeline.operators.enrich import clean_links
 from ledeline.plans.archive import LinkArchive
-from ledeline.sources.tables import fills_days, read_table
+from ledeline.sources.tables import read_table
 from ledeline.workspace import scratch_path
 
 
@@ -29,5 +29,5 @@ def counted(spark: SparkSession, folder: str) -> DataFrame:
 def first_harvest_archive(spark: SparkSession, folder: str) -> str:
     """Store the harvested links, each place once, as a new ``LinkArchive``, and give its path."""
     path = scratch_path(spark, "archive")
-    LinkArchive(spark, path, fills_days(spark, folder, "raw_links")).append(harvested(spark, folder).distinct())
+    LinkArchive(spark, path).append_distinct(harvested(spark, folder))
     return path

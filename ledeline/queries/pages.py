@@ -61,12 +61,12 @@ def unlinked_splash_headlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_store_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Save the captures as a tree of files, load that tree into a table, and list what it holds."""
-    tree = scratch_path(spark, "page-tree")
-    pages.export_page_tree(_fetches(spark, folder), tree)
+    tree, site = scratch_path(spark, "page-tree"), site_of(spark, folder)
+    pages.export_page_tree(_fetches(spark, folder), tree, site)
     return pages.import_page_tree(spark, tree, scratch_path(spark, "page-store")).select(
         "url",
-        capture_time(F.col("url")).alias("page_dt"),
+        capture_time(F.col("url"), site).alias("page_dt"),
         F.length("html").cast("bigint").alias("n_bytes"),
         F.sha2("html", 256).alias("sha256"),
-        layout.has_content(F.col("html"), site_of(spark, folder)).alias("has_content"),
+        layout.has_content(F.col("html"), site).alias("has_content"),
     )

@@ -1,6 +1 @@
-SELECT page_dt, if(page_dt IS NULL, NULL, row_number() OVER on_page - 1)::INT AS pos, url, hed, is_top, is_splash
-FROM timed_legacy_links
-WINDOW on_page AS (
-  PARTITION BY page_dt
-  ORDER BY __index_level_0__, url NULLS FIRST, hed NULLS FIRST, is_top NULLS FIRST, is_splash NULLS FIRST
-)
+SELECT * EXCLUDE (reject_reason) FROM judged_legacy_links

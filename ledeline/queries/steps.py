@@ -17,7 +17,8 @@ from ledeline.sources.tables import read_table, site_of, table_path
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return layout.with_capture_time(read_table(spark, folder, "snapshot_pages")).dropna(subset="html")
+    fetches = read_table(spark, folder, "snapshot_pages")
+    return layout.with_capture_time(fetches, site_of(spark, folder)).dropna(subset="html")
 
 
 def period_boundaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def snapshot_link_filter(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """The capture time in each fetched url; null for a bad name."""
     fetches = read_table(spark, folder, "snapshot_pages")
-    return fetches.select("fetch_id", "url", times.capture_time(F.col("url")).alias("page_dt"))
+    return fetches.select("fetch_id", "url", times.capture_time(F.col("url"), site_of(spark, folder)).alias("page_dt"))
 
 
 def content_gate(spark: SparkSession, folder: str) -> DataFrame:

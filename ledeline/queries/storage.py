@@ -7,23 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import year_half
+from ledeline.functions.times import half_index, half_start, moment, year_half
 from ledeline.operators import legacy, reruns
 from ledeline.plans import intake
 from ledeline.plans.archive import LinkArchive
 from ledeline.plans.catalog import LinkCatalog
 from ledeline.queries.inputs import first_harvest_archive, harvested
-from ledeline.sources.link_files import export_links, read_link_files, with_year_half, write_half_years
+from ledeline.sources.link_files import export_links, read_link_files, write_half_years
 from ledeline.sources.tables import read_table, site_of, table_path
 from ledeline.workspace import scratch_path
 
 
 def write_links_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Store the links as Parquet by half-year, refresh the latest half-year alone, and read everything back."""
-    links, path = with_year_half(harvested(spark, folder)), scratch_path(spark, "links")
+    links, path = harvested(spark, folder), scratch_path(spark, "links")
     write_half_years(links, path)
-    latest = links.select(year_half(F.max("page_dt"))).scalar()
-    write_half_years(links.where(F.col("year_half") == latest), path)
+    if latest_start := links.select(half_start(half_index(F.max("page_dt")))).first()[0]:
+        write_half_years(links.where(F.col("page_dt") >= moment(latest_start)), path)
     return read_link_files(spark, path)
 
 

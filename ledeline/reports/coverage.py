@@ -74,7 +74,7 @@ def refetch_queue(index_pages: DataFrame, snapshot_pages: DataFrame, profile: Si
         .where(~F.coalesce("body.good", F.lit(False)))
         .select(
             "snapshot_url",
-            capture_time(F.col("snapshot_url")).alias("page_dt"),
+            capture_time(F.col("snapshot_url"), profile).alias("page_dt"),
             reason.alias("reason"),
             "attempts",
             "last_attempt",
@@ -160,7 +160,7 @@ def layout_drift(snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE)
 
     Every fetch is reduced to a few flags in the scan, and only then is each url's latest chosen.
     """
-    fetches = snapshot_pages.withColumn("page_dt", capture_time(F.col("url"))).dropna()
+    fetches = snapshot_pages.withColumn("page_dt", capture_time(F.col("url"), profile)).dropna()
     landmarks = {"with_container": "container", "with_logo": "logo_pos", "with_splash_font": "page_font"}
     flags = [F.col(landmark).isNotNull().alias(name) for name, landmark in landmarks.items()]
     page = F.struct("fetched_at", "fetch_id", "page_dt", "layout", "status", *flags)
@@ -182,7 +182,7 @@ def layout_drift(snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE)
 
 def unlinked_splash_headlines(snapshot_pages: DataFrame, profile: SiteProfile = EXAMPLE_SITE) -> DataFrame:
     """The main headlines of accepted pages that are plain text, and so are absent from the link archive."""
-    pages = judge_pages(with_capture_time(snapshot_pages).dropna(), profile)
+    pages = judge_pages(with_capture_time(snapshot_pages, profile).dropna(), profile)
     unlinked = pages.where(F.size("splash") == 0).where(F.col("status") == OK)
     headline = squeeze_white_space(F.col("splash_font.text")).alias("headline")
     return unlinked.select("fetch_id", "page_dt", headline, "splash_font.has_image").where(F.col("headline") != "")

@@ -21,7 +21,10 @@ class SiteProfile:
         recent_layout_from: First capture time of the recent layout.
         min_anchors: Pages with fewer anchors than this are error pages.
         archive_prefix: Lower-case start of every index and capture url.
+        index_path_format: A day's folder in the archive, made of ``%Y``, ``%m``, ``%d`` and plain text.
         index_page_name: Last segment of a day's index url.
+        capture_name_format: Last segment of a capture's url; it may also have ``%H``, ``%M`` and ``%S``.
+        encoding: The character set of the captured bytes.
         second_listing_text: Text of the extra link that the index gives each capture.
         first_day: The archive's first day.
     """
@@ -35,7 +38,10 @@ class SiteProfile:
     recent_layout_from: datetime = datetime(2009, 10, 6, 5, 57, 42)
     min_anchors: int = 17
     archive_prefix: str = "http://archive.example.com/data/"
+    index_path_format: str = "%Y/%m/%d"
     index_page_name: str = "index.htm?s=flag"
+    capture_name_format: str = "%Y%m%d_%H%M%S.htm"
+    encoding: str = "utf-8"
     second_listing_text: str = "^"
     first_day: date = date(2001, 11, 18)
 

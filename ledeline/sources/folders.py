@@ -16,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -27,10 +28,6 @@ class Folder:
         address = self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
         return re.sub("^s3a:", "s3:", address)
 
-    def size(self) -> int:
-        """The bytes stored at this path."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
-
     def is_file(self) -> bool:
         """Whether the path names a file instead."""
         return self._files.isFile(self._hadoop_path(self.path))
@@ -46,8 +43,12 @@ class Folder:
     def matching(self, pattern: str) -> list[str]:
         """The sorted names that match a glob such as ``year_half=*/page_day=*``."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._child(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        if not (found := self._files.globStatus(self._child(pattern))):
+            return []
+        # Joined in the JVM, because a few calls for each of thousands of folders take seconds.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

@@ -7,7 +7,9 @@ which would hide a file from Spark. A name too long for a file system goes on in
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from ledeline.sources.folders import Folder
 from ledeline.sources.schemas import BINARY, STRING, schema_of
 from ledeline.sources.tables import no_rows
+from ledeline.workspace import write_out
 
 SAVED_PAGES = schema_of(url=STRING, html=BINARY)
 
@@ -25,6 +28,11 @@ SAVED_PAGES = schema_of(url=STRING, html=BINARY)
 _TOP = "@pages"
 _NAME_LENGTH = 200
 
+_FOLDERS_PER_TASK = 2000
+_TASKS_PER_CORE = 4
+_FILES_PER_BATCH = 256
+_BYTES_PER_TASK = 64 * 2**20
+
 
 def path_of_url(url: Column) -> Column:
     """The path below the tree's top folder at which a url's page is saved."""
@@ -65,9 +73,50 @@ def save_page_tree(pages: DataFrame, path: str) -> int:
     return named.mapInArrow(save, "saved bigint").agg(F.sum("saved")).first()[0] or 0
 
 
+def _list_files(spark: SparkSession, files: pyarrow.fs.FileSystem, root: str) -> DataFrame:
+    """The ``path`` and ``size`` of every visible file under ``root``, listed by the executors.
+
+    A task walks a limited number of folders, and hands back those it has not reached, to be shared out anew.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = deque(folder for batch in batches for folder in batch["path"].to_pylist())
+        for _ in range(_FOLDERS_PER_TASK):
+            entries = files.get_file_info(pyarrow.fs.FileSelector(waiting.popleft())) if waiting else []
+            visible = [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
+            waiting += [entry.path for entry in visible if not entry.is_file]
+            if pages := [{"path": entry.path, "size": entry.size} for entry in visible if entry.is_file]:
+                yield pa.RecordBatch.from_pylist(pages)
+        yield pa.record_batch({"path": pa.array(waiting, pa.string()), "size": pa.nulls(len(waiting), pa.int64())})
+
+    found, folders, n_folders = [], spark.range(1).select(F.lit(root).alias("path")), 1
+    while n_folders:
+        tasks = min(n_folders, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        entries = write_out(folders.repartition(tasks).mapInArrow(walk, "path string, size bigint"))
+        found.append(entries.where(F.col("size").isNotNull()))
+        folders = entries.where(F.col("size").isNull())
+        n_folders = folders.count()
+    return functools.reduce(DataFrame.union, found)
+
+
 def load_page_tree(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file of a tree as raw bytes, with the url that its path spells."""
+    """Read every file of a tree as raw bytes, with the url that its path spells. No listing is collected."""
     if not Folder(spark, path).has(_TOP):
         return no_rows(spark, SAVED_PAGES)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/{_TOP}")
-    return files.select(url_of_path(F.col("path")).alias("url"), F.col("content").alias("html"))
+    files, root = pyarrow.fs.FileSystem.from_uri(f"{Folder(spark, path).uri()}/{_TOP}")
+
+    def content(name: str) -> bytes:
+        with files.open_input_file(name) as file:
+            return file.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                names = batch["path"][start : start + _FILES_PER_BATCH]
+                yield pa.record_batch({"path": names, "html": [*map(content, names.to_pylist())]})
+
+    listed = _list_files(spark, files, root)
+    n_bytes = listed.agg(F.sum("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    pages = listed.repartition(tasks).mapInArrow(read, "path string, html binary")
+    return pages.select(url_of_path(F.col("path")).alias("url"), "html")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledeline.functions.times import falls_on, half_of
+from ledeline.functions.times import half_of
 from ledeline.sources.folders import Folder
 from ledeline.sources.tables import no_rows
 
@@ -34,11 +32,11 @@ _CSV_ROWS_PER_FILE = 2_000_000
 
 def partition_name(columns: Sequence[str], values: Iterable[object]) -> str:
     """A partition's folder, such as ``year_half=H1Y2010``."""
-    return "/".join(f"{column}={value}" for column, value in zip(columns, values))
+    return "/".join(f"{column}={value}" for column, value in zip(columns, values, strict=True))
 
 
 def partitions_on(days: Collection[date], partition_by: Sequence[str]) -> set[str]:
-    """The folders for ``days`` in a table divided by half-year and, if there is a second column, by day."""
+    """The folders for ``days`` in a table divided by half-year and day."""
     return {partition_name(partition_by, (half_of(day), day)) for day in days}
 
 
@@ -52,9 +50,7 @@ class PartitionedFolder:
 
     Args:
         schema: The stored columns, ``year_half`` included.
-        day_column: The date column that ``replace_days`` goes by.
-        by_day: Give each day of a new folder a subfolder, so that replacing it rewrites nothing else.
-            Worth it once a day fills a file. A folder that holds data keeps the layout it has.
+        day_column: A date column that gives each day a subfolder, so that ``replace_days`` touches no other.
     """
 
     def __init__(
@@ -64,7 +60,6 @@ class PartitionedFolder:
         schema: StructType,
         file_format: str = "parquet",
         day_column: str | None = None,
-        by_day: bool = False,
     ):
         if file_format not in FILE_FORMATS:
             raise ValueError(f"The format must be one of {FILE_FORMATS}, not {file_format!r}.")
@@ -72,13 +67,12 @@ class PartitionedFolder:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._format = file_format
-        self._day_column = day_column
-        if halves := self._folder.matching("year_half=*"):
-            by_day = bool(self._folder.matching(f"{halves[0]}/{day_column}=*"))
-        self._partition_by = ["year_half", day_column] if by_day else ["year_half"]
+        self._partition_by = ["year_half", day_column] if day_column else ["year_half"]
+        if day_column and self._folder.count("year_half=*/part-*"):
+            raise FileExistsError(f"{path} is not divided by day.")
 
     def _stored_partitions(self) -> set[str]:
-        return set(self._folder.matching(partition_name(self._partition_by, itertools.repeat("*"))))
+        return set(self._folder.matching(partition_name(self._partition_by, "*" * len(self._partition_by))))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self._format).mode("overwrite")
@@ -112,12 +106,7 @@ class PartitionedFolder:
 
     def replace_days(self, rows: DataFrame, days: list[date]) -> None:
         """Make ``rows`` the content of ``days``, emptying those without rows, and keep every other day."""
-        outdated = self._stored_partitions() & partitions_on(days, self._partition_by)
-        rows = rows.select(*self._schema.names)
-        if outdated and self._day_column not in self._partition_by:
-            same_halves = self.read().where(F.col("year_half").isin({half_of(day) for day in days}))
-            rows = rows.unionByName(same_halves.where(~falls_on(self._day_column, days)))
-        self._replace(rows, outdated)
+        self._replace(rows, self._stored_partitions() & partitions_on(days, self._partition_by))
 
     def _replace(self, rows: DataFrame, outdated: set[str]) -> None:
         """Spark leaves a folder alone when it gets no rows, so such of the ``outdated`` ones are emptied here."""

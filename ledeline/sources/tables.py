@@ -13,9 +13,6 @@ from ledeline.sources.schemas import TABLES, check_schema
 
 PROFILE_FILE = "site.json"
 
-# From about this size on, each of an archive's several thousand days is enough for a file of its own.
-_BYTES_TO_FILL_DAYS = 32 * 2**30
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of input tables keeps the table ``name``."""
@@ -57,11 +54,6 @@ def write_result(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def fills_days(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether a table is so large that what is made from it should be stored by day rather than by half-year."""
-    return Folder(spark, table_path(folder, name)).size() >= _BYTES_TO_FILL_DAYS
-
-
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days on which a date or time column falls, in order. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(rows[column].cast("date")).distinct().collect())

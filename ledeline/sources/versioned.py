@@ -7,7 +7,6 @@ entry then names the folders that make up the table. Replaced folders stay, so r
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -22,11 +21,13 @@ from ledeline.sources.folders import Folder, Journal
 from ledeline.sources.partitioned import partitions_on, sized_for_writing
 from ledeline.sources.tables import distinct_days, no_rows
 
+MAX_APPENDS = 24
+
 
 class VersionedTable:
     """A partitioned Parquet table whose changes take effect all at once. It allows one writer at a time.
 
-    ``partition_by`` names columns beside the schema's. It applies to a new table; an existing one keeps its layout.
+    ``partition_by`` names columns beside the schema's. It may be left out for a table that exists.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
@@ -35,6 +36,8 @@ class VersionedTable:
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
         self.partition_by: list[str] = self._journal.current.get("partition_by", list(partition_by))
+        if partition_by and self.partition_by != list(partition_by):
+            raise FileExistsError(f"{path} is divided by {self.partition_by}, not by {partition_by}.")
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -46,6 +49,10 @@ class VersionedTable:
         """Each partition's name, such as ``year_half=H1Y2010``, with the folders that hold its rows."""
         return self._journal.current.get("partitions", {})
 
+    def crowded_partitions(self) -> set[str]:
+        """The partitions that have grown by so many appends that the next write should rewrite them."""
+        return {name for name, folders in self.partitions.items() if len(folders) >= MAX_APPENDS}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later writes do not affect the result."""
         names = self.partitions if partitions is None else partitions
@@ -57,15 +64,15 @@ class VersionedTable:
         replacing: Collection[str] = (),
         notes: dict[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
-        file_number: Column | None = None,
+        is_dealt: bool = False,
     ) -> None:
         """Add ``rows``, drop the former content of the partitions in ``replacing`` and save ``notes``, in one step.
 
         ``check`` sees the rows as they were written, before they take effect; if it raises, nothing changes.
-        ``file_number`` deals a partition's rows to its files; without it Spark sizes them.
+        Rows are shuffled into well-sized files, unless ``is_dealt`` says that the caller has done that.
         """
         write = f"write=w{uuid.uuid4().hex}"
-        arranged = self._arranged(rows, file_number)
+        arranged = self._arranged(rows, is_dealt)
         arranged.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         written = self._folders_of(write)
         if check:
@@ -82,11 +89,9 @@ class VersionedTable:
         used = {folder for folders in self.partitions.values() for folder in folders}
         return [f"{self._data.path}/{folder}" for folder in self._folders_of("write=*") if folder not in used]
 
-    def _arranged(self, rows: DataFrame, file_number: Column | None) -> DataFrame:
-        columns = [*self._schema.names, *self.partition_by]
-        if file_number is None:
-            return sized_for_writing(rows.select(*columns), self.partition_by)
-        return rows.repartition(*self.partition_by, file_number).select(*columns)
+    def _arranged(self, rows: DataFrame, is_dealt: bool) -> DataFrame:
+        stored = rows.select(*self._schema.names, *self.partition_by)
+        return stored if is_dealt else sized_for_writing(stored, self.partition_by)
 
     def _folders_of(self, write: str) -> list[str]:
         return self._data.matching("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
@@ -98,19 +103,11 @@ class VersionedTable:
         return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).select(*self._schema.names)
 
 
-def _place_in_time(partition: str) -> tuple[int, ...]:
-    half, year, *day = map(int, re.findall("[0-9]+", partition))
-    return year, half, *day
-
-
 class DatedTable(VersionedTable):
-    """A versioned table divided by the half-year of its ``time`` column and, with ``by_day``, further by its day.
+    """A versioned table divided by the half-year and the day of its ``time`` column."""
 
-    Day partitions confine a change to the days it touches, and pay once a day fills a file.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "page_dt", by_day: bool = False):
-        super().__init__(spark, path, schema, ["year_half", "day"] if by_day else ["year_half"])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "page_dt"):
+        super().__init__(spark, path, schema, ["year_half", "day"])
         self._time = time
         self._day = F.col(time).cast("date")
 
@@ -130,29 +127,23 @@ class DatedTable(VersionedTable):
         """Whether a row belongs to one of ``days``."""
         return falls_on(self._time, days)
 
+    def stored_days(self) -> list[date]:
+        """The days that have rows, in order."""
+        return sorted(date.fromisoformat(name.rpartition("=")[2]) for name in self.partitions)
+
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of ``days``."""
-        return self.read(self.partitions_on(days)).where(self.is_on(days))
-
-    def read_since(self, day: date) -> DataFrame:
-        """The rows of ``day`` and of all later days."""
-        [first] = self.partitions_on([day])
-        later = [name for name in self.partitions if _place_in_time(name) >= _place_in_time(first)]
-        return self.read(later).where(self._day >= day)
+        return self.read(self.partitions_on(days))
 
     def replace_days(self, rows: DataFrame, days: Collection[date], notes: dict[str, Any] | None = None) -> None:
-        """Drop the rows of ``days`` and add ``rows``, in one step. Partitions without those days are not rewritten."""
-        touched = self.partitions_on(days)
-        if "day" not in self.partition_by:
-            rows = rows.select(*self._schema.names).unionByName(self.read(touched).where(~self.is_on(days)))
-        self.write(rows, replacing=touched, notes=notes)
+        """Drop the rows of ``days`` and add ``rows``, in one step. No other day is rewritten."""
+        self.write(rows, replacing=self.partitions_on(days), notes=notes)
 
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         """Add the columns named in ``partition_by``."""
-        periods = {"year_half": year_half(self._day), "day": self._day}
-        return rows.withColumns({name: periods[name] for name in self.partition_by})
+        return rows.withColumns({"year_half": year_half(self._day), "day": self._day})
 
-    def _arranged(self, rows: DataFrame, file_number: Column | None) -> DataFrame:
-        """In time order, neighbouring rows repeat each other and compress well, and a reader can skip other days."""
-        grouped = super()._arranged(self.with_partitions(rows), file_number)
+    def _arranged(self, rows: DataFrame, is_dealt: bool) -> DataFrame:
+        """In time order, neighbouring rows repeat each other and compress well."""
+        grouped = super()._arranged(rows if is_dealt else self.with_partitions(rows), is_dealt)
         return grouped.sortWithinPartitions(*self.partition_by, self._time)

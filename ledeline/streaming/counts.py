@@ -2,72 +2,76 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import LINK
-from ledeline.models.features import count_links, link_vector
-from ledeline.models.link_types import LinkModel
+from ledeline.models.features import link_vector
+from ledeline.models.link_types import LABELLED_LINK, LinkModel
 from ledeline.operators.enrich import clean_links
-from ledeline.operators.ordering import top_per_group
+from ledeline.sources.link_table import LinkTable
 from ledeline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIME, schema_of
-from ledeline.sources.versioned import VersionedTable
 from ledeline.streaming.job import Batch, StreamJob
 
-_COUNTED_LINK = schema_of(url=STRING, hed=STRING, appearances=BIGINT)
+_COUNTED_LINK = schema_of(url=STRING, hed=STRING, appearances=BIGINT, first_seen=TIME, last_seen=TIME)
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    return top_per_group(changes, LINK, [F.desc("batch")], 1, "_rank").drop("_rank")
+def _add_up(links: GroupedData) -> DataFrame:
+    return links.agg(
+        F.sum("appearances").alias("appearances"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 class _PerLinkJob(StreamJob):
-    """Spark's state store holds the counts and hands over the links that changed.
+    """Each batch is counted on its own and merged into the stored table, so Spark keeps no state."""
 
-    A batch appends just those, so its cost does not grow with the table. A link's latest row is its current one,
-    and the outdated rows are dropped whenever the appends are folded together.
-    """
-
-    output_mode = "update"
     schema = _COUNTED_LINK
 
-    def _changes(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/links", schema_of(self.schema, batch=BIGINT))
+    @abstractmethod
+    def describe(self, counted: DataFrame) -> DataFrame:
+        """Add the columns that follow from a link's count."""
+
+    def _links(self) -> LinkTable:
+        return LinkTable(self.spark, f"{self.path}/links", self.schema)
+
+    def prepare(self, links: DataFrame) -> DataFrame:
+        seen = F.col("page_dt")
+        return clean_links(links).withColumns({"appearances": F.lit(1), "first_seen": seen, "last_seen": seen})
 
     def apply(self, batch: Batch) -> None:
-        changes = self._changes()
-        if batch.is_new_to(changes):
-            batch.append(changes, batch.rows.withColumn("batch", F.lit(batch.number).cast("bigint")), fold=_latest)
-        else:
-            # The state store only advances when the batch's rows are read.
-            batch.rows.write.format("noop").mode("append").save()
+        links = self._links()
+        if batch.is_new_to(links):
+            counted = _add_up(batch.rows.groupBy(*LINK))
+            links.upsert(counted, lambda rows: self.describe(_add_up(rows)), notes={"batch": batch.number})
 
     def read(self) -> DataFrame:
-        return _latest(self._changes().read()).drop("batch")
+        return self._links().read()
 
 
 class LinkCounts(_PerLinkJob):
     """Each link's appearances, period and count share so far."""
 
-    schema = schema_of(_COUNTED_LINK, first_seen=TIME, last_seen=TIME, count_share=DOUBLE)
+    schema = schema_of(_COUNTED_LINK, count_share=DOUBLE)
 
-    def prepare(self, links: DataFrame) -> DataFrame:
-        counted = clean_links(links).groupBy(*LINK)
-        counted = counted.agg(
-            F.count("*").alias("appearances"), F.min("page_dt").alias("first_seen"), F.max("page_dt").alias("last_seen")
-        )
+    def describe(self, counted: DataFrame) -> DataFrame:
         return counted.withColumn("count_share", link_vector()[0])
 
 
 @dataclass(kw_only=True)
 class LinkTypes(_PerLinkJob):
-    """Each link's label by a saved model and its appearances so far."""
+    """Each link's label by its appearances so far and a saved model, which must not be replaced under the job."""
 
     schema = schema_of(_COUNTED_LINK, long_cluster=BOOLEAN, link_type=STRING)
 
     model_path: str
 
-    def prepare(self, links: DataFrame) -> DataFrame:
-        return LinkModel.load(self.spark, self.model_path).label(count_links(clean_links(links)), self.profile)
+    def describe(self, counted: DataFrame) -> DataFrame:
+        return LinkModel.load(self.spark, self.model_path).label(counted, self.profile)
+
+    def read(self) -> DataFrame:
+        return super().read().select(*LABELLED_LINK)

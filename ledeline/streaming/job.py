@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 from ledeline.site_profile import EXAMPLE_SITE, SiteProfile
 from ledeline.sources.versioned import DatedTable, VersionedTable
 
-# A partition that has grown by this many appends is rewritten together with the next one.
-MAX_APPENDS = 24
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,42 +26,37 @@ class Batch:
         """Whether the table has yet to take this batch."""
         return table.notes.get("batch", -1) < self.number
 
-    def append(
-        self, table: VersionedTable, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Add rows to a table. ``fold`` may condense the older rows of a partition when it is rewritten."""
+    def append(self, table: VersionedTable, rows: DataFrame) -> None:
+        """Add rows to a table, and fold the files of its crowded partitions together."""
         if not self.is_new_to(table):
             return
-        crowded = [name for name, folders in table.partitions.items() if len(folders) >= MAX_APPENDS]
-        if crowded:
+        if crowded := table.crowded_partitions():
             older = table.read(crowded)
-            rows = (fold(older) if fold else older).unionByName(rows.select(*older.columns))
+            rows = older.unionByName(rows.select(*older.columns))
         table.write(rows, replacing=crowded, notes={"batch": self.number})
 
-    def replace_days(self, table: DatedTable, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, table: DatedTable, rows: DataFrame, days: Collection[date], **notes: object) -> None:
         """Drop a table's rows of ``days`` and add ``rows``."""
         if self.is_new_to(table):
-            table.replace_days(rows, days, notes={"batch": self.number})
+            table.replace_days(rows, days, notes={"batch": self.number, **notes})
 
 
 @dataclass
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie under ``path``. Starting it again there resumes it.
 
-    ``by_day`` is as in ``DatedTable``. ``inputs`` names the tables whose rows the job takes as streams.
+    ``inputs`` names the tables whose rows the job takes as streams.
     """
 
     inputs = ("raw_links",)
-    output_mode = "append"
 
     spark: SparkSession
     path: str
     profile: SiteProfile = EXAMPLE_SITE
-    by_day: bool = False
 
     def dated_table(self, name: str, schema: StructType, time: str = "page_dt") -> DatedTable:
         """Open one of the job's tables in its current state."""
-        return DatedTable(self.spark, f"{self.path}/{name}", schema, time, self.by_day)
+        return DatedTable(self.spark, f"{self.path}/{name}", schema, time)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that is a plain streaming query on its inputs."""
@@ -81,8 +73,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new input at the interval ``every``, such as ``"1 minute"``; without one, stop when all is read."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        writer = writer.foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
+        writer = self.prepare(*streams).writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import capture_time, hours, seconds_between, time_slot
+from ledeline.functions.times import capture_time, days_around, hours, seconds_between, time_slot
 from ledeline.operators.layout import OK, link_rows, page_links
 from ledeline.operators.manifest import listings
 from ledeline.sources.schemas import BIGINT, BOOLEAN, LINK_ROWS, STRING, TIME, schema_of
@@ -38,7 +36,7 @@ class CaptureLinks(StreamJob):
         return self.dated_table("quarantine", schema_of(_TIMED_FETCH, status=STRING), "fetched_at")
 
     def prepare(self, snapshot_pages: DataFrame) -> DataFrame:
-        dated = snapshot_pages.withColumn("page_dt", capture_time(F.col("url")))
+        dated = snapshot_pages.withColumn("page_dt", capture_time(F.col("url"), self.profile))
         return page_links(dated.withColumnRenamed("url", "snapshot_url"), self.profile)
 
     def apply(self, batch: Batch) -> None:
@@ -110,8 +108,8 @@ class ListingMatches(StreamJob):
         events = materialize(batch.rows)
         batch.append(bodies, events.where(~F.col("is_listing")))
 
-        listing_days = {day - timedelta(days=back) for day in bodies.days_of(events) for back in (0, 1)}
-        body_days = {day + timedelta(days=ahead) for day in listing_days for ahead in (0, 1)}
+        listing_days = days_around(bodies.days_of(events), -1, 0)
+        body_days = days_around(listing_days, 0, 1)
         new = events.where("is_listing").select("fetch_id", "snapshot_url", "fetched_at").toDF(*_LISTING.names)
         listed = matches.read_days(listing_days).select(*_LISTING.names).unionByName(new).distinct()
         batch.replace_days(matches, match_listings(listed, bodies.read_days(body_days)), listing_days)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import bisect
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import falls_on, hours, time_slot
+from ledeline.functions.times import days_around, falls_on, hours, time_slot
 from ledeline.operators.enrich import clean_links
 from ledeline.sources.schemas import BIGINT, BOOLEAN, STRING, TIME, schema_of
 from ledeline.sources.versioned import DatedTable
@@ -34,10 +35,23 @@ def _joined(spells: DataFrame, group: Column | str) -> DataFrame:
 
 
 def _within_reach(sessions: DatedTable, days: list[date]) -> DataFrame:
-    """The stored spells that sightings on ``days`` may join: those that start or end near one, or could span one."""
-    near = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
-    is_long = F.col("session_end") > F.col("session_start") + hours(48)
-    return sessions.read_since(min(near)).where(falls_on("session_start", near) | sessions.is_on(near) | is_long)
+    """The stored spells that sightings on ``days`` may join: those that run through one or a day next to one.
+
+    A spell is filed under its last day, and the table notes for each day when its earliest spell began.
+    """
+    near = sorted(days_around(days, -1, 0, 1))
+    spans = (map(date.fromisoformat, span) for span in sessions.notes.get("earliest", {}).items())
+    reaching = [last for last, first in spans if bisect.bisect_left(near, first) < bisect.bisect_right(near, last)]
+    is_long = F.col("session_end") > F.col("session_start") + hours(24)
+    return sessions.read_days(reaching).where(falls_on("session_start", near) | sessions.is_on(near) | is_long)
+
+
+def _earliest_starts(sessions: DatedTable, spells: DataFrame) -> dict[str, str]:
+    """The table's note of when each day's earliest spell began, with ``spells`` added."""
+    first, last = (F.col(end).cast("date").cast("string") for end in ("session_start", "session_end"))
+    noted = sessions.notes.get("earliest", {})
+    found = spells.groupBy(last).agg(F.min(first)).collect()
+    return noted | {day: min(began, noted.get(day, began)) for day, began in found}
 
 
 def _chained(spells: DataFrame) -> DataFrame:
@@ -81,7 +95,9 @@ class LinkSessions(StreamJob):
         absorbed = chains.where(~F.col("is_new"))
         outdated_days = sessions.days_of(absorbed)
         unchanged = sessions.read_days(outdated_days).join(absorbed, ["url", "session_start"], "left_anti")
-        batch.replace_days(sessions, unchanged.unionByName(_joined(chains, "chain")), outdated_days)
+        joined = _joined(chains, "chain")
+        earliest = _earliest_starts(sessions, joined)
+        batch.replace_days(sessions, unchanged.unionByName(joined), outdated_days, earliest=earliest)
         # Sightings are recorded last, so a batch that was stopped counts the same ones again.
         batch.append(counted, sightings.where(F.col("captures") > 0))
 

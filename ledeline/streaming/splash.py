@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.links import LINK
-from ledeline.functions.times import falls_on, seconds_between
+from ledeline.functions.times import seconds_between
 from ledeline.operators.enrich import clean_links
 from ledeline.operators.ordering import in_time_order
 from ledeline.sources.schemas import BIGINT, INT, STRING, TIME, schema_of
-from ledeline.sources.versioned import VersionedTable
+from ledeline.sources.versioned import DatedTable
 from ledeline.streaming.job import Batch, StreamJob
 from ledeline.workspace import materialize
 
@@ -28,21 +29,29 @@ def _leads(splash_rows: DataFrame) -> DataFrame:
 
 
 def _change_log(leads: DataFrame) -> DataFrame:
-    followed = in_time_order(leads, carry=["url"]).withColumn("previous_url", F.col("previous.url"))
-    changes = followed.where(~F.col("url").eqNullSafe(F.col("previous_url"))).select("page_dt", *LINK, "previous_url")
+    """The leads that change the url, and those that are ``settled`` changes, each with the one before it."""
+    followed = in_time_order(leads, carry=["url"])
+    changes = followed.where(F.col("settled") | ~F.col("url").eqNullSafe(F.col("previous.url")))
     held = seconds_between(F.col("previous.page_dt"), F.col("page_dt"))
-    return in_time_order(materialize(changes)).withColumn("held_seconds", held)
+    log = in_time_order(materialize(changes.select("page_dt", *LINK)), carry=["url"])
+    return log.withColumns({"previous_url": F.col("previous.url"), "held_seconds": held})
+
+
+def _next_after(days: set[date], among: Iterable[date], backwards: bool = False) -> set[date]:
+    """The first of ``among`` that follows each stretch of ``days``."""
+    in_order = sorted(days.union(among), reverse=backwards)
+    return {following for day, following in itertools.pairwise(in_order) if day in days} - days
 
 
 class SplashChanges(StreamJob):
     """Log each capture whose lead has another url than the lead before it.
 
-    New leads can only alter which captures are changes on their own day and on the next day that has leads.
-    So a batch reads the leads of just those days, and elsewhere the log's own rows stand in for them.
+    New leads can only alter which captures are changes on their own day and on the next day that has leads, and with
+    that the predecessor of the next change. A batch rewrites just those days, and reads the logged day before each.
     """
 
-    def _log(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/log", SPLASH_LOG)
+    def _log(self) -> DatedTable:
+        return self.dated_table("log", SPLASH_LOG)
 
     def prepare(self, links: DataFrame) -> DataFrame:
         return clean_links(links.where("is_splash")).select(*_LEADS.names)
@@ -53,12 +62,12 @@ class SplashChanges(StreamJob):
         if not touched or not batch.is_new_to(log):
             return
         batch.append(leads, _leads(batch.rows))
-        all_days = sorted(touched.union(map(date.fromisoformat, log.notes.get("days", []))))
-        days = touched | {following for day, following in itertools.pairwise(all_days) if day in touched}
-        settled = log.read().where(~falls_on("page_dt", days)).select("page_dt", *LINK)
-        candidates = settled.unionByName(_leads(leads.read_days(days)).drop("pos"))
-        notes = {"batch": batch.number, "days": [day.isoformat() for day in all_days]}
-        log.write(_change_log(candidates), replacing=log.partitions, notes=notes)
+        undecided = touched | _next_after(touched, leads.stored_days())
+        after, before = (_next_after(undecided, log.stored_days(), backwards) for backwards in (False, True))
+        settled = log.read_days(before | after).select("page_dt", *LINK, F.lit(True).alias("settled"))
+        candidates = _leads(leads.read_days(undecided)).select("page_dt", *LINK, F.lit(False).alias("settled"))
+        rewritten = undecided | after
+        batch.replace_days(log, _change_log(settled.union(candidates)).where(log.is_on(rewritten)), rewritten)
 
     def read(self) -> DataFrame:
         return self._log().read()

@@ -149,7 +149,15 @@ def _page_tables(random: Random, times: list[datetime]) -> dict[str, list[tuple]
         return page if random.random() < 0.8 else random.choice([None, None, b"", b"<h1>Not found</h1>"])
 
     ids = random.sample(range(10_000), len(fetches))
-    return {"index_pages": index_pages, "snapshot_pages": [(n, *fetch, body()) for n, fetch in zip(ids, fetches)]}
+    snapshot_pages = [(n, *fetch, body()) for n, fetch in zip(ids, fetches)]
+
+    # Captures named after the very ends of the calendar, with a page that both layouts accept.
+    ends, listed_at = [f"{_PREFIX}99991231_235959.htm", f"{_PREFIX}00010101_000000.htm"], datetime(2018, 3, 9)
+    page = "".join(["<a href=home>Home</a>", MARKUP[0], MARKUP[8], "<a href=t>Top</a></div>", MARKUP[3] * 15]).encode()
+    listing = "".join(f"<a href={url}>t</a>" for url in ends)
+    index_pages.append((20_000, date(2009, 10, 17), f"{_PREFIX}index.htm", listed_at, listing))
+    snapshot_pages += [(10_000 + n, url, listed_at, page) for n, url in enumerate(ends)]
+    return {"index_pages": index_pages, "snapshot_pages": snapshot_pages}
 
 
 def tables(seed: int) -> dict[str, list[tuple]]:

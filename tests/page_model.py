@@ -100,7 +100,7 @@ def time_in(url: str) -> datetime | None:
         time = datetime.strptime(name, "%Y%m%d_%H%M%S.htm")
     except ValueError:
         return None
-    return time if time.strftime("%Y%m%d_%H%M%S.htm") == name else None
+    return time if f"{time.year:04d}{time:%m%d_%H%M%S}.htm" == name else None
 
 
 def half_of(day: date) -> str:

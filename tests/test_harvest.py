@@ -9,12 +9,16 @@ from pathlib import Path
 import pytest
 
 from ledeline.functions.times import days_in
+from ledeline.operators.calendar import day_calendar
+from ledeline.plans.archive import LinkArchive
 from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.plans.pages import plan_refetches
-from ledeline.queries import harvest
+from ledeline.queries import harvest, labels
+from ledeline.site_profile import SiteProfile
+from ledeline.sources.schemas import LINK_ROWS
 from ledeline.sources.tables import read_table
 from tests.page_model import Crawl, half_of, time_in
-from tests.support import assert_same_rows, frame, rows_of, table_rows
+from tests.support import ask, assert_same_rows, frame, rows_of, table_rows, write_tables
 
 START, END = date(2001, 11, 18), date(2018, 1, 1)
 
@@ -138,15 +142,15 @@ def test_catch_up_touches_only_days_with_news(spark, tables, crawl):
     assert_same_rows(harvest.archive_catch_up(spark, tables), expected)
 
 
-@pytest.mark.parametrize(("file_format", "by_day"), [("parquet", False), ("parquet", True), ("csv", False)])
-def test_catch_up_empties_a_day_whose_page_turned_into_an_error(spark, tmp_path, file_format, by_day):
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_catch_up_empties_a_day_whose_page_turned_into_an_error(spark, tmp_path, file_format):
     day, url = date(2012, 1, 1), "http://archive.example.com/data/20120101_000000.htm"
     page = b"logo.gif<div id=topHeadlines></div>" + b"<a href=x>X</a>" * 17
     harvester = Harvester(
         frame(spark, "index_pages", [(1, day, "index", datetime(2018, 1, 1), f"<a href={url}>0:00</a>")]),
         frame(spark, "snapshot_pages", [(1, url, datetime(2018, 1, 1), page), (2, url, datetime(2018, 3, 1), b"Gone")]),
     )
-    output = HarvestOutput(spark, str(tmp_path), file_format, by_day)
+    output = HarvestOutput(spark, str(tmp_path), file_format)
     assert harvester.as_of(datetime(2018, 2, 1)).catch_up(output) == [day]
     assert output.links.read().count() == 17
 
@@ -160,15 +164,18 @@ def test_catch_up_empties_a_day_whose_page_turned_into_an_error(spark, tmp_path,
     assert files_in(tmp_path) == stored
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_a_rerun_replaces_its_own_days_only(spark, awkward_tables, tmp_path, by_day):
-    crawl, output = Crawl(awkward_tables), HarvestOutput(spark, str(tmp_path), by_day=by_day)
+def test_a_rerun_replaces_its_own_days_only(spark, awkward_tables, tmp_path):
+    crawl, output = Crawl(awkward_tables), HarvestOutput(spark, str(tmp_path))
     Harvester.from_folder(spark, awkward_tables).backfill(END, START, output)
     assert not files_in(tmp_path)
 
     Harvester.from_folder(spark, awkward_tables).backfill(START, END, output)
     start, end = date(2010, 3, 15), date(2010, 11, 8)
+    rerun = {f"index_day={day}" for day in days_in(start, end)}
+    stored = files_in(tmp_path).items()
+    others = {file: time for file, time in stored if "part-" in file.name and file.parent.name not in rerun}
     Harvester.from_folder(spark, awkward_tables, page_limit=1).backfill(start, end, output)
+    assert any("2010-03-14" in str(file) for file in others) and others.items() <= files_in(tmp_path).items()
     ranges = [(START, start, None), (start, end, 1), (end, END, None)]
     assert_same_rows(output.links.read(), [row for part in ranges for row in crawl.archive(*part)])
     skipped = [
@@ -200,14 +207,71 @@ def test_a_stopped_backfill_resumes_where_it_was(spark, sample_tables, tmp_path)
     assert files_in(tmp_path) == stored
 
 
-def test_pages_to_link_types(spark, sample_tables):
+def test_catch_up_finds_fetches_that_arrive_after_newer_ones(spark, awkward_tables, tmp_path):
+    whole = Harvester.from_folder(spark, awkward_tables)
+    Harvester(whole.index_pages.where("fetch_id % 5 > 0"), whole.snapshot_pages.where("fetch_id % 2 = 0")).catch_up(
+        HarvestOutput(spark, str(tmp_path))
+    )
+    output, expected = HarvestOutput(spark, str(tmp_path)), Crawl(awkward_tables).archive(date.min, date.max)
+    assert output.links.read().count() < len(expected)
+    whole.catch_up(output)
+    assert_same_rows(output.links.read(), expected)
+
+
+def test_catch_up_reads_no_index_page_of_an_untouched_day(spark, tmp_path):
+    days, now = [date(2012, 1, 1), date(2012, 1, 2)], datetime(2018, 1, 1)
+    urls = [f"http://archive.example.com/data/{day:%Y%m%d}_000000.htm" for day in days]
+    fetches = [(n, urls[n // 2], now, b"Gone") for n in range(3)]
+
+    def harvester(listed: list[str], fetched: list[tuple]) -> Harvester:
+        sheets = [(n, days[n], "index", now, f"<a href={url}>t</a>") for n, url in enumerate(listed)]
+        return Harvester(frame(spark, "index_pages", sheets), frame(spark, "snapshot_pages", fetched))
+
+    harvester(urls, fetches[1:]).catch_up(HarvestOutput(spark, str(tmp_path)))
+    # If the second day's page were parsed again, it would now seem to list the url of the late fetch.
+    assert harvester([urls[0]] * 2, fetches).catch_up(HarvestOutput(spark, str(tmp_path))) == days[:1]
+
+
+def test_a_harvest_can_go_straight_into_a_link_archive(spark, awkward_tables, tmp_path):
+    archive, harvested = LinkArchive(spark, str(tmp_path)), Crawl(awkward_tables).archive()
+    for _ in range(2):
+        Harvester.from_folder(spark, awkward_tables).backfill(START, END, archive)
+    first_days = dict(sorted(((row["page_dt"], row["index_day"]) for row in harvested), reverse=True))
+    taken = [row for row in harvested if row["index_day"] == first_days[row["page_dt"]]]
+    assert_same_rows(archive.read().select(LINK_ROWS.names), [{n: row[n] for n in LINK_ROWS.names} for row in taken])
+
+
+def test_a_site_with_other_names_and_another_encoding(spark):
+    site = SiteProfile(capture_name_format="front.%d-%m-%Y+%Hh%M", index_path_format="%Y-%m/d%d", encoding="cp1252")
+    day, now, url = date(2012, 3, 4), datetime(2018, 1, 1), f"{site.archive_prefix}é/front.04-03-2012+05h06"
+    page = "logo.gif<div id=topHeadlines></div>" + "<a href=x>“Café”</a>" * 17
+    listing = f"<a href={url}>t</a><a href={url.replace('.04', 'x04')}>t</a>"
+    index_pages = frame(spark, "index_pages", [(1, day, "index", now, listing)])
+    snapshot_pages = frame(spark, "snapshot_pages", [(1, url, now, page.encode("cp1252"))])
+    links = Harvester(index_pages, snapshot_pages, site).day(day)
+    assert links.groupBy("page_dt", "hed").count().collect() == [(datetime(2012, 3, 4, 5, 6), "“Café”", 17)]
+    [entry] = day_calendar(frame(spark, "harvest_runs", [(1, now, day, date(2012, 3, 5), None)]), site).collect()
+    assert entry.index_url == f"{site.archive_prefix}2012-03/d04/index.htm?s=flag"
+
+
+def test_pages_to_link_types(spark, sample_tables, tmp_path):
     rows = rows_of(harvest.pages_to_link_types(spark, sample_tables))
     harvested = Crawl(sample_tables).archive()
     kept = [
         row for row in harvested if not row["url"].startswith(("mailto:", "javascript")) and row["url"] != "<A HREF="
     ]
-    columns = ("index_day", "page_dt", "pos", "hed", "is_top", "is_splash")
-    assert_same_rows(*([{name: row[name] for name in columns} for row in side] for side in (rows, kept)))
+
+    def only(side: list[dict], *columns: str) -> list[dict]:
+        return [{name: row[name] for name in columns} for row in side]
+
+    place = ("index_day", "page_dt", "pos", "hed", "is_top", "is_splash")
+    assert_same_rows(only(rows, *place), only(kept, *place))
     assert len({row["link_instance_id"] for row in rows}) == len(rows)
     assert len({(row["link_id"], row["link_type"]) for row in rows}) == len({(row["url"], row["hed"]) for row in rows})
     assert {row["link_type"] for row in rows} == {"l", "s"}
+
+    as_table = write_tables(tmp_path, raw_links=[tuple(row.values()) for row in only(harvested, *LINK_ROWS.names)])
+    cleaned = ask(as_table, "SELECT page_dt, pos, url, host FROM clean_links")
+    assert_same_rows(only(rows, "page_dt", "pos", "url", "host"), cleaned)
+    types = {(row.url, row.hed): row.link_type for row in labels.classify_links(spark, as_table).collect()}
+    assert all(row["link_type"] == types[row["url"], row["hed"]] for row in rows)

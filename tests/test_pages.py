@@ -1,18 +1,18 @@
 """The queries on single pages against the slow model of the rules."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledeline import EXAMPLE_SITE
 from ledeline.operators import layout
 from ledeline.plans.pages import check_pages, extract_links
 from ledeline.queries import pages, steps
+from ledeline.sources import page_tree
 from ledeline.sources.page_tree import SAVED_PAGES, load_page_tree, save_page_tree
-from tests.page_model import Crawl
+from tests.page_model import Crawl, parse
 from tests.support import assert_same_rows, frame, rows_of
 
 # Made-up pages.
@@ -85,13 +85,16 @@ def test_another_site_needs_only_another_profile(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejected")).select("fetch_id", "status").collect() == [(1, "no_content")]
 
 
-def test_page_tree_gives_back_any_url(spark, tmp_path):
+def test_page_tree_gives_back_any_url(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(page_tree, "_FOLDERS_PER_TASK", 5)
     urls = ["http://h/a.htm", "http://H/a.htm", "http://h/a.htm/b", "http://h/a.htm/", "http://h/../_x/.y//k=v/p", "/"]
     urls += ["a b+c%2F*?[{:\\\n", "é/雲", "_" * 700, "." * 401, "x._COPYING_", "x/@pages/y", "page.gz"]
     saved = spark.createDataFrame([(url, b"\xff\x00" + url.encode()) for url in urls], SAVED_PAGES)
     tree = str(tmp_path / "saved pages")
     assert save_page_tree(saved, tree) == len(urls)
-    assert_same_rows(load_page_tree(spark, tree), saved)
+    loaded = load_page_tree(spark, tree)
+    assert_same_rows(loaded, saved)
+    assert not any("@pages" in file for file in loaded.inputFiles())
 
 
 def test_extract_anchors(spark, tables, crawl):
@@ -141,10 +144,13 @@ def test_single_steps(spark, tables, crawl):
     assert_same_rows(steps.logo_boundary(spark, tables), bounds)
     assert_same_rows(steps.layout_dispatch(spark, tables), roles)
 
-    candidates = steps.snapshot_link_filter(spark, tables)
-    listed = Counter(listing["snapshot_url"] for listing in crawl.manifest)
-    assert listed < Counter(row.href for row in candidates.collect())
-    assert candidates.where(F.col("text") == "^").isEmpty()
+    into_archive = [
+        dict(fetch_id=sheet["fetch_id"], pos=pos, href=anchor.href, text=anchor.text)
+        for sheet in crawl.sheets
+        for pos, anchor in enumerate(parse(sheet["html"] or "").all("a"))
+        if (anchor.href or "").lower().startswith("http://archive.example.com/data/") and anchor.text != "^"
+    ]
+    assert_same_rows(steps.snapshot_link_filter(spark, tables), into_archive)
 
 
 def test_unlinked_splash_headlines(spark, tables, crawl):

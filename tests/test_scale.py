@@ -1,6 +1,7 @@
 """The operators that keep hot keys apart, and the shape of the plans that must stay cheap."""
 
 import itertools
+import re
 from collections import Counter
 from datetime import date
 from types import SimpleNamespace
@@ -10,17 +11,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledeline import workspace
-from ledeline.functions.times import moment
+from ledeline.functions.times import days_in, moment
 from ledeline.operators import harvest as harvest_operators
 from ledeline.operators.ordering import in_time_order, running_totals
 from ledeline.operators.skew import broadcast_if_few, join_in_tiles, join_summary, look_up, repeat_rows
 from ledeline.plans.backfill import Harvester
-from ledeline.queries import harvest, labels, steps, studies
+from ledeline.queries import labels, steps, storage, studies
 from ledeline.queries.definitions import sql_for
 from ledeline.queries.inputs import cleaned
-from ledeline.reports.stories import same_story_headlines
+from ledeline.reports import stories
 from ledeline.sources.tables import read_table
-from tests.page_model import Crawl
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -101,15 +101,18 @@ def test_repeat_rows_numbers_every_copy(spark):
     assert sorted(copies.collect()) == [*(("often", number) for number in range(25)), ("once", 0)]
 
 
-def test_a_harvest_of_many_days_gives_the_same_without_looking_up_fetch_days(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(harvest_operators, "_FEW_DAYS", 0)
-    assert_same_rows(harvest.archive_backfill(spark, awkward_tables), Crawl(awkward_tables).archive())
+def test_headlines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    candidates = []
 
+    def recording_join(*sides):
+        candidates.append(join_in_tiles(*sides))
+        return candidates[-1]
 
-def test_headlines_from_one_template_are_not_all_compared(spark):
+    monkeypatch.setattr(stories, "join_in_tiles", recording_join)
     headline = F.format_string("Storm warning issued for a%d b%d", "id", "id")
     links = spark.range(60_000).select(moment("2010-01-01").alias("page_dt"), headline.alias("hed"))
-    assert same_story_headlines(links).isEmpty()
+    assert stories.same_story_headlines(links).isEmpty()
+    assert candidates and sum(pairs.count() for pairs in candidates) < 10 * 60_000
 
 
 @pytest.mark.parametrize(
@@ -135,9 +138,19 @@ def test_refetched_bodies_are_thinned_before_the_shuffle(spark, sample_tables, p
     assert "row_number(), 1, Partial" in plan
 
 
-def test_one_day_reads_only_the_bodies_fetched_on_the_right_days(spark, sample_tables, plan_of):
-    plan = plan_of(Harvester.from_folder(spark, sample_tables).captures([date(2009, 10, 17)]))
+@pytest.mark.parametrize("end", [date(2009, 10, 18), date(2018, 1, 1)])
+def test_a_harvest_skips_other_days_bodies_and_shuffles_none(spark, larger_tables, plan_of, end):
+    plan = plan_of(Harvester.from_folder(spark, larger_tables).captures(days_in(date(2009, 10, 17), end)))
     assert "GreaterThanOrEqual(fetched_at" in plan
+    exchanged = re.findall(r"\) \w*Exchange\nInput.*", plan)
+    assert exchanged and not any("html" in columns for columns in exchanged)
+
+
+def test_refreshing_the_last_half_year_reads_only_its_rows(spark, sample_tables, plan_of, monkeypatch):
+    written = []
+    monkeypatch.setattr(storage, "write_half_years", lambda rows, _: written.append(rows))
+    storage.write_links_parquet(spark, sample_tables)
+    assert "GreaterThanOrEqual(page_dt" in plan_of(written[-1])
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledeline.plans import intake, process
 from ledeline.plans.archive import LinkArchive, RowsLostError
 from ledeline.plans.catalog import LinkCatalog
+from ledeline.queries import steps, storage
 from ledeline.sources.folders import Journal
 from ledeline.sources.link_files import export_links, read_link_files, write_half_years
 from ledeline.sources.schemas import INDEX_COLUMN, LINK_ROWS, SchemaError
@@ -99,7 +100,7 @@ def test_writing_a_half_year_keeps_the_others_and_an_export_does_not(spark, link
 
 def test_a_half_year_loads_from_every_kind_of_archive(spark, links, tmp_path):
     write_half_years(links, str(tmp_path / "plain"))
-    LinkArchive(spark, str(tmp_path / "maintained"), by_day=True).append(links)
+    LinkArchive(spark, str(tmp_path / "maintained")).append(links)
     old = arrow_table("legacy_links", [(f" {SUMMER}", "a", "A", False, False, 9), (SUMMER, "c", "C", False, False, 8)])
     for name in ("text", "instants"):
         (tmp_path / name).mkdir()
@@ -157,17 +158,14 @@ def test_validation_stores_the_failing_rows(spark, tmp_path):
     assert failures == {0: ["extra_copies"], 5: ["no_url", "no_hed", "both_roles", "too_early"]}
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_a_merge_is_atomic_repeatable_and_leaves_other_partitions_alone(
-    spark, links, tmp_path, stop_before_commit, by_day
-):
+def test_a_merge_is_atomic_repeatable_and_leaves_other_partitions_alone(spark, links, tmp_path, stop_before_commit):
     def archive():
         return LinkArchive(spark, str(tmp_path))
 
     def rerun(run_id, day, url):
         return frame(spark, "rerun_links", [(run_id, datetime(2018, 1, day), *link(SUMMER, 1, url))])
 
-    LinkArchive(spark, str(tmp_path), by_day).append(links)
+    LinkArchive(spark, str(tmp_path)).append(links)
     spring_files = archive().read("H1Y2010").inputFiles()
     stop_before_commit(lambda: archive().merge_reruns(rerun(1, 5, "new")))
     assert urls_in(archive().read()) == ["a", "b", "c", "a"]
@@ -180,9 +178,8 @@ def test_a_merge_is_atomic_repeatable_and_leaves_other_partitions_alone(
     assert len(unused) == 4 and not any(folder in file for folder in unused for file in archive().read().inputFiles())
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_replacing_a_day_twice_equals_once_and_unknown_runs_are_set_aside(spark, tmp_path, by_day):
-    archive = LinkArchive(spark, str(tmp_path / "archive"), by_day)
+def test_replacing_a_day_twice_equals_once_and_unknown_runs_are_set_aside(spark, tmp_path):
+    archive = LinkArchive(spark, str(tmp_path / "archive"))
     archive.append(frame(spark, "raw_links", [*TWO_HALVES, link("2010-07-02", 0, "next day")]))
     now = datetime(2018, 1, 1)
     reruns = frame(
@@ -196,6 +193,44 @@ def test_replacing_a_day_twice_equals_once_and_unknown_runs_are_set_aside(spark,
     assert urls_in(spark.read.parquet(str(tmp_path / "quarantine"))) == ["stray"]
 
 
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_the_last_started_run_holds_a_day_in_whatever_order_runs_are_applied(spark, links, tmp_path, order):
+    archive, now = LinkArchive(spark, str(tmp_path / "archive")), datetime(2018, 2, 1)
+    archive.append(links.union(frame(spark, "raw_links", [link("2010-07-02", 0, "next day")])))
+    other_days = {file for file in archive.read().inputFiles() if "2010-07-01" not in file}
+    runs = frame(spark, "harvest_runs", [(run, datetime(2018, 1, run), None, None, None) for run in order])
+    for run in order:
+        delivery = frame(spark, "rerun_links", [(run, now, *link(f"2010-07-01 0{run}:00", 0, f"run {run}"))])
+        archive.replace_days(delivery, runs, str(tmp_path / "quarantine"))
+    assert urls_in(archive.read()) == ["a", "b", "run 2", "next day"]
+    assert len(other_days) == 2 and other_days < set(archive.read().inputFiles())
+
+
+def test_both_loaders_of_old_files_give_the_same_positions(spark, awkward_tables):
+    imported = storage.import_legacy_links(spark, awkward_tables)
+    assert_same_rows(steps.read_links(spark, awkward_tables), imported.drop("reject_reason"))
+
+
+def test_stable_instance_ids_do_not_depend_on_the_partitioning(spark, tmp_path):
+    links, results = frame(spark, "raw_links", [*TWO_HALVES, *TWO_HALVES[:1] * 2]), []
+    for files in (1, 3):
+        links.repartition(files).write.parquet(path := str(tmp_path / f"in-{files}"))
+        results.append(process.process_links(spark, path, str(tmp_path / f"out-{files}"), stable_ids=True))
+    assert_same_rows(*results)
+    assert sorted(row.link_instance_id for row in results[0].collect())[:3] == [f"{SPRING}/0/{n}" for n in range(3)]
+
+
+def test_a_small_load_leaves_the_catalog_s_unrelated_files_alone(spark, tmp_path):
+    rows = [link("2003-01-01", 0, "old"), link("2005-01-01", 0, "back"), link(SUMMER, 0, "back")]
+    catalog, links = LinkCatalog(spark, str(tmp_path)), frame(spark, "raw_links", rows)
+    catalog.load(links, end=date(2010, 1, 1))
+    before = set(catalog.read().inputFiles())
+    catalog.load(links, start=date(2010, 1, 1))
+    [untouched] = before & set(catalog.read().inputFiles())
+    assert "H1Y2003" in untouched
+    assert dict(catalog.read().select("url", "n_loads").collect()) == {"old": 1, "back": 2}
+
+
 def test_compaction_drops_copies_only_and_can_fail_safely(spark, links, tmp_path, stop_before_commit, monkeypatch):
     archive = LinkArchive(spark, str(tmp_path))
     for rows in (links, links, frame(spark, "raw_links", [link(SPRING, 7, "a", "A")])):
@@ -204,7 +239,7 @@ def test_compaction_drops_copies_only_and_can_fail_safely(spark, links, tmp_path
     stop_before_commit(archive.compact)
     arranged = DatedTable._arranged
     with monkeypatch.context() as patch, pytest.raises(RowsLostError):
-        patch.setattr(DatedTable, "_arranged", lambda table, rows, file: arranged(table, rows.where("pos != 7"), file))
+        patch.setattr(DatedTable, "_arranged", lambda self, rows, dealt: arranged(self, rows.where("pos != 7"), dealt))
         archive.compact()
     assert LinkArchive(spark, str(tmp_path)).read().count() == 9
 
@@ -215,7 +250,7 @@ def test_compaction_drops_copies_only_and_can_fail_safely(spark, links, tmp_path
 
 def test_compacting_a_large_day_never_adds_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ledeline.plans.archive._ROWS_PER_COMPACTED_FILE", 5)
-    archive = LinkArchive(spark, str(tmp_path), by_day=True)
+    archive = LinkArchive(spark, str(tmp_path))
     for _ in range(2):
         archive.append(frame(spark, "raw_links", [link(SPRING, pos, "a") for pos in range(50)]))
     [half] = archive.compact().collect()

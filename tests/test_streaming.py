@@ -1,25 +1,26 @@
 """Streaming jobs end with the same tables whatever the order of arrival, and wherever they are stopped."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledeline.queries import streams
+from ledeline.models.link_types import LinkModel
+from ledeline.queries import labels, streams
 from ledeline.queries.definitions import sql_for
-from ledeline.queries.inputs import first_harvest_archive
+from ledeline.queries.inputs import counted, first_harvest_archive
+from ledeline.sources import versioned
 from ledeline.sources.folders import Journal
 from ledeline.sources.schemas import TABLES
 from ledeline.sources.tables import read_table
-from ledeline.streaming import job as stream_job
-from ledeline.streaming.counts import LinkCounts
+from ledeline.streaming.counts import LinkCounts, LinkTypes
 from ledeline.streaming.inputs import arriving_files, replay
 from ledeline.streaming.links import EnrichedLinks, HourlyHostCounts
 from ledeline.streaming.pages import CaptureLinks, ListingMatches
 from ledeline.streaming.reruns import RerunUpsert
-from ledeline.streaming.sessions import LinkSessions
+from ledeline.streaming.sessions import LinkSessions, _within_reach
 from ledeline.streaming.splash import SplashChanges
 from tests.page_model import Crawl
 from tests.support import arrow_table, ask, assert_same_rows, link, sql_rows
@@ -70,7 +71,7 @@ def run_with_stops(spark, awkward_tables, tmp_path, monkeypatch):
             apply(self, batch)
 
         monkeypatch.setattr(type(job), "apply", apply_with_stops)
-        monkeypatch.setattr(stream_job, "MAX_APPENDS", 2)
+        monkeypatch.setattr(versioned, "MAX_APPENDS", 2)
         while True:
             try:
                 result = job.run(*[arriving_files(spark, str(tmp_path / name), TABLES[name], 1) for name in job.inputs])
@@ -94,12 +95,18 @@ def run_with_stops(spark, awkward_tables, tmp_path, monkeypatch):
 )
 def test_stops_lose_and_double_nothing(spark, awkward_tables, tmp_path, run_with_stops, job, query):
     assert_same_rows(
-        run_with_stops(job(spark, str(tmp_path / "job"), by_day=True)), sql_rows(awkward_tables, sql_for(query))
+        run_with_stops(job(spark, str(tmp_path / "job"))), sql_rows(awkward_tables, sql_for(query))
     )
 
 
+def test_link_types_across_stops(spark, awkward_tables, tmp_path, run_with_stops):
+    LinkModel.fit(counted(spark, awkward_tables)).save(spark, str(tmp_path / "model"))
+    job = LinkTypes(spark, str(tmp_path / "job"), model_path=str(tmp_path / "model"))
+    assert_same_rows(run_with_stops(job), labels.classify_links(spark, awkward_tables))
+
+
 def test_enriched_links_across_stops(spark, awkward_tables, tmp_path, run_with_stops):
-    job = EnrichedLinks(spark, str(tmp_path / "job"), by_day=True)
+    job = EnrichedLinks(spark, str(tmp_path / "job"))
     assert_same_rows(run_with_stops(job), sql_rows(awkward_tables, sql_for("stream_enrich_links")))
     assert_same_rows(
         job.read_dropped(), ask(awkward_tables, "SELECT * FROM raw_links ANTI JOIN web_urls ON url = raw_url")
@@ -122,7 +129,7 @@ def test_capture_links_across_stops(spark, awkward_tables, tmp_path, run_with_st
 
 def test_listing_matches_across_stops(spark, awkward_tables, tmp_path, run_with_stops):
     assert_same_rows(
-        run_with_stops(ListingMatches(spark, str(tmp_path / "job"), by_day=True)), listing_matches(awkward_tables)
+        run_with_stops(ListingMatches(spark, str(tmp_path / "job"))), listing_matches(awkward_tables)
     )
 
 
@@ -170,3 +177,22 @@ def test_a_late_lead_reveals_a_change_years_after_it(spark, tmp_path):
         (2009, "b"),
     ]
     assert deliver(spark, job, inbox, [link("2005-01-01", 1, "a", role="splash")]).count() == 1
+
+
+@pytest.mark.parametrize("kind", [LinkCounts, LinkSessions, SplashChanges])
+def test_a_one_row_batch_leaves_unrelated_files_alone(spark, tmp_path, kind):
+    job, inbox = kind(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    rows = [link(f"{year}-01-01", 0, f"story-{year}", role="splash") for year in (2003, 2005, 2006, 2007, 2009)]
+    before = set(deliver(spark, job, inbox, rows).inputFiles())
+    after = deliver(spark, job, inbox, [link("2005-01-01 01:00", 0, "story-2005", role="splash")])
+    unrelated = {file for file in before if "Y2003" in file or "Y2009" in file}
+    assert len(unrelated) == 2 and unrelated < set(after.inputFiles())
+    assert spark.read.parquet(*after.inputFiles()).count() == len(rows)
+
+
+def test_a_late_sighting_opens_only_the_days_whose_spells_reach_it(spark, tmp_path):
+    job, start = LinkSessions(spark, str(tmp_path / "job")), link("2010-01-01", 0, "a")[0]
+    standing = [link(start + timedelta(hours=3 * n), 0, "standing") for n in range(80)]
+    deliver(spark, job, tmp_path / "inbox", [*standing, link("2010-01-08", 1, "brief"), link("9999-12-31", 0, "last")])
+    [file] = _within_reach(job._sessions(), [date(2010, 1, 4)]).inputFiles()
+    assert "day=2010-01-10" in file
