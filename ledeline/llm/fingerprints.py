@@ -1,10 +1,12 @@
 """Merkle trees over the paragraphs and sections of a text, in built-in Spark expressions only.
 
 A paragraph is a line. A section ends with a blank line or with a paragraph whose digest says so, about one in eight;
-so a text without blank lines has sections too, and an inserted paragraph disturbs none but its own.
+so a text without blank lines has sections too, and an inserted paragraph disturbs none but its own. The leaves are
+the sentences, so that an edit can be located within a long paragraph as well.
 
-A tree is a struct of the ``root`` digest and the ``sections``. A section has a ``digest`` and its ``paragraphs``;
-a paragraph has a ``digest``, its ``number`` in the text, from 0, and its ``length`` in code points.
+A tree is a struct of the ``root`` digest and the ``sections``, which have ``paragraphs``, which have ``sentences``.
+Every node has a ``digest``. A paragraph also has its ``number`` in the text, from 0, and its ``length`` in code
+points; a sentence has its ``paragraph``, its ``number`` in that, and its ``length``.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SENTENCE_BREAK = "(?<=[.!?] )"
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once. Spark would otherwise compute it again for each element of an array that uses it."""
@@ -26,12 +30,22 @@ def _digest(kind: str, content: Column) -> Column:
 
 
 def _paragraph(line: Column, number: Column) -> Column:
-    return F.struct(_digest("paragraph", line).alias("digest"), number.alias("number"), F.length(line).alias("length"))
+    def node(digest: Column, text: Column, place: Column, extra: Column) -> Column:
+        return F.struct(digest.alias("digest"), place.alias("number"), F.length(text).alias("length"), extra)
+
+    def sentence(text: Column, place: Column) -> Column:
+        return node(_digest("sentence", text), text, place, number.alias("paragraph"))
+
+    def paragraph(sentences: Column) -> Column:
+        return node(_digest("paragraph", sentences["digest"]), line, number, sentences.alias("sentences"))
+
+    return _let(F.transform(F.split(line, SENTENCE_BREAK), sentence), paragraph)
 
 
 def _sections(paragraphs: Column) -> Column:
     def closes(paragraph: Column) -> Column:
-        return (paragraph["length"] == 0) | (paragraph["digest"] < "2") | (paragraph["number"] == F.size(paragraphs) - 1)
+        is_last = paragraph["number"] == F.size(paragraphs) - 1
+        return is_last | (paragraph["length"] == 0) | (paragraph["digest"] < "2")
 
     def section(members: Column) -> Column:
         return F.struct(_digest("section", members["digest"]).alias("digest"), members.alias("paragraphs"))
@@ -81,22 +95,32 @@ def edited_paragraphs(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], F.array()).otherwise(edited)
 
 
-def _extent(paragraphs: Column) -> Column:
-    return F.aggregate(paragraphs["length"], F.size(paragraphs).cast("long"), lambda total, length: total + length)
+def _sentences(paragraphs: Column) -> Column:
+    return F.flatten(paragraphs["sentences"])
+
+
+def edited_sentences(tree: Column, other: Column) -> Column:
+    """The sentences of ``tree`` that ``other`` lacks, each at its first place. Only edited paragraphs are opened."""
+    opened = _sentences(edited_paragraphs(tree, other))
+    return _let(opened, lambda sentences: _unmatched(sentences, _sentences(_paragraphs(other["sections"]))))
+
+
+def _extent(nodes: Column) -> Column:
+    return F.aggregate(nodes["length"], F.lit(0).cast("long"), lambda total, length: total + length + 1)
 
 
 def _distinct_extent(tree: Column) -> Column:
-    distinct = _let(_paragraphs(tree["sections"]), lambda paragraphs: _unmatched(paragraphs, F.slice(paragraphs, 1, 0)))
-    return _let(distinct, _extent)
+    sentences = _sentences(_paragraphs(tree["sections"]))
+    return _extent(_let(sentences, lambda nodes: _unmatched(nodes, F.slice(nodes, 1, 0))))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the length of the distinct paragraphs that both trees have, over that of those in either."""
+    """From 0 to 1: the length of the distinct sentences that both trees have, over that of those in either."""
 
     def ratio(edited: Column) -> Column:
-        return (_distinct_extent(tree) - _extent(edited)) / (_distinct_extent(other) + _extent(edited))
+        return (_distinct_extent(tree) - edited) / (_distinct_extent(other) + edited)
 
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(_let(edited_paragraphs(tree, other), ratio))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(_let(_extent(edited_sentences(tree, other)), ratio))
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:

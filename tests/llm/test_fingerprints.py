@@ -1,30 +1,35 @@
 """Merkle trees of texts against the same trees in plain Python."""
 
 import hashlib
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledeline.llm.fingerprints import edited_paragraphs, fingerprint_documents, likeness, merkle_tree
+from ledeline.llm.fingerprints import edited_paragraphs, edited_sentences, fingerprint_documents, likeness, merkle_tree
 from tests.llm.corpus import documents, odd_rows, prose
 
 
+def sentences_of(text: str | None) -> list[str]:
+    return [part for line in (text or "").split("\n") for part in re.split(r"(?<=[.!?] )", line)]
+
+
 def plain_root(text: str | None) -> str:
     def digest(*parts: str) -> str:
         return hashlib.sha256(" ".join(parts).encode()).hexdigest()
 
     sections = [[]]
     for line in (text or "").split("\n"):
-        sections[-1].append(digest("paragraph", line))
+        sections[-1].append(digest("paragraph", *(digest("sentence", part) for part in sentences_of(line))))
         if not line or sections[-1][-1][0] in "01":
             sections.append([])
     return digest("text", *(digest("section", *leaves) for leaves in sections if leaves))
 
 
 def plain_likeness(a: str | None, b: str | None) -> float:
-    ours, theirs = (set((text or "").split("\n")) for text in (a, b))
-    return sum(len(line) + 1 for line in ours & theirs) / sum(len(line) + 1 for line in ours | theirs)
+    ours, theirs = (set(sentences_of(text)) for text in (a, b))
+    return sum(len(part) + 1 for part in ours & theirs) / sum(len(part) + 1 for part in ours | theirs)
 
 
 def compare(spark, pairs: list[tuple]) -> list:
@@ -55,6 +60,12 @@ def test_edits_are_located(spark):
     assert [row[2] for row in found] == pytest.approx([plain_likeness(*pair) for pair in pairs])
 
 
+def test_an_edit_is_located_inside_a_paragraph(spark):
+    trees = [merkle_tree(F.lit(f"Title\nOne. Two! {word} three? Four. ")) for word in ("Now", "Then")]
+    [edited] = spark.range(1).select(*trees).toDF("a", "b").select(edited_sentences(F.col("a"), F.col("b"))).first()[0]
+    assert (edited.paragraph, edited.number, edited.length) == (1, 2, len("Now three? "))
+
+
 def test_texts_with_very_many_paragraphs(spark):
     ours, theirs = ("\n".join(map(str, range(start, start + 40_000))) for start in (0, 20_000))
     [(_, edited, near)] = compare(spark, [(ours, theirs)])
