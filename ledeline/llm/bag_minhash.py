@@ -30,7 +30,7 @@ def _portion_bags(texts: pa.Array, width: int) -> Ragged:
 
 
 def shingle_bags(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
-    """The hashes of each text's shingles, sorted and with repeats. A shorter text, even an empty one, is one shingle."""
+    """The hashes of each text's shingles, sorted and with repeats. A shorter or empty text is one shingle."""
     return Ragged.concatenate([_portion_bags(texts[rows], width) for rows in text_portions(texts)])
 
 
@@ -50,7 +50,8 @@ def signatures(bags: Ragged, size: int, seed: int = 0) -> np.ndarray:
     owners, times = owners[shingles], np.zeros(len(states))
     earliest = np.full((bags.n_rows, size), np.inf)
     while len(states):
-        counters = states + GOLDEN * np.arange(1, 2 + min(_POINTS_PER_STEP // len(states), size), dtype=np.uint64)[:, None]
+        n_points = 1 + min(_POINTS_PER_STEP // len(states), size)
+        counters = states + GOLDEN * np.arange(1, n_points + 1, dtype=np.uint64)[:, None]
         draws = scramble(counters)
         points = np.log(((draws >> np.uint64(24)).view(np.int64) + 1) * 0.5**40) / -rates
         points[0] += times

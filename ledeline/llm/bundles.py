@@ -22,9 +22,9 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _pack(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
-        out.write_table(rows)
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_table(rows)
     return sink.getvalue().to_pybytes()
 
 
@@ -67,14 +67,17 @@ class Grouping:
         def forward(range_size: int) -> Callable[[pa.Table], pa.Table]:
             return lambda arrived: self._bundle(_unpack(arrived), range_size, arrived["station"][0].as_py())
 
+        def deliver(arrived: pa.Table) -> pa.Table:
+            return process(_unpack(arrived).drop_columns("group"))
+
         for range_size in self._range_sizes()[1:]:
             bundles = bundles.groupBy("station").applyInArrow(forward(range_size), BUNDLES)
-        return bundles.groupBy("station").applyInArrow(lambda rows: process(_unpack(rows).drop_columns("group")), columns)
+        return bundles.groupBy("station").applyInArrow(deliver, columns)
 
 
 @contextlib.contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this block Spark drops a query's shuffle files when it ends, not when the driver next collects garbage.
+    """Within this block Spark drops a query's shuffle files when it ends, not at the next garbage collection.
 
     A job of several stored steps then needs the disk of its largest step rather than that of all together.
     """

@@ -155,7 +155,8 @@ class TextEncoder:
 
     def _learn(self, chunks: pa.Array, slots: np.ndarray) -> None:
         parts = (chunks[rows].to_numpy(zero_copy_only=False) for rows in text_portions(chunks))
-        encoded = Ragged.concatenate([self._encode_chunks([c.decode(errors="replace") for c in part]) for part in parts])
+        strings = ([chunk.decode(errors="replace") for chunk in part] for part in parts)
+        encoded = Ragged.concatenate([*map(self._encode_chunks, strings)])
         self._spans[slots] = np.stack([len(self._ids) + encoded.bounds[:-1], encoded.lengths], axis=1)
         self._ids = np.concatenate([self._ids, encoded.values])
         self._n_known += len(slots)

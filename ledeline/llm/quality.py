@@ -1,7 +1,7 @@
 """A quality classifier: kernel ridge regression on document statistics, calibrated to probabilities.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the model is linear in a fixed
-number of features. Each partition sums its share of the normal equations, and only their total reaches the driver.
+number of features. Each partition sums its share of the normal equations, and only their total is collected.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[n
     return total[:, :-1], total[:, -1]
 
 
-def _calibration(examples: DataFrame, features: FourierFeatures, weights: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+def _calibrate(examples: DataFrame, features: FourierFeatures, weights: np.ndarray, inverse: np.ndarray) -> np.ndarray:
     """The isotonic curve of the score that each example would have had if it had been left out of the fit."""
 
     @F.arrow_udf("double")
@@ -178,7 +178,7 @@ class QualityModel(NamedTuple):
         gram, moments = _normal_equations(examples, features)
         inverse = np.linalg.inv(gram + np.diag([ridge] * n_features + [0]))
         weights = inverse @ moments
-        return cls(features, weights, _calibration(examples, features, weights, inverse))
+        return cls(features, weights, _calibrate(examples, features, weights, inverse))
 
     def score(self, statistics: Column | str) -> Column:
         """The probability, from 0 to 1, for a column of ``text_statistics``."""

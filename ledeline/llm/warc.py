@@ -145,8 +145,8 @@ def scan_file(file: BinaryIO, size: int) -> Iterator[tuple[int, int, str, str |
         file.seek(offset)
         record = start and (_plain_record(file, size) if start[0].startswith(b"WARC") else _gzip_record(file))
         end, head = record or (_next_start(file, offset + 1, size), b"")
-        fields = _fields(head)
-        yield offset, end - offset, _sha256(file, offset, end), fields.get("warc-record-id"), fields.get("warc-target-uri")
+        names = map(_fields(head).get, ("warc-record-id", "warc-target-uri"))
+        yield offset, end - offset, _sha256(file, offset, end), *names
         if (offset := end) >= size:
             return
 

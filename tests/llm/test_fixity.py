@@ -40,7 +40,7 @@ def test_pages_come_back_from_their_offsets(spark, tmp_path, gzip_level):
     assert bodies == Counter((page[0], page[2] or "") for page in odd_pages())
 
     contents = {file.name: file.read_bytes() for file in tmp_path.iterdir()}
-    scanned = [(name, *found[:2]) for name, data in contents.items() for found in scan_file(io.BytesIO(data), len(data))]
+    scanned = [(name, *leaf[:2]) for name, data in contents.items() for leaf in scan_file(io.BytesIO(data), len(data))]
     assert sorted(scanned) == sorted(record[1:] for record in records)
 
 
@@ -69,8 +69,9 @@ def test_damage_is_located_and_clean_branches_are_not_opened(spark, tmp_path, mo
 
     trees = [FixityTree.build(spark, str(folder), f"{folder}-tree") for folder in (original, replica)]
     # The clean file's leaves are falsified: if the audit looked at them, it would report them.
-    nodes, falsified = trees[1].nodes, F.when(F.col("file") == clean[0].file, "0").otherwise(F.col("digest"))
-    monkeypatch.setattr(trees[1], "nodes", lambda d: nodes(d).withColumn("digest", falsified) if d == len(PATH) else nodes(d))
+    *inner, leaves = map(trees[1].nodes, range(len(PATH) + 1))
+    leaves = leaves.withColumn("digest", F.when(F.col("file") == clean[0].file, "0").otherwise(F.col("digest")))
+    monkeypatch.setattr(trees[1], "nodes", lambda depth: [*inner, leaves][depth])
     expected = [(r.file, r.offset, "altered") for r in (flipped[2], flipped[7], flipped[8], cut[-2])]
     expected += [(r.file, r.offset, "missing") for r in (cut[-1], *lost)] + [("stray.warc", 0, "unexpected")]
     findings = locate_corruption(*trees).collect()
