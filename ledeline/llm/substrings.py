@@ -2,7 +2,7 @@
 
 1. Most suffixes end in a shallow leaf. A short hash of their first words shows that, so only the rest are ever moved.
 2. Each batch builds the tree of its own suffixes, and settles those that repeat an earlier document of the batch.
-   A passage in a third of the corpus thus leaves a batch only once.
+   A passage in a third of the corpus thus leaves a batch only once, and of equal passages only the earliest goes on.
 3. Prefixes are lengthened until none has too many suffixes, and split the suffixes into memory-sized groups.
 4. Each group builds its subtrees. Their deep internal nodes are the repeats, and the leaves that follow each other
    in a document join up to its maximal repeated passages.
@@ -36,6 +36,7 @@ _STRETCHES = f"{_RUNS}, text binary"
 _HASHES_PER_SUFFIX = 5
 _BYTES_PER_WORD = 6
 _PREFIXES_PER_GROUP = 2
+_OFTEN = 256
 
 
 def _runs(places: pa.Table) -> pa.Table:
@@ -50,6 +51,24 @@ def _runs(places: pa.Table) -> pa.Table:
     return named.append_column("start", [firsts & 0xFFFFFFFF]).append_column("length", [np.diff(bounds)])
 
 
+def _sure_candidates(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Of the suffixes whose hash is in several documents of a sorted batch, or very often in one, all but the ends."""
+    ordered, order = sort_with_order(hashes >> np.uint64(24))
+    bounds = run_bounds(ordered)
+    firsts, inner = bounds[:-1], np.diff(bounds) - 2
+    firsts, inner = firsts[inner > 0], inner[inner > 0]
+    is_sure = (doc_ids[order[firsts]] < doc_ids[order[firsts + inner + 1]]) | (inner > _OFTEN)
+    return order[ranges(firsts[is_sure] + 1, inner[is_sure])]
+
+
+def _settle_copies(stretches: DataFrame) -> DataFrame:
+    """Take the text from each stretch that an earlier document has too; all its suffixes are repeats."""
+    keyed = stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    earliest = keyed.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
+    text = F.when(F.col("doc_id") == F.col("earliest"), F.col("text"))
+    return join_summary(keyed, earliest, "digest").withColumn("text", text).select(*stretches.columns)
+
+
 def _by_text(runs: DataFrame, *keys: str) -> DataFrame:
     """One row per text with its distinct ``runs``, of which its length bounds the number."""
     return runs.groupBy(*keys).agg(F.collect_set(F.struct("start", "length")).alias("runs"))
@@ -114,12 +133,13 @@ class RepeatSearch:
     def repeats(self, documents: DataFrame) -> DataFrame:
         """Those suffixes as ``_RUNS``, which may touch or overlap."""
         texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-        texts = texts.withColumn("text_key", F.xxhash64("text"))
+        texts, is_open = texts.withColumn("text_key", F.xxhash64("text")), F.col("text").isNotNull()
         with releasing_shuffles(documents.sparkSession):
             candidates = write_out(_by_text(self._candidates(texts), "doc_id"))
             stretches = write_out(texts.join(candidates, "doc_id").mapInArrow(self._settle_in_batch, _STRETCHES))
-            settled = stretches.where(F.col("text").isNull()).drop("text")
-            return settled.unionByName(write_out(self._search_subtrees(stretches.where(F.col("text").isNotNull()))))
+            distinct = write_out(_settle_copies(stretches.where(is_open)))
+            searched = write_out(self._search_subtrees(distinct.where(is_open)))
+        return stretches.union(distinct).where(~is_open).drop("text").unionByName(searched)
 
     def _grouping(self, rows: DataFrame, n_suffixes: float) -> Grouping:
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -131,7 +151,7 @@ class RepeatSearch:
         return homes.send(places.select(["doc_id", "text_key", "start"]), scramble(texts.view(np.uint64)))
 
     def _candidates(self, texts: DataFrame) -> DataFrame:
-        """Runs that hold every suffix under a deep node, and a few others. Rows that share an id share their runs."""
+        """Runs with every suffix that two documents share, and a few others. Rows with one id share their runs."""
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         groups = self._grouping(texts, n_bytes / _BYTES_PER_WORD / _HASHES_PER_SUFFIX)
 
@@ -140,21 +160,22 @@ class RepeatSearch:
                 words = Words(batch["text"])
                 suffixes = words.windows(self.width)
                 hashes = window_hashes(words.hashes(), self.width)[suffixes.values]
-                # Two of a kind find each other. Further ones get the hash 0, and may then go to any group.
-                ordered, order = sort_with_order(hashes >> np.uint64(24))
-                further = order[2:][ordered[2:] == ordered[:-2]]
-                hashes[further] = scramble(further.view(np.uint64) >> np.uint64(6)) >> np.uint64(32)
+                doc_ids = np.repeat(batch["doc_id"].to_numpy(), suffixes.lengths)
+                sure = _sure_candidates(hashes, doc_ids)
+                # These need not meet their like, so they get the short hash 0 and are spread over the groups.
+                hashes[sure] = scramble(sure.view(np.uint64) >> np.uint64(6)) >> np.uint64(32)
                 columns = {
                     "hash": (hashes >> np.uint64(32)).astype(np.uint32),
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), suffixes.lengths),
+                    "doc_id": doc_ids,
                     "start": ranges(0, suffixes.lengths).astype(np.int32),
                 }
                 yield from groups.send(pa.table(columns), hashes).to_batches()
 
         def keep_shared(rows: pa.Table) -> pa.Table:
             hashes, order = sort_with_order(rows["hash"].to_numpy())
-            sizes = np.diff(run_bounds(hashes))
-            shared = rows.take(np.sort(order[np.repeat(sizes > 1, sizes) | (hashes == 0)]))
+            owners = Ragged(rows["doc_id"].to_numpy()[order], run_bounds(hashes))
+            is_shared = np.repeat(owners.reduce(np.minimum) < owners.reduce(np.maximum), owners.lengths)
+            shared = rows.take(np.sort(order[is_shared | (hashes == 0)]))
             return self._send_home(groups, shared.append_column("text_key", [np.zeros(len(shared), np.int64)]))
 
         # In a fixed order, a task that has to run again sends every suffix where it went before.
@@ -195,7 +216,7 @@ class RepeatSearch:
 
     def _search_subtrees(self, stretches: DataFrame) -> DataFrame:
         n_suffixes = stretches.agg(F.sum("length")).first()[0] or 0
-        groups, homes = self._grouping(stretches, n_suffixes), self._grouping(stretches, n_suffixes / _HASHES_PER_SUFFIX)
+        groups, homes = (self._grouping(stretches, n_suffixes / per_row) for per_row in (1, _HASHES_PER_SUFFIX))
         partition = self.partition(stretches)
         has_giants = len(partition.crowded) == self.width
 
