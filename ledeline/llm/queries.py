@@ -71,10 +71,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The passages of 13 words or more that each document loses to earlier ones, and a digest of its other words."""
+    """How many words each document loses in passages of 13 or more that earlier ones have, and a digest of the rest."""
     cut = remove_repeated_passages(read_corpus_table(spark, sf_dir).select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
 from ledeline.llm import queries
+from ledeline.llm.definitions import EMBEDDING_DUPLICATES
 from ledeline.llm.embeddings import PigeonholeJoin, link_embeddings
 from tests.support import table_rows
 
@@ -52,3 +54,6 @@ def test_an_empty_table_has_no_links(spark):
 def test_the_query_on_the_sample_vectors(spark, sample_tables):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table_rows(sample_tables, "embeddings")]
     assert sorted(queries.embedding_duplicates(spark, sample_tables).collect()) == exact_links(rows)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_tables}/embeddings.parquet").create_view("embeddings")
+        assert sorted(database.sql(EMBEDDING_DUPLICATES).fetchall()) == exact_links(rows)

@@ -1,20 +1,20 @@
 """Repeated passages against a dictionary of all windows."""
 
-import hashlib
 from collections import Counter, defaultdict
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledeline.llm import queries
+from ledeline.llm.definitions import REPEATED_PASSAGES
 from ledeline.llm.substrings import RepeatSearch, remove_repeated_passages
 from ledeline.llm.suffix_trees import deep_nodes
 from ledeline.llm.words import Words
 from tests.llm.corpus import documents, odd_rows, prose, words_of
-from tests.support import table_rows
 
 
 def removed_places(rows: list[tuple], width: int) -> list[list[int]]:
@@ -102,9 +102,7 @@ def test_an_empty_table_has_no_passages(spark):
 
 
 def test_the_query_on_the_sample_corpus(spark, larger_tables):
-    rows = sorted((row["doc_id"], row["text"]) for row in table_rows(larger_tables, "documents"))
-    expected = [
-        (doc_id, len(words_of(text)), len(gone), hashlib.sha256(" ".join(kept_words(text, gone)).encode()).hexdigest())
-        for (doc_id, text), gone in zip(rows, removed_places(rows, 13))
-    ]
-    assert sorted(queries.repeated_passages(spark, larger_tables).drop("removed").collect()) == expected
+    with duckdb.connect() as database:
+        database.read_parquet(f"{larger_tables}/documents.parquet").create_view("documents")
+        expected = database.sql(REPEATED_PASSAGES).fetchall()
+    assert sorted(queries.repeated_passages(spark, larger_tables).collect()) == sorted(expected)
