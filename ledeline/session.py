@@ -16,7 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Captures repeat each other and compress about 15 to 1, so few bytes are still worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A few kilobytes may belong in hundreds of day folders, and each file costs more than its bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # Iterative jobs and micro-batches meet the same hundreds of generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
