@@ -30,6 +30,7 @@ from ledeline.workspace import write_out
 # an id. A stretch is a run with the words that its suffixes need.
 _RUNS = "doc_id long, text_key long, start long, length long"
 _STRETCHES = f"{_RUNS}, text binary"
+_LONGEST_STRETCH = 20_000
 
 # What makes a group of one size: a suffix with its words takes the memory of about five hashes or places, and the
 # corpus has one suffix for about every six bytes.
@@ -85,10 +86,12 @@ def _marked(words: Words, runs: pa.Array, overhang: int, width: int) -> np.ndarr
     return np.flatnonzero(np.cumsum(opened))
 
 
-def _join_up(words: Words, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the first word and the length of each run of marked words."""
+def _join_up(words: Words, marked: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, ...]:
+    """The text, the first word and the length of each run of marked words, cut into pieces if it is too long."""
     owners = np.repeat(np.arange(len(words.counts)), np.diff(np.searchsorted(marked, words.bounds)))
     bounds = run_bounds(marked - np.arange(len(marked)), owners)
+    if longest:
+        bounds = np.append(np.flatnonzero(ranges(0, np.diff(bounds)) % longest == 0), len(marked))
     return owners[bounds[:-1]], marked[bounds[:-1]], np.diff(bounds)
 
 
@@ -190,7 +193,7 @@ class RepeatSearch:
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), words.counts)[suffixes]
             later = np.sort(later_leaves(deep_nodes(words.hashes(), suffixes, self.width), doc_ids))
             for is_settled, chosen in (True, suffixes[later]), (False, np.delete(suffixes, later)):
-                owners, firsts, lengths = _join_up(words, chosen)
+                owners, firsts, lengths = _join_up(words, chosen, _LONGEST_STRETCH)
                 text = pa.nulls(len(firsts)) if is_settled else words.passages(firsts, lengths + self.width - 1)
                 place = dict(start=firsts - words.bounds[owners], length=lengths, text=text.cast(pa.binary()))
                 yield pa.record_batch({name: batch[name].take(owners) for name in ("doc_id", "text_key")} | place)
