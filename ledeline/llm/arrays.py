@@ -81,15 +81,6 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Union-find in place: ``labels`` names the lowest member of each item's set, and ``a[i]`` joins ``b[i]``."""
-    while (apart := labels[a] != labels[b]).any():
-        a, b = labels[a[apart]], labels[b[apart]]
-        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
-        while ((above := labels[labels]) != labels).any():
-            labels[:] = above
-
-
 class Ragged(NamedTuple):
     """Rows of unequal length: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.graphs.components import connected_components
-from ledeline.llm.arrays import bounds_of, merge_labels, ranges
+from ledeline.graphs.components import connected_components, merge_labels
+from ledeline.llm.arrays import bounds_of, ranges
 from ledeline.operators.skew import join_summary, sized_for_join
 from ledeline.workspace import write_out
 
@@ -121,7 +121,8 @@ class PigeonholeJoin:
         squares = np.einsum("ij,ij->i", vectors, vectors)
 
         n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for pairs in self._range_join(blocks[number], radius, np.flatnonzero(salt == low), np.flatnonzero(salt == high)):
+        left, right = np.flatnonzero(salt == low), np.flatnonzero(salt == high)
+        for pairs in self._range_join(blocks[number], radius, left, right):
             pairs = pairs[:, guest[pairs[0]] & guest[pairs[1]] == 0]
             for earlier in blocks[:number]:
                 gaps = earlier.take(pairs[0], axis=0) - earlier.take(pairs[1], axis=0)

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.graphs.components import connected_components
-from ledeline.llm.arrays import merge_labels
+from ledeline.graphs.components import connected_components, merge_labels
 from ledeline.llm.bag_minhash import band_hashes, shingle_bags, signatures, similarities
 from ledeline.llm.bundles import releasing_shuffles
 from ledeline.llm.words import text_function
@@ -36,6 +35,14 @@ def _merge_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
     return merged.withColumn("class", F.coalesce("component", "class")).drop("component")
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of each ``group`` that has several classes. Those outside its largest class are its probes."""
+    largest = F.max(F.struct("count", "class"))["class"].alias("largest")
+    groups = members.groupBy("group", "class").count().groupBy("group").agg(largest, F.count("*").alias("n_classes"))
+    split = join_summary(members, groups.where(F.col("n_classes") > 1), "group")
+    return split.withColumn("is_probe", F.col("class") != F.col("largest"))
+
+
 @dataclass(frozen=True)
 class NearDuplicateSearch:
     """Links texts whose bags of ``shingle_words``-word shingles have a weighted Jaccard similarity of ``threshold``.
@@ -98,8 +105,8 @@ class NearDuplicateSearch:
         as_member = tiles("n_left", lambda left: F.array(left, own_right))
         as_probe = tiles("n_right", lambda right: F.array(own_left, right))
         shaped = join_summary(members, shapes, "group").join(texts, "key")
-        tiled = shaped.withColumn("tile", F.explode(F.when(is_probe, F.array_union(as_member, as_probe)).otherwise(as_member)))
-        sides = tiled.select(
+        own_tiles = F.when(is_probe, F.array_union(as_member, as_probe)).otherwise(as_member)
+        sides = shaped.withColumn("tile", F.explode(own_tiles)).select(
             "group",
             "tile",
             "class",
@@ -108,7 +115,7 @@ class NearDuplicateSearch:
             (F.col("tile")[1] == own_right).alias("is_right"),
         )
         links = sides.groupBy("group", "tile").applyInArrow(lambda tile: self._link_tile(tile), "a binary, b binary")
-        return write_out(connected_components(write_out(links)))
+        return connected_components(write_out(links))
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """One row per document: its ``doc_id``, its text's ``key``, and as ``class`` the key of a text in its class."""
@@ -126,14 +133,12 @@ class NearDuplicateSearch:
         stars = members.select(F.col("centre").alias("group"), "key", "class", "weight", is_centre.alias("is_probe"))
         around_centres = self._verify(stars.distinct(), texts)
 
-        others = write_out(_merge_classes(members.where(~is_centre), around_centres).withColumnRenamed("bucket", "group"))
-        split = others.groupBy("group", "class").count().groupBy("group")
-        largest = split.agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("n_classes"))
-        undecided = join_summary(others, largest.where(F.col("n_classes") > 1), "group")
-        across = self._verify(write_out(undecided.withColumn("is_probe", F.col("class") != F.col("largest"))), texts)
+        others = _merge_classes(members.where(~is_centre), around_centres).withColumnRenamed("bucket", "group")
+        across_classes = self._verify(write_out(_undecided(write_out(others))), texts)
 
-        classes = _merge_classes(_merge_classes(texts.select("key", F.col("key").alias("class")), around_centres), across)
-        classed = signed.select("doc_id", "key").join(classes, "key", "left")
+        linked = _merge_classes(around_centres.toDF("key", "class"), across_classes)
+        linked = linked.unionByName(across_classes.toDF("key", "class")).distinct()
+        classed = signed.select("doc_id", "key").join(linked, "key", "left")
         return write_out(classed.withColumn("class", F.coalesce("class", "key")))
 
 
