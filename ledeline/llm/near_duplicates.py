@@ -7,6 +7,7 @@ largest are compared with all others, in tiles. So no link within a bucket is lo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,7 +49,7 @@ class NearDuplicateSearch:
     """Links texts whose bags of ``shingle_words``-word shingles have a weighted Jaccard similarity of ``threshold``.
 
     With the default bands, a pair right at 0.8 shares no bucket 6 times in 100,000, and one at 0.9 practically
-    never. A task compares about ``tile_bytes`` of text with as much again; that does not change the result.
+    never. A task compares up to about ``tile_bytes`` of text with as much again; that changes no result.
     """
 
     threshold: float = 0.8
@@ -91,15 +92,15 @@ class NearDuplicateSearch:
     def _verify(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare each ``group``'s probes with all its members, and give the components of the linked classes."""
 
-        def n_tiles(weight: Column) -> Column:
-            return F.ceil(F.sum(F.least(weight, F.lit(self.tile_bytes))) / self.tile_bytes)
-
-        def tiles(count: str, tile) -> Column:
+        def tiles(count: str, tile: Callable[[Column], Column]) -> Column:
             return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
 
-        is_probe, weight = F.col("is_probe"), F.col("weight")
+        is_probe, most = F.col("is_probe"), F.lit(self.tile_bytes)
+        probes, everyone = (F.sum(F.when(side, F.least("weight", most))) for side in (is_probe, F.lit(True)))
+        # A few probes are cheap to copy, so their group is cut into finer tiles, which spread more evenly.
+        right_bytes = F.least(F.greatest(probes, most / 8), most)
         shapes = members.groupBy("group").agg(
-            n_tiles(weight * is_probe.cast("int")).alias("n_left"), n_tiles(weight).alias("n_right")
+            F.ceil(probes / most).alias("n_left"), F.ceil(everyone / right_bytes).alias("n_right")
         )
         own_left, own_right = (F.pmod(F.xxhash64("key"), F.col(count)) for count in ("n_left", "n_right"))
         as_member = tiles("n_left", lambda left: F.array(left, own_right))
