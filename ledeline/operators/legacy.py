@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.times import parse_time, utc_clock
 from ledeline.operators.copies import count_copies
-from ledeline.operators.ordering import running_totals
+from ledeline.operators.ordering import in_range_blocks, running_totals
 from ledeline.operators.skew import join_summary, repeat_rows
 from ledeline.sources.schemas import INDEX_COLUMN, LINK_CONTENT, LINK_ROWS, TIME, check_schema, schema_of
 
@@ -43,12 +43,12 @@ def with_positions(rows: DataFrame) -> DataFrame:
 
     Identical rows are numbered as one weighted row and then repeated. Every row must have a ``page_dt``.
     """
-    if INDEX_COLUMN in rows.columns:
-        order, block = [INDEX_COLUMN, *LINK_CONTENT.names], F.floor(F.col(INDEX_COLUMN) / _ROWS_PER_BLOCK)
-    else:
-        # Rows are still ordered by their whole content; the url's start only decides which task sorts them.
-        order, block = LINK_CONTENT.names, F.left(F.coalesce("url", F.lit("")), F.lit(16))
+    order = [name for name in (INDEX_COLUMN, *LINK_CONTENT.names) if name in rows.columns]
     distinct = count_copies(rows.select("page_dt", *order))
+    if INDEX_COLUMN in order:
+        block = F.floor(F.col(INDEX_COLUMN) / _ROWS_PER_BLOCK)
+    else:
+        distinct, block = in_range_blocks(distinct, ["page_dt", *order], "block"), F.col("block")
     counted = running_totals(distinct, ["page_dt"], block, order, {"rows_so_far": F.col("copies")})
     pos = F.col("rows_so_far") - F.col("copies") + F.col("copy")
     return repeat_rows(counted, "copies", "copy").withColumn("pos", pos.cast("int")).select(*LINK_ROWS.names)

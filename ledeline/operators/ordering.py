@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledeline.workspace import write_out
+
 
 def in_time_order(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Follow each key's rows through time. There must be one row per key and ``page_dt``, and no null keys.
@@ -47,6 +49,14 @@ def in_time_order(rows: DataFrame, keys: Sequence[str] = (), carry: Sequence[str
     )
 
 
+def in_range_blocks(rows: DataFrame, order: Sequence[str], block: str) -> DataFrame:
+    """Add a ``block`` number that never decreases along ``order``, with about a task's worth of rows for each.
+
+    Spark draws the blocks' bounds anew on every read, so the result is stored.
+    """
+    return write_out(rows.repartitionByRange(*order).withColumn(block, F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledeline import workspace
 from ledeline.functions.times import days_in, moment
 from ledeline.operators import harvest as harvest_operators
+from ledeline.operators import legacy
 from ledeline.operators.ordering import in_time_order, running_totals
 from ledeline.operators.skew import broadcast_if_few, join_in_tiles, join_summary, look_up, repeat_rows
 from ledeline.plans.backfill import Harvester
@@ -62,6 +63,22 @@ def test_running_totals_equal_one_window_per_key(spark):
     assert_same_rows(found, rows.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("id"))))
 
 
+def test_a_huge_capture_of_one_host_is_numbered_by_several_tasks(spark, configure, monkeypatch):
+    block_sizes = []
+
+    def recording_totals(rows, keys, block, *rest):
+        block_sizes.extend(row["count"] for row in rows.groupBy(*keys, block).count().collect())
+        return running_totals(rows, keys, block, *rest)
+
+    configure("adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(legacy, "running_totals", recording_totals)
+    url = F.when(F.col("id") > 0, F.format_string("http://www.example.com/story/%05d", "id"))
+    rows = spark.range(3000).select(moment("2010-01-01"), url, F.lit(""), F.lit(False), F.lit(False))
+    numbered = legacy.with_positions(rows.toDF("page_dt", "url", "hed", "is_top", "is_splash")).collect()
+    assert sorted((row.pos, int((row.url or "0")[-5:])) for row in numbered) == [(n, n) for n in range(3000)]
+    assert max(block_sizes) < 1500
+
+
 @pytest.mark.parametrize("broadcast_rows", [3, 1000])
 def test_look_up_is_a_left_join_whatever_the_dimension_size(spark, plan_of, broadcast_rows):
     facts = spark.range(300).select("id", F.greatest(F.col("id") - 200, F.lit(0)).alias("key"))
