@@ -85,9 +85,9 @@ def load_half_year(spark: SparkSession, archive_path: str, half: str) -> DataFra
 def process_half_year(
     spark: SparkSession, archive_path: str, half: str, profile: SiteProfile = EXAMPLE_SITE
 ) -> DataFrame:
-    """Label one half-year of an archive on its own, and show the first rows."""
+    """Label one half-year of an archive on its own, and show the first rows that are read, which takes no pass."""
     labelled = label_appearances(load_half_year(spark, archive_path, half), profile)
-    preview(labelled).show()
+    labelled.show(PREVIEW_ROWS)
     return labelled
 
 
