@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.llm.words import word_count
-from ledeline.operators.ordering import running_totals
+from ledeline.operators.ordering import in_range_blocks, running_totals
 from ledeline.operators.skew import broadcast_if_few
 from ledeline.workspace import write_out
 
@@ -28,7 +28,7 @@ def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
         entries = [(_source_key(F.lit(source)), F.lit(float(weight))) for source, weight in weights.items()]
         table = F.create_map(*(part for entry in entries for part in entry))
         return sources.withColumn("weight", F.coalesce(F.try_element_at(table, F.col("key")), F.lit(0.0)))
-    ordered = write_out(sources.repartitionByRange("key").withColumn("part", F.spark_partition_id()))
+    ordered = in_range_blocks(sources, ["key"], "part")
     numbered = running_totals(ordered, [], F.col("part"), ["key"], {"number": F.lit(1)})
     weight = F.lit([float(weight) for weight in weights])[((F.col("number") - 1) % len(weights)).cast("int")]
     return numbered.select("key", "source_size", weight.alias("weight"))
