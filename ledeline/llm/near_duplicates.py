@@ -3,6 +3,9 @@
 Equal texts are one node from the start. Each bucket's members are first compared with its most central one, which
 links a group of any size in linear work. Where that leaves a bucket with several classes, the members outside the
 largest are compared with all others, in tiles. So no link within a bucket is lost, and no pairs are listed.
+
+Pages made from one template fill the same buckets without being near copies. Such crowds are thinned first, by a
+count of the shingles that no other class has, which bounds how similar a text can be to any of the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from ledeline.graphs.components import connected_components, merge_labels
 from ledeline.llm.bag_minhash import band_hashes, shingle_bags, signatures, similarities
 from ledeline.llm.bundles import releasing_shuffles
 from ledeline.llm.words import text_function
-from ledeline.operators.skew import join_summary
+from ledeline.operators.skew import join_summary, sized_for_join
 from ledeline.workspace import write_out
 
 # What a text weighs in a tile besides its bytes; this bounds the rows of a tile.
@@ -36,12 +39,23 @@ def _merge_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
     return merged.withColumn("class", F.coalesce("component", "class")).drop("component")
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of each ``group`` that has several classes. Those outside its largest class are its probes."""
-    largest = F.max(F.struct("count", "class"))["class"].alias("largest")
-    groups = members.groupBy("group", "class").count().groupBy("group").agg(largest, F.count("*").alias("n_classes"))
-    split = join_summary(members, groups.where(F.col("n_classes") > 1), "group")
-    return split.withColumn("is_probe", F.col("class") != F.col("largest"))
+def _undecided(members: DataFrame, can_lead: Column) -> DataFrame:
+    """The members of each ``group`` in which two classes may yet be linked, with the weight of its probes as ``load``.
+
+    Such a link has an end outside the group's largest class, and an end that ``can_lead``. The lighter of these two
+    sets are the probes.
+    """
+    leading = F.sum(F.when(can_lead, F.col("weight")).otherwise(0))
+    classes = members.groupBy("group", "class").agg(F.sum("weight").alias("weight"), leading.alias("leading"))
+    groups = classes.groupBy("group").agg(
+        F.max(F.struct("weight", "class"))["class"].alias("largest"),
+        (F.sum("weight") - F.max("weight")).alias("outside"),
+        F.sum("leading").alias("leading"),
+    )
+    split = groups.withColumn("load", F.least("outside", "leading")).where(F.col("load") > 0)
+    is_probe = F.when(F.col("leading") < F.col("outside"), can_lead).otherwise(F.col("class") != F.col("largest"))
+    placed = join_summary(members, split, "group")
+    return placed.select("group", "key", "class", "weight", "load", is_probe.alias("is_probe"))
 
 
 @dataclass(frozen=True)
@@ -64,6 +78,10 @@ class NearDuplicateSearch:
         hashes = band_hashes(signed, self.n_bands).view(np.int64).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(hashes) + 1, self.n_bands, dtype=np.int32), hashes)
 
+    def _bags(self, texts: pa.Array) -> pa.Array:
+        bags = shingle_bags(texts, self.shingle_words)
+        return pa.ListArray.from_arrays(bags.bounds.astype(np.int32), bags.values.view(np.int64))
+
     @staticmethod
     def _shared_buckets(nodes: DataFrame) -> DataFrame:
         """The members of the buckets that hold several texts, with the bucket's ``centre``.
@@ -78,6 +96,34 @@ class NearDuplicateSearch:
         centres = ranked.groupBy("bucket").agg(F.max(F.struct("company", "key"))["key"].alias("centre"))
         return write_out(join_summary(members.drop("size"), centres, "bucket"))
 
+    def _common_shingles(self, classed: DataFrame) -> DataFrame:
+        """How many shingles of each text (``key``, ``class``, ``text``) are ``common`` to classes, or its ``own``."""
+        bag = text_function(self._bags, "array<long>")("text")
+        bags = write_out(classed.select("key", F.xxhash64("class").alias("holder"), bag.alias("bag")))
+        shingles = bags.select("key", "holder", F.explode("bag").alias("shingle"))
+        held = shingles.groupBy("shingle").agg((F.min("holder") < F.max("holder")).alias("is_common"))
+        marked = shingles.join(sized_for_join(write_out(held.where("is_common"))), "shingle", "left")
+        common = F.count("is_common")
+        return marked.groupBy("key").agg(common.alias("common"), (F.count("*") - common).alias("own"))
+
+    def _thin_crowds(self, undecided: DataFrame, texts: DataFrame) -> DataFrame:
+        """Spare the groups with more than a tile of probes the comparisons that cannot give a link.
+
+        Two texts of different classes overlap in common shingles at most, and their union also has the own shingles
+        of both. So each must reach the threshold despite its own, and the one with fewer despite twice as many.
+        """
+        is_crowded = F.col("load") > self.tile_bytes
+        crowds = undecided.where(is_crowded).drop("load", "is_probe")
+        if crowds.isEmpty():
+            return undecided
+
+        def reaches_threshold(times: int) -> Column:
+            return F.col("common") / (F.col("common") + times * F.col("own")) >= self.threshold
+
+        counts = self._common_shingles(crowds.select("key", "class").distinct().join(texts, "key"))
+        linkable = write_out(crowds.join(counts.where(reaches_threshold(1)), "key"))
+        return undecided.where(~is_crowded).unionByName(write_out(_undecided(linkable, reaches_threshold(2))))
+
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         """Just enough links between the classes of one tile to connect all that hold similar texts."""
         left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
@@ -135,7 +181,8 @@ class NearDuplicateSearch:
         around_centres = self._verify(stars.distinct(), texts)
 
         others = _merge_classes(members.where(~is_centre), around_centres).withColumnRenamed("bucket", "group")
-        across_classes = self._verify(write_out(_undecided(write_out(others))), texts)
+        undecided = write_out(_undecided(write_out(others), can_lead=F.lit(True)))
+        across_classes = self._verify(self._thin_crowds(undecided, texts), texts)
 
         linked = _merge_classes(around_centres.toDF("key", "class"), across_classes)
         linked = linked.unionByName(across_classes.toDF("key", "class")).distinct()

@@ -105,6 +105,32 @@ def test_links_that_avoid_a_bucket_s_centre_are_found_across_tiles(spark):
     assert [row.class_id for row in sorted(found.collect())] == exact_class_ids(rows)
 
 
+def test_a_crowd_from_one_template_is_thinned_and_loses_no_link(spark, monkeypatch):
+    random, thin, probes = Random(3), NearDuplicateSearch._thin_crowds, []
+
+    def counting_thin(search, undecided, texts):
+        thinned, crowded = thin(search, undecided, texts), undecided.where(f"load > {search.tile_bytes}")
+        groups = {row.group for row in crowded.collect()}
+        for members in undecided, thinned:
+            probes.append(len({row.key for row in members.collect() if row.is_probe and row.group in groups}))
+        return thinned
+
+    def page(number: int, own_words: int) -> str:
+        return " ".join([template, *(f"own{number}x{place}" for place in range(own_words))])
+
+    # Two pages share 200 shingles, so they are linked if they have at most 50 words of their own between them.
+    template = " ".join(f"word{place}" for place in range(204))
+    lengths = [24, 25, 26, 26, *(random.randint(27, 70) for _ in range(150))]
+    pages = [page(number, own_words) for number, own_words in enumerate(lengths)]
+    rows = list(enumerate([*pages, *(f"{text} again" for text in pages[-40:])]))
+    monkeypatch.setattr(NearDuplicateSearch, "_thin_crowds", counting_thin)
+    found = near_duplicate_classes(documents(spark, rows), NearDuplicateSearch(tile_bytes=20_000))
+    class_ids = [row.class_id for row in sorted(found.collect())]
+    assert class_ids == exact_class_ids(rows) and class_ids[:5] == [0, 0, 0, 0, 4]
+    before, after = probes
+    assert before > 100 and 0 < after <= 2
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
