@@ -50,6 +50,7 @@ def few_pages_at_a_time(spark, monkeypatch):
     "name",
     [
         "harvest_coverage",
+        "splash_links",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
