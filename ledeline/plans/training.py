@@ -34,7 +34,7 @@ def score_reruns(
     links: DataFrame, rerun_links: DataFrame, model_path: str, profile: SiteProfile = EXAMPLE_SITE
 ) -> DataFrame:
     """Label the re-harvested links with a saved model, by their counts once the reruns are merged into ``links``."""
-    merged = reruns.replace_captures(links.distinct(), reruns.latest_versions(rerun_links))
+    merged = reruns.replace_captures(links, materialize(reruns.latest_versions(rerun_links))).distinct()
     delivered = clean_links(rerun_links).select(*LINK).distinct()
     known = clean_links(links).select(*LINK).distinct().withColumn("is_new", F.lit(False))
     counted = count_links(clean_links(merged)).join(delivered, LINK, "left_semi").join(known, LINK, "left")

@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledeline.models.link_types import LinkModel
 from ledeline.operators import dealing, reruns
+from ledeline.plans import training
 from ledeline.plans.archive import LinkArchive
 from ledeline.sources.versioned import DatedTable
 from ledeline.streaming.job import Batch
@@ -67,3 +69,10 @@ def test_a_capture_spread_over_several_tasks_is_replaced_as_a_whole(spark, links
     merged = reruns.replace_captures(links, first_capture_again(spark))
     assert largest_task(merged) <= 2 * small_tasks
     assert dict(merged.groupBy("run_id").count().collect()) == {None: 5950, 1: 1}
+
+
+def test_scoring_reruns_shuffles_the_appearances_once(spark, links, tmp_path, capsys):
+    LinkModel().save(spark, str(tmp_path))
+    scored = training.score_reruns(links.union(links), first_capture_again(spark), str(tmp_path))
+    assert shuffles_of(scored, "pos", capsys) == 1
+    assert scored.select("url", "appearances", "is_new").collect() == [("0", 120, False)]
