@@ -11,6 +11,7 @@ from ledeline.models.link_types import LinkModel
 from ledeline.operators import dealing, reruns
 from ledeline.plans import training
 from ledeline.plans.archive import LinkArchive
+from ledeline.reports import stays
 from ledeline.sources.versioned import DatedTable
 from ledeline.streaming.job import Batch
 from ledeline.streaming.reruns import RerunUpsert
@@ -76,3 +77,10 @@ def test_scoring_reruns_shuffles_the_appearances_once(spark, links, tmp_path, ca
     scored = training.score_reruns(links.union(links), first_capture_again(spark), str(tmp_path))
     assert shuffles_of(scored, "pos", capsys) == 1
     assert scored.select("url", "appearances", "is_new").collect() == [("0", 120, False)]
+
+
+def test_roles_are_compared_in_tasks_of_a_fixed_size(links, small_tasks, monkeypatch):
+    compared = results_of(monkeypatch, stays, "compare_captures")
+    moves = stays.role_transitions(links).select("from_role", "to_role", "moves")
+    assert sorted(moves.collect()) == [("absent", "body", 50), ("body", "body", 5950)]
+    assert largest_task(*compared) <= 3 * small_tasks
