@@ -11,7 +11,7 @@ from ledeline.models.link_types import LinkModel
 from ledeline.operators import dealing, reruns
 from ledeline.plans import training
 from ledeline.plans.archive import LinkArchive
-from ledeline.reports import stays
+from ledeline.reports import captures, stays
 from ledeline.sources.versioned import DatedTable
 from ledeline.streaming.job import Batch
 from ledeline.streaming.reruns import RerunUpsert
@@ -84,3 +84,10 @@ def test_roles_are_compared_in_tasks_of_a_fixed_size(links, small_tasks, monkeyp
     moves = stays.role_transitions(links).select("from_role", "to_role", "moves")
     assert sorted(moves.collect()) == [("absent", "body", 50), ("body", "body", 5950)]
     assert largest_task(*compared) <= 3 * small_tasks
+
+
+def test_captures_are_compared_in_tasks_of_a_fixed_size(links, small_tasks, monkeypatch):
+    compared = results_of(monkeypatch, captures, "compare_captures")
+    changes = captures.snapshot_changes(links).select("added", "removed", "kept", "moved")
+    assert Counter(changes.collect()) == {(50, 0, 0, 0): 1, (0, 0, 50, 0): 119}
+    assert largest_task(*compared) <= 3 * small_tasks
