@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledeline.models.link_types import LinkModel
 from ledeline.operators import dealing, reruns
-from ledeline.plans import training
+from ledeline.plans import catalog, training
 from ledeline.plans.archive import LinkArchive
 from ledeline.reports import captures, stays
 from ledeline.sources.versioned import DatedTable
@@ -91,3 +91,12 @@ def test_captures_are_compared_in_tasks_of_a_fixed_size(links, small_tasks, monk
     changes = captures.snapshot_changes(links).select("added", "removed", "kept", "moved")
     assert Counter(changes.collect()) == {(50, 0, 0, 0): 1, (0, 0, 50, 0): 119}
     assert largest_task(*compared) <= 3 * small_tasks
+
+
+def test_a_catalog_load_gets_tasks_by_its_number_of_rows(spark, links, small_tasks, tmp_path, capsys, monkeypatch):
+    summaries = results_of(monkeypatch, catalog, "link_lifetimes")
+    stored = catalog.LinkCatalog(spark, str(tmp_path))
+    stored.load(links)
+    summaries[0].explain()
+    assert f", {6000 // small_tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert stored.read().select("appearances", "captures").collect() == [(120, 120)] * 50
