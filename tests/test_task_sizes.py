@@ -100,3 +100,12 @@ def test_a_catalog_load_gets_tasks_by_its_number_of_rows(spark, links, small_tas
     summaries[0].explain()
     assert f", {6000 // small_tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert stored.read().select("appearances", "captures").collect() == [(120, 120)] * 50
+
+
+def test_an_archive_is_stored_and_merged_in_tasks_of_a_fixed_size(spark, links, small_tasks, tmp_path, monkeypatch):
+    written = results_of(monkeypatch, DatedTable, "_arranged")
+    archive = LinkArchive(spark, str(tmp_path))
+    archive.append_distinct(links.union(links))
+    archive.merge_reruns(first_capture_again(spark))
+    assert max(map(largest_task, written)) <= 2 * small_tasks
+    assert dict(archive.read().groupBy("run_id").count().collect()) == {None: 5950, 1: 1}
