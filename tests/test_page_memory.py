@@ -50,6 +50,7 @@ def few_pages_at_a_time(spark, monkeypatch):
     "name",
     [
         "harvest_coverage",
+        "archive_catch_up",
         "splash_links",
     ],
 )
