@@ -52,6 +52,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "harvest_coverage",
         "archive_catch_up",
         "splash_links",
+        "layout_drift",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
