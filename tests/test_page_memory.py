@@ -53,6 +53,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "archive_catch_up",
         "splash_links",
         "layout_drift",
+        "pages_to_link_types",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
