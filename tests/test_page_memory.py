@@ -54,6 +54,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "splash_links",
         "layout_drift",
         "pages_to_link_types",
+        "page_status",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
