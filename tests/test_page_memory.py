@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from ledeline.plans.backfill import Harvester, HarvestOutput
 from ledeline.queries import named_queries
 from tests.support import write_tables
 
@@ -59,3 +60,9 @@ def few_pages_at_a_time(spark, monkeypatch):
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
     assert named_queries()[name](spark, long_pages).collect()
+
+
+def test_a_resumable_harvest_parses_long_pages_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, tmp_path):
+    output = HarvestOutput(spark, str(tmp_path))
+    Harvester.from_folder(spark, long_pages).resume(date(2005, 1, 1), date(2005, 1, 2), output)
+    assert [row["count"] for row in output.links.read().groupBy("page_dt").count().collect()] == [20] * 6
