@@ -56,6 +56,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "layout_drift",
         "pages_to_link_types",
         "page_status",
+        "top_links_early",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
