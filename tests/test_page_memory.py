@@ -57,6 +57,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "pages_to_link_types",
         "page_status",
         "top_links_early",
+        "stream_snapshots_to_links",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
