@@ -59,6 +59,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "top_links_early",
         "stream_snapshots_to_links",
         "archive_backfill",
+        "top_links_recent",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
