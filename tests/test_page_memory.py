@@ -60,6 +60,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "stream_snapshots_to_links",
         "archive_backfill",
         "top_links_recent",
+        "link_records",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
