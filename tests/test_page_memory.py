@@ -61,6 +61,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "archive_backfill",
         "top_links_recent",
         "link_records",
+        "archive_backfill_csv",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
