@@ -62,6 +62,7 @@ def few_pages_at_a_time(spark, monkeypatch):
         "top_links_recent",
         "link_records",
         "archive_backfill_csv",
+        "harvest_requested_runs",
     ],
 )
 def test_long_pages_are_parsed_a_few_at_a_time(spark, long_pages, few_pages_at_a_time, name):
