@@ -1,6 +1,7 @@
 """Reading malformed HTML. All markup here is made up and broken on purpose."""
 
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -72,3 +73,15 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     anchors(piece * 100_000)
     assert time.perf_counter() - started < 20
+
+
+def test_long_tags_do_not_pile_up_from_page_to_page():
+    tracemalloc.start()
+    try:
+        for number in range(400):
+            image = f"data:image/png;base64,{number}{'A' * 50_000}"
+            assert anchors(f'<a href=x><img src="{image}"></a>') == [(0, "x", "", 0, image)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8_000_000
