@@ -109,3 +109,39 @@ def test_an_archive_is_stored_and_merged_in_tasks_of_a_fixed_size(spark, links,
     archive.merge_reruns(first_capture_again(spark))
     assert max(map(largest_task, written)) <= 2 * small_tasks
     assert dict(archive.read().groupBy("run_id").count().collect()) == {None: 5950, 1: 1}
+
+
+@pytest.fixture
+def wide_merge(spark, links, tmp_path, monkeypatch):
+    """An archive of three days, and a rerun of each day's first capture: one more than can be broadcast."""
+    monkeypatch.setattr("ledeline.plans.archive.BROADCAST_ROWS", 2)
+    later = links.withColumn("days", F.explode(F.lit([0, 1, 2])))
+    archive = LinkArchive(spark, str(tmp_path))
+    archive.append(later.withColumn("page_dt", F.col("page_dt") + F.make_dt_interval("days")).drop("days"))
+    again = [(1, datetime(2018, 1, 1), *link(datetime(2010, 1, day), 0, "0")) for day in (1, 2, 3)]
+    return archive, frame(spark, "rerun_links", again)
+
+
+def test_a_merge_of_very_many_captures_shuffles_no_stored_rows(wide_merge, capsys, monkeypatch):
+    archive, rerun_links = wide_merge
+    written = results_of(monkeypatch, DatedTable, "_arranged")
+    archive.merge_reruns(rerun_links)
+    assert [shuffles_of(part, "url", capsys) for part in written] == [0, 0]
+    sizes = archive.read().groupBy(F.day("page_dt"), "run_id").count().collect()
+    assert set(sizes) == {(day, *size) for day in (1, 2, 3) for size in [(None, 5950), (1, 1)]}
+
+
+def test_a_merge_that_stops_between_its_parts_changes_nothing(spark, wide_merge, tmp_path, monkeypatch):
+    archive, rerun_links = wide_merge
+    written = results_of(monkeypatch, DatedTable, "_arranged")
+    arranged = DatedTable._arranged
+
+    def stop_after_one(*arguments):
+        if written:
+            raise InterruptedError
+        return arranged(*arguments)
+
+    monkeypatch.setattr(DatedTable, "_arranged", stop_after_one)
+    with pytest.raises(InterruptedError):
+        archive.merge_reruns(rerun_links)
+    assert LinkArchive(spark, str(tmp_path)).read().groupBy("run_id").count().collect() == [(None, 18_000)]
